@@ -89,7 +89,8 @@ def _ranking_sections(airports: DataFrame, labels: DataFrame, components: DataFr
             "degree_ratio",
             "The ten airports with the fewest arrivals per departure",
             ranked(with_ratio, "degree_ratio", ascending=True).limit(10),
-            {"value": "degree_ratio", "airport": "id"},
+            {"airport": "id", "value": "degree_ratio"},
+            rising="value",
         ),
         Section(
             "communities",

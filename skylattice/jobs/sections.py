@@ -18,8 +18,8 @@ MAX_PRINTED_ROWS = 500
 class Section:
     """One result of a report.
 
-    ``columns`` maps each column of the report that it uses to a column of ``rows``. It is printed
-    by rising columns in that order, after ``falling`` if that names one.
+    ``columns`` maps each column of the report that it uses to a column of ``rows``. Rows print
+    by the ``falling`` or ``rising`` column, if one is named, and then by all columns in order.
     """
 
     name: str
@@ -27,6 +27,7 @@ class Section:
     rows: DataFrame
     columns: dict[str, str]
     falling: str | None = None
+    rising: str | None = None
 
 
 def combine(sections: Sequence[Section], types: dict[str, str]) -> DataFrame:
@@ -61,16 +62,23 @@ def print_sections(
 
 def print_table(caption: str, header: Sequence[str], rows: Iterable[Sequence[object]]) -> None:
     """Print a caption and its rows in aligned columns."""
-    cells = [header, *(["null" if value is None else str(value) for value in row] for row in rows)]
+    cells = [header, *(list(map(_cell, row)) for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
     print(f"\n{caption}")
     for row in cells:
         print("  " + "  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip())
 
 
+def _cell(value: object) -> str:
+    if isinstance(value, float):
+        return f"{value:.0f}" if value.is_integer() else f"{value:.6g}"
+    return "null" if value is None else str(value)
+
+
 def _print_order(section: Section) -> list[Column]:
     def own(name: str) -> Column:
         return F.expr(f"if(section = '{section.name}', {name}, NULL)")
 
     falling = [own(section.falling).desc()] if section.falling else []
-    return [*falling, *(own(name).asc_nulls_last() for name in section.columns)]
+    rising = [section.rising, *section.columns] if section.rising else section.columns
+    return [*falling, *(own(name).asc_nulls_last() for name in rising)]

@@ -83,8 +83,9 @@ def frequent_words(lines: DataFrame, support: float = 0.002) -> DataFrame:
         lines.select(F.explode(words(F.col("line"))).alias("word"))
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(word, {slots}) sketch"), F.expr("count(*) AS words"))
-        .selectExpr(f"approx_top_k_combine(sketch, {slots}) AS sketch", "sum(words) AS words")
-        .where("words > 0")
+        # A constant key gives no row for an empty text; Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {slots}) sketch"), F.expr("sum(words) AS words"))
         .selectExpr("words", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(f"count >= {0.75 * support!r}D * words")
         .selectExpr("item AS word", "count AS occurrences")
