@@ -9,7 +9,11 @@ from skylattice.operators.graph.communities import label_propagation
 from skylattice.operators.graph.components import strong_components
 from skylattice.operators.graph.degrees import degrees
 from skylattice.operators.graph.model import LONG_HAUL_MILES, FlightGraph, ranked
-from skylattice.operators.graph.triangles import middle_days, triangle_total, triangles_on
+from skylattice.operators.graph.triangles import (
+    shortest_on_cycles,
+    triangle_total,
+    triangles_per_cycle,
+)
 from skylattice.plans.lineage import as_table, checkpoint
 from skylattice.plans.parallel import run_together
 from skylattice.sources.flight_csv import read_flight_csv
@@ -27,11 +31,11 @@ def run(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame
     flights = read_flight_csv(spark, path, NETWORK, multiline=multiline)
     graph = FlightGraph(as_table(FlightGraph.from_flights(flights).edges))
     airports = degrees(graph.routes, "flights")
-    labels, components, days = run_together(
+    labels, components, cycles = run_together(
         spark,
         lambda: checkpoint(label_propagation(graph)),
         lambda: strong_components(graph),
-        lambda: checkpoint(middle_days(graph)),
+        lambda: checkpoint(triangles_per_cycle(graph, "double")),
     )
     sections = [
         *_size_sections(graph, airports),
@@ -45,7 +49,7 @@ def run(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame
         Section(
             "triangles",
             "Round trips of three flights on increasing dates",
-            triangle_total(days),
+            triangle_total(cycles),
             {"value": "triangles"},
         ),
     ]
@@ -53,7 +57,7 @@ def run(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame
     print_sections(report, sections)
     for caption, examples in (
         ("Two of the long flights", graph.long_haul().edges.limit(2)),
-        ("Five of the round trips", triangles_on(graph.edges, days.limit(5), 5)),
+        ("Five of the round trips", shortest_on_cycles(graph.edges, cycles.limit(5), 5)),
     ):
         print_table(caption, examples.columns, examples.collect())
     return report

@@ -2,7 +2,7 @@
 
 The number of samples depends on the accuracy asked for, not on the size of the graph. Each path is
 searched from both ends, always on the cheaper side (Borassi and Natale, 2019), so most searches
-meet at a hub without ever fanning out of it.
+meet at the largest hub without ever fanning out of it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skylattice.operators.graph.degrees import degrees
 from skylattice.operators.graph.model import FlightGraph, both_directions
-from skylattice.plans.lineage import Snapshot, snapshot
+from skylattice.plans.lineage import Snapshot, checkpoint, snapshot
 from skylattice.plans.skew import SaltedTable
 
 # A side with this few routes to follow moves even if the other is cheaper, which saves passes.
@@ -25,6 +25,9 @@ _ALWAYS_AFFORDABLE = 64
 # The sample size allows for shortest paths of up to 2 ** _PATH_BITS airports.
 _PATH_BITS = 7
 
+# Tables with a row per sample are broadcast.
+_MAX_SAMPLES = 200_000
+
 
 def estimate_betweenness(
     graph: FlightGraph, error: float = 0.05, failure: float = 0.01, seed: int = 0
@@ -44,9 +47,11 @@ def estimate_betweenness(
     # Sampled pairs may have the airport itself as an end, which the definition leaves out.
     scale = airports.rows / (airports.rows - 2)
     samples = math.ceil((_PATH_BITS + 1 - math.log(failure)) / (2 * (error / scale) ** 2))
-    paths = _shortest_paths(_links(graph, airports), _sample_ends(airports, samples, seed), seed)
-    visits = paths.selectExpr("explode(slice(path, 2, size(path) - 2)) AS id").groupBy("id").count()
-    return airports.frame.join(visits, "id", "left").selectExpr(
+    if samples > _MAX_SAMPLES:
+        raise ValueError(f"an error of {error} would take more than {_MAX_SAMPLES} samples")
+    meetings = _search(_links(graph, airports), _sample_ends(airports, samples, seed), seed)
+    visits = _drawn_paths(meetings, seed).selectExpr("explode(slice(path, 2, size(path) - 2)) id")
+    return airports.frame.join(visits.groupBy("id").count(), "id", "left").selectExpr(
         "id", f"least(coalesce(count, 0) * {scale / samples!r}D, 1) AS betweenness"
     )
 
@@ -56,8 +61,8 @@ def _links(graph: FlightGraph, airports: Snapshot) -> SaltedTable:
     return SaltedTable(
         both_directions(graph.routes.where("src != dst"))
         .join(airports.for_join().withColumnRenamed("id", "dst"), "dst")
-        .selectExpr("forward", "src AS id", "dst", "if(forward, out_degree, in_degree) dst_routes"),
-        ["forward", "id"],
+        .selectExpr("src AS id", "forward", "dst", "if(forward, out_degree, in_degree) dst_routes"),
+        ["id", "forward"],
     )
 
 
@@ -71,68 +76,51 @@ def _sample_ends(airports: Snapshot, samples: int, seed: int) -> DataFrame:
     places = [place for _ in range(samples) for place in draw.sample(range(airports.rows), 2)]
     slots = {place: slot for slot, place in enumerate(dict.fromkeys(places))}
     ends = ",".join(str(slots[place]) for place in places)
-    return (
+    return checkpoint(
         airports.frame.selectExpr(f"xxhash64(id, {seed:d}) AS lot", "*")
         .orderBy("lot", "id")
         .limit(len(slots))
         .selectExpr("sort_array(collect_list(struct(*))) AS picked")
-        .selectExpr("picked", f"posexplode(split('{ends}', ',')) AS (position, slot)")
-        .selectExpr("position div 2 AS pair", "position % 2 = 0 AS forward", "picked[int(slot)] end")
+        .selectExpr(f"posexplode(transform(split('{ends}', ','), slot -> picked[int(slot)]))")
+        .selectExpr("pos div 2 AS pair", "pos % 2 = 0 AS forward", "col.*")
         .selectExpr(
-            *("pair", "forward", "end.id", "array(end.id) AS trail", "1D AS paths"),
-            "if(forward, end.out_degree, end.in_degree) AS open_routes",
+            *("pair", "id", "forward", "array(id) AS trail", "1D AS paths"),
+            "if(forward, out_degree, in_degree) AS open_routes",
+            "false AS met",
         )
     )
 
 
-def _shortest_paths(links: SaltedTable, ends: DataFrame, seed: int) -> DataFrame:
-    """One uniformly drawn shortest ``path`` for each pair that has any.
+def _search(links: SaltedTable, visited: DataFrame, seed: int) -> DataFrame:
+    """Search until each pair's sides have met or one is stuck; return the rows where they met.
 
-    A row of the search is an airport that one side of a pair has reached, with the number of
-    shortest ``paths`` to it, one of them as ``trail``, and the ``open_routes`` not yet followed.
+    A row is an airport that one side of a pair has reached, with the number of shortest ``paths``
+    to it, one of them as its ``trail``, and its ``open_routes`` that were not followed yet.
     """
-    visited = snapshot(ends).frame
-    found = visited.selectExpr("trail AS path").where("false")
     for number in count(1):
-        progress = snapshot(_progress(visited, seed), searching="count_if(searching)")
-        found = found.union(progress.frame.where("path IS NOT NULL").select("path"))
-        if not progress.metrics["searching"]:
+        going_on = visited.join(F.broadcast(_next_moves(visited)), "pair").where("searching OR met")
+        saved = snapshot(_step(links, going_on, seed), pass_number=number, open="count_if(NOT met)")
+        visited = saved.frame
+        if not saved.metrics["open"]:
             break
-        moves = progress.for_join().where("searching").drop("path", "searching")
-        visited = snapshot(_step(links, visited.join(moves, "pair"), seed), pass_number=number).frame
-    return found
-
-
-def _race(weight: str, *identity: str) -> str:
-    """SQL for an exponential waiting time; the smallest in a group wins by its share of weight."""
-    uniform = f"(shiftrightunsigned(xxhash64({', '.join(identity)}), 11) + 1) / {2**53}"
-    return f"-ln({uniform}) / ({weight})"
+    return visited
 
 
-def _progress(visited: DataFrame, seed: int) -> DataFrame:
-    """Per pair, the ``path`` if its sides have met, or else which of them move next."""
-    race = _race("ahead.paths * behind.paths", "pair", "id", f"{seed:d}")
-    path = "concat(ahead.trail, slice(reverse(behind.trail), 2, size(behind.trail)))"
-    # Meeting points at one distance from the start see every shortest path exactly once.
-    order = f"struct(size(ahead.trail) + size(behind.trail), size(ahead.trail), {race})"
+def _next_moves(visited: DataFrame) -> DataFrame:
+    """Per pair, whether it is still ``searching`` and which of its sides move next."""
     return (
-        visited.groupBy("pair", "id")
+        visited.groupBy("pair")
         .agg(
-            F.expr("max(if(forward, struct(open_routes, paths, trail), NULL)) AS ahead"),
-            F.expr("max(if(forward, NULL, struct(open_routes, paths, trail))) AS behind"),
-        )
-        .groupBy("pair")
-        .agg(
-            F.expr(f"min_by({path}, if(ahead IS NULL OR behind IS NULL, NULL, {order})) AS path"),
-            F.expr("sum(ahead.open_routes) AS forward_cost"),
-            F.expr("sum(behind.open_routes) AS backward_cost"),
+            F.expr("bool_or(met) AS met"),
+            F.expr("sum(if(forward, open_routes, 0)) AS ahead"),
+            F.expr("sum(if(forward, 0, open_routes)) AS behind"),
         )
+        .selectExpr("*", "NOT met AND least(ahead, behind) > 0 AS searching")
         .selectExpr(
             "pair",
-            "path",
-            "path IS NULL AND least(forward_cost, backward_cost) > 0 AS searching",
-            f"forward_cost <= greatest(backward_cost, {_ALWAYS_AFFORDABLE}) AS forward_moves",
-            f"backward_cost <= greatest(forward_cost, {_ALWAYS_AFFORDABLE}) AS backward_moves",
+            "searching",
+            f"searching AND ahead <= greatest(behind, {_ALWAYS_AFFORDABLE}) AS forward_moves",
+            f"searching AND behind <= greatest(ahead, {_ALWAYS_AFFORDABLE}) AS backward_moves",
         )
     )
 
@@ -141,19 +129,47 @@ def _step(links: SaltedTable, visited: DataFrame, seed: int) -> DataFrame:
     """Follow the open routes of the moving sides; an airport seen before keeps its row."""
     moves = "if(forward, forward_moves, backward_moves)"
     known = visited.selectExpr(
-        *("pair", "forward", "id", "trail", "paths", f"if({moves}, 0, open_routes) AS open_routes"),
+        *("pair", "id", "forward", "trail", "paths", f"if({moves}, 0, open_routes) AS open_routes"),
         *("true AS known", "-1D AS race"),
     )
     reached = links.join(visited.where(f"{moves} AND open_routes > 0")).selectExpr(
-        *("pair", "forward", "dst", "array_append(trail, dst)", "paths", "dst_routes"),
+        *("pair", "dst", "forward", "array_append(trail, dst)", "paths", "dst_routes"),
         *("false", _race("paths", "pair", "forward", "id", "dst", f"{seed:d}")),
     )
+
+    def side(mine: str) -> str:
+        first = f"min_by(struct(forward, trail, open_routes), race) FILTER (WHERE {mine})"
+        paths = f"nvl(max(paths) FILTER (WHERE {mine} AND known), sum(paths) FILTER (WHERE {mine}))"
+        return f"struct({first} AS first, {paths} AS paths)"
+
+    sides = f"filter(array({side('forward')}, {side('NOT forward')}), side -> side.paths > 0)"
     return (
         known.union(reached)
-        .groupBy("pair", "forward", "id")
+        .groupBy("pair", "id")
+        .agg(F.expr(f"{sides} AS sides"))
+        .selectExpr("pair", "id", "inline(sides)", "size(sides) = 2 AS met")
+        .select("pair", "id", "first.*", "paths", "met")
+    )
+
+
+def _drawn_paths(meetings: DataFrame, seed: int) -> DataFrame:
+    """One uniformly drawn shortest ``path`` for each pair whose sides have met."""
+    race = _race("ahead.paths * behind.paths", "pair", "id", f"{seed:d}")
+    path = "concat(ahead.trail, slice(reverse(behind.trail), 2, size(behind.trail)))"
+    # The nearest meeting points at one distance from the start see every shortest path just once.
+    order = f"struct(size(ahead.trail) + size(behind.trail), size(ahead.trail), {race})"
+    return (
+        meetings.groupBy("pair", "id")
         .agg(
-            F.expr("min_by(trail, race) AS trail"),
-            F.expr("coalesce(max(if(known, paths, NULL)), sum(paths)) AS paths"),
-            F.expr("coalesce(max(if(known, open_routes, NULL)), max(open_routes)) AS open_routes"),
+            F.expr("max(if(forward, struct(paths, trail), NULL)) AS ahead"),
+            F.expr("max(if(forward, NULL, struct(paths, trail))) AS behind"),
         )
+        .groupBy("pair")
+        .agg(F.expr(f"min_by({path}, {order}) AS path"))
     )
+
+
+def _race(weight: str, *identity: str) -> str:
+    """SQL for an exponential waiting time; the smallest in a group wins by its share of weight."""
+    uniform = f"(shiftrightunsigned(xxhash64({', '.join(identity)}), 11) + 1) / {2**53}"
+    return f"-ln({uniform}) / ({weight})"

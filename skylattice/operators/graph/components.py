@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skylattice.operators.graph.model import FlightGraph, both_directions, endpoints, neighbours
 from skylattice.operators.graph.spreading import MinimumSpread
-from skylattice.plans.lineage import Snapshot, checkpoint, snapshot
+from skylattice.plans.lineage import Snapshot, snapshot
 
 _CONTRACTION_RADIUS = 4
 
@@ -64,17 +64,13 @@ def strong_components(graph: FlightGraph, max_passes: int | None = None) -> Data
             break
         if max_passes is not None and number > max_passes:
             raise RuntimeError(f"components are not complete after {max_passes} passes")
-        start = (
-            spread.links.groupBy("src")
-            .agg(F.expr(f"struct(-count(*), {_ticket('src', number)} AS ticket) AS value"))
-            .selectExpr("explode(array(true, false)) AS forward", "src AS id", "value")
-        )
-        upstream = "min(if(forward, value.ticket.id, NULL)) AS upstream"
-        downstream = "min(if(forward, NULL, value.ticket.id)) AS downstream"
+        start = _precedence(spread.links).selectExpr("explode(array(true, false)) AS forward", "*")
+        upstream = "min(if(forward, value, NULL)) AS upstream"
+        downstream = "min(if(forward, NULL, value)) AS downstream"
         sides = F.expr(f"struct({upstream}, {downstream}) AS sides")
         placed = snapshot(spread.settled(start).groupBy("id").agg(sides), pass_number=number)
         agreed = placed.frame.where("sides.upstream = sides.downstream")
-        found = found.union(agreed.selectExpr("id", "sides.upstream AS leader"))
+        found = found.union(agreed.selectExpr("id", f"concat('{number}:', sides.upstream)"))
         links = _at_both_ends(spread.links.where("forward"), placed, "sides").where(
             "src_sides = dst_sides AND src_sides.upstream != src_sides.downstream"
         )
@@ -99,6 +95,21 @@ def _ticket(vertex: str, draw: int) -> str:
     return f"struct(xxhash64({vertex}, '{draw}') AS lot, {vertex} AS id)"
 
 
+def _precedence(links: DataFrame) -> DataFrame:
+    """A distinct number as the ``value`` of each ``id``, the smaller the more links it has.
+
+    Numbers spread faster than codes. The high bits hold the magnitude of the degree and the rest a
+    position, which the sort makes random but the same in every retry.
+    """
+    magnitude = "shiftleft(floor(log2(count)), 56)"
+    return (
+        links.groupBy("src")
+        .count()
+        .sortWithinPartitions(F.xxhash64("src"), "src")
+        .selectExpr("src AS id", f"monotonically_increasing_id() - {magnitude} AS value")
+    )
+
+
 def _at_both_ends(links: DataFrame, vertices: Snapshot, column: str) -> DataFrame:
     """Add the vertices' ``column`` to each link, as ``src_<column>`` and ``dst_<column>``."""
     lookup = vertices.for_join()
@@ -116,12 +127,9 @@ def _follow_leaders(later: Snapshot, earlier: Snapshot) -> Snapshot:
 
 def _named(vertices: DataFrame, groups: DataFrame) -> DataFrame:
     """Name and size the groups ``id, leader``; a vertex in no group is a component alone."""
-    members = checkpoint(
-        vertices.join(groups, "id", "left").selectExpr("id", "coalesce(leader, id) AS leader")
-    )
     names = snapshot(
-        members.groupBy("leader").agg(
-            F.expr("min(id) AS component"), F.expr("count(*) AS airports")
-        )
+        groups.groupBy("leader").agg(F.expr("min(id) AS name"), F.expr("count(*) AS members"))
+    )
+    return vertices.join(groups.join(names.for_join(), "leader"), "id", "left").selectExpr(
+        "id", "coalesce(name, id) AS component", "coalesce(members, 1) AS airports"
     )
-    return members.join(names.for_join(), "leader").select("id", "component", "airports")

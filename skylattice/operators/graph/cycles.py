@@ -9,21 +9,28 @@ from skylattice.operators.graph.model import FlightGraph, both_directions, neigh
 from skylattice.plans.lineage import Snapshot, checkpoint, snapshot
 
 
-def route_cycles(routes: DataFrame) -> DataFrame:
+def route_cycles(routes: Snapshot) -> DataFrame:
     """Every ``a, b, c`` with routes a→b, b→c and c→a, where a≠b and b≠c.
 
-    ``routes`` holds each ``src, dst`` once and should be saved, as it is read several times. All
-    rotations of a cycle are listed, and c equals a where a return trip ends in a self-loop.
+    ``routes`` holds each ``src, dst`` once with a column of ``facts``, which come back as ``ab``,
+    ``bc`` and ``ca``. All rotations of a cycle are listed, and c equals a where a return trip ends
+    in a self-loop.
     """
     flown_back = "array_contains(src_above.inbound, dst) OR array_contains(dst_above.outbound, src)"
     through_loop = f"if(src_above.has_loop AND ({flown_back}), array(src), array())"
-    rotations = """array(struct(src AS a, dst AS b, third AS c),
-                         struct(dst AS a, third AS b, src AS c),
-                         struct(third AS a, src AS b, dst AS c))"""
+    rotations = ", ".join(
+        f"struct({x} AS a, {y} AS b, {z} AS c, {x}{y} AS ab, {y}{z} AS bc, {z}{x} AS ca)"
+        for x, y, z in ("abc", "bca", "cab")
+    )
+    lookup = routes.for_join()
     return (
-        _with_third_airports(routes)
-        .selectExpr("src", "dst", f"explode(concat(thirds, {through_loop})) AS third")
-        .selectExpr(f"inline(slice({rotations}, 1, if(third = src, 1, 3)))")
+        _with_third_airports(routes.frame)
+        .selectExpr(
+            "src AS a", "dst AS b", "facts AS ab", f"explode(concat(thirds, {through_loop})) AS c"
+        )
+        .join(lookup.selectExpr("src AS b", "dst AS c", "facts AS bc"), ["b", "c"])
+        .join(lookup.selectExpr("src AS c", "dst AS a", "facts AS ca"), ["c", "a"])
+        .selectExpr(f"inline(slice(array({rotations}), 1, if(c = a, 1, 3)))")
     )
 
 

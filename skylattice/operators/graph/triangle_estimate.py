@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skylattice.operators.graph.cycles import route_cycles
 from skylattice.operators.graph.model import FlightGraph
-from skylattice.operators.graph.triangles import middle_days, triangle_total
+from skylattice.operators.graph.triangles import triangle_total, triangles_per_cycle
 from skylattice.plans.lineage import snapshot
 
 
@@ -28,7 +28,7 @@ def estimate_triangles(graph: FlightGraph, error: float = 0.1, periods: int = 64
     if (upper - lower) / 2 <= error * lower:
         total = dated.sparkSession.range(1).select(F.lit((lower + upper) / 2).alias("triangles"))
     else:
-        total = triangle_total(middle_days(graph))
+        total = triangle_total(triangles_per_cycle(graph, "double"))
     return total.selectExpr(f"{edges}L AS edges", "triangles")
 
 
@@ -52,19 +52,15 @@ def _equal_traffic_cuts(dated: DataFrame, periods: int) -> tuple[int, list[int]]
 def _triangle_bounds(dated: DataFrame, cuts: list[int]) -> tuple[float, float]:
     """A lower and an upper bound on the number of triangles, from flights per route and span."""
     running_totals = ", ".join(f"double(count_if(day < {cut}))" for cut in cuts)
-    routes = snapshot(dated.groupBy("src", "dst").agg(F.expr(f"array({running_totals}) AS before")))
-    cycles = route_cycles(routes.frame.select("src", "dst"))
-    for src, dst in ("ab", "bc", "ca"):
-        leg = routes.for_join().selectExpr(f"src AS {src}", f"dst AS {dst}", f"before AS {src}{dst}")
-        cycles = cycles.join(leg, [src, dst])
-
+    routes = snapshot(dated.groupBy("src", "dst").agg(F.expr(f"array({running_totals}) AS facts")))
     last = len(cuts) - 1
     lengths = ", ".join(str(end - start) for start, end in zip(cuts, cuts[1:]))
     middle = "(bc[span + 1] - bc[span])"
     surely = f"ab[span] * {middle} * (ca[{last}] - ca[span + 1])"
     possibly = f"ab[span + 1] * {middle} * (ca[{last}] - ca[span])"
     bounds = (
-        cycles.selectExpr("ab", "bc", "ca", f"posexplode(array({lengths})) AS (span, days)")
+        route_cycles(routes)
+        .selectExpr("ab", "bc", "ca", f"posexplode(array({lengths})) AS (span, days)")
         .selectExpr(
             f"coalesce(sum({surely}), 0) AS lower",
             f"coalesce(sum(if(days = 1, {surely}, {possibly})), 0) AS upper",

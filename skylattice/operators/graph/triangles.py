@@ -4,12 +4,14 @@ A *triangle* is a triple of edges a→b, b→c, c→a with a≠b and b≠c, each
 Edges without a date take no part and repeated edges multiply.
 
 Joining edges to edges would form every two-leg path through a hub. Instead the cycles are found
-among routes, and then the days on which a cycle's middle leg has a first leg before it and a last
-leg after it. Counts and minima follow from those days alone; only a listing goes back to the edges.
+among routes first. Counts and minima then take one pass over the days on which a cycle's routes
+are flown, which the calendar bounds; only a listing goes back to single edges.
 """
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,146 +19,158 @@ from skylattice.operators.graph.cycles import route_cycles
 from skylattice.operators.graph.model import FlightGraph
 from skylattice.plans.lineage import snapshot
 from skylattice.plans.ranking import first_per_group
+from skylattice.plans.skew import SaltedTable
+
+_CYCLE = ("a", "b", "c")
+_LEGS = ("ab", "bc", "ca")
+_TRIANGLE = (*_CYCLE, *(f"{leg}_{value}" for value in ("date", "distance") for leg in _LEGS))
+
+# A listing multiplies the flights of three routes, so even a moderately busy one is split.
+_FLIGHTS_PER_SLICE = 500
+
+
+def temporal_triangles(graph: FlightGraph) -> DataFrame:
+    """One row per triangle: ``a, b, c``, each leg's date and distance, and ``total_distance``.
 
-_TRIANGLE = (
-    *("a", "b", "c"),
-    *("ab_date", "bc_date", "ca_date"),
-    *("ab_distance", "bc_distance", "ca_distance"),
-)
-_TOTAL_DISTANCE = "bigint(ab_distance) + bc_distance + ca_distance AS total_distance"
-_LEGS = "stack(3, 1, a, b, 2, b, c, 3, c, a) AS (leg, src, dst)"
-_MIDDLE_DAY = ("a", "b", "c", "bc_date")
+    The middle leg is chosen first, between the earliest first leg and the latest last leg. Every
+    intermediate row therefore extends to a triangle, and none of the joins outgrows the result.
+    """
+    dated = graph.edges.where("date IS NOT NULL").select("src", "dst", "date", "distance")
+    edges = SaltedTable(dated, ["src", "dst"], _FLIGHTS_PER_SLICE)
+    period = F.expr("struct(min(date) AS first_date, max(date) AS last_date) AS facts")
+    trips = route_cycles(snapshot(edges.frame.groupBy("src", "dst").agg(period)))
+    for leg, fits in (
+        ("bc", "ab.first_date < date AND date < ca.last_date"),
+        ("ab", "date < bc_date"),
+        ("ca", "bc_date < date"),
+    ):
+        trips = (
+            edges.join(trips.selectExpr("*", f"{leg[0]} AS src", f"{leg[1]} AS dst"))
+            .where(fits)
+            .withColumnsRenamed({"date": f"{leg}_date", "distance": f"{leg}_distance"})
+            .drop("src", "dst")
+        )
+    total = "bigint(ab_distance) + bc_distance + ca_distance AS total_distance"
+    return trips.selectExpr(*_TRIANGLE, total)
 
 
-def middle_days(graph: FlightGraph) -> DataFrame:
-    """One row per ``a, b, c, bc_date`` that has triangles, with a summary of them.
+def triangles_per_cycle(
+    graph: FlightGraph, count_type: Literal["bigint", "double"] = "bigint"
+) -> DataFrame:
+    """``a, b, c, triangles, min_distance, min_days`` for each cycle that has triangles.
 
-    ``ab_flights``, ``bc_flights`` and ``ca_flights`` count the edges that can fly each leg.
-    ``min_days`` is the least time from first to last leg. ``min_distance`` is the least total over
-    legs of positive distance and ``shortest_ab_date`` the earliest start with that total.
+    ``min_days`` is the least time from first to last leg, and ``min_distance`` the least total over
+    legs of positive distance. Count in doubles where there may be more than 2 ** 63 triangles.
     """
     timetables = snapshot(
         graph.edges.where("date IS NOT NULL")
         .groupBy("src", "dst", "date")
-        .agg(F.expr("count(*) AS flights"), F.expr("min(if(distance > 0, distance, NULL)) AS miles"))
+        .agg(F.expr("count(*) AS flights"), F.expr("min(if(distance > 0, distance, NULL)) miles"))
         .groupBy("src", "dst")
-        .agg(F.expr("collect_list(struct(date, flights, miles)) AS days"))
+        .agg(F.expr("collect_list(struct(date, flights, miles)) AS facts"))
     )
-    # A cycle has at most three rows per calendar day, however many flights its routes carry. The
-    # order by leg keeps the first and last legs of the middle leg's own day out of its frames.
-    earlier = "OVER (PARTITION BY a, b, c ORDER BY date, leg DESC ROWS UNBOUNDED PRECEDING)"
-    later = "OVER (PARTITION BY a, b, c ORDER BY date DESC, leg ROWS UNBOUNDED PRECEDING)"
+    days = ", ".join(
+        f"transform({route}, day -> {_event('day.date', str(leg), 'day.flights, day.miles')})"
+        for leg, route in enumerate(_LEGS, start=1)
+    )
+    summary = _fold_trips(
+        events=f"concat({days})",
+        summary_type=f"struct<count: {count_type}, miles: bigint, last_start: date, days: int>",
+        not_started="struct(1, 0, NULL, NULL)",
+        no_trips="struct(0, NULL, NULL, NULL)",
+        extended="""struct(
+            trips.count + {shorter}.count * event.flights AS count,
+            least(trips.miles, {shorter}.miles + event.miles) AS miles,
+            if(legs = 1, event.date, {shorter}.last_start) AS last_start,
+            least(trips.days, datediff(event.date, {shorter}.last_start)) AS days
+        )""",
+    )
+    columns = "triangles, min_distance, last_start, min_days"
     return (
-        route_cycles(timetables.frame.select("src", "dst"))
-        .selectExpr("a", "b", "c", _LEGS)
-        .join(timetables.for_join(), ["src", "dst"])
-        .selectExpr("a", "b", "c", "leg", "inline(days)")
-        .selectExpr(
-            "*",
-            f"sum(if(leg = 1, flights, 0)) {earlier} AS ab_flights",
-            f"max(if(leg = 1, date, NULL)) {earlier} AS last_start",
-            f"min(if(leg = 1 AND miles > 0, struct(miles, date), NULL)) {earlier} AS shortest_ab",
-            f"sum(if(leg = 3, flights, 0)) {later} AS ca_flights",
-            f"min(if(leg = 3, date, NULL)) {later} AS first_end",
-            f"min(if(leg = 3, miles, NULL)) {later} AS ca_miles",
-        )
-        .where("leg = 2 AND ab_flights > 0 AND ca_flights > 0")
-        .selectExpr(
-            *("a", "b", "c", "date AS bc_date"),
-            *("ab_flights", "flights AS bc_flights", "ca_flights"),
-            "datediff(first_end, last_start) AS min_days",
-            "bigint(shortest_ab.miles) + miles + ca_miles AS min_distance",
-            "shortest_ab.date AS shortest_ab_date",
-        )
+        route_cycles(timetables)
+        .selectExpr(*_CYCLE, f"inline(array({summary})) AS ({columns})")
+        .where("triangles > 0")
+        .drop("last_start")
     )
 
 
-def temporal_triangles(graph: FlightGraph) -> DataFrame:
-    """One row per triangle: ``a, b, c``, each leg's date and distance, and ``total_distance``.
-
-    Every intermediate row of the joins extends to a triangle, so none outgrows the result.
-    """
-
-    def leg(src: str, dst: str) -> DataFrame:
-        return graph.edges.selectExpr(
-            f"src AS {src}",
-            f"dst AS {dst}",
-            f"date AS {src}{dst}_date",
-            f"distance AS {src}{dst}_distance",
-        )
-
+def airport_triangle_counts(graph: FlightGraph) -> DataFrame:
+    """The triangles that start at each airport: ``id, triangles, min_distance, min_days``."""
     return (
-        middle_days(graph)
-        .select(*_MIDDLE_DAY)
-        .join(leg("b", "c"), ["b", "c", "bc_date"])
-        .join(leg("a", "b"), ["a", "b"])
-        .where("ab_date < bc_date")
-        .join(leg("c", "a"), ["c", "a"])
-        .where("bc_date < ca_date")
-        .selectExpr(*_TRIANGLE, _TOTAL_DISTANCE)
+        triangles_per_cycle(graph)
+        .withColumnRenamed("a", "id")
+        .unionByName(graph.vertices, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.expr("coalesce(sum(triangles), 0) AS triangles"),
+            F.expr("min(min_distance) AS min_distance"),
+            F.expr("min(min_days) AS min_days"),
+        )
     )
 
 
+def triangle_total(cycles: DataFrame) -> DataFrame:
+    """One row with the sum of the ``triangles`` in ``triangles_per_cycle``."""
+    return cycles.selectExpr("coalesce(sum(triangles), 0) AS triangles")
+
+
 def shortest_triangles(graph: FlightGraph, count: int) -> DataFrame:
     """The ``count`` triangles of least total distance, among those with three positive distances.
 
     Rows are as in ``temporal_triangles``, ordered by total distance and then by all other columns.
-    The result is exact without listing all triangles: a triangle outside the ``count`` best middle
-    days, or with a leg outside that day's ``count`` shortest, has ``count`` better ones before it.
+    The result is exact without listing all triangles: one outside the ``count`` best cycles has the
+    best triangle of each of them before it.
     """
-    best_days = (
-        middle_days(graph)
-        .where("min_distance IS NOT NULL")
-        .orderBy("min_distance", "a", "b", "c", "shortest_ab_date", "bc_date")
-        .limit(count)
+    cycles = triangles_per_cycle(graph, "double").where("min_distance IS NOT NULL")
+    best_cycles = cycles.orderBy("min_distance", *_CYCLE).limit(count)
+    return shortest_on_cycles(graph.edges.where("distance > 0"), best_cycles, count)
+
+
+def shortest_on_cycles(edges: DataFrame, cycles: DataFrame, count: int) -> DataFrame:
+    """The ``count`` shortest triangles that ``edges`` form on a few ``cycles`` of ``a, b, c``."""
+    routes = cycles.selectExpr(*_CYCLE, "stack(3, 1, a, b, 2, b, c, 3, c, a) AS (leg, src, dst)")
+    flights = edges.where("date IS NOT NULL").join(snapshot(routes).for_join(), ["src", "dst"])
+    best = _fold_trips(
+        events=f"collect_list({_event('date', 'leg', 'distance')})",
+        summary_type="array<struct<total: bigint, dates: array<date>, distances: array<int>>>",
+        not_started="array(struct(0, array(), array()))",
+        no_trips="array()",
+        extended=f"""slice(sort_array(concat(trips, transform({{shorter}}, trip -> struct(
+            trip.total + event.distance AS total,
+            array_append(trip.dates, event.date) AS dates,
+            array_append(trip.distances, event.distance) AS distances
+        )))), 1, {count:d})""",
     )
-    return triangles_on(graph.edges.where("distance > 0"), best_days, count)
-
-
-def triangles_on(edges: DataFrame, days: DataFrame, count: int) -> DataFrame:
-    """``count`` triangles from a few rows of ``middle_days``, made of their shortest ``edges``."""
-    legs = snapshot(days.selectExpr(*_MIDDLE_DAY, _LEGS)).for_join()
-    candidates = edges.join(legs, ["src", "dst"]).where("sign(datediff(date, bc_date)) = leg - 2")
-    shortest = first_per_group(candidates, [*_MIDDLE_DAY, "leg"], ["distance", "date"], count)
-    options = shortest.groupBy(*_MIDDLE_DAY).agg(
-        *(
-            F.expr(f"sort_array(collect_list(if(leg = {leg}, struct(distance, date), NULL))) {name}")
-            for leg, name in enumerate(("firsts", "seconds", "thirds"), start=1)
-        )
-    )
-    # The i-th, j-th and k-th shortest legs together have i * j * k - 1 triangles before them.
     return (
-        options.selectExpr("*", "posexplode(firsts) AS (i, ab)")
-        .selectExpr("*", f"posexplode(slice(seconds, 1, {count:d} div (i + 1))) AS (j, bc)")
-        .selectExpr("*", f"explode(slice(thirds, 1, {count:d} div ((i + 1) * (j + 1)))) AS ca")
+        first_per_group(flights, [*_CYCLE, "leg", "date"], ["distance"], count)
+        .groupBy(*_CYCLE)
+        .agg(F.expr(f"{best} AS best"))
+        .selectExpr(*_CYCLE, "inline(best)")
         .selectExpr(
-            *_MIDDLE_DAY,
-            *("ab.date AS ab_date", "ca.date AS ca_date"),
-            *(f"{leg}.distance AS {leg}_distance" for leg in ("ab", "bc", "ca")),
+            *_CYCLE,
+            *(f"dates[{place}] AS {leg}_date" for place, leg in enumerate(_LEGS)),
+            *(f"distances[{place}] AS {leg}_distance" for place, leg in enumerate(_LEGS)),
+            "total AS total_distance",
         )
-        .selectExpr(*_TRIANGLE, _TOTAL_DISTANCE)
         .orderBy("total_distance", *_TRIANGLE)
         .limit(count)
     )
 
 
-def airport_triangle_counts(graph: FlightGraph) -> DataFrame:
-    """The triangles that start at each airport: ``id, triangles, min_distance, min_days``."""
-    starts = middle_days(graph).selectExpr(
-        "a AS id", "ab_flights * bc_flights * ca_flights AS triangles", "min_distance", "min_days"
-    )
-    return (
-        starts.unionByName(graph.vertices, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.expr("coalesce(sum(triangles), 0) AS triangles"),
-            F.expr("min(min_distance) AS min_distance"),
-            F.expr("min(min_days) AS min_days"),
-        )
-    )
+def _event(date: str, leg: str, details: str) -> str:
+    """SQL for a chance to fly leg 1, 2 or 3. A day's later legs sort first, so none chain."""
+    return f"struct({date} AS date, -{leg} AS turn, {leg} AS leg, {details})"
+
 
+def _fold_trips(
+    events: str, summary_type: str, not_started: str, no_trips: str, extended: str
+) -> str:
+    """SQL that goes through a cycle's ``events`` in date order and summarises its triangles.
 
-def triangle_total(days: DataFrame) -> DataFrame:
-    """One row with the ``triangles`` of ``middle_days``, as a double since it may pass 64 bits."""
-    total = "sum(double(ab_flights) * bc_flights * ca_flights)"
-    return days.selectExpr(f"coalesce({total}, 0) AS triangles")
+    It keeps one summary each of the trips with 0, 1, 2 and 3 legs so far. ``extended`` is the new
+    summary of the ``trips`` with that many ``legs`` once ``event`` has extended the ``{shorter}``.
+    """
+    start = f"cast(array({not_started}, {no_trips}, {no_trips}, {no_trips}) AS array<{summary_type}>)"
+    extended = extended.format(shorter="so_far[legs - 1]")
+    step = f"transform(so_far, (trips, legs) -> if(legs = event.leg, {extended}, trips))"
+    return f"aggregate(sort_array({events}), {start}, (so_far, event) -> {step})[3]"

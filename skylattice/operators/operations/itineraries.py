@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from skylattice.functions.dates import local_time
 from skylattice.operators.operations.schedule import MIN_LAYOVER_MINUTES, scheduled_legs
-from skylattice.plans.lineage import snapshot
+from skylattice.plans.lineage import as_table, snapshot
 from skylattice.plans.ranking import first_per_group
-from skylattice.plans.skew import SaltedTable
 
 _STOP = ["date", "airport"]
-_TIE_ORDER = ["legs", "departure", "stops", "flights"]
+_TIE_ORDER = ["departure", "stops", "flights"]
+_FLIGHT = "concat_ws(' ', uniquecarrier, flightnum)"
 
 
 def fastest_itineraries(
@@ -38,19 +38,20 @@ def fastest_itineraries(
         raise ValueError(f"min_layover must not be negative, not {min_layover}")
     start = F.lit(_busiest_origin(flights) if origin is None else origin).cast("string")
     # Coming back through the origin is never quicker than setting out later.
-    timetable = SaltedTable(_timetable(flights).where(F.col("dest") != start), _STOP)
-    candidates = timetable.frame.where(F.col("airport") == start).selectExpr(
+    timetable = as_table(_timetable(flights).where(F.col("dest") != start))
+    candidates = timetable.where(F.col("airport") == start).selectExpr(
         *("date", "dest AS airport", "arrives AS arrival", "bigint(duration) AS minutes"),
         *("1 AS legs", "departs AS departure", "array(airport, dest) AS stops"),
-        "array(flight) AS flights",
+        f"array({_FLIGHT}) AS flights",
     )
+    found = candidates.limit(0)
     for legs in count(1):
-        kept = snapshot(_unbeaten(candidates), pass_number=legs, added=f"count_if(legs = {legs})")
-        if not kept.metrics["added"]:
+        added = snapshot(_unbeaten(candidates, found), pass_number=legs)
+        if not added.rows:
             break
-        longer = _extended(kept.frame.where(f"legs = {legs}"), timetable, min_layover)
-        candidates = kept.frame.drop("next_arrival").unionByName(longer)
-    return first_per_group(kept.frame, _STOP, ["minutes", "arrival"]).select(
+        found = found.unionByName(added.frame.drop("next_arrival"))
+        candidates = _extended(added.for_join(), timetable, min_layover)
+    return first_per_group(found, _STOP, ["minutes", "arrival"]).select(
         "date",
         start.alias("origin"),
         F.col("airport").alias("dest"),
@@ -67,43 +68,40 @@ def _busiest_origin(flights: DataFrame) -> str | None:
 
 
 def _timetable(flights: DataFrame) -> DataFrame:
-    return (
-        scheduled_legs(flights.where("crselapsedtime > 0"))
-        .selectExpr(
-            *("date", "origin AS airport", "dest", "departs", "arrives"),
-            "crselapsedtime AS duration",
-            "concat_ws(' ', uniquecarrier, flightnum) AS flight",
-        )
-        .distinct()
+    return scheduled_legs(flights.where("crselapsedtime > 0")).selectExpr(
+        *("date", "origin AS airport", "dest", "departs", "arrives"),
+        *("crselapsedtime AS duration", "uniquecarrier", "flightnum"),
     )
 
 
-def _unbeaten(journeys: DataFrame) -> DataFrame:
-    """Drop each journey that is no quicker than taking an earlier one to its airport and waiting.
+def _unbeaten(candidates: DataFrame, found: DataFrame) -> DataFrame:
+    """The candidates that are quicker than any earlier way to their airport plus the wait.
 
     One journey per minute of arrival survives the first step, which bounds the window of the second.
     ``next_arrival`` is when the next, better journey gets there.
     """
-    by_arrival = "PARTITION BY date, airport ORDER BY arrival"
+    by_arrival = "PARTITION BY date, airport ORDER BY arrival, minutes, legs NULLS FIRST"
     earlier = f"OVER ({by_arrival} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        first_per_group(journeys, [*_STOP, "arrival"], ["minutes", *_TIE_ORDER])
+        first_per_group(candidates, ["arrival", *_STOP], ["minutes", *_TIE_ORDER])
+        .unionByName(found.select(*_STOP, "arrival", "minutes"), allowMissingColumns=True)
         .selectExpr("*", f"arrival + min(minutes - arrival) {earlier} AS by_waiting")
         .where("by_waiting IS NULL OR minutes < by_waiting")
         .selectExpr("* EXCEPT (by_waiting)", f"lead(arrival) OVER ({by_arrival}) AS next_arrival")
+        .where("legs IS NOT NULL")
     )
 
 
-def _extended(journeys: DataFrame, timetable: SaltedTable, min_layover: int) -> DataFrame:
+def _extended(journeys: DataFrame, timetable: DataFrame, min_layover: int) -> DataFrame:
     """Add one flight to the journeys. A flight is only taken by the best journey that makes it."""
     check_in = f"departs - {min_layover:d}"
     return (
-        timetable.join(journeys)
+        timetable.join(journeys, _STOP)
         .where(f"arrival <= {check_in} AND (next_arrival IS NULL OR next_arrival > {check_in})")
         .selectExpr(
             *("date", "dest AS airport", "arrives AS arrival"),
             "minutes + departs - arrival + duration AS minutes",
             *("legs + 1 AS legs", "departure", "array_append(stops, dest) AS stops"),
-            "array_append(flights, flight) AS flights",
+            f"array_append(flights, {_FLIGHT}) AS flights",
         )
     )

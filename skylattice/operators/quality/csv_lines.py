@@ -17,8 +17,12 @@ from skylattice.sources.schemas import FLIGHT_COLUMNS, FLIGHTS, INTEGER_COLUMNS,
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
+_SHORT_INTEGER = f"(?:[+-]?[0-9]{{1,9}}|{MISSING_VALUE})?+"
 _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
+# The JVM matches a pattern by recursion, so absurdly wide files are checked field by field only.
+_MAX_PATTERN_FIELDS = 200
+
 
 def _sql_array(names: tuple[str, ...]) -> str:
     return f"array({', '.join(map(repr, names))})"
@@ -38,58 +42,65 @@ def numbered_headers(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, headers: DataFrame, file_key: str = "file_id") -> DataFrame:
-    """The data lines with their ``fields``, and a ``reason`` and ``bad_column`` where they fail.
+    """The data lines, with a ``reason`` and ``bad_column`` where they fail.
 
     ``reason`` is the first of ``no_header``, ``too_few_fields``, ``too_many_fields`` and
     ``bad_integer`` that applies, and null for a sound line. An integer is an optional sign and ASCII
     digits within 32 bits; ``bad_column`` names the leftmost field that should be one and is not.
     """
-    names = "split(lower(header), ',')"
-
-    def places(columns: tuple[str, ...]) -> str:
-        return f"transform({_sql_array(columns)}, name -> int(array_position({names}, name)) - 1)"
-
-    layouts = headers.selectExpr(
-        file_key,
-        "header",
-        f"size({names}) AS width",
-        f"{places(FLIGHT_COLUMNS)} AS places",
-        f"sort_array(array_remove({places(INTEGER_COLUMNS)}, -1)) AS integer_places",
-    )
-    is_bad = f"NOT ({_is_missing('fields[place]')} OR {_fits('fields[place]', 'int')})"
-    first_bad = f"get(filter(integer_places, place -> {is_bad}), 0)"
+    is_bad = f"needs_integer AND NOT ({_is_missing('field')} OR {_fits('field', 'int')})"
+    bad_fields = f"zip_with(fields, integers, (field, needs_integer) -> {is_bad})"
+    bad_column = f"get(names, int(array_position({bad_fields}, true)) - 1)"
+    problem = f"""CASE
+        WHEN regexp_instr(line, sound_line) = 1 THEN NULL
+        WHEN header IS NULL THEN struct('no_header', NULL)
+        WHEN size(fields) < size(integers) THEN struct('too_few_fields', NULL)
+        WHEN size(fields) > size(integers) THEN struct('too_many_fields', NULL)
+        WHEN {bad_column} IS NOT NULL THEN struct('bad_integer', {bad_column})
+    END"""
     return (
-        lines.join(snapshot(layouts).for_join(), file_key, "left")
+        lines.join(snapshot(_layouts(headers)).for_join(), file_key, "left")
         .where("line != '' AND NOT line <=> header")
         .selectExpr("*", "split(line, ',') AS fields")
-        .selectExpr("*", f"if(size(fields) = width, {first_bad}, NULL) AS bad_place")
-        .selectExpr(
-            *lines.columns,
-            "fields",
-            "places",
-            """CASE WHEN header IS NULL THEN 'no_header'
-                    WHEN size(fields) < width THEN 'too_few_fields'
-                    WHEN size(fields) > width THEN 'too_many_fields'
-                    WHEN bad_place IS NOT NULL THEN 'bad_integer' END AS reason""",
-            f"if(bad_place IS NULL, NULL, {names}[bad_place]) AS bad_column",
-        )
+        .selectExpr(*lines.columns, "places", f"{problem} AS problem")
+        .selectExpr(*lines.columns, "places", "inline(array(problem)) AS (reason, bad_column)")
+    )
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """What follows from each header, worked out once per file.
+
+    ``integers`` tells which of its ``names`` need an integer, and ``places`` where each flight
+    column stands. ``sound_line`` is a pattern that accepts the usual line in a single match, so
+    that only the rest is checked field by field.
+    """
+    bound = f"array_contains({_sql_array(INTEGER_COLUMNS)}, name)"
+    field_patterns = f"transform(integers, needed -> if(needed, '{_SHORT_INTEGER}', '[^,]*+'))"
+    pattern = f"concat(r'\\A', array_join({field_patterns}, ','), r'\\z')"
+    return headers.selectExpr(
+        "*",
+        "split(lower(header), ',') AS names",
+        f"transform(names, (name, n) -> {bound} AND array_position(names, name) = n + 1) integers",
+        f"transform({_sql_array(FLIGHT_COLUMNS)}, c -> int(array_position(names, c)) - 1) places",
+        f"if(size(names) <= {_MAX_PATTERN_FIELDS}, {pattern}, NULL) AS sound_line",
     )
 
 
 def with_flight_columns(checked: DataFrame) -> DataFrame:
-    """Replace the ``fields`` of checked lines by the typed flight columns, null if rejected."""
+    """Add the typed flight columns to checked lines; those of a rejected line are null."""
     columns = []
     for index, column in enumerate(FLIGHTS):
         field = f"get(fields, places[{index}])"
         value = f"if(reason IS NOT NULL OR {_is_missing(field)}, NULL, {field})"
         columns.append(f"cast({value} AS {column.dataType.simpleString()}) AS {column.name}")
-    return checked.selectExpr("* EXCEPT (fields, places)", *columns)
+    split = checked.selectExpr("*", "split(line, ',') AS fields")
+    return split.selectExpr("* EXCEPT (fields, places)", *columns)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not fit: ``file_id, line_no, line, reason, bad_column``."""
     checked = check_lines(lines, numbered_headers(lines))
-    return checked.where("reason IS NOT NULL").drop("fields", "places")
+    return checked.where("reason IS NOT NULL").drop("places")
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from skylattice.plans.folders import new_folder, shared_folder
 
 BROADCAST_SETTING = "spark.skylattice.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 # A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop they
 # grow until planning spends its time on huge integers. A written table starts from its true size.

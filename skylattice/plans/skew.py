@@ -8,13 +8,13 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.plans.lineage import snapshot
+from skylattice.plans.lineage import as_table, snapshot
 
 SLICE_SETTING = "spark.skylattice.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 
 # A slice holds at least this fraction of the table, which bounds the number of hot keys.
-_MAX_HOT_KEYS = 10_000
+_MAX_HOT_KEYS = 100_000
 
 
 class SaltedTable:
@@ -22,19 +22,26 @@ class SaltedTable:
 
     Adaptive execution cannot split a hot partition when the other side comes straight from an
     aggregate, as the state of a loop does. So a table too large to broadcast has the rows of each
-    hot key spread over slices, and only those keys are repeated on the other side.
+    hot key spread over slices, and only those keys are repeated on the other side. A slice has
+    about ``spark.skylattice.rowsPerSlice`` rows, or ``max_slice_rows`` if that is less.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(
+        self, frame: DataFrame, keys: Sequence[str], max_slice_rows: int | None = None
+    ) -> None:
         saved = snapshot(frame)
         self.frame = saved.frame
         self.rows = saved.rows
         self._keys = list(keys)
         self._side = saved.for_join()
-        self._hot_keys = None if saved.is_small else self._find_hot_keys()
+        self._hot_keys = None if saved.is_small else self._find_hot_keys(max_slice_rows)
         if self._hot_keys is not None:
-            salt = F.pmod(F.hash(*frame.columns), "_slices")
-            self._side = self._with_slices(self.frame).withColumn("_salt", salt).drop("_slices")
+            # Saved rows keep their position in every retry, and even equal rows differ in it.
+            numbered = self.frame.withColumn("_salt", F.hash(F.monotonically_increasing_id()))
+            salt = F.pmod("_salt", "_slices")
+            self._side = as_table(
+                self._with_slices(numbered).withColumn("_salt", salt).drop("_slices")
+            )
 
     def join(self, probe: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
         """``probe`` joined to this table on its keys.
@@ -47,15 +54,16 @@ class SaltedTable:
         repeated = self._with_slices(probe).withColumn("_salt", salts)
         return repeated.join(self._side, [*self._keys, "_salt"], how).drop("_slices", "_salt")
 
-    def _find_hot_keys(self) -> DataFrame | None:
+    def _find_hot_keys(self, max_slice_rows: int | None) -> DataFrame | None:
         setting = self.frame.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE))
-        slice_rows = max(int(setting), self.rows // _MAX_HOT_KEYS)
+        wanted_rows = min(int(setting), max_slice_rows or int(setting))
+        slice_rows = max(wanted_rows, self.rows // _MAX_HOT_KEYS)
         hot = snapshot(
             self.frame.groupBy(*self._keys)
             .agg(F.expr(f"int(ceil(count(*) / {slice_rows})) AS _slices"))
             .where("_slices > 1")
         )
-        return F.broadcast(hot.frame) if hot.rows else None
+        return hot.for_join() if hot.rows else None
 
     def _with_slices(self, frame: DataFrame) -> DataFrame:
         return frame.join(self._hot_keys, self._keys, "left").fillna({"_slices": 1})
