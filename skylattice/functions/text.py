@@ -41,6 +41,11 @@ def words(line: Column) -> Column:
     return F.array_remove(_normal_pieces(line), "")
 
 
+def has_words(line: Column) -> Column:
+    """Whether the line has a word; the search ends at its first letter."""
+    return line.rlike(r"\p{L}")
+
+
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or holds only spaces and tabs."""
     return F.btrim(line, F.lit(" \t")) == ""

@@ -72,7 +72,9 @@ def _size_sections(graph: FlightGraph, airports: DataFrame) -> list[Section]:
     ]
 
 
-def _ranking_sections(airports: DataFrame, labels: DataFrame, components: DataFrame) -> list[Section]:
+def _ranking_sections(
+    airports: DataFrame, labels: DataFrame, components: DataFrame
+) -> list[Section]:
     with_ratio = airports.where("degree_ratio IS NOT NULL")
     return [
         Section(

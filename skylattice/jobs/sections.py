@@ -54,8 +54,9 @@ def print_sections(
     shown = report.withColumn("place", place).where(f"place <= {max_rows + 1:d}").collect()
     shown.sort(key=lambda row: row.place)
     for section in sections:
-        rows = [[row[name] for name in section.columns] for row in shown if row.section == section.name]
-        print_table(section.caption, list(section.columns.values()), rows[:max_rows])
+        rows = [row for row in shown if row.section == section.name]
+        values = ([row[name] for name in section.columns] for row in rows[:max_rows])
+        print_table(section.caption, list(section.columns.values()), values)
         if len(rows) > max_rows:
             print(f"  (only the first {max_rows} rows are printed; the result table has them all)")
 

@@ -50,10 +50,10 @@ def estimate_betweenness(
     if samples > _MAX_SAMPLES:
         raise ValueError(f"an error of {error} would take more than {_MAX_SAMPLES} samples")
     meetings = _search(_links(graph, airports), _sample_ends(airports, samples, seed), seed)
-    visits = _drawn_paths(meetings, seed).selectExpr("explode(slice(path, 2, size(path) - 2)) id")
-    return airports.frame.join(visits.groupBy("id").count(), "id", "left").selectExpr(
-        "id", f"least(coalesce(count, 0) * {scale / samples!r}D, 1) AS betweenness"
-    )
+    paths = _drawn_paths(meetings, seed)
+    visits = paths.selectExpr("explode(slice(path, 2, size(path) - 2)) AS id").groupBy("id").count()
+    share = F.least(F.zeroifnull("count") * (scale / samples), F.lit(1.0))
+    return airports.frame.join(visits, "id", "left").select("id", share.alias("betweenness"))
 
 
 def _links(graph: FlightGraph, airports: Snapshot) -> SaltedTable:
@@ -61,7 +61,8 @@ def _links(graph: FlightGraph, airports: Snapshot) -> SaltedTable:
     return SaltedTable(
         both_directions(graph.routes.where("src != dst"))
         .join(airports.for_join().withColumnRenamed("id", "dst"), "dst")
-        .selectExpr("src AS id", "forward", "dst", "if(forward, out_degree, in_degree) dst_routes"),
+        .withColumn("dst_routes", F.expr("if(forward, out_degree, in_degree)"))
+        .selectExpr("src AS id", "forward", "dst", "dst_routes"),
         ["id", "forward"],
     )
 
@@ -84,7 +85,11 @@ def _sample_ends(airports: Snapshot, samples: int, seed: int) -> DataFrame:
         .selectExpr(f"posexplode(transform(split('{ends}', ','), slot -> picked[int(slot)]))")
         .selectExpr("pos div 2 AS pair", "pos % 2 = 0 AS forward", "col.*")
         .selectExpr(
-            *("pair", "id", "forward", "array(id) AS trail", "1D AS paths"),
+            "pair",
+            "id",
+            "forward",
+            "array(id) AS trail",
+            "1D AS paths",
             "if(forward, out_degree, in_degree) AS open_routes",
             "false AS met",
         )
@@ -111,7 +116,7 @@ def _next_moves(visited: DataFrame) -> DataFrame:
     return (
         visited.groupBy("pair")
         .agg(
-            F.expr("bool_or(met) AS met"),
+            F.bool_or("met").alias("met"),
             F.expr("sum(if(forward, open_routes, 0)) AS ahead"),
             F.expr("sum(if(forward, 0, open_routes)) AS behind"),
         )
@@ -127,49 +132,54 @@ def _next_moves(visited: DataFrame) -> DataFrame:
 
 def _step(links: SaltedTable, visited: DataFrame, seed: int) -> DataFrame:
     """Follow the open routes of the moving sides; an airport seen before keeps its row."""
-    moves = "if(forward, forward_moves, backward_moves)"
-    known = visited.selectExpr(
-        *("pair", "id", "forward", "trail", "paths", f"if({moves}, 0, open_routes) AS open_routes"),
-        *("true AS known", "-1D AS race"),
-    )
-    reached = links.join(visited.where(f"{moves} AND open_routes > 0")).selectExpr(
-        *("pair", "dst", "forward", "array_append(trail, dst)", "paths", "dst_routes"),
-        *("false", _race("paths", "pair", "forward", "id", "dst", f"{seed:d}")),
+    known = visited.selectExpr("*", "if(forward, forward_moves, backward_moves) AS moves")
+    reached = (
+        links.join(known.where("moves AND open_routes > 0"))
+        .withColumn("race", _race(F.col("paths"), seed, "pair", "forward", "id", "dst"))
+        .withColumn("trail", F.array_append("trail", F.col("dst")))
+        .withColumns({"id": F.col("dst"), "open_routes": F.col("dst_routes")})
+        .drop("dst", "dst_routes")
     )
+    # A known row has won its race before any newcomer starts.
+    still_open = F.expr("if(moves, 0, open_routes)")
+    kept = known.withColumns({"race": F.lit(-1.0), "open_routes": still_open})
+
+    def side(mine: Column) -> Column:
+        race, paths = F.when(mine, F.col("race")), F.when(mine, F.col("paths"))
+        return F.struct(
+            F.min_by(F.struct("forward", "trail", "open_routes"), race).alias("winner"),
+            F.coalesce(F.max(F.when(race < 0, paths)), F.sum(paths)).alias("paths"),
+        )
 
-    def side(mine: str) -> str:
-        first = f"min_by(struct(forward, trail, open_routes), race) FILTER (WHERE {mine})"
-        paths = f"nvl(max(paths) FILTER (WHERE {mine} AND known), sum(paths) FILTER (WHERE {mine}))"
-        return f"struct({first} AS first, {paths} AS paths)"
-
-    sides = f"filter(array({side('forward')}, {side('NOT forward')}), side -> side.paths > 0)"
     return (
-        known.union(reached)
+        kept.unionByName(reached)
         .groupBy("pair", "id")
-        .agg(F.expr(f"{sides} AS sides"))
-        .selectExpr("pair", "id", "inline(sides)", "size(sides) = 2 AS met")
-        .select("pair", "id", "first.*", "paths", "met")
+        .agg(F.array(side(F.col("forward")), side(~F.col("forward"))).alias("sides"))
+        .selectExpr("*", "inline(sides)", "sides[0].paths + sides[1].paths IS NOT NULL AS met")
+        .where("paths IS NOT NULL")
+        .select("pair", "id", "winner.*", "paths", "met")
     )
 
 
 def _drawn_paths(meetings: DataFrame, seed: int) -> DataFrame:
     """One uniformly drawn shortest ``path`` for each pair whose sides have met."""
-    race = _race("ahead.paths * behind.paths", "pair", "id", f"{seed:d}")
-    path = "concat(ahead.trail, slice(reverse(behind.trail), 2, size(behind.trail)))"
+    ahead, behind = F.col("ahead"), F.col("behind")
+    path = F.concat(ahead.trail, F.slice(F.reverse(behind.trail), 2, F.size(behind.trail)))
+    race = _race(ahead.paths * behind.paths, seed, "pair", "id")
     # The nearest meeting points at one distance from the start see every shortest path just once.
-    order = f"struct(size(ahead.trail) + size(behind.trail), size(ahead.trail), {race})"
+    order = F.struct(F.size(path), F.size(ahead.trail), race)
     return (
         meetings.groupBy("pair", "id")
         .agg(
-            F.expr("max(if(forward, struct(paths, trail), NULL)) AS ahead"),
-            F.expr("max(if(forward, NULL, struct(paths, trail))) AS behind"),
+            F.expr("max(struct(paths, trail)) FILTER (WHERE forward) AS ahead"),
+            F.expr("max(struct(paths, trail)) FILTER (WHERE NOT forward) AS behind"),
         )
         .groupBy("pair")
-        .agg(F.expr(f"min_by({path}, {order}) AS path"))
+        .agg(F.min_by(path, order).alias("path"))
     )
 
 
-def _race(weight: str, *identity: str) -> str:
-    """SQL for an exponential waiting time; the smallest in a group wins by its share of weight."""
-    uniform = f"(shiftrightunsigned(xxhash64({', '.join(identity)}), 11) + 1) / {2**53}"
-    return f"-ln({uniform}) / ({weight})"
+def _race(weight: Column, seed: int, *identity: str) -> Column:
+    """An exponential waiting time: a row has the least of its group by its share of the weight."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 11) + 1) / 2**53
+    return -F.log(uniform) / weight

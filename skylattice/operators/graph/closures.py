@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.operators.graph.components import connected_groups
@@ -20,44 +20,55 @@ def hub_closure_impact(graph: FlightGraph, hub_count: int = 5) -> DataFrame:
     Direction is ignored.
 
     Components are computed once, with all the hubs removed. Each scenario then depends only on
-    which hubs the fragments touch, and there are fewer than ``2 ** hub_count`` such sets.
+    which hubs the fragments touch, and there are at most ``2 ** hub_count`` such kinds of fragment.
     """
     if not 1 <= hub_count <= MAX_HUBS:
         raise ValueError(f"hub_count must be between 1 and {MAX_HUBS}, not {hub_count}")
 
-    def linked_hubs(start: str, hub_sets: str) -> str:
-        absorb = "(seen, other) -> if(arrays_overlap(seen, other), array_union(seen, other), seen)"
-        widen = f"(found, attempt) -> aggregate({hub_sets}, found, {absorb})"
-        return f"sort_array(aggregate(sequence(1, {hub_count}), {start}, {widen}))"
+    def still_open(hubs: Column) -> Column:
+        return F.array_remove(hubs, F.col("hub"))
 
-    sets_without_hub = "transform(kinds.hubs, touched -> array_remove(touched, hub))"
+    hub_sets = F.col("kinds.hubs")
+    region = _linked_hubs(F.array("hub"), hub_sets, hub_count)
+    piece = _linked_hubs(still_open(F.col("hubs")), F.transform(hub_sets, still_open), hub_count)
     return (
         _fragment_kinds(graph, snapshot(graph.hubs(hub_count)).for_join())
         .selectExpr("collect_list(struct(*)) AS kinds")
         .selectExpr("kinds", "explode(array_distinct(flatten(kinds.hubs))) AS hub")
-        .selectExpr("*", f"{linked_hubs('array(hub)', 'kinds.hubs')} AS region")
+        .withColumn("region", region)
         .selectExpr("*", "inline(kinds)")
         .where("arrays_overlap(hubs, region)")
-        .selectExpr("*", f"{linked_hubs('array_remove(hubs, hub)', sets_without_hub)} AS open")
-        .groupBy("hub", "open")
+        .withColumn("piece", piece)
+        .groupBy("hub", "piece")
         .agg(
             # Fragments that share open hubs form one piece with them; the others each stand alone.
-            F.expr("sum(airports) + size(open) AS airports"),
-            F.expr("if(size(open) > 0, 1, sum(fragments)) AS pieces"),
-            F.expr("if(size(open) > 0, sum(airports) + size(open), max(largest)) AS largest"),
+            F.expr("sum(airports) + size(piece) AS airports"),
+            F.expr("if(size(piece) > 0, 1, sum(fragments)) AS pieces"),
+            F.expr("if(size(piece) > 0, sum(airports) + size(piece), max(largest)) AS largest"),
         )
         .groupBy("hub")
         .agg(
-            F.expr("sum(airports) AS connected"),
-            F.expr("sum(pieces) AS pieces"),
-            F.expr("max(largest) AS largest_piece"),
+            F.sum("airports").alias("connected"),
+            F.sum("pieces").alias("pieces"),
+            F.max("largest").alias("largest_piece"),
         )
         .selectExpr("*", "connected - largest_piece AS cut_off")
     )
 
 
+def _linked_hubs(start: Column, hub_sets: Column, hub_count: int) -> Column:
+    """The sorted hubs that a chain of overlapping ``hub_sets`` links to those in ``start``."""
+
+    def absorb(linked: Column, hubs: Column) -> Column:
+        return F.when(F.arrays_overlap(linked, hubs), F.array_union(linked, hubs)).otherwise(linked)
+
+    # Each pass over the sets adds a hub until none is left to add.
+    passes = F.flatten(F.array_repeat(hub_sets, hub_count))
+    return F.sort_array(F.aggregate(passes, start, absorb))
+
+
 def _fragment_kinds(graph: FlightGraph, hubs: DataFrame) -> DataFrame:
-    """The fragments between the hubs, by the set they touch: ``hubs, fragments, airports, largest``.
+    """The fragments between hubs by the set they touch: ``hubs, fragments, airports, largest``.
 
     Each hub, with the hubs it is directly linked to, adds a set of no airports.
     """
@@ -65,25 +76,21 @@ def _fragment_kinds(graph: FlightGraph, hubs: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         links = links.join(hubs.selectExpr(f"hub AS {end}", f"hub AS {end}_hub"), end, "left")
     groups = connected_groups(links.where("forward AND src_hub IS NULL AND dst_hub IS NULL"))
-    touches = (
-        links.selectExpr(
-            "src AS id",
-            "src_hub IS NULL AS ordinary",
-            "explode(array(src_hub, dst_hub)) AS hub",
-        )
-        .distinct()
-        .join(groups, "id", "left")
-    )
+    # An ordinary airport gets one row with a null hub, and one for each hub it is linked to.
+    touches = links.selectExpr(
+        "src AS id", "src_hub IS NULL AS ordinary", "explode(array(src_hub, dst_hub)) AS hub"
+    ).distinct()
     return (
-        touches.groupBy(F.expr("coalesce(leader, id)"))
+        touches.join(groups, "id", "left")
+        .groupBy(F.coalesce("leader", "id"))
         .agg(
-            F.expr("sort_array(collect_set(hub)) AS hubs"),
+            F.sort_array(F.collect_set("hub")).alias("hubs"),
             F.expr("count_if(ordinary AND hub IS NULL) AS airports"),
         )
         .groupBy("hubs")
         .agg(
             F.expr("count_if(airports > 0) AS fragments"),
-            F.expr("sum(airports) AS airports"),
-            F.expr("max(airports) AS largest"),
+            F.sum("airports").alias("airports"),
+            F.max("airports").alias("largest"),
         )
     )

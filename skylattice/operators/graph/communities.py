@@ -24,12 +24,12 @@ def label_propagation(graph: FlightGraph, iterations: int = ITERATIONS) -> DataF
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     ballots = SaltedTable(
         both_directions(graph.routes, "flights")
-        .groupBy(F.expr("src AS id"), "dst")
-        .agg(F.expr("sum(flights) AS votes")),
+        .groupBy(F.col("src").alias("id"), "dst")
+        .agg(F.sum("flights").alias("votes")),
         ["id"],
     )
-    voter = F.expr("dst AS id")
-    votes = F.expr("sum(votes) AS votes")
+    voter = F.col("dst").alias("id")
+    votes = F.sum("votes").alias("votes")
     winner = F.expr("min(struct(-votes, label)).label AS label")
     # At the start all labels differ, so each ballot is already a label's whole tally.
     labels = ballots.frame.withColumnRenamed("id", "label").groupBy(voter).agg(winner)
@@ -53,16 +53,16 @@ def community_summary(graph: FlightGraph, labels: DataFrame) -> DataFrame:
         .join(members.selectExpr("id AS dst", "label AS far_label"), "dst")
         .groupBy("label", "src")
         .agg(
-            F.expr("sum(flights) AS degree"),
+            F.sum("flights").alias("degree"),
             F.expr("sum(if(forward AND label = far_label, flights, 0)) AS internal"),
             F.expr("sum(if(forward AND label != far_label, flights, 0)) AS outgoing"),
             F.expr("sum(if(NOT forward AND label != far_label, flights, 0)) AS incoming"),
         )
     )
     return airports.groupBy("label").agg(
-        F.expr("count(*) AS airports"),
+        F.count("*").alias("airports"),
         F.expr("min(struct(-degree, src)).src AS main_airport"),
-        F.expr("sum(internal) AS internal_flights"),
-        F.expr("sum(outgoing) AS outgoing_flights"),
-        F.expr("sum(incoming) AS incoming_flights"),
+        F.sum("internal").alias("internal_flights"),
+        F.sum("outgoing").alias("outgoing_flights"),
+        F.sum("incoming").alias("incoming_flights"),
     )

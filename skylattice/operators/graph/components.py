@@ -34,7 +34,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         spread = MinimumSpread(neighbours(links))
         if not spread.link_count:
             break
-        first_hop = spread.links.groupBy(F.expr("src AS id")).agg(
+        first_hop = spread.links.groupBy(F.col("src").alias("id")).agg(
             F.expr(f"min(least({_ticket('src', number)}, {_ticket('dst', number)})) AS value")
         )
         nearby = spread.after_hops(first_hop, _CONTRACTION_RADIUS - 1)
@@ -86,7 +86,7 @@ def component_links(graph: FlightGraph, components: DataFrame) -> DataFrame:
         _at_both_ends(graph.routes, snapshot(components.select("id", "component")), "component")
         .where("src_component != dst_component")
         .groupBy("src_component", "dst_component")
-        .agg(F.expr("sum(flights) AS flights"), F.expr("count(*) AS routes"))
+        .agg(F.sum("flights").alias("flights"), F.count("*").alias("routes"))
     )
 
 
@@ -128,7 +128,7 @@ def _follow_leaders(later: Snapshot, earlier: Snapshot) -> Snapshot:
 def _named(vertices: DataFrame, groups: DataFrame) -> DataFrame:
     """Name and size the groups ``id, leader``; a vertex in no group is a component alone."""
     names = snapshot(
-        groups.groupBy("leader").agg(F.expr("min(id) AS name"), F.expr("count(*) AS members"))
+        groups.groupBy("leader").agg(F.min("id").alias("name"), F.count("*").alias("members"))
     )
     return vertices.join(groups.join(names.for_join(), "leader"), "id", "left").selectExpr(
         "id", "coalesce(name, id) AS component", "coalesce(members, 1) AS airports"

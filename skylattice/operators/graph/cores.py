@@ -28,7 +28,7 @@ def core_numbers(graph: FlightGraph) -> DataFrame:
 
     tally = [F.expr("count_if(id != dst) AS neighbours"), F.expr("bool_or(id = dst) AS own")]
     at_least = "sum(neighbours) OVER (PARTITION BY dst ORDER BY core DESC) AS at_least"
-    airport = F.expr("dst AS id")
+    airport = F.col("dst").alias("id")
     h_index = [
         F.expr("max(least(core, at_least)) AS core"),
         F.expr("max(if(own, core, NULL)) AS previous"),

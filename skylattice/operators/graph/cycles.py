@@ -53,7 +53,7 @@ def clustering(graph: FlightGraph) -> DataFrame:
         corners.union(links.selectExpr("src", "1", "0"))
         .union(lonely)
         .groupBy("id")
-        .agg(F.expr("sum(neighbour) AS neighbours"), F.expr("sum(corner) AS linked_pairs"))
+        .agg(F.sum("neighbour").alias("neighbours"), F.sum("corner").alias("linked_pairs"))
         .selectExpr("*", f"if(neighbours < 2, 0D, linked_pairs / ({all_pairs})) AS coefficient")
     )
 
@@ -80,14 +80,16 @@ def _airports_above(routes: DataFrame) -> Snapshot:
     of hubs are the shortest.
     """
     ends = both_directions(routes)
-    degrees = snapshot(ends.groupBy("src").agg(F.expr("count(*) AS degree"))).for_join()
-    is_above = "(far_degree > degree OR far_degree = degree AND dst > src)"
-    lists = f"""struct(collect_list(if({is_above} AND forward, dst, NULL)) AS outbound,
-                       collect_list(if({is_above} AND NOT forward, dst, NULL)) AS inbound,
-                       bool_or(src = dst) AS has_loop) AS above"""
+    degrees = snapshot(ends.groupBy("src").agg(F.count("*").alias("degree"))).for_join()
+    higher = F.when(F.struct("far_degree", "dst") > F.struct("degree", "src"), F.col("dst"))
+    above = F.struct(
+        F.collect_list(F.when(F.col("forward"), higher)).alias("outbound"),
+        F.collect_list(F.when(~F.col("forward"), higher)).alias("inbound"),
+        F.expr("bool_or(src = dst) AS has_loop"),
+    )
     return snapshot(
         ends.join(degrees, "src")
         .join(degrees.selectExpr("src AS dst", "degree AS far_degree"), "dst")
-        .groupBy(F.expr("src AS id"))
-        .agg(F.expr(lists))
+        .groupBy(F.col("src").alias("id"))
+        .agg(above.alias("above"))
     )

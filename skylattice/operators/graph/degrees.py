@@ -10,12 +10,12 @@ from skylattice.operators.graph.model import FlightGraph
 
 def in_degrees(graph: FlightGraph) -> DataFrame:
     """``id, in_degree`` of the airports that receive flights."""
-    return graph.edges.selectExpr("dst AS id").groupBy("id").agg(F.expr("count(*) AS in_degree"))
+    return graph.edges.selectExpr("dst AS id").groupBy("id").agg(F.count("*").alias("in_degree"))
 
 
 def out_degrees(graph: FlightGraph) -> DataFrame:
     """``id, out_degree`` of the airports that send flights."""
-    return graph.edges.selectExpr("src AS id").groupBy("id").agg(F.expr("count(*) AS out_degree"))
+    return graph.edges.selectExpr("src AS id").groupBy("id").agg(F.count("*").alias("out_degree"))
 
 
 def degree_ratios(graph: FlightGraph) -> DataFrame:
@@ -33,6 +33,6 @@ def degrees(links: DataFrame, weight: str | None = None) -> DataFrame:
     return (
         links.selectExpr(f"stack(2, dst, {count}, 0L, src, 0L, {count}) AS (id, arrives, departs)")
         .groupBy("id")
-        .agg(F.expr("sum(arrives) AS in_degree"), F.expr("sum(departs) AS out_degree"))
+        .agg(F.sum("arrives").alias("in_degree"), F.sum("departs").alias("out_degree"))
         .selectExpr("*", "nullif(in_degree, 0) / nullif(out_degree, 0) AS degree_ratio")
     )

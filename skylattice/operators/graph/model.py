@@ -37,7 +37,7 @@ class FlightGraph:
         return cls(spark.read.parquet(f"{path}/edges"))
 
     def save(self, path: str) -> FlightGraph:
-        """Write the new tables ``edges`` and ``vertices`` under ``path``; return the stored graph."""
+        """Write new tables ``edges`` and ``vertices`` under ``path``; return the stored graph."""
         stored = FlightGraph(as_table(self.edges, f"{path}/edges"))
         stored.vertices.write.parquet(f"{path}/vertices")
         return stored
@@ -60,7 +60,7 @@ class FlightGraph:
     @cached_property
     def routes(self) -> DataFrame:
         """Parallel edges collapsed to ``src, dst, flights``; computed and saved on first use."""
-        return checkpoint(self.edges.groupBy("src", "dst").agg(F.expr("count(*) AS flights")))
+        return checkpoint(self.edges.groupBy("src", "dst").agg(F.count("*").alias("flights")))
 
     def airport_count(self) -> DataFrame:
         """One row with the number of vertices: ``airports``."""
@@ -84,7 +84,7 @@ class FlightGraph:
 
     def hubs(self, count: int) -> DataFrame:
         """The ``count`` airports with the most departures: ``hub``."""
-        departures = self.routes.groupBy("src").agg(F.expr("sum(flights) AS departures"))
+        departures = self.routes.groupBy("src").agg(F.sum("flights").alias("departures"))
         return departures.orderBy(F.desc("departures"), "src").limit(count).selectExpr("src AS hub")
 
 

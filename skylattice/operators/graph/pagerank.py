@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.operators.graph.model import FlightGraph, with_endpoints
-from skylattice.plans.lineage import checkpoint
+from skylattice.plans.lineage import checkpoint, snapshot
 from skylattice.plans.skew import SaltedTable
 
 RESET_PROBABILITY = 0.15
@@ -38,7 +38,7 @@ class RankFlow:
         self.airports = (
             routes.selectExpr(*by, "stack(2, src, flights, dst, 0L) AS (id, flights)")
             .groupBy(*by, "id")
-            .agg(F.expr("sum(flights) AS departures"))
+            .agg(F.sum("flights").alias("departures"))
         )
         flown = routes.selectExpr(*by, "src AS id", "dst", "flights", "NULL AS own_departures")
         own = self.airports.selectExpr(*by, "id", "id AS dst", "0L", "departures")
@@ -49,10 +49,10 @@ class RankFlow:
     ) -> DataFrame:
         """Advance ``id, departures, rank`` lazily; an airport's ``keep`` columns stay with it."""
         inflow = F.expr("coalesce(sum(rank * flights / nullif(departures, 0)), 0)")
-        airport = F.expr("dst AS id")
+        airport = F.col("dst").alias("id")
         totals = [
             inflow.alias("rank"),
-            F.expr("max(own_departures) AS departures"),
+            F.max("own_departures").alias("departures"),
             *(F.expr(f"max(if(own_departures IS NULL, NULL, {name})) AS {name}") for name in keep),
         ]
         new_rank = reset + self._damping * F.col("rank")
@@ -117,9 +117,9 @@ def monthly_pagerank(
     routes = checkpoint(
         with_endpoints(flights.where("year IS NOT NULL AND month BETWEEN 1 AND 12"))
         .groupBy(*month, "src", "dst")
-        .agg(F.expr("count(*) AS flights"))
+        .agg(F.count("*").alias("flights"))
     )
     flow = RankFlow(routes, reset_probability, by=month)
     ranks = flow.run(F.lit(1.0), F.lit(reset_probability), iterations)
-    means = checkpoint(ranks.groupBy(*month).agg(F.expr("avg(rank) AS mean")))
+    means = snapshot(ranks.groupBy(*month).agg(F.avg("rank").alias("mean"))).for_join()
     return ranks.join(means, month).selectExpr(*month, "id", "rank / mean AS pagerank")

@@ -32,7 +32,7 @@ def shortest_miles(graph: FlightGraph, sources: DataFrame) -> DataFrame:
     links = (
         graph.edges.where("src != dst AND distance > 0")
         .groupBy("src", "dst")
-        .agg(F.expr("min(distance) AS distance"))
+        .agg(F.min("distance").alias("distance"))
     )
     start = sources.selectExpr(
         "hub AS id", "struct(0L AS miles, 0 AS legs, string(NULL) AS previous) AS value"

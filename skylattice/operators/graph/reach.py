@@ -24,12 +24,14 @@ def estimate_reach(graph: FlightGraph, hops: int = 3, precision: int = 11) -> Da
         raise ValueError(f"hops must be at least 1, not {hops}")
     backwards = "stack(3, dst, src, src, src, dst, dst) AS (id, feeder)"
     links = SaltedTable(graph.routes.selectExpr(backwards).distinct(), ["id"])
-    feeder = F.expr("feeder AS id")
+    feeder = F.col("feeder").alias("id")
     sketches = links.frame.groupBy(feeder).agg(
-        F.expr(f"hll_sketch_agg(xxhash64(id), {precision:d}) AS sketch")
+        F.hll_sketch_agg(F.xxhash64("id"), precision).alias("sketch")
     )
+    merged = F.hll_union_agg("sketch").alias("sketch")
     for done in range(1, hops):
         if done % _HOPS_PER_CHECKPOINT == 0:
             sketches = checkpoint(sketches)
-        sketches = links.join(sketches).groupBy(feeder).agg(F.expr("hll_union_agg(sketch) sketch"))
-    return sketches.selectExpr("id", "greatest(hll_sketch_estimate(sketch), 1) AS reach")
+        sketches = links.join(sketches).groupBy(feeder).agg(merged)
+    # Merging a sketch with itself discards its running estimate, which depends on the input order.
+    return sketches.selectExpr("id", "hll_sketch_estimate(hll_union(sketch, sketch)) AS reach")

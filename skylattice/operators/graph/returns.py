@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.operators.graph.model import FlightGraph
@@ -15,19 +15,23 @@ def next_returns(graph: FlightGraph) -> DataFrame:
     no such day. Both directions of a route share one timeline of at most two rows per day, which
     is read backwards once in place of a join of every day with every later day.
     """
-    later_days = """OVER (PARTITION BY low, high ORDER BY day DESC
-                          RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    later_days = (
+        Window.partitionBy("low", "high")
+        .orderBy(F.desc("day"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+
+    def next_day(direction: Column) -> Column:
+        return F.min(F.when(direction, F.col("date"))).over(later_days)
+
+    rising = F.col("src") < F.col("dst")
     return (
         graph.edges.where("src != dst AND date IS NOT NULL")
         .groupBy("src", "dst", "date")
-        .agg(F.expr("count(*) AS flights"))
-        .selectExpr(
-            "*", "least(src, dst) AS low", "greatest(src, dst) AS high", "unix_date(date) AS day"
-        )
-        .selectExpr(
-            *("src", "dst", "date", "flights"),
-            f"""if(src < dst, min(if(src > dst, date, NULL)) {later_days},
-                              min(if(src < dst, date, NULL)) {later_days}) AS return_date""",
-        )
-        .selectExpr("*", "datediff(return_date, date) AS wait_days")
+        .agg(F.count("*").alias("flights"))
+        .selectExpr("*", "least(src, dst) AS low", "greatest(src, dst) AS high")
+        .withColumn("day", F.unix_date("date"))
+        .withColumn("return_date", F.when(rising, next_day(~rising)).otherwise(next_day(rising)))
+        .withColumn("wait_days", F.datediff("return_date", "date"))
+        .drop("low", "high", "day")
     )

@@ -10,6 +10,8 @@ WITH RECURSIVE edges AS (
     UNION ALL
     SELECT DISTINCT hub, dst, hops + 1
     FROM reached AS frontier JOIN edges ON src = id
-    WHERE NOT EXISTS (FROM recurring.reached AS seen WHERE seen.hub = frontier.hub AND seen.id = dst)
+    WHERE NOT EXISTS (
+        FROM recurring.reached AS seen WHERE seen.hub = frontier.hub AND seen.id = dst
+    )
 )
 SELECT hub, id, hops FROM reached

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def estimate_triangles(graph: FlightGraph, error: float = 0.1, periods: int = 64
 
 
 def _equal_traffic_cuts(dated: DataFrame, periods: int) -> tuple[int, list[int]]:
-    """The number of edges, and the days on which spans start, followed by the day after the last."""
+    """The number of edges, and the first day of each span followed by the day after the last."""
     fractions = [place / periods for place in range(periods + 1)]
     edges, quantiles = (
         dated.groupBy("day")
@@ -53,18 +54,15 @@ def _triangle_bounds(dated: DataFrame, cuts: list[int]) -> tuple[float, float]:
     """A lower and an upper bound on the number of triangles, from flights per route and span."""
     running_totals = ", ".join(f"double(count_if(day < {cut}))" for cut in cuts)
     routes = snapshot(dated.groupBy("src", "dst").agg(F.expr(f"array({running_totals}) AS facts")))
-    last = len(cuts) - 1
-    lengths = ", ".join(str(end - start) for start, end in zip(cuts, cuts[1:]))
-    middle = "(bc[span + 1] - bc[span])"
-    surely = f"ab[span] * {middle} * (ca[{last}] - ca[span + 1])"
-    possibly = f"ab[span + 1] * {middle} * (ca[{last}] - ca[span])"
-    bounds = (
+    ab, bc, ca, span = map(F.col, ("ab", "bc", "ca", "span"))
+    middle_legs, all_last_legs = bc[span + 1] - bc[span], ca[len(cuts) - 1]
+    surely = ab[span] * middle_legs * (all_last_legs - ca[span + 1])
+    possibly = ab[span + 1] * middle_legs * (all_last_legs - ca[span])
+    lengths = ", ".join(str(end - start) for start, end in pairwise(cuts))
+    lower, upper = (
         route_cycles(routes)
-        .selectExpr("ab", "bc", "ca", f"posexplode(array({lengths})) AS (span, days)")
-        .selectExpr(
-            f"coalesce(sum({surely}), 0) AS lower",
-            f"coalesce(sum(if(days = 1, {surely}, {possibly})), 0) AS upper",
-        )
+        .selectExpr("*", f"posexplode(array({lengths})) AS (span, days)")
+        .agg(F.sum(surely), F.sum(F.when(F.col("days") == 1, surely).otherwise(possibly)))
         .first()
     )
-    return bounds.lower, bounds.upper
+    return lower or 0.0, upper or 0.0

@@ -10,9 +10,10 @@ are flown, which the calendar bounds; only a listing goes back to single edges.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.operators.graph.cycles import route_cycles
@@ -65,30 +66,36 @@ def triangles_per_cycle(
     timetables = snapshot(
         graph.edges.where("date IS NOT NULL")
         .groupBy("src", "dst", "date")
-        .agg(F.expr("count(*) AS flights"), F.expr("min(if(distance > 0, distance, NULL)) miles"))
+        .agg(
+            F.count("*").alias("flights"),
+            F.expr("min(distance) FILTER (WHERE distance > 0) AS miles"),
+        )
         .groupBy("src", "dst")
         .agg(F.expr("collect_list(struct(date, flights, miles)) AS facts"))
     )
-    days = ", ".join(
-        f"transform({route}, day -> {_event('day.date', str(leg), 'day.flights, day.miles')})"
+
+    def extended(trips: Column, shorter: Column, day: Column) -> Column:
+        return F.struct(
+            trips.triangles + shorter.triangles * day.flights,
+            F.least(trips.min_distance, shorter.min_distance + day.miles),
+            F.least(trips.min_days, F.datediff(day.date, shorter.last_start)),
+            F.when(day.leg == 1, day.date).otherwise(shorter.last_start),
+        )
+
+    days = (
+        F.expr(f"transform({route}, d -> {_event('d.date', str(leg), 'd.flights, d.miles')})")
         for leg, route in enumerate(_LEGS, start=1)
     )
     summary = _fold_trips(
-        events=f"concat({days})",
-        summary_type=f"struct<count: {count_type}, miles: bigint, last_start: date, days: int>",
-        not_started="struct(1, 0, NULL, NULL)",
-        no_trips="struct(0, NULL, NULL, NULL)",
-        extended="""struct(
-            trips.count + {shorter}.count * event.flights AS count,
-            least(trips.miles, {shorter}.miles + event.miles) AS miles,
-            if(legs = 1, event.date, {shorter}.last_start) AS last_start,
-            least(trips.days, datediff(event.date, {shorter}.last_start)) AS days
-        )""",
+        F.concat(*days),
+        f"struct<triangles: {count_type}, min_distance: bigint, min_days: int, last_start: date>",
+        not_started=F.expr("struct(1, 0, NULL, NULL)"),
+        no_trips=F.expr("struct(0, NULL, NULL, NULL)"),
+        extended=extended,
     )
-    columns = "triangles, min_distance, last_start, min_days"
     return (
         route_cycles(timetables)
-        .selectExpr(*_CYCLE, f"inline(array({summary})) AS ({columns})")
+        .select(*_CYCLE, F.inline(F.array(summary)))
         .where("triangles > 0")
         .drop("last_start")
     )
@@ -103,8 +110,8 @@ def airport_triangle_counts(graph: FlightGraph) -> DataFrame:
         .groupBy("id")
         .agg(
             F.expr("coalesce(sum(triangles), 0) AS triangles"),
-            F.expr("min(min_distance) AS min_distance"),
-            F.expr("min(min_days) AS min_days"),
+            F.min("min_distance").alias("min_distance"),
+            F.min("min_days").alias("min_days"),
         )
     )
 
@@ -130,21 +137,28 @@ def shortest_on_cycles(edges: DataFrame, cycles: DataFrame, count: int) -> DataF
     """The ``count`` shortest triangles that ``edges`` form on a few ``cycles`` of ``a, b, c``."""
     routes = cycles.selectExpr(*_CYCLE, "stack(3, 1, a, b, 2, b, c, 3, c, a) AS (leg, src, dst)")
     flights = edges.where("date IS NOT NULL").join(snapshot(routes).for_join(), ["src", "dst"])
+
+    def extended(trips: Column, shorter: Column, flight: Column) -> Column:
+        def with_flight(trip: Column) -> Column:
+            return F.struct(
+                (trip.total + flight.distance).alias("total"),
+                F.array_append(trip.dates, flight.date).alias("dates"),
+                F.array_append(trip.distances, flight.distance).alias("distances"),
+            )
+
+        return F.slice(F.sort_array(F.concat(trips, F.transform(shorter, with_flight))), 1, count)
+
     best = _fold_trips(
-        events=f"collect_list({_event('date', 'leg', 'distance')})",
-        summary_type="array<struct<total: bigint, dates: array<date>, distances: array<int>>>",
-        not_started="array(struct(0, array(), array()))",
-        no_trips="array()",
-        extended=f"""slice(sort_array(concat(trips, transform({{shorter}}, trip -> struct(
-            trip.total + event.distance AS total,
-            array_append(trip.dates, event.date) AS dates,
-            array_append(trip.distances, event.distance) AS distances
-        )))), 1, {count:d})""",
+        F.collect_list(F.expr(_event("date", "leg", "distance"))),
+        "array<struct<total: bigint, dates: array<date>, distances: array<int>>>",
+        not_started=F.expr("array(struct(0, array(), array()))"),
+        no_trips=F.array(),
+        extended=extended,
     )
     return (
         first_per_group(flights, [*_CYCLE, "leg", "date"], ["distance"], count)
         .groupBy(*_CYCLE)
-        .agg(F.expr(f"{best} AS best"))
+        .agg(best.alias("best"))
         .selectExpr(*_CYCLE, "inline(best)")
         .selectExpr(
             *_CYCLE,
@@ -163,14 +177,24 @@ def _event(date: str, leg: str, details: str) -> str:
 
 
 def _fold_trips(
-    events: str, summary_type: str, not_started: str, no_trips: str, extended: str
-) -> str:
-    """SQL that goes through a cycle's ``events`` in date order and summarises its triangles.
-
-    It keeps one summary each of the trips with 0, 1, 2 and 3 legs so far. ``extended`` is the new
-    summary of the ``trips`` with that many ``legs`` once ``event`` has extended the ``{shorter}``.
+    events: Column,
+    summary_type: str,
+    not_started: Column,
+    no_trips: Column,
+    extended: Callable[[Column, Column, Column], Column],
+) -> Column:
+    """Go through a cycle's ``events`` in date order and summarise its triangles.
+
+    One summary each is kept of the trips with 0, 1, 2 and 3 legs so far. An event for leg n
+    replaces the n-th by ``extended(trips, trips with one leg less, event)``.
     """
-    start = f"cast(array({not_started}, {no_trips}, {no_trips}, {no_trips}) AS array<{summary_type}>)"
-    extended = extended.format(shorter="so_far[legs - 1]")
-    step = f"transform(so_far, (trips, legs) -> if(legs = event.leg, {extended}, trips))"
-    return f"aggregate(sort_array({events}), {start}, (so_far, event) -> {step})[3]"
+
+    def step(so_far: Column, event: Column) -> Column:
+        def updated(trips: Column, legs: Column) -> Column:
+            longer = extended(trips, so_far[legs - 1], event).cast(summary_type)
+            return F.when(legs == event.leg, longer).otherwise(trips)
+
+        return F.transform(so_far, updated)
+
+    start = F.array(not_started, no_trips, no_trips, no_trips).cast(f"array<{summary_type}>")
+    return F.aggregate(F.sort_array(events), start, step)[3]

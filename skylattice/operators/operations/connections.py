@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.functions.dates import MINUTES_PER_DAY
@@ -30,17 +30,20 @@ def count_connections(
     if not 0 <= min_layover <= max_layover:
         raise ValueError("layovers must satisfy 0 <= min_layover <= max_layover")
 
-    def onward(*same: str) -> str:
-        timeline = f"PARTITION BY {', '.join(['airport', 'day', *same])} ORDER BY minute"
-        until = f"sum(departures) OVER ({timeline} RANGE BETWEEN UNBOUNDED PRECEDING AND"
-        return f"({until} {max_layover - min_layover:d} FOLLOWING) - nvl({until} 1 PRECEDING), 0))"
+    def onward(*same: str) -> Column:
+        """The departures that an arrival makes, among those that agree with it on ``same``."""
+        timeline = Window.partitionBy("airport", "day", *same).orderBy("minute")
+        in_time = timeline.rangeBetween(Window.unboundedPreceding, max_layover - min_layover)
+        too_early = timeline.rangeBetween(Window.unboundedPreceding, -1)
+        departures = F.sum("departures")
+        return departures.over(in_time) - F.zeroifnull(departures.over(too_early))
 
-    any_carrier = f"{onward()} - {onward('far_end')}"
-    own_carrier = f"{onward('carrier')} - {onward('carrier', 'far_end')}"
     return (
         _movements_per_minute(flights, min_layover, max_layover)
+        # All four windows run on this one shuffle.
         .repartition("airport", "day")
-        .selectExpr("*", f"{any_carrier} AS any_carrier", f"{own_carrier} AS own_carrier")
+        .withColumn("any_carrier", onward() - onward("far_end"))
+        .withColumn("own_carrier", onward("carrier") - onward("carrier", "far_end"))
         .groupBy("airport")
         .agg(
             F.expr("sum(arrivals * any_carrier) AS connections"),
@@ -56,16 +59,17 @@ def _movements_per_minute(flights: DataFrame, min_layover: int, max_layover: int
     A departure is placed at the last minute at which an arrival still makes it, and is repeated in
     each day whose arrivals can take it.
     """
-    both_ends = f"""stack(2, dest, origin, arrives, arrives, true,
-                             origin, dest, departs - {max_layover:d}, departs - {min_layover:d}, false)
-                    AS (airport, far_end, first_minute, minute, arriving)"""
-    days = f"sequence(floor(first_minute / {MINUTES_PER_DAY}), floor(minute / {MINUTES_PER_DAY}))"
+    both_ends = """stack(2, dest, origin, arrives, arrives, true,
+                            origin, dest, first_feeder, last_feeder, false)
+                   AS (airport, far_end, first_minute, minute, arriving)"""
+    days = (F.floor(F.col(name) / MINUTES_PER_DAY) for name in ("first_minute", "minute"))
+    arriving = F.col("arriving")
     return (
         scheduled_legs(flights)
+        .withColumn("first_feeder", F.col("departs") - max_layover)
+        .withColumn("last_feeder", F.col("departs") - min_layover)
         .selectExpr("uniquecarrier AS carrier", both_ends)
-        .selectExpr("*", f"explode({days}) AS day")
+        .withColumn("day", F.explode(F.sequence(*days)))
         .groupBy("airport", "day", "minute", "carrier", "far_end")
-        .agg(
-            F.expr("count_if(arriving) AS arrivals"), F.expr("count_if(NOT arriving) AS departures")
-        )
+        .agg(F.count_if(arriving).alias("arrivals"), F.count_if(~arriving).alias("departures"))
     )

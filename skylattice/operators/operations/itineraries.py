@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.functions.dates import local_time
@@ -39,11 +39,7 @@ def fastest_itineraries(
     start = F.lit(_busiest_origin(flights) if origin is None else origin).cast("string")
     # Coming back through the origin is never quicker than setting out later.
     timetable = as_table(_timetable(flights).where(F.col("dest") != start))
-    candidates = timetable.where(F.col("airport") == start).selectExpr(
-        *("date", "dest AS airport", "arrives AS arrival", "bigint(duration) AS minutes"),
-        *("1 AS legs", "departs AS departure", "array(airport, dest) AS stops"),
-        f"array({_FLIGHT}) AS flights",
-    )
+    candidates = _first_legs(timetable.where(F.col("airport") == start))
     found = candidates.limit(0)
     for legs in count(1):
         added = snapshot(_unbeaten(candidates, found), pass_number=legs)
@@ -57,7 +53,10 @@ def fastest_itineraries(
         F.col("airport").alias("dest"),
         local_time("departure").alias("departure"),
         local_time("arrival").alias("arrival"),
-        *("minutes", "legs", "stops", "flights"),
+        "minutes",
+        "legs",
+        "stops",
+        "flights",
     )
 
 
@@ -69,39 +68,65 @@ def _busiest_origin(flights: DataFrame) -> str | None:
 
 def _timetable(flights: DataFrame) -> DataFrame:
     return scheduled_legs(flights.where("crselapsedtime > 0")).selectExpr(
-        *("date", "origin AS airport", "dest", "departs", "arrives"),
-        *("crselapsedtime AS duration", "uniquecarrier", "flightnum"),
+        "date",
+        "origin AS airport",
+        "dest",
+        "departs",
+        "arrives",
+        "bigint(crselapsedtime) AS duration",
+        "uniquecarrier",
+        "flightnum",
     )
 
 
 def _unbeaten(candidates: DataFrame, found: DataFrame) -> DataFrame:
     """The candidates that are quicker than any earlier way to their airport plus the wait.
 
-    One journey per minute of arrival survives the first step, which bounds the window of the second.
+    One candidate per minute of arrival survives the first step, which bounds the windows after it.
     ``next_arrival`` is when the next, better journey gets there.
     """
-    by_arrival = "PARTITION BY date, airport ORDER BY arrival, minutes, legs NULLS FIRST"
-    earlier = f"OVER ({by_arrival} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    contenders = first_per_group(candidates, ["arrival", *_STOP], ["minutes", *_TIE_ORDER])
+    holders = found.selectExpr(*_STOP, "arrival", "minutes", "true AS known")
+    by_arrival = Window.partitionBy(*_STOP).orderBy("arrival", "minutes", F.desc("known"))
+    earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
+    by_waiting = F.col("arrival") + F.min(F.col("minutes") - F.col("arrival")).over(earlier)
     return (
-        first_per_group(candidates, ["arrival", *_STOP], ["minutes", *_TIE_ORDER])
-        .unionByName(found.select(*_STOP, "arrival", "minutes"), allowMissingColumns=True)
-        .selectExpr("*", f"arrival + min(minutes - arrival) {earlier} AS by_waiting")
+        contenders.unionByName(holders, allowMissingColumns=True)
+        .withColumn("by_waiting", by_waiting)
         .where("by_waiting IS NULL OR minutes < by_waiting")
-        .selectExpr("* EXCEPT (by_waiting)", f"lead(arrival) OVER ({by_arrival}) AS next_arrival")
-        .where("legs IS NOT NULL")
+        .withColumn("next_arrival", F.lead("arrival").over(by_arrival))
+        .where("known IS NULL")
+        .drop("known", "by_waiting")
+    )
+
+
+def _first_legs(departures: DataFrame) -> DataFrame:
+    return departures.selectExpr(
+        "date",
+        "dest AS airport",
+        "departs AS departure",
+        "arrives AS arrival",
+        "duration AS minutes",
+        "1 AS legs",
+        "array(airport, dest) AS stops",
+        f"array({_FLIGHT}) AS flights",
     )
 
 
 def _extended(journeys: DataFrame, timetable: DataFrame, min_layover: int) -> DataFrame:
     """Add one flight to the journeys. A flight is only taken by the best journey that makes it."""
-    check_in = f"departs - {min_layover:d}"
     return (
-        timetable.join(journeys, _STOP)
-        .where(f"arrival <= {check_in} AND (next_arrival IS NULL OR next_arrival > {check_in})")
+        timetable.withColumn("check_in", F.col("departs") - min_layover)
+        .join(journeys, _STOP)
+        .where("arrival <= check_in AND (next_arrival IS NULL OR next_arrival > check_in)")
         .selectExpr(
-            *("date", "dest AS airport", "arrives AS arrival"),
+            "date",
+            "dest AS airport",
+            "departure",
+            "arrives AS arrival",
             "minutes + departs - arrival + duration AS minutes",
-            *("legs + 1 AS legs", "departure", "array_append(stops, dest) AS stops"),
+            "legs + 1 AS legs",
+            "array_append(stops, dest) AS stops",
             f"array_append(flights, {_FLIGHT}) AS flights",
         )
     )

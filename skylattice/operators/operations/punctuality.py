@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.functions.dates import flight_date
@@ -13,36 +13,37 @@ def carrier_scorecard(flights: DataFrame) -> DataFrame:
     """Cancellations, diversions and arrival delay per ``uniquecarrier, year, month``.
 
     A flight is ``completed`` if it has an arrival delay and was neither cancelled nor diverted.
-    ``on_time_share``, ``mean_delay`` and ``p90_delay`` cover those flights. The percentile is exact:
-    it is read off a histogram with one row per minute of delay, not off the sorted flights.
+    ``on_time_share``, ``mean_delay`` and ``p90_delay`` cover those flights. The percentile is
+    exact: it is read off a histogram with one row per minute of delay, not off sorted flights.
     """
     month = ["uniquecarrier", "year", "month"]
-    delay = F.expr("if(cancelled <=> 1 OR diverted <=> 1, NULL, arrdelay) AS delay")
-    histogram = flights.groupBy(*month, delay).agg(
-        F.expr("count(*) AS flights"),
-        F.expr("count_if(cancelled = 1) AS cancellations"),
-        F.expr("count_if(diverted = 1) AS diversions"),
+    delay = F.col("delay")
+    by_delay = Window.partitionBy(*month).orderBy(delay)
+    whole_month = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value * F.col("completed")), F.sum("completed"))
+
+    histogram = (
+        flights.selectExpr("*", "if(cancelled <=> 1 OR diverted <=> 1, NULL, arrdelay) AS delay")
+        .groupBy(*month, delay)
+        .agg(
+            F.count("*").alias("flights"),
+            F.expr("count_if(cancelled = 1) AS cancellations"),
+            F.expr("count_if(diverted = 1) AS diversions"),
+            F.count(delay).alias("completed"),
+        )
     )
-    by_delay = f"PARTITION BY {', '.join(month)} ORDER BY delay ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    counts = ("flights", "cancellations", "diversions", "completed")
     return (
-        histogram.selectExpr("*", "if(delay IS NULL, 0, flights) AS completed")
-        .selectExpr(
-            "*",
-            f"sum(completed) OVER ({by_delay} CURRENT ROW) AS no_later",
-            f"sum(completed) OVER ({by_delay} UNBOUNDED FOLLOWING) AS total",
-        )
+        histogram.withColumn("no_later", F.sum("completed").over(by_delay))
+        .withColumn("total", F.sum("completed").over(whole_month))
         .groupBy(*month)
         .agg(
-            F.expr("sum(flights) AS flights"),
-            F.expr("sum(cancellations) AS cancellations"),
-            F.expr("sum(diversions) AS diversions"),
-            F.expr("sum(completed) AS completed"),
-            F.expr(
-                f"try_divide(sum(if(delay < {LATE_MINUTES}, completed, 0)), sum(completed))"
-                " AS on_time_share"
-            ),
-            F.expr("try_divide(sum(delay * completed), sum(completed)) AS mean_delay"),
-            F.expr("min(if(10 * no_later >= 9 * total, delay, NULL)) AS p90_delay"),
+            *(F.sum(name).alias(name) for name in counts),
+            mean((delay < LATE_MINUTES).cast("int")).alias("on_time_share"),
+            mean(delay).alias("mean_delay"),
+            F.expr("min(delay) FILTER (WHERE 10 * no_later >= 9 * total) AS p90_delay"),
         )
     )
 
@@ -55,25 +56,26 @@ def delay_carryover(flights: DataFrame) -> DataFrame:
     minutes_recovered``. Repeated records collapse before the shuffle and unidentified aircraft are
     left out, so a window holds one real aircraft's day.
     """
-    aircraft_day = ["uniquecarrier", "tailnum", "date"]
+    aircraft_day = ["tailnum", "date", "uniquecarrier"]
     leg = ["crsdeptime", "origin", "dest", "depdelay", "arrdelay"]
-    in_order = f"OVER (PARTITION BY {', '.join(aircraft_day)} ORDER BY {', '.join(leg)})"
-    late = f"inbound_delay >= {LATE_MINUTES}"
+    in_order = Window.partitionBy(*aircraft_day).orderBy(*leg)
+    inbound_delay, outbound_delay = F.col("inbound_delay"), F.col("depdelay")
+    late = inbound_delay >= LATE_MINUTES
+    recovered = F.when(late, inbound_delay.cast("bigint") - outbound_delay).otherwise(0)
     return (
         flights.withColumn("date", flight_date())
         .select(*aircraft_day, *leg)
         .dropna()
         .where(F.col("tailnum") != UNKNOWN_AIRCRAFT)
         .distinct()
-        .selectExpr(
-            "*", f"lag(dest) {in_order} AS airport", f"lag(arrdelay) {in_order} AS inbound_delay"
-        )
+        .withColumn("airport", F.lag("dest").over(in_order))
+        .withColumn("inbound_delay", F.lag("arrdelay").over(in_order))
         .where("airport = origin")
         .groupBy("uniquecarrier", "airport")
         .agg(
-            F.expr("count(*) AS turns"),
-            F.expr(f"count_if({late}) AS late_inbound"),
-            F.expr(f"count_if({late} AND depdelay >= {LATE_MINUTES}) AS carried_over"),
-            F.expr(f"sum(if({late}, bigint(inbound_delay) - depdelay, 0)) AS minutes_recovered"),
+            F.count("*").alias("turns"),
+            F.count_if(late).alias("late_inbound"),
+            F.count_if(late & (outbound_delay >= LATE_MINUTES)).alias("carried_over"),
+            F.sum(recovered).alias("minutes_recovered"),
         )
     )

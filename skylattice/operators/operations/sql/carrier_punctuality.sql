@@ -1,6 +1,7 @@
 -- Each carrier's monthly scorecard.
 WITH flights AS (
-    SELECT *, if(cancelled IS DISTINCT FROM 1 AND diverted IS DISTINCT FROM 1, arrdelay, NULL) AS delay
+    SELECT *,
+           if(cancelled IS DISTINCT FROM 1 AND diverted IS DISTINCT FROM 1, arrdelay, NULL) AS delay
     FROM flight_history
 )
 SELECT uniquecarrier, year, month, count(*) AS flights,

@@ -7,7 +7,7 @@ the first counts. Headers are joined to the lines, so a large file is never gath
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.plans.lineage import snapshot
@@ -17,25 +17,14 @@ from skylattice.sources.schemas import FLIGHT_COLUMNS, FLIGHTS, INTEGER_COLUMNS,
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_SHORT_INTEGER = f"(?:[+-]?[0-9]{{1,9}}|{MISSING_VALUE})?+"
 _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_USUAL_INTEGER_FIELD = f"(?:[+-]?[0-9]{{1,9}}|{MISSING_VALUE})?+"
+_ANY_FIELD = "[^,]*+"
 
 # The JVM matches a pattern by recursion, so absurdly wide files are checked field by field only.
 _MAX_PATTERN_FIELDS = 200
 
 
-def _sql_array(names: tuple[str, ...]) -> str:
-    return f"array({', '.join(map(repr, names))})"
-
-
-def _is_missing(field: str) -> str:
-    return f"{field} IN ('', '{MISSING_VALUE}')"
-
-
-def _fits(field: str, integer_type: str) -> str:
-    return f"({field} RLIKE r'{_INTEGER}' AND try_cast({field} AS {integer_type}) IS NOT NULL)"
-
-
 def numbered_headers(lines: DataFrame) -> DataFrame:
     """``file_id, header`` from lines that are numbered from 1 in each file."""
     return lines.where("line_no = 1").selectExpr("file_id", "line AS header")
@@ -45,62 +34,54 @@ def check_lines(lines: DataFrame, headers: DataFrame, file_key: str = "file_id")
     """The data lines, with a ``reason`` and ``bad_column`` where they fail.
 
     ``reason`` is the first of ``no_header``, ``too_few_fields``, ``too_many_fields`` and
-    ``bad_integer`` that applies, and null for a sound line. An integer is an optional sign and ASCII
-    digits within 32 bits; ``bad_column`` names the leftmost field that should be one and is not.
+    ``bad_integer`` that applies, and null for a sound line. An integer is an optional sign and
+    ASCII digits within 32 bits; ``bad_column`` names the leftmost field that fails to be one.
+    ``places`` says where each flight column stands in the line.
     """
-    is_bad = f"needs_integer AND NOT ({_is_missing('field')} OR {_fits('field', 'int')})"
-    bad_fields = f"zip_with(fields, integers, (field, needs_integer) -> {is_bad})"
-    bad_column = f"get(names, int(array_position({bad_fields}, true)) - 1)"
-    problem = f"""CASE
-        WHEN regexp_instr(line, sound_line) = 1 THEN NULL
-        WHEN header IS NULL THEN struct('no_header', NULL)
-        WHEN size(fields) < size(integers) THEN struct('too_few_fields', NULL)
-        WHEN size(fields) > size(integers) THEN struct('too_many_fields', NULL)
-        WHEN {bad_column} IS NOT NULL THEN struct('bad_integer', {bad_column})
-    END"""
-    return (
-        lines.join(snapshot(_layouts(headers)).for_join(), file_key, "left")
-        .where("line != '' AND NOT line <=> header")
-        .selectExpr("*", "split(line, ',') AS fields")
-        .selectExpr(*lines.columns, "places", f"{problem} AS problem")
-        .selectExpr(*lines.columns, "places", "inline(array(problem)) AS (reason, bad_column)")
-    )
 
+    def problem(reason: str, column: Column | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(column).alias("bad_column"))
 
-def _layouts(headers: DataFrame) -> DataFrame:
-    """What follows from each header, worked out once per file.
+    def is_bad(field: Column, needs_integer: Column) -> Column:
+        return needs_integer & ~_is_missing(field) & ~_fits(field, "int")
 
-    ``integers`` tells which of its ``names`` need an integer, and ``places`` where each flight
-    column stands. ``sound_line`` is a pattern that accepts the usual line in a single match, so
-    that only the rest is checked field by field.
-    """
-    bound = f"array_contains({_sql_array(INTEGER_COLUMNS)}, name)"
-    field_patterns = f"transform(integers, needed -> if(needed, '{_SHORT_INTEGER}', '[^,]*+'))"
-    pattern = f"concat(r'\\A', array_join({field_patterns}, ','), r'\\z')"
-    return headers.selectExpr(
-        "*",
-        "split(lower(header), ',') AS names",
-        f"transform(names, (name, n) -> {bound} AND array_position(names, name) = n + 1) integers",
-        f"transform({_sql_array(FLIGHT_COLUMNS)}, c -> int(array_position(names, c)) - 1) places",
-        f"if(size(names) <= {_MAX_PATTERN_FIELDS}, {pattern}, NULL) AS sound_line",
+    fields = F.split("line", ",")
+    bad_place = F.array_position(F.zip_with(fields, "integers", is_bad), True).cast("int")
+    first_problem = (
+        F.when(F.regexp_instr("line", "usual_line") == 1, None)
+        .when(F.isnull("header"), problem("no_header"))
+        .when(F.size(fields) < F.size("names"), problem("too_few_fields"))
+        .when(F.size(fields) > F.size("names"), problem("too_many_fields"))
+        .when(bad_place > 0, problem("bad_integer", F.element_at("names", bad_place)))
+    )
+    return (
+        lines.join(snapshot(_layouts(headers)).for_join(), file_key, "left")
+        .where("line != '' AND NOT line <=> header")
+        .select(*lines.columns, "places", F.inline(F.array(first_problem)))
     )
 
 
 def with_flight_columns(checked: DataFrame) -> DataFrame:
     """Add the typed flight columns to checked lines; those of a rejected line are null."""
-    columns = []
-    for index, column in enumerate(FLIGHTS):
-        field = f"get(fields, places[{index}])"
-        value = f"if(reason IS NOT NULL OR {_is_missing(field)}, NULL, {field})"
-        columns.append(f"cast({value} AS {column.dataType.simpleString()}) AS {column.name}")
-    split = checked.selectExpr("*", "split(line, ',') AS fields")
-    return split.selectExpr("* EXCEPT (fields, places)", *columns)
+
+    def value_at(place: Column) -> Column:
+        field = F.get("fields", place)
+        return F.when(~_is_missing(field), field)
+
+    typed = (
+        f"cast(ordered[{index}] AS {column.dataType.simpleString()}) AS {column.name}"
+        for index, column in enumerate(FLIGHTS)
+    )
+    return (
+        checked.withColumn("fields", F.when(F.isnull("reason"), F.split("line", ",")))
+        .withColumn("ordered", F.transform("places", value_at))
+        .selectExpr("* EXCEPT (places, fields, ordered)", *typed)
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not fit: ``file_id, line_no, line, reason, bad_column``."""
-    checked = check_lines(lines, numbered_headers(lines))
-    return checked.where("reason IS NOT NULL").drop("places")
+    return check_lines(lines, numbered_headers(lines)).where("reason IS NOT NULL").drop("places")
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:
@@ -109,31 +90,68 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     Returns ``file_id, position, column_name, inferred_type, null_values``. Lines with another field
     count than their header are left out, and a column without values is a ``string``.
     """
-    headers = snapshot(numbered_headers(lines).selectExpr("*", "size(split(header, ',')) AS width"))
-    type_index = f"""CASE WHEN {_is_missing("field")} THEN NULL
-                          WHEN {_fits("field", "int")} THEN 0
-                          WHEN {_fits("field", "bigint")} THEN 1
-                          WHEN field RLIKE r'{_DECIMAL}' THEN 2
-                          ELSE 3 END"""
+    rank_of = INFERRED_TYPES.index
+    field = F.col("field")
+    type_rank = (
+        F.when(_is_missing(field), None)
+        .when(_fits(field, "int"), rank_of("int"))
+        .when(_fits(field, "bigint"), rank_of("bigint"))
+        .when(field.rlike(_DECIMAL), rank_of("double"))
+        .otherwise(rank_of("string"))
+    )
+    headers = snapshot(numbered_headers(lines).withColumn("names", F.split("header", ",")))
     columns = (
         lines.join(headers.for_join(), "file_id")
         .where("line NOT IN ('', header)")
-        .where("octet_length(line) - octet_length(replace(line, ',')) + 1 = width")
-        .selectExpr("file_id", "posexplode(split(line, ',')) AS (place, field)")
-        .groupBy("file_id", "place")
-        .agg(
-            F.expr(f"max({type_index}) AS type_index"),
-            F.expr(f"count_if({_is_missing('field')}) AS null_values"),
+        .withColumn("fields", F.split("line", ","))
+        .selectExpr(
+            "file_id", "posexplode(if(size(fields) = size(names), fields, NULL)) AS (place, field)"
         )
+        .groupBy("file_id", "place")
+        .agg(F.max(type_rank).alias("rank"), F.count_if(_is_missing(field)).alias("null_values"))
     )
     return (
-        headers.frame.selectExpr("file_id", "posexplode(split(header, ',')) AS (place, column_name)")
+        headers.frame.selectExpr("file_id", "posexplode(names) AS (place, column_name)")
         .join(columns, ["file_id", "place"], "left")
-        .selectExpr(
-            "file_id",
-            "place + 1 AS position",
-            "column_name",
-            f"{_sql_array(INFERRED_TYPES)}[coalesce(type_index, 3)] AS inferred_type",
-            "coalesce(null_values, 0) AS null_values",
-        )
+        .fillna({"rank": rank_of("string"), "null_values": 0})
+        .withColumn("inferred_type", F.get(_texts(INFERRED_TYPES), "rank"))
+        .withColumn("position", F.col("place") + 1)
+        .select("file_id", "position", "column_name", "inferred_type", "null_values")
     )
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    """What follows from each header, worked out once per file.
+
+    ``integers`` tells which of its ``names`` need an integer. ``usual_line`` is a pattern that
+    accepts nearly every sound line in a single match, so that few are checked field by field.
+    """
+
+    def place_of(name: Column) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
+    def needs_integer(name: Column, place: Column) -> Column:
+        return F.array_contains(_texts(INTEGER_COLUMNS), name) & (place_of(name) == place)
+
+    def field_pattern(integer: Column) -> Column:
+        return F.when(integer, _USUAL_INTEGER_FIELD).otherwise(_ANY_FIELD)
+
+    pattern = F.format_string(r"\A%s\z", F.array_join(F.transform("integers", field_pattern), ","))
+    return (
+        headers.withColumn("names", F.split(F.lower("header"), ","))
+        .withColumn("places", F.transform(_texts(FLIGHT_COLUMNS), place_of))
+        .withColumn("integers", F.transform("names", needs_integer))
+        .withColumn("usual_line", F.when(F.size("names") <= _MAX_PATTERN_FIELDS, pattern))
+    )
+
+
+def _texts(names: tuple[str, ...]) -> Column:
+    return F.split(F.lit(",".join(names)), ",")
+
+
+def _is_missing(field: Column) -> Column:
+    return field.isin("", MISSING_VALUE)
+
+
+def _fits(field: Column, integer_type: str) -> Column:
+    return field.rlike(_INTEGER) & field.try_cast(integer_type).isNotNull()

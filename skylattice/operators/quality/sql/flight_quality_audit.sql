@@ -4,7 +4,8 @@ WITH checks AS (
         (try(make_date(year, month, dayofmonth))
             BETWEEN DATE '1987-01-01' AND DATE '2008-12-31') IS NOT TRUE AS bad_date,
         NOT bad_date
-            AND dayofweek IS DISTINCT FROM isodow(try(make_date(year, month, dayofmonth))) AS bad_weekday,
+            AND dayofweek IS DISTINCT FROM isodow(try(make_date(year, month, dayofmonth)))
+            AS bad_weekday,
         len([clock FOR clock IN [deptime, crsdeptime, arrtime, crsarrtime]
             IF clock < 0 OR clock > 2400 OR clock % 100 > 59]) > 0 AS bad_clock,
         (origin SIMILAR TO '[A-Z]{3}' AND dest SIMILAR TO '[A-Z]{3}') IS NOT TRUE AS bad_airport,

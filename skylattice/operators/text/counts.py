@@ -50,7 +50,7 @@ def word_occurrences(lines: DataFrame, keyword: str) -> DataFrame:
 def text_counts(lines: DataFrame, keyword: str) -> DataFrame:
     """The three counts above from a single scan: ``lines, tokens, keyword, occurrences``."""
     return lines.select(
-        F.expr("count(*) AS lines"),
+        F.count("*").alias("lines"),
         _tokens(),
         F.lit(keyword).alias("keyword"),
         _occurrences(keyword),
@@ -62,7 +62,7 @@ def word_frequencies(lines: DataFrame) -> DataFrame:
     counts = checkpoint(
         lines.select("book_id", F.explode(words(F.col("line"))).alias("word"))
         .groupBy("word")
-        .agg(F.expr("count(*) AS occurrences"), F.expr("count(DISTINCT book_id) AS books"))
+        .agg(F.count("*").alias("occurrences"), F.count_distinct("book_id").alias("books"))
     )
     total = counts.selectExpr("sum(occurrences)").scalar()
     return counts.withColumn("share", F.col("occurrences") / total)
@@ -82,10 +82,10 @@ def frequent_words(lines: DataFrame, support: float = 0.002) -> DataFrame:
     return (
         lines.select(F.explode(words(F.col("line"))).alias("word"))
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(word, {slots}) sketch"), F.expr("count(*) AS words"))
+        .agg(F.expr(f"approx_top_k_accumulate(word, {slots}) sketch"), F.count("*").alias("words"))
         # A constant key gives no row for an empty text; Spark cannot combine zero sketches.
         .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {slots}) sketch"), F.expr("sum(words) AS words"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {slots}) sketch"), F.sum("words").alias("words"))
         .selectExpr("words", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(f"count >= {0.75 * support!r}D * words")
         .selectExpr("item AS word", "count AS occurrences")
@@ -101,11 +101,11 @@ def book_statistics(lines: DataFrame) -> DataFrame:
     return (
         lines.select("book_id", tokens)
         .groupBy("book_id", "token")
-        .agg(F.expr("count_if(nvl(place, 0) = 0) AS line_starts"), F.expr("count(place) AS uses"))
+        .agg(F.expr("count_if(nvl(place, 0) = 0) AS line_starts"), F.count("place").alias("uses"))
         .groupBy("book_id")
         .agg(
-            F.expr("sum(line_starts) AS lines"),
-            F.expr("sum(uses) AS tokens"),
+            F.sum("line_starts").alias("lines"),
+            F.sum("uses").alias("tokens"),
             F.expr("sum(if(token != '', uses, 0)) AS words"),
             F.expr("count_if(token != '') AS vocabulary"),
             F.expr("count_if(token != '' AND uses = 1) AS used_once"),

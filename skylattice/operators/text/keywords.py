@@ -26,7 +26,7 @@ def keyword_counts(lines: DataFrame, search_words: DataFrame) -> DataFrame:
         .groupBy("keyword", "book_id")
         .count()
         .groupBy("keyword")
-        .agg(F.expr("sum(count) AS occurrences"), F.expr("count(*) AS books"))
+        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("books"))
     )
     return (
         search_words.withColumn("keyword", F.lower("word"))
@@ -45,5 +45,5 @@ def keywords_per_book(lines: DataFrame, search_words: DataFrame) -> DataFrame:
         lines.select("book_id", "line_no", F.explode(words(F.col("line"))).alias("keyword"))
         .join(keyword_table(search_words), "keyword")
         .groupBy("book_id", "keyword")
-        .agg(F.expr("count(*) AS occurrences"), F.expr("min(line_no) AS first_line"))
+        .agg(F.count("*").alias("occurrences"), F.min("line_no").alias("first_line"))
     )

@@ -7,18 +7,16 @@ on through a table with one row per block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skylattice.functions.text import is_blank, words
+from skylattice.functions.text import has_words, is_blank, words
 from skylattice.operators.text.keywords import keyword_table
 from skylattice.plans.lineage import checkpoint
 
-LINES_PER_BLOCK = 65_536
+LINES_PER_BLOCK = 32_768
 
 _BLOCK = ["book_id", "block"]
-_LINES_OF_BLOCK = "PARTITION BY book_id, block ORDER BY line_no"
-_BLOCKS_OF_BOOK = "PARTITION BY book_id ORDER BY block"
 
 
 def keyword_in_context(
@@ -31,63 +29,33 @@ def keyword_in_context(
     """
     if width < 1:
         raise ValueError(f"width must be at least 1, not {width}")
-
-    def first(sequence: str) -> str:
-        return f"slice({sequence}, 1, {width:d})"
-
-    def last(sequence: str) -> str:
-        return f"reverse({first(f'reverse({sequence})')})"
-
-    # Every line and block here has a word, so `width` neighbours always give enough context.
-    def before(column: str, window: str) -> str:
-        frame = f"ROWS BETWEEN {width:d} PRECEDING AND 1 PRECEDING"
-        return f"flatten(collect_list({column}) OVER ({window} {frame}))"
-
-    def after(column: str, window: str) -> str:
-        frame = f"ROWS BETWEEN 1 FOLLOWING AND {width:d} FOLLOWING"
-        return f"flatten(collect_list({column}) OVER ({window} {frame}))"
-
     wanted = F.lower(F.lit(keyword))
-    needed = checkpoint(
+    above, below = _neighbouring_words("words", "words", _lines_of_block(), width)
+    # Besides the lines with the keyword, only the first and last line of each block matter.
+    kept = checkpoint(
         _in_blocks(lines, lines_per_block)
+        .where(has_words(F.col("line")))
         .select(*_BLOCK, "line_no", words(F.col("line")).alias("words"))
-        .where("size(words) > 0")
-        .withColumn("hit", F.array_contains("words", wanted))
-        .selectExpr(
-            "*",
-            f"{last(before('words', _LINES_OF_BLOCK))} AS above",
-            f"{first(after('words', _LINES_OF_BLOCK))} AS below",
-        )
+        .withColumns({"hit": F.array_contains("words", wanted), "above": above, "below": below})
         .where("hit OR size(above) = 0 OR size(below) = 0")
     )
-    borders = (
-        needed.groupBy(*_BLOCK)
-        .agg(
-            F.expr(f"min_by({first('concat(words, below)')}, line_no) AS opening"),
-            F.expr(f"max_by({last('concat(above, words)')}, line_no) AS closing"),
-        )
-        .selectExpr(
-            *_BLOCK,
-            f"{before('closing', _BLOCKS_OF_BOOK)} AS before_block",
-            f"{after('opening', _BLOCKS_OF_BOOK)} AS after_block",
-        )
-    )
-    preceding = f"slice(text, greatest(place - {width:d}, 0) + 1, least(place, {width:d}))"
+    place = F.col("offset") + F.col("index")
+    known_before = F.least(place, F.lit(width))
     return (
-        needed.where("hit")
-        .join(borders, _BLOCK)
-        .selectExpr(
-            *("book_id", "line_no", "words"),
-            "concat(before_block, above, words, below, after_block) AS text",
-            "size(before_block) + size(above) AS offset",
-        )
+        kept.where("hit")
+        .join(_words_around_blocks(kept, width), _BLOCK)
+        .withColumn("text", F.concat("before_block", "above", "words", "below", "after_block"))
+        .withColumn("offset", F.size("before_block") + F.size("above"))
         .selectExpr("*", "posexplode(words) AS (index, word)")
         .where(F.col("word") == wanted)
-        .selectExpr("*", "offset + index AS place")
+        .withColumn("before", F.slice("text", place - known_before + 1, known_before))
+        .withColumn("after", F.slice("text", place + 2, width))
         .selectExpr(
-            *("book_id", "line_no", "index + 1 AS word_no"),
-            f"array_join({preceding}, ' ') AS words_before",
-            f"array_join(slice(text, place + 2, {width:d}), ' ') AS words_after",
+            "book_id",
+            "line_no",
+            "index + 1 AS word_no",
+            "array_join(before, ' ') AS words_before",
+            "array_join(after, ' ') AS words_after",
         )
     )
 
@@ -97,20 +65,20 @@ def keyword_cooccurrence(
 ) -> DataFrame:
     """How often two keywords share a paragraph: ``word_a, word_b, paragraphs, books``.
 
-    A paragraph is a run of lines that are not blank. It is reduced to its set of keywords, which the
-    keyword list bounds, and equal sets of a book are counted before they are expanded to pairs.
+    A paragraph is a run of lines that are not blank. It is reduced to its set of keywords, which
+    the keyword list bounds, and equal sets of a book are counted before they are expanded to pairs.
     """
     return (
-        _paragraph_keywords(lines, keyword_table(search_words), lines_per_block)
+        _paragraph_keywords(_in_blocks(lines, lines_per_block), keyword_table(search_words))
         .groupBy("book_id", "paragraph")
-        .agg(F.expr("sort_array(collect_set(keyword)) AS keywords"))
+        .agg(F.sort_array(F.collect_set("keyword")).alias("keywords"))
         .where("size(keywords) > 1")
         .groupBy("book_id", "keywords")
         .count()
         .selectExpr("*", "posexplode(keywords) AS (place, word_a)")
         .selectExpr("*", "explode(slice(keywords, place + 2, size(keywords))) AS word_b")
         .groupBy("word_a", "word_b")
-        .agg(F.expr("sum(count) AS paragraphs"), F.expr("count(DISTINCT book_id) AS books"))
+        .agg(F.sum("count").alias("paragraphs"), F.count_distinct("book_id").alias("books"))
     )
 
 
@@ -118,28 +86,62 @@ def _in_blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
     return lines.selectExpr("*", f"line_no div {lines_per_block:d} AS block")
 
 
-def _paragraph_keywords(lines: DataFrame, keywords: DataFrame, lines_per_block: int) -> DataFrame:
+def _lines_of_block() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK).orderBy("line_no")
+
+
+def _blocks_of_book() -> WindowSpec:
+    return Window.partitionBy("book_id").orderBy("block")
+
+
+def _first(sequence: Column, count: int) -> Column:
+    return F.slice(sequence, 1, count)
+
+
+def _last(sequence: Column, count: int) -> Column:
+    return F.reverse(_first(F.reverse(sequence), count))
+
+
+def _neighbouring_words(
+    ending: str, beginning: str, window: WindowSpec, width: int
+) -> tuple[Column, Column]:
+    """The ``width`` words before and after a row. Each row has a word, so as many rows suffice."""
+    before = F.collect_list(ending).over(window.rowsBetween(-width, -1))
+    after = F.collect_list(beginning).over(window.rowsBetween(1, width))
+    return _last(F.flatten(before), width), _first(F.flatten(after), width)
+
+
+def _words_around_blocks(lines: DataFrame, width: int) -> DataFrame:
+    """``before_block`` and ``after_block`` of each block, given its first and last line."""
+    edges = lines.groupBy(*_BLOCK).agg(
+        F.min_by(_first(F.concat("words", "below"), width), "line_no").alias("beginning"),
+        F.max_by(_last(F.concat("above", "words"), width), "line_no").alias("ending"),
+    )
+    before, after = _neighbouring_words("ending", "beginning", _blocks_of_book(), width)
+    return edges.select(*_BLOCK, before.alias("before_block"), after.alias("after_block"))
+
+
+def _paragraph_keywords(lines: DataFrame, keywords: DataFrame) -> DataFrame:
     """``book_id, paragraph, keyword``, a paragraph being named by the blank line before it.
 
     Only blank lines and keywords leave the scan. A book's first paragraph may have a null name.
     """
     line = F.col("line")
     marks = checkpoint(
-        _in_blocks(lines, lines_per_block)
-        .withColumn("blank_no", F.when(is_blank(line), F.col("line_no")))
-        .withColumn("word", F.explode_outer(F.array_distinct(words(line))))
+        lines.withColumn("blank_no", F.when(is_blank(line), F.col("line_no")))
+        .withColumn("word", F.explode_outer(words(line)))
         .join(keywords, F.expr("word = keyword"), "left")
         .where("blank_no IS NOT NULL OR keyword IS NOT NULL")
         .select(*_BLOCK, "line_no", "blank_no", "keyword")
     )
-    earlier_blocks = f"OVER ({_BLOCKS_OF_BOOK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier_blocks = _blocks_of_book().rowsBetween(Window.unboundedPreceding, -1)
     borders = (
         marks.groupBy(*_BLOCK)
-        .agg(F.expr("max(blank_no) AS last_blank"))
-        .selectExpr(*_BLOCK, f"max(last_blank) {earlier_blocks} AS carried")
+        .agg(F.max("blank_no").alias("last_blank"))
+        .select(*_BLOCK, F.max("last_blank").over(earlier_blocks).alias("carried"))
     )
     return (
-        marks.selectExpr("*", f"max(blank_no) OVER ({_LINES_OF_BLOCK}) AS last_blank")
+        marks.withColumn("last_blank", F.max("blank_no").over(_lines_of_block()))
         .where("keyword IS NOT NULL")
         .join(borders, _BLOCK)
         .selectExpr("book_id", "coalesce(last_blank, carried) AS paragraph", "keyword")

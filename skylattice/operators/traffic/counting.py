@@ -28,9 +28,9 @@ def weekly_rollup(flights: DataFrame) -> DataFrame:
     return (
         flights.groupBy("origin", "dest", "year", "month", week)
         .agg(
-            F.expr("min(dayofmonth) AS dayofmonth"),
+            F.min("dayofmonth").alias("dayofmonth"),
             count_flights(),
-            F.expr("sum(distance) AS distance"),
+            F.sum("distance").alias("distance"),
         )
         .drop("week")
     )

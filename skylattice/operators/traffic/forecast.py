@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.operators.traffic.monthly import monthly_movements
@@ -31,18 +31,16 @@ def forecast_traffic(
     if not 1 <= month <= 12 or horizon < 1 or not 0 < memory <= 1 or prior_movements <= 0:
         raise ValueError("need a month of 1-12, memory in (0, 1] and a positive horizon and prior")
     start = year * 12 + month - 1
+    period = F.col("period")
     traffic = checkpoint(monthly_movements(flights))
-    training = traffic.where(f"period < {start}").selectExpr(
-        "*",
-        "pmod(period, 12) AS season",
-        f"pow({memory}, {start - 1} - period) AS recency",
+    training = traffic.where(period < start).withColumns(
+        {"season": F.pmod(period, 12), "recency": F.pow(float(memory), start - 1 - period)}
     )
-    targets = f"explode(sequence({start}L, {start + horizon - 1}L)) AS period"
     return (
-        _expected_movements(training, prior_movements)
-        .selectExpr("*", targets)
+        _fit(_seasons(training), prior_movements)
+        .withColumn("period", F.explode(F.sequence(F.lit(start), F.lit(start + horizon - 1))))
         .where("pmod(period, 12) = season")
-        .join(traffic.where(f"period >= {start}"), ["airport", "period"], "left")
+        .join(traffic.where(period >= start), ["airport", "period"], "left")
         .selectExpr(
             "airport",
             "int(period div 12) AS year",
@@ -53,23 +51,24 @@ def forecast_traffic(
     )
 
 
-def _expected_movements(training: DataFrame, prior: float) -> DataFrame:
-    """The fitted model: ``airport, season, forecast`` for all twelve calendar months."""
+def _seasons(training: DataFrame) -> DataFrame:
+    """Twelve rows per airport: its own and the network's traffic in each calendar month."""
     network = (
         training.groupBy("period", "season", "recency")
-        .agg(F.expr("sum(movements) AS movements"))
+        .agg(F.sum("movements").alias("movements"))
         .groupBy("season")
         .agg(
-            F.expr("sum(movements) AS network_total"),
-            F.expr("avg(movements) AS network_mean"),
-            F.expr("sum(recency) AS recency"),
+            F.sum("movements").alias("network_total"),
+            # Weighted by traffic, so that a stray record with a wrong year does not dilute it.
+            F.expr("sum(pow(movements, 2)) / sum(movements) AS network_mean"),
+            F.sum("recency").alias("recency"),
         )
     )
     airports = training.groupBy("airport", "season").agg(
-        F.expr("sum(movements) AS total"), F.expr("sum(movements * recency) AS recent")
+        F.sum("movements").alias("total"), F.expr("sum(movements * recency) AS recent")
     )
-    seasons = (
-        airports.select("airport")
+    return (
+        training.select("airport")
         .distinct()
         .selectExpr("airport", "explode(sequence(0L, 11L)) AS season")
         .join(airports, ["airport", "season"], "left")
@@ -77,14 +76,21 @@ def _expected_movements(training: DataFrame, prior: float) -> DataFrame:
         # One row per calendar month, so twelve at most.
         .join(F.broadcast(network), "season", "left")
     )
-    each_airport = "OVER (PARTITION BY airport)"
-    expected = f"sum(total) {each_airport} / sum(network_total) {each_airport} * network_total"
-    level = f"try_divide(sum(recent) {each_airport}, sum(factor * recency) {each_airport})"
-    return seasons.selectExpr(
-        "*", f"network_mean * (total + {prior}D) / ({expected} + {prior}D) AS factor"
-    ).selectExpr(
-        "airport",
-        "season",
-        # A calendar month that the history does not cover gets the airport's average factor.
-        f"coalesce({level}, 0) * coalesce(factor, avg(factor) {each_airport}) AS forecast",
+
+
+def _fit(seasons: DataFrame, prior: float) -> DataFrame:
+    """The fitted model: ``airport, season, forecast``."""
+    each_airport = Window.partitionBy("airport")
+
+    def yearly(value: Column | str) -> Column:
+        return F.sum(value).over(each_airport)
+
+    expected = yearly("total") / yearly("network_total") * F.col("network_total")
+    correction = (F.col("total") + prior) / (expected + prior)
+    factor = F.col("factor")
+    level = F.zeroifnull(F.try_divide(yearly("recent"), yearly(factor * F.col("recency"))))
+    # A calendar month that the history does not cover gets the airport's average factor.
+    forecast = level * F.coalesce(factor, F.avg(factor).over(each_airport))
+    return seasons.withColumn("factor", F.col("network_mean") * correction).select(
+        "airport", "season", forecast.alias("forecast")
     )

@@ -49,9 +49,9 @@ def airport_shares(
     "one flight in so many": the month's total over the airport's flights, rounded down.
     """
     period = _period(by_year)
-    ends = ", ".join(f"struct('{role}' AS role, {role} AS airport)" for role in roles)
+    ends = [F.struct(F.lit(role).alias("role"), F.col(role).alias("airport")) for role in roles]
     return (
-        flights.selectExpr("*", f"inline(array({ends}))")
+        flights.select("*", F.inline(F.array(*ends)))
         .groupBy("role", *period, "airport")
         .agg(count_flights(weight))
         .withColumn("total", F.sum("flights").over(Window.partitionBy(*period, "role")))
@@ -87,15 +87,16 @@ def share_extremes(flights: DataFrame) -> DataFrame:
     Returns ``year, month, role, extreme, airport, flights, share``. Ties take the smallest code.
     """
 
-    def winner(extreme: Extreme, order: str) -> str:
-        row = f"struct('{extreme}' AS extreme, airport, flights, share)"
-        return f"min_by({row}, struct({order}, airport IS NULL, airport))"
+    def winner(extreme: Extreme, order: Column) -> Column:
+        row = F.struct(F.lit(extreme).alias("extreme"), "airport", "flights", "share")
+        return F.min_by(row, F.struct(order, F.isnull("airport"), "airport"))
 
+    count = F.col("flights")
     return (
         airport_shares(flights, by_year=True)
         .groupBy("year", "month", "role")
-        .agg(F.expr(f"array({winner('max', '-flights')}, {winner('min', 'flights')}) AS winners"))
-        .selectExpr("year", "month", "role", "inline(winners)")
+        .agg(F.array(winner("max", -count), winner("min", count)).alias("winners"))
+        .select("year", "month", "role", F.inline("winners"))
     )
 
 
@@ -137,7 +138,7 @@ def monthly_movements(flights: DataFrame) -> DataFrame:
         movements(flights.where("year IS NOT NULL AND month BETWEEN 1 AND 12"))
         .where("airport IS NOT NULL")
         .groupBy("airport", F.expr("year * 12L + month - 1 AS period"))
-        .agg(F.expr("count(*) AS movements"))
+        .agg(F.count("*").alias("movements"))
     )
 
 
@@ -153,8 +154,8 @@ def monthly_growth(flights: DataFrame) -> DataFrame:
         .groupBy("airport")
         .agg(
             F.expr("map_from_entries(collect_list(struct(period, movements))) AS traffic"),
-            F.expr("min(period) AS first_period"),
-            F.expr("max(period) AS last_period"),
+            F.min("period").alias("first_period"),
+            F.max("period").alias("last_period"),
         )
     )
     months = series.selectExpr("*", "explode(sequence(first_period, last_period)) AS period")

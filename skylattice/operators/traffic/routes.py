@@ -37,7 +37,7 @@ def weekly_route_counts(
         .agg(count_flights(weight))
         .where(f"week IS NOT NULL AND flights = {frequency:d}")
         .groupBy(*ROUTE)
-        .agg(F.expr("count(*) AS weeks"))
+        .agg(F.count("*").alias("weeks"))
     )
 
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.operators.traffic.counting import movements
 from skylattice.plans.lineage import checkpoint
 
-MONTHS = range(1, 13)
-QUARTERS = range(4)
-
+# The mean profile of each cluster that has members.
 Centres = dict[int, list[float]]
 
-# Rounding can leave a mean this far, as a squared distance, from equal profiles.
+_CLUSTERS = frozenset(range(4))
+
+# Floating point can leave a mean this far, as a squared distance, from equal profiles.
 _SAME_PROFILE = 1e-24
 
 
@@ -22,86 +22,89 @@ def season_clusters(
 ) -> DataFrame:
     """Four kinds of airport by monthly shares: ``airport, movements, cluster, squared_distance``.
 
-    Clusters start as the airports' busiest calendar quarters. No step of Lloyd's algorithm raises
-    the total squared distance, so the result is reproducible and at least as tight as that
-    grouping. It stops when a step gains less than the fraction ``tolerance``. Only the four centres
-    leave the executors.
+    Clusters start as the airports' busiest calendar quarters, a start that MLlib's k-means does not
+    accept. No step of Lloyd's algorithm raises the total squared distance, so the result is
+    reproducible and at least as tight as that grouping. It stops when a step gains less than the
+    fraction ``tolerance``. Only the four centres leave the executors.
     """
-    profiles = checkpoint(_profiles(flights, min_movements))
-    clustered = profiles.withColumn("cluster", F.col("busiest_quarter"))
+    clustered = profiles = checkpoint(_profiles(flights, min_movements))
     centres, spread = _centres(clustered)
+    improving = True
     while centres:
-        outlier = _outlier(clustered, centres) if len(centres) < len(QUARTERS) else None
-        if outlier is not None:
-            centres[min(set(QUARTERS) - centres.keys())] = outlier
-        clustered = profiles.withColumn("cluster", F.expr(_nearest(centres)))
+        seed = _seed_for_empty_cluster(clustered, centres)
+        if not seed and not improving:
+            break
+        clustered = profiles.withColumn("cluster", _nearest(centres | seed))
         previous_spread = spread
         centres, spread = _centres(clustered)
         improving = spread < previous_spread * (1 - tolerance)
-        if not improving and (len(centres) == len(QUARTERS) or not _outlier(clustered, centres)):
-            break
-    return _with_distance(clustered, centres).select(
-        "airport", "movements", "cluster", "squared_distance"
-    )
+    distance = _distance_to_own(centres).alias("squared_distance")
+    return clustered.select("airport", "movements", "cluster", distance)
 
 
 def _profiles(flights: DataFrame, min_movements: int) -> DataFrame:
-    months = ", ".join(f"count_if(month = {month})" for month in MONTHS)
+    """Each airport's monthly shares as ``profile``, and its busiest quarter as ``cluster``."""
+    months = ", ".join(f"count_if(month = {month})" for month in range(1, 13))
     quarters = "transform(sequence(0, 9, 3), m -> months[m] + months[m + 1] + months[m + 2])"
     return (
         movements(flights.where("month BETWEEN 1 AND 12"))
         .where("airport IS NOT NULL")
         .groupBy("airport")
-        .agg(F.expr("count(*) AS movements"), F.expr(f"array({months}) AS months"))
-        .where(f"movements >= {min_movements:d}")
+        .agg(F.count("*").alias("movements"), F.expr(f"array({months}) AS months"))
+        .where(F.col("movements") >= min_movements)
+        .withColumn("quarters", F.expr(quarters))
         .selectExpr(
             "airport",
             "movements",
             "transform(months, count -> count / movements) AS profile",
-            f"int(array_position({quarters}, array_max({quarters})) - 1) AS busiest_quarter",
+            "int(array_position(quarters, array_max(quarters)) - 1) AS cluster",
         )
     )
 
 
 def _centres(clustered: DataFrame) -> tuple[Centres, float]:
-    """The mean profile of each non-empty cluster, and the total squared distance to them."""
-    means = ", ".join(f"avg(profile[{month - 1}])" for month in MONTHS)
-    variance = " + ".join(f"var_pop(profile[{month - 1}])" for month in MONTHS)
-    rows = (
-        clustered.groupBy("cluster")
-        .agg(F.expr(f"array({means}) AS centre"), F.expr(f"count(*) * ({variance}) AS spread"))
+    """The centres, and the total squared distance to them."""
+    moments = (
+        clustered.selectExpr("cluster", "posexplode(profile) AS (month, share)")
+        .groupBy("cluster", "month")
+        .agg(F.avg("share").alias("mean"), F.expr("count(*) * var_pop(share) AS spread"))
         .collect()
     )
-    return {row.cluster: row.centre for row in rows}, sum(row.spread for row in rows)
+    centres: Centres = {}
+    for row in sorted(moments):
+        centres.setdefault(row.cluster, []).append(row.mean)
+    return centres, sum(row.spread for row in moments)
 
 
-def _squared_distance(centre: list[float]) -> str:
-    point = ", ".join(f"{share!r}D" for share in centre)
-    squares = f"zip_with(profile, array({point}), (x, y) -> (x - y) * (x - y))"
-    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
+def _distances(centres: Centres) -> Column:
+    """The squared distance from ``profile`` to each cluster's centre, null where it has none."""
 
+    def point(cluster: int) -> str:
+        shares = centres.get(cluster)
+        return "NULL" if shares is None else f"array({', '.join(f'{x:.17e}' for x in shares)})"
 
-def _nearest(centres: Centres) -> str:
-    options = ", ".join(
-        f"struct({_squared_distance(centre)} AS distance, {cluster} AS cluster)"
-        for cluster, centre in centres.items()
-    )
-    return f"array_min(array({options})).cluster"
+    def squared_distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
+    points = F.expr(f"array({', '.join(map(point, sorted(_CLUSTERS)))})")
+    return F.transform(points.cast("array<array<double>>"), squared_distance)
 
-def _with_distance(clustered: DataFrame, centres: Centres) -> DataFrame:
-    distances = ", ".join(
-        _squared_distance(centres[cluster]) if cluster in centres else "0D" for cluster in QUARTERS
-    )
-    return clustered.withColumn("squared_distance", F.expr(f"array({distances})[cluster]"))
 
+def _nearest(centres: Centres) -> Column:
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
-def _outlier(clustered: DataFrame, centres: Centres) -> list[float] | None:
-    """The profile farthest from its centre, to seed an empty cluster; None if all coincide."""
-    farthest = (
-        _with_distance(clustered, centres)
-        .where(F.col("squared_distance") > _SAME_PROFILE)
-        .orderBy(F.desc("squared_distance"), "airport")
-        .first()
-    )
-    return None if farthest is None else farthest.profile
+
+def _distance_to_own(centres: Centres) -> Column:
+    return F.get(_distances(centres), "cluster")
+
+
+def _seed_for_empty_cluster(clustered: DataFrame, centres: Centres) -> Centres:
+    """The profile farthest from its centre, if a cluster is empty and any profile is off centre."""
+    empty = _CLUSTERS - centres.keys()
+    if not empty:
+        return {}
+    distance = _distance_to_own(centres)
+    farthest = clustered.where(distance > _SAME_PROFILE).orderBy(distance.desc(), "airport").first()
+    return {} if farthest is None else {min(empty): farthest.profile}

@@ -8,7 +8,8 @@ WITH movements AS (
     GROUP BY ALL
 ), months AS (
     SELECT airport,
-           unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH))::DATE AS first_day
+           unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH))::DATE
+               AS first_day
     FROM counts
     GROUP BY airport
 ), filled AS (

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -17,14 +19,23 @@ def shared_folder(spark: SparkSession) -> str:
     such a folder would be lost with its machine, so a missing setting is an error.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and not (current and _lies_in(current, configured)):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="skylattice-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skylattice-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _lies_in(qualified: str, folder: str) -> bool:
+    """Whether a full URI lies directly in ``folder``, which may leave out its scheme and host."""
+    parent, wanted = urlparse(posixpath.dirname(qualified)), urlparse(folder)
+    same_store = wanted.scheme in ("", parent.scheme) and wanted.netloc in ("", parent.netloc)
+    return same_store and parent.path == wanted.path.rstrip("/")

@@ -62,7 +62,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def as_table(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``frame`` as Parquet to a new folder, by default in the shared one, and read it back."""
+    """Write ``frame`` to a new Parquet folder, by default in the shared one, and read it back."""
     spark = frame.sparkSession
     path = path or new_folder(spark, "table")
     frame.write.parquet(path)

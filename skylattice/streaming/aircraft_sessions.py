@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylattice.sources.batch_table import BatchTable, UpsertTable
@@ -49,8 +49,8 @@ def sessions(reports: DataFrame) -> DataFrame:
     slot = [F.expr("date(reported_at)"), F.expr(f"hour(reported_at) div {MAX_GAP_HOURS}")]
     return _merged(
         reports.groupBy("tailnum", *slot).agg(
-            F.expr("min(reported_at) AS first_report"),
-            F.expr("max(reported_at) AS last_report"),
+            F.min("reported_at").alias("first_report"),
+            F.max("reported_at").alias("last_report"),
             F.expr("count_if(kind = 'departure') AS departures"),
             F.expr("count_if(kind = 'arrival') AS arrivals"),
         )
@@ -59,19 +59,18 @@ def sessions(reports: DataFrame) -> DataFrame:
 
 def _merged(parts: DataFrame) -> DataFrame:
     """Unite the parts of sessions that no long rest separates."""
-    in_order = "PARTITION BY tailnum ORDER BY first_report"
-    busy_until = f"max(last_report) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_order = Window.partitionBy("tailnum").orderBy("first_report")
+    busy_until = F.max("last_report").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rested = F.col("first_report") - busy_until > F.expr(f"INTERVAL '{MAX_GAP_HOURS}' HOUR")
     return (
-        parts.selectExpr(
-            "*", f"first_report - {busy_until} > INTERVAL '{MAX_GAP_HOURS}' HOUR AS rested"
-        )
-        .selectExpr("*", f"count_if(rested) OVER ({in_order}) AS session")
+        parts.withColumn("rested", rested)
+        .withColumn("session", F.count_if("rested").over(in_order))
         .groupBy("tailnum", "session")
         .agg(
-            F.expr("min(first_report) AS first_report"),
-            F.expr("max(last_report) AS last_report"),
-            F.expr("sum(departures) AS departures"),
-            F.expr("sum(arrivals) AS arrivals"),
+            F.min("first_report").alias("first_report"),
+            F.max("last_report").alias("last_report"),
+            F.sum("departures").alias("departures"),
+            F.sum("arrivals").alias("arrivals"),
         )
         .drop("session")
     )

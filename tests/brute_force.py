@@ -120,7 +120,9 @@ def timetable(rows: Iterable[dict]) -> dict[tuple[date, str], set[tuple]]:
         valid = all(0 <= clock <= 2400 and clock % 100 < 60 for clock in clocks)
         if valid and row["origin"] != row["dest"] and row["crselapsedtime"] > 0:
             midnight = datetime.fromordinal(real_date(row).toordinal())
-            departs, arrives = (midnight + timedelta(hours=c // 100, minutes=c % 100) for c in clocks)
+            departs, arrives = (
+                midnight + timedelta(hours=clock // 100, minutes=clock % 100) for clock in clocks
+            )
             if departs - arrives > timedelta(hours=3):
                 arrives += timedelta(days=1)
             parts = (row["uniquecarrier"], row["flightnum"])

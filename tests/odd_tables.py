@@ -15,7 +15,7 @@ _CODES = [letter * 3 for letter in "ABCDEFG"]
 _CLOCKS = [0, 5, 45, 600, 645, 700, 745, 900, 901, 1200, 2100, 2315, 2359, 2400]
 _TOKENS = [
     *("Dulcinea", "¡DULCINEA!", "dul-ci-nea", "Dulcineas", "molino", "Molino,", "año", "ano"),
-    *("año", "ÁRBOL", "de", "de", "de", "1605", "", "", "—", "a\tb", "a b", "汰洛", "🙂"),
+    *("an\u0303o", "ÁRBOL", "de", "de", "de", "1605", "", "", "—", "a\tb", "a\u00a0b", "汰洛", "🙂"),
 ]
 _ODD_FIELDS = [
     *("NA", "", "na", "+07", "-0", "12.0", " 12", "1e3", ".5", "5.", "1.2.3", "-", ".", "١٢", "1e"),
@@ -61,12 +61,13 @@ def _distance(draw: Random) -> int | None:
 
 def _flight(draw: Random) -> dict:
     clocks = ("deptime", "crsdeptime", "arrtime", "crsarrtime")
-    odd_delays = [None, INT_MAX, -INT_MAX - 1]
+    codes = (_CODES + ["HUB"] * 4, [None, *_ODD_CODES])
+    delays = ([-9, 0, 14, 15, 90], [None, INT_MAX, -INT_MAX - 1])
     return {
         **_date_parts(draw),
         **{name: _mostly(draw, _CLOCKS, [None, 2401, 1275, -5, INT_MAX], 0.04) for name in clocks},
-        **{end: _mostly(draw, _CODES + ["HUB"] * 4, [None, *_ODD_CODES]) for end in ("origin", "dest")},
-        **{name: _mostly(draw, [-9, 0, 14, 15, 90], odd_delays) for name in ("arrdelay", "depdelay")},
+        **{end: _mostly(draw, *codes) for end in ("origin", "dest")},
+        **{name: _mostly(draw, *delays) for name in ("arrdelay", "depdelay")},
         **{name: _mostly(draw, [0], [None, 1, 1, 2], 0.2) for name in ("cancelled", "diverted")},
         "uniquecarrier": _mostly(draw, ["X1", "X2"], [None, "x1"]),
         "flightnum": _mostly(draw, [1, 2, 3], [None]),
@@ -124,11 +125,8 @@ def _csv_lines(draw: Random) -> list[dict]:
     ]
 
     def line(header: list[str]) -> str:
-        odd_share = 0.3 / len(header)
-        fields = [
-            _mostly(draw, ["HUB"] if name.lower() in TEXT_COLUMNS else ["1", "2"], _ODD_FIELDS, odd_share)
-            for name in header
-        ]
+        sound = (["HUB"] if name.lower() in TEXT_COLUMNS else ["1", "2"] for name in header)
+        fields = [_mostly(draw, values, _ODD_FIELDS, 0.3 / len(header)) for values in sound]
         return ",".join(_mostly(draw, [fields], [[], header, fields[:-1], fields * 2], 0.15))
 
     files = [[",".join(header), *(line(header) for _ in range(60))] for header in headers]
@@ -137,19 +135,25 @@ def _csv_lines(draw: Random) -> list[dict]:
         for file_id, lines in enumerate([*files, files[0], files[0][:1]], start=1)
         for line_no, text in enumerate(lines, start=1)
     ]
-    headerless = [{"file_id": 99, "line_no": 2 + n, "line": text} for n, text in enumerate(["1", ""])]
+    headerless = [
+        {"file_id": 99, "line_no": 2, "line": "1"},
+        {"file_id": 99, "line_no": 3, "line": ""},
+    ]
     return draw.sample(rows + headerless, len(rows) + 2)
 
 
 def _book_lines(draw: Random) -> list[dict]:
     """Line numbers leap now and then, so that books span many blocks."""
-    rows = [{"book_id": 8, "line_no": 1, "line": "  "}, {"book_id": 9, "line_no": 1, "line": "Dulcinea"}]
+    rows = [
+        {"book_id": 8, "line_no": 1, "line": "  "},
+        {"book_id": 9, "line_no": 1, "line": "Dulcinea"},
+    ]
     for book_id in range(1, 5):
-        rows.append({"book_id": book_id, "line_no": 1, "line": "﻿ "})
+        rows.append({"book_id": book_id, "line_no": 1, "line": "\ufeff "})
         line_no = 1
         for _ in range(draw.choice([3, 80, 200])):
             line_no += _mostly(draw, [1], [2, 70_000, 2**40], 0.3)
             text = " ".join(draw.choices(_TOKENS, k=draw.choice([1, 1, 2, 8])))
-            line = _mostly(draw, [text], ["", "   ", " \t", " ", "de\rde"], 0.25)
+            line = _mostly(draw, [text], ["", "   ", " \t", "\u00a0", "de\rde"], 0.25)
             rows.append({"book_id": book_id, "line_no": line_no, "line": line})
     return draw.sample(rows, len(rows))

@@ -40,7 +40,7 @@ def test_tokens_of_awkward_lines(spark):
         "a 7 ": ("a", ""),
         "a\tb": ("ab",),
         "¡Molino, MOLINO! molinos": ("molino", "molino", "molinos"),
-        "mo-li-no 1605 año año": ("molino", "", "año", "ano"),
+        "mo-li-no 1605 año an\u0303o": ("molino", "", "año", "ano"),
         "ΟΔΟΣ ΣΟ": ("οδος", "σο"),
     }
     tokens = books(spark, list(expected)).select("line", text.normal_tokens(F.col("line")))
@@ -48,7 +48,7 @@ def test_tokens_of_awkward_lines(spark):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("   \t aZÑßİΣ́-7½汰𝔞🙂", max_size=10), min_size=50, max_size=80))
+@given(st.lists(st.text("   \t\u00a0aZÑßİΣ\u0301-7½汰𝔞🙂", max_size=10), min_size=50, max_size=80))
 def test_text_functions_agree_with_python(spark, lines):
     line = F.col("line")
     columns = (text.normal_tokens, text.number_of_tokens, text.words, text.is_blank)

@@ -30,7 +30,8 @@ def test_components_are_named_by_their_smallest_code(spark):
         [*((airport, "AAA", 3) for airport in cycle), ("SNK", "SNK", 1), ("SRC", "SRC", 1), *pair],
     )
     assert_rows(
-        weak_components(graph), [*((airport, "AAA", 5) for airport in (*cycle, "SNK", "SRC")), *pair]
+        weak_components(graph),
+        [*((airport, "AAA", 5) for airport in (*cycle, "SNK", "SRC")), *pair],
     )
 
 

@@ -24,7 +24,15 @@ def test_reach_is_close_to_breadth_first_search(spark, sample_dir):
 @pytest.mark.parametrize("hops", [1, 3, 6])
 def test_reach_of_small_sets_is_exact(spark, odd_dir, hops):
     links = network(odd_dir)
-    assert_rows(estimate_reach(graph_of(spark, links), hops), brute_force.reach(links, hops).items())
+    expected = brute_force.reach(links, hops).items()
+    assert_rows(estimate_reach(graph_of(spark, links), hops), expected)
+
+
+def test_reach_does_not_depend_on_order_repeats_or_join_strategy(spark, sample_dir, request):
+    links = network(sample_dir)
+    expected = rows_of(estimate_reach(graph_of(spark, links)))
+    request.getfixturevalue("large_data_plans")
+    assert_rows(estimate_reach(graph_of(spark, links[::-1] + links[::7])), expected)
 
 
 def check_betweenness(estimated, links):

@@ -40,10 +40,8 @@ def test_a_hub_with_billions_of_two_leg_paths(spark):
 
 def test_clustering_ignores_direction_repeats_and_loops(spark):
     graph = graph_of(spark, ["AB", "AB", "BA", "AC", "BC", "AD", "AA", "EE"])
-    assert_rows(
-        clustering(graph),
-        [("A", 3, 1, 1 / 3), ("B", 2, 1, 1.0), ("C", 2, 1, 1.0), ("D", 1, 0, 0.0), ("E", 0, 0, 0.0)],
-    )
+    corners = [("A", 3, 1, 1 / 3), ("B", 2, 1, 1.0), ("C", 2, 1, 1.0)]
+    assert_rows(clustering(graph), [*corners, ("D", 1, 0, 0.0), ("E", 0, 0, 0.0)])
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -55,7 +53,9 @@ def test_estimate_is_within_a_tenth(spark, request, tables):
     assert estimate == pytest.approx(brute_force.triangle_count(flights), rel=0.1)
 
 
-@pytest.mark.parametrize(("days", "expected"), [((10, 11, 12), 1), ((12, 11, 10), 0), ((9, 9, 9), 0)])
+@pytest.mark.parametrize(
+    ("days", "expected"), [((10, 11, 12), 1), ((12, 11, 10), 0), ((9, 9, 9), 0)]
+)
 def test_estimate_counts_exactly_where_periods_cannot_tell(spark, days, expected):
     steady = [("X", "Y", number) for number in range(400)]
     graph = graph_of(spark, [*steady, *zip("ABC", "BCA", days)])

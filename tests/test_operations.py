@@ -22,7 +22,10 @@ def test_scorecard_measures_only_completed_flights(spark):
     others = [flight("A", "B", arrdelay=900, cancelled=1), flight("A", "B", diverted=1)]
     assert_rows(
         carrier_scorecard(frame(spark, [*completed, *others, flight("A", "B", month=2)])),
-        [(None, 2004, 1, 12, 1, 1, 10, 0.9, 10.5, 14), (None, 2004, 2, 1, 0, 0, 0, None, None, None)],
+        [
+            (None, 2004, 1, 12, 1, 1, 10, 0.9, 10.5, 14),
+            (None, 2004, 2, 1, 0, 0, 0, None, None, None),
+        ],
     )
 
 
@@ -38,7 +41,8 @@ def test_turns_need_the_same_aircraft_day_and_airport(spark):
         flown("ELSEWHERE", "E", 1500, 30, 30),
         flown("E", "A", 600, 30, 30, day_number=1),
     ]
-    assert_rows(delay_carryover(frame(spark, legs)), [("X", "B", 1, 1, 1, 15), ("X", "C", 1, 0, 0, 0)])
+    turns = delay_carryover(frame(spark, legs))
+    assert_rows(turns, [("X", "B", 1, 1, 1, 15), ("X", "C", 1, 0, 0, 0)])
 
 
 def test_connections_include_both_limits_and_cross_midnight(spark):

@@ -86,26 +86,31 @@ def test_new_folders_lie_in_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING, "") in first
 
 
-class StandInContext:
-    def __init__(self, master):
-        self.master = master
-        self.folder = None
-
-    def getCheckpointDir(self):
-        return self.folder
-
-    def setCheckpointDir(self, folder):
-        self.folder = folder
+def stand_in_session(master, settings, folder=None):
+    context = SimpleNamespace(master=master, folders=[folder])
+    context.getCheckpointDir = lambda: context.folders[-1]
+    context.setCheckpointDir = lambda parent: context.folders.append(f"{parent}/new")
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+@pytest.mark.parametrize(
+    ("current", "expected"),
+    [
+        (None, "hdfs:///jobs/new"),
+        ("file:/jobs/old", "hdfs:///jobs/new"),
+        ("hdfs://store:8020/other/old", "hdfs:///jobs/new"),
+        ("hdfs://store:8020/jobs/old", "hdfs://store:8020/jobs/old"),
+    ],
+)
+def test_the_session_setting_decides_the_shared_folder(current, expected):
+    session = stand_in_session("yarn", {CHECKPOINT_SETTING: "hdfs:///jobs"}, current)
+    assert shared_folder(session) == expected
 
 
 def test_only_a_local_session_may_lack_a_shared_folder():
-    def session(master, settings):
-        return SimpleNamespace(sparkContext=StandInContext(master), conf=settings)
-
-    assert shared_folder(session("yarn", {CHECKPOINT_SETTING: "hdfs:///jobs"})) == "hdfs:///jobs"
-    assert shared_folder(session("local[2]", {}))
+    assert shared_folder(stand_in_session("local[2]", {}))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(session("yarn", {}))
+        shared_folder(stand_in_session("yarn", {}))
 
 
 def test_jobs_run_together_keep_their_order_and_their_errors(spark):

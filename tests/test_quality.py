@@ -29,7 +29,7 @@ def test_each_rejected_line_gets_its_first_reason(spark):
         "12.0,x,na,,": ("bad_integer", "distance"),
         "1,x, 12,,": ("bad_integer", "year"),
         "1,x,2147483648,,": ("bad_integer", "year"),
-        "1,x,12 ,,": ("bad_integer", "year"),
+        "1,x,12\u2028,,": ("bad_integer", "year"),
         "NAN,x,1,,": ("bad_integer", "distance"),
         "-,x,1,,": ("bad_integer", "distance"),
     }

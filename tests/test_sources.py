@@ -29,7 +29,8 @@ def test_awkward_text_survives_csv_unchanged(spark, tmp_path):
 
 def test_columns_bind_by_name_in_a_compressed_file(spark, tmp_path):
     path = tmp_path / "flights.csv.bz2"
-    path.write_bytes(bz2.compress(b"DEST,Remark,Distance,origin,Year\nB,x,NA,A,2007\n,x,12,NA,n/a\n"))
+    content = b"DEST,Remark,Distance,origin,Year\nB,x,NA,A,2007\n,x,12,NA,n/a\n"
+    path.write_bytes(bz2.compress(content))
     assert_rows(
         read_flight_csv(spark, str(path), NETWORK),
         [(2007, None, None, None, "A", "B", None), (None, None, None, None, None, None, 12)],
@@ -56,7 +57,7 @@ def test_a_file_without_header_is_refused(spark, tmp_path):
 
 
 def test_every_line_end_counts_and_the_byte_order_mark_does_not(spark, tmp_path):
-    (tmp_path / "book.txt").write_bytes("﻿año\r\n\rb \n\nlast".encode())
+    (tmp_path / "book.txt").write_bytes("\ufeffaño\r\n\rb \n\nlast".encode())
     lines = [row.line for row in read_lines(spark, str(tmp_path)).collect()]
     assert lines == ["año", "", "b ", "", "last"]
 
@@ -76,7 +77,9 @@ def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
 
 def test_compaction_bounds_what_a_reader_merges(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path), "total bigint")
-    table = UpsertTable(batches, lambda rows: rows.selectExpr("sum(total) AS total"), compact_every=2)
+    table = UpsertTable(
+        batches, lambda rows: rows.selectExpr("sum(total) AS total"), compact_every=2
+    )
     for number in (0, 1, 2, 2, 3, 4, 5):
         table.upsert(spark.sql(f"SELECT {10**number}L AS total"), number)
     assert rows_of(table.read()) == [(111_111,)]

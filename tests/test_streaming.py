@@ -124,7 +124,11 @@ def test_a_late_report_completes_a_match(feed):
 
 def test_a_late_report_unites_two_sessions(feed):
     rested = at(18) + TICK
-    first = [report(1, "departure", at(0)), report(2, "arrival", at(12)), report(3, "arrival", rested)]
+    first = [
+        report(1, "departure", at(0)),
+        report(2, "arrival", at(12)),
+        report(3, "arrival", rested),
+    ]
     assert feed(AircraftSessions, REPORTS, first).count() == 3
     ignored = [report(5, "correction", at(15)), report(6, "arrival", at(0), tailnum="UNKNOWN")]
     second = [report(4, "departure", at(6)), first[0], *ignored]

@@ -69,9 +69,9 @@ def test_frequent_words_survive_a_flood_of_rare_ones(spark):
 @pytest.mark.parametrize("lines_per_block", [1, 3, 1000])
 def test_context_crosses_lines_and_blocks_but_not_books(spark, lines_per_block):
     first = ["a", "b", "", "17", "", "", "", "c Key, key", "d", "", "e f g h", "i", "KEY"]
-    found = keyword_in_context(books(spark, first, ["key"]), "Key", 3, lines_per_block=lines_per_block)
+    lines = books(spark, first, ["key"])
     assert_rows(
-        found,
+        keyword_in_context(lines, "Key", 3, lines_per_block=lines_per_block),
         [
             (1, 8, 2, "a b c", "key d e"),
             (1, 8, 3, "b c key", "d e f"),

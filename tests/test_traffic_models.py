@@ -43,7 +43,7 @@ def forecast_errors(spark, data_dir):
         [(airport, month, counts[airport, month]) for airport in trained for month in (10, 11, 12)],
     )
     assert all(0 <= row.forecast < np.inf for row in result)
-    last_year = {airport: [counts[airport, month] for month in range(-2, 10)] for airport in trained}
+    last_year = {code: [counts[code, month] for month in range(-2, 10)] for code in trained}
     return (
         sum(abs(row.actual - row.forecast) for row in result),
         sum(abs(row.actual - last_year[row.airport][-1]) for row in result),
@@ -75,6 +75,13 @@ def test_forecast_continues_a_pure_season_and_ignores_the_future(spark):
     )
 
 
+def test_a_stray_record_with_a_wrong_year_leaves_the_season_alone(spark):
+    flights = departures("A", [200] * 12) + departures("STRAY", [1], year=1903)
+    january = forecast_traffic(frame(spark, flights), 2004, 1, horizon=1)
+    forecasts = dict(rows_of(january.select("airport", "forecast")))
+    assert forecasts == pytest.approx({"A": 200, "STRAY": 0}, abs=5)
+
+
 def test_forecast_of_a_month_never_seen_is_the_level(spark):
     flights = frame(spark, departures("A", [4, 4]))
     assert_rows(forecast_traffic(flights, 2003, 3, horizon=1), [("A", 2003, 3, 0, 4.0)])
