@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.operators.graph.model import FlightGraph
-from skylattice.operators.graph.pagerank import RESET_PROBABILITY, RankFlow, scaled_to_mean_one
+from skylattice.operators.graph.pagerank import RESET_PROBABILITY, RankFlow, rescaled
 from skylattice.plans.lineage import Snapshot, snapshot
 from skylattice.sources.batch_table import BatchTable
 
@@ -45,21 +45,19 @@ def converged_pagerank(
     flow = RankFlow(graph.routes, reset_probability)
     saves = BatchTable(graph.edges.sparkSession, state_dir, _SAVED_RANKS)
     resumed_at = done = max(saves.batches(), default=0)
-    ranks = (
-        flow.airports.join(saves.read_batch(done).select("id", "rank"), "id", "left")
-        .fillna({"rank": 1.0})
-    )
+    saved_ranks = saves.read_batch(done).select("id", "rank")
+    ranks = flow.airports.join(saved_ranks, "id", "left").fillna({"rank": 1.0})
     while True:
         advanced = _advance(flow, ranks, reset_probability)
         settled = advanced.metrics["largest_change"] <= settled_change
         done += ITERATIONS_PER_SAVE
         rank = "rank" if settled else _extrapolated_rank(advanced)
         saves.append(advanced.frame.selectExpr("id", "departures", f"{rank} AS rank"), done)
-        ranks = saves.read_batch(done)
         if settled:
-            return scaled_to_mean_one(ranks)
+            return rescaled(advanced, advanced.rows, "pagerank")
         if max_iterations is not None and done - resumed_at >= max_iterations:
             raise NotConverged(f"PageRank is still moving after {done} iterations")
+        ranks = saves.read_batch(done)
 
 
 def _iterate_name(step: int) -> str:
@@ -77,7 +75,8 @@ def _advance(flow: RankFlow, ranks: DataFrame, reset_probability: float) -> Snap
     products = {
         f"product_{i}_{j}": f"sum({change[i]} * {change[j]})" for i in _STEPS for j in _STEPS[i:]
     }
-    return snapshot(ranks, largest_change=f"coalesce(max(abs{change[-1]}), 0)", **products)
+    largest_change = f"coalesce(max(abs{change[-1]}), 0)"
+    return snapshot(ranks, total="sum(rank)", largest_change=largest_change, **products)
 
 
 def _extrapolated_rank(advanced: Snapshot) -> str:

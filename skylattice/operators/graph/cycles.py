@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.operators.graph.model import FlightGraph, both_directions, neighbours
-from skylattice.plans.lineage import Snapshot, checkpoint, snapshot
+from skylattice.plans.lineage import Snapshot, snapshot
 
 
 def route_cycles(routes: Snapshot) -> DataFrame:
@@ -24,7 +24,7 @@ def route_cycles(routes: Snapshot) -> DataFrame:
     )
     lookup = routes.for_join()
     return (
-        _with_third_airports(routes.frame)
+        _with_third_airports(routes)
         .selectExpr(
             "src AS a", "dst AS b", "facts AS ab", f"explode(concat(thirds, {through_loop})) AS c"
         )
@@ -40,7 +40,7 @@ def clustering(graph: FlightGraph) -> DataFrame:
     Returns ``id, neighbours, linked_pairs, coefficient``; the coefficient is the linked share of
     all pairs of neighbours, and 0 with fewer than two.
     """
-    links = checkpoint(neighbours(graph.routes))
+    links = snapshot(neighbours(graph.routes))
     corners = (
         _with_third_airports(links)
         .where("src < dst")
@@ -50,7 +50,7 @@ def clustering(graph: FlightGraph) -> DataFrame:
     lonely = graph.routes.where("src = dst").selectExpr("src", "0", "0")
     all_pairs = "double(neighbours) * (neighbours - 1) / 2"
     return (
-        corners.union(links.selectExpr("src", "1", "0"))
+        corners.union(links.frame.selectExpr("src", "1", "0"))
         .union(lonely)
         .groupBy("id")
         .agg(F.sum("neighbour").alias("neighbours"), F.sum("corner").alias("linked_pairs"))
@@ -58,15 +58,16 @@ def clustering(graph: FlightGraph) -> DataFrame:
     )
 
 
-def _with_third_airports(routes: DataFrame) -> DataFrame:
+def _with_third_airports(routes: Snapshot) -> DataFrame:
     """Add ``thirds`` to each route: the airports above both its ends that close a cycle with it.
 
     A cycle is found once, from the route opposite its top airport, by intersecting two short lists.
     Open two-leg paths, whose number grows with the square of a hub's routes, are never formed.
     """
-    above = _airports_above(routes).for_join()
+    above = _airports_above(routes.frame).for_join()
     return (
-        routes.where("src != dst")
+        routes.for_heavy_work("src", "dst")
+        .where("src != dst")
         .join(above.selectExpr("id AS src", "above AS src_above"), "src")
         .join(above.selectExpr("id AS dst", "above AS dst_above"), "dst")
         .selectExpr("*", "array_intersect(dst_above.outbound, src_above.inbound) AS thirds")

@@ -19,7 +19,7 @@ RESET_PROBABILITY = 0.15
 ITERATIONS = 10
 
 # Iterations in one plan share a single shuffle or broadcast of the routes.
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 10
 
 
 class RankFlow:
@@ -35,15 +35,21 @@ class RankFlow:
             raise ValueError(f"reset_probability must be in (0, 1], not {reset_probability}")
         self._by = list(by)
         self._damping = 1 - reset_probability
-        self.airports = (
+        airports = (
             routes.selectExpr(*by, "stack(2, src, flights, dst, 0L) AS (id, flights)")
             .groupBy(*by, "id")
             .agg(F.sum("flights").alias("departures"))
         )
         flown = routes.selectExpr(*by, "src AS id", "dst", "flights", "NULL AS own_departures")
-        own = self.airports.selectExpr(*by, "id", "id AS dst", "0L", "departures")
+        own = airports.selectExpr(*by, "id", "id AS dst", "0L", "departures")
         self._links = SaltedTable(flown.union(own), [*by, "id"])
 
+    @property
+    def airports(self) -> DataFrame:
+        """``id, departures`` of every airport."""
+        own = self._links.frame.where("own_departures IS NOT NULL")
+        return own.selectExpr(*self._by, "id", "own_departures AS departures")
+
     def iterate(
         self, ranks: DataFrame, reset: Column, iterations: int, keep: Sequence[str] = ()
     ) -> DataFrame:
@@ -61,21 +67,22 @@ class RankFlow:
             ranks = arrived.withColumn("rank", new_rank)
         return ranks
 
-    def run(self, start: Column, reset: Column, iterations: int) -> DataFrame:
-        """The saved ranks after ``iterations``, beginning at ``start``."""
+    def run(self, start: Column, reset: Column, iterations: int) -> Snapshot:
+        """The ranks after ``iterations``, beginning at ``start``, with their ``total``."""
         if iterations < 1:
             raise ValueError(f"iterations must be at least 1, not {iterations}")
         ranks = self.airports.withColumn("rank", start)
         for done in range(0, iterations, _ITERATIONS_PER_CHECKPOINT):
             count = min(_ITERATIONS_PER_CHECKPOINT, iterations - done)
-            ranks = checkpoint(self.iterate(ranks, reset, count))
-        return ranks
+            saved = snapshot(self.iterate(ranks, reset, count), total="sum(rank)")
+            ranks = saved.frame
+        return saved
 
 
-def scaled_to_mean_one(ranks: DataFrame) -> DataFrame:
-    """``id, pagerank``, with ranks scaled to add up to the number of airports."""
-    mean = ranks.selectExpr("avg(rank)").scalar()
-    return ranks.select("id", (F.col("rank") / mean).alias("pagerank"))
+def rescaled(ranks: Snapshot, total: float, name: str) -> DataFrame:
+    """``id`` and the ranks as ``name``, scaled from their measured total to the given one."""
+    factor = total / (ranks.metrics["total"] or 1)
+    return ranks.frame.select("id", (F.col("rank") * factor).alias(name))
 
 
 def pagerank(
@@ -83,7 +90,8 @@ def pagerank(
 ) -> DataFrame:
     """``id, pagerank`` after a fixed number of iterations from a rank of 1 each."""
     flow = RankFlow(graph.routes, reset_probability)
-    return scaled_to_mean_one(flow.run(F.lit(1.0), F.lit(reset_probability), iterations))
+    ranks = flow.run(F.lit(1.0), F.lit(reset_probability), iterations)
+    return rescaled(ranks, ranks.rows, "pagerank")
 
 
 def personalized_pagerank(
@@ -101,9 +109,7 @@ def personalized_pagerank(
         source = graph.hubs(1).selectExpr("min(hub)").first()[0]
     flow = RankFlow(graph.routes, reset_probability)
     at_source = F.col("id").eqNullSafe(source).cast("double")
-    ranks = flow.run(at_source, at_source * reset_probability, iterations)
-    total = ranks.selectExpr("sum(rank)").scalar()
-    return ranks.select("id", F.coalesce(F.try_divide("rank", total), F.lit(0.0)).alias("score"))
+    return rescaled(flow.run(at_source, at_source * reset_probability, iterations), 1, "score")
 
 
 def monthly_pagerank(
@@ -120,6 +126,6 @@ def monthly_pagerank(
         .agg(F.count("*").alias("flights"))
     )
     flow = RankFlow(routes, reset_probability, by=month)
-    ranks = flow.run(F.lit(1.0), F.lit(reset_probability), iterations)
+    ranks = flow.run(F.lit(1.0), F.lit(reset_probability), iterations).frame
     means = snapshot(ranks.groupBy(*month).agg(F.avg("rank").alias("mean"))).for_join()
     return ranks.join(means, month).selectExpr(*month, "id", "rank / mean AS pagerank")

@@ -38,6 +38,11 @@ class Snapshot:
         """The rows as a join side: broadcast if small, else shuffled with adaptive skew splits."""
         return self.frame.hint("broadcast") if self.is_small else self.frame
 
+    def for_heavy_work(self, *keys: str) -> DataFrame:
+        """The rows on all cores. Spark sizes tasks by bytes, and would give small ones to one."""
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        return self.frame.repartition(cores, *keys) if self.is_small else self.frame
+
 
 def snapshot(frame: DataFrame, *, pass_number: int = 1, **metrics: str) -> Snapshot:
     """Compute ``frame`` once, save it and cut its lineage.

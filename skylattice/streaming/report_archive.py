@@ -20,7 +20,7 @@ class ReportArchive(StreamJob):
 
     A copy may come any time after the original, so the archive itself is the memory of what was
     seen. Copies agree on ``reported_at``; a batch is therefore checked only against the days on
-    which its own reports were issued, and its cost does not grow with the age of the archive.
+    which its own reports were issued, and reads no more as the archive grows older.
 
     Jobs that use an archive only to recognise copies keep just the ``flight_columns`` they need.
     """
