@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import random
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,13 +101,12 @@ def _search(links: SaltedTable, visited: DataFrame, seed: int) -> DataFrame:
     A row is an airport that one side of a pair has reached, with the number of shortest ``paths``
     to it, one of them as its ``trail``, and its ``open_routes`` that were not followed yet.
     """
-    for number in count(1):
+    while True:
         going_on = visited.join(F.broadcast(_next_moves(visited)), "pair").where("searching OR met")
-        saved = snapshot(_step(links, going_on, seed), pass_number=number, open="count_if(NOT met)")
+        saved = snapshot(_step(links, going_on, seed), as_parquet=True, open="count_if(NOT met)")
         visited = saved.frame
         if not saved.metrics["open"]:
-            break
-    return visited
+            return visited
 
 
 def _next_moves(visited: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.operators.graph.model import FlightGraph, both_directions
+from skylattice.operators.graph.model import FlightGraph, at_both_ends, both_directions
 from skylattice.plans.lineage import checkpoint, snapshot
 from skylattice.plans.skew import SaltedTable
 
@@ -46,17 +46,15 @@ def community_summary(graph: FlightGraph, labels: DataFrame) -> DataFrame:
     Returns ``label, airports, main_airport, internal_flights, outgoing_flights,
     incoming_flights``. The main airport has the most arrivals plus departures in the whole graph.
     """
-    members = snapshot(labels).for_join()
     airports = (
-        both_directions(graph.routes, "flights")
-        .join(members.selectExpr("id AS src", "label"), "src")
-        .join(members.selectExpr("id AS dst", "label AS far_label"), "dst")
-        .groupBy("label", "src")
+        at_both_ends(both_directions(graph.routes, "flights"), snapshot(labels), "label")
+        .selectExpr("*", "src_label AS label", "src_label = dst_label AS inside")
+        .groupBy("src", "label")
         .agg(
             F.sum("flights").alias("degree"),
-            F.expr("sum(if(forward AND label = far_label, flights, 0)) AS internal"),
-            F.expr("sum(if(forward AND label != far_label, flights, 0)) AS outgoing"),
-            F.expr("sum(if(NOT forward AND label != far_label, flights, 0)) AS incoming"),
+            F.expr("sum(if(forward AND inside, flights, 0)) AS internal"),
+            F.expr("sum(if(forward AND NOT inside, flights, 0)) AS outgoing"),
+            F.expr("sum(if(NOT forward AND NOT inside, flights, 0)) AS incoming"),
         )
     )
     return airports.groupBy("label").agg(

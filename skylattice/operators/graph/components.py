@@ -5,10 +5,16 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.operators.graph.model import FlightGraph, both_directions, endpoints, neighbours
+from skylattice.operators.graph.model import (
+    FlightGraph,
+    at_both_ends,
+    both_directions,
+    endpoints,
+    neighbours,
+)
 from skylattice.operators.graph.spreading import MinimumSpread
 from skylattice.plans.lineage import Snapshot, snapshot
 
@@ -17,34 +23,29 @@ _CONTRACTION_RADIUS = 4
 
 def weak_components(graph: FlightGraph) -> DataFrame:
     """The pieces of the network when direction is ignored: ``id, component, airports``."""
-    groups = connected_groups(graph.routes)
-    return _named(endpoints(graph.routes), groups)
+    return _named(endpoints(graph.routes), connected_groups(graph.routes))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """``id, leader`` for every vertex linked to another, with one arbitrary leader per piece.
+    """``id, leader`` for every airport linked to another, with one arbitrary leader per piece.
 
-    Each pass draws a random order, merges every vertex into the first one within a few hops and
+    Each pass draws a random order, merges every airport into the first one within a few hops and
     goes on with the graph of these leaders (after Boegeholz, Brand and Todor, 2020). The graph
-    shrinks by a constant factor per pass, so even a long chain takes few. Ids may be of any
-    orderable type.
+    shrinks by a constant factor per pass, so even a long chain takes few.
     """
     merges: list[Snapshot] = []
-    for number in count(1):
+    for draw in count():
         spread = MinimumSpread(neighbours(links))
         if not spread.link_count:
             break
         first_hop = spread.links.groupBy(F.col("src").alias("id")).agg(
-            F.expr(f"min(least({_ticket('src', number)}, {_ticket('dst', number)})) AS value")
+            F.min(F.least(_ticket("src", draw), _ticket("dst", draw))).alias("value")
         )
         nearby = spread.after_hops(first_hop, _CONTRACTION_RADIUS - 1)
-        merges.append(snapshot(nearby.selectExpr("id", "value.id AS leader"), pass_number=number))
-        links = _at_both_ends(spread.links, merges[-1], "leader").selectExpr(
-            "src_leader AS src", "dst_leader AS dst"
-        )
-    if not merges:
-        return links.selectExpr("src AS id", "src AS leader").where("false")
-    return reduce(_follow_leaders, reversed(merges)).frame
+        merges.append(snapshot(nearby.selectExpr("id", "value.id AS leader"), as_parquet=True))
+        contracted = at_both_ends(spread.links, merges[-1], "leader")
+        links = contracted.selectExpr("src_leader AS src", "dst_leader AS dst")
+    return reduce(_follow_leaders, reversed(merges)).frame if merges else _no_groups(links)
 
 
 def strong_components(graph: FlightGraph, max_passes: int | None = None) -> DataFrame:
@@ -57,7 +58,11 @@ def strong_components(graph: FlightGraph, max_passes: int | None = None) -> Data
     complete: running out of ``max_passes`` raises.
     """
     links = graph.routes.where("src != dst")
-    found = links.selectExpr("src AS id", "src AS leader").where("false")
+    groups = _no_groups(links)
+    leaders = F.struct(
+        F.expr("min(value) FILTER (WHERE forward) AS upstream"),
+        F.expr("min(value) FILTER (WHERE NOT forward) AS downstream"),
+    ).alias("leaders")
     for number in count(1):
         spread = MinimumSpread(both_directions(links), by=["forward"])
         if not spread.link_count:
@@ -65,16 +70,13 @@ def strong_components(graph: FlightGraph, max_passes: int | None = None) -> Data
         if max_passes is not None and number > max_passes:
             raise RuntimeError(f"components are not complete after {max_passes} passes")
         start = _precedence(spread.links).selectExpr("explode(array(true, false)) AS forward", "*")
-        upstream = "min(if(forward, value, NULL)) AS upstream"
-        downstream = "min(if(forward, NULL, value)) AS downstream"
-        sides = F.expr(f"struct({upstream}, {downstream}) AS sides")
-        placed = snapshot(spread.settled(start).groupBy("id").agg(sides), pass_number=number)
-        agreed = placed.frame.where("sides.upstream = sides.downstream")
-        found = found.union(agreed.selectExpr("id", f"concat('{number}:', sides.upstream)"))
-        links = _at_both_ends(spread.links.where("forward"), placed, "sides").where(
-            "src_sides = dst_sides AND src_sides.upstream != src_sides.downstream"
+        placed = snapshot(spread.settled(start).groupBy("id").agg(leaders), as_parquet=True)
+        agreed = placed.frame.where("leaders.upstream = leaders.downstream")
+        groups = groups.union(agreed.selectExpr("id", f"concat('{number}:', leaders.upstream)"))
+        links = at_both_ends(spread.links.where("forward"), placed, "leaders").where(
+            "src_leaders = dst_leaders AND src_leaders.upstream != src_leaders.downstream"
         )
-    return _named(endpoints(graph.routes), found)
+    return _named(endpoints(graph.routes), groups)
 
 
 def component_links(graph: FlightGraph, components: DataFrame) -> DataFrame:
@@ -83,53 +85,49 @@ def component_links(graph: FlightGraph, components: DataFrame) -> DataFrame:
     Returns ``src_component, dst_component, flights, routes``.
     """
     return (
-        _at_both_ends(graph.routes, snapshot(components.select("id", "component")), "component")
+        at_both_ends(graph.routes, snapshot(components.select("id", "component")), "component")
         .where("src_component != dst_component")
         .groupBy("src_component", "dst_component")
         .agg(F.sum("flights").alias("flights"), F.count("*").alias("routes"))
     )
 
 
-def _ticket(vertex: str, draw: int) -> str:
-    """SQL for a vertex's place in a random order that is the same in every task and retry."""
-    return f"struct(xxhash64({vertex}, '{draw}') AS lot, {vertex} AS id)"
+def _no_groups(links: DataFrame) -> DataFrame:
+    return links.selectExpr("src AS id", "src AS leader").limit(0)
+
+
+def _ticket(airport: str, draw: int) -> Column:
+    """An airport's place in a random order that is the same in every task and retry."""
+    return F.struct(F.xxhash64(airport, F.lit(str(draw))).alias("lot"), F.col(airport).alias("id"))
 
 
 def _precedence(links: DataFrame) -> DataFrame:
     """A distinct number as the ``value`` of each ``id``, the smaller the more links it has.
 
-    Numbers spread faster than codes. The high bits hold the magnitude of the degree and the rest a
-    position, which the sort makes random but the same in every retry.
+    Numbers are cheaper to spread than codes. The high bits hold the magnitude of the degree and the
+    rest a position, which the sort makes random but the same in every retry.
     """
-    magnitude = "shiftleft(floor(log2(count)), 56)"
+    magnitude = F.shiftleft(F.floor(F.log2("count")), 56)
     return (
-        links.groupBy("src")
+        links.groupBy(F.col("src").alias("id"))
         .count()
-        .sortWithinPartitions(F.xxhash64("src"), "src")
-        .selectExpr("src AS id", f"monotonically_increasing_id() - {magnitude} AS value")
+        .sortWithinPartitions(F.xxhash64("id"), "id")
+        .select("id", (F.monotonically_increasing_id() - magnitude).alias("value"))
     )
 
 
-def _at_both_ends(links: DataFrame, vertices: Snapshot, column: str) -> DataFrame:
-    """Add the vertices' ``column`` to each link, as ``src_<column>`` and ``dst_<column>``."""
-    lookup = vertices.for_join()
-    for end in ("src", "dst"):
-        links = links.join(lookup.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"), end)
-    return links
-
-
 def _follow_leaders(later: Snapshot, earlier: Snapshot) -> Snapshot:
-    """Point the vertices of an earlier pass at the leaders that their leaders ended up with."""
+    """Point the airports of an earlier pass at the leaders that their leaders ended up with."""
     onward = later.for_join().selectExpr("id AS leader", "leader AS final")
     joined = earlier.frame.join(onward, "leader", "left")
     return snapshot(joined.selectExpr("id", "coalesce(final, leader) AS leader"))
 
 
-def _named(vertices: DataFrame, groups: DataFrame) -> DataFrame:
-    """Name and size the groups ``id, leader``; a vertex in no group is a component alone."""
+def _named(airports: DataFrame, groups: DataFrame) -> DataFrame:
+    """Name and size the groups ``id, leader``; an airport in no group is a component alone."""
     names = snapshot(
         groups.groupBy("leader").agg(F.min("id").alias("name"), F.count("*").alias("members"))
     )
-    return vertices.join(groups.join(names.for_join(), "leader"), "id", "left").selectExpr(
+    return airports.join(groups.join(names.for_join(), "leader"), "id", "left").selectExpr(
         "id", "coalesce(name, id) AS component", "coalesce(members, 1) AS airports"
     )

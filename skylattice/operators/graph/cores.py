@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +31,11 @@ def core_numbers(graph: FlightGraph) -> DataFrame:
         F.expr("max(least(core, at_least)) AS core"),
         F.expr("max(if(own, core, NULL)) AS previous"),
     ]
-    for number in count(1):
+    while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             tallies = links.join(estimates).groupBy("dst", "core").agg(*tally)
             estimates = tallies.selectExpr("*", at_least).groupBy(airport).agg(*h_index)
-        saved = snapshot(estimates, pass_number=number, changes="count_if(core < previous)")
+        saved = snapshot(estimates, changes="count_if(core < previous)")
         estimates = saved.frame
         if not saved.metrics["changes"]:
-            break
-    return estimates.selectExpr("id", "int(core) AS core")
+            return estimates.selectExpr("id", "int(core) AS core")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.operators.graph.model import FlightGraph, both_directions, neighbours
+from skylattice.operators.graph.model import FlightGraph, at_both_ends, both_directions, neighbours
 from skylattice.plans.lineage import Snapshot, snapshot
 
 
@@ -64,13 +64,9 @@ def _with_third_airports(routes: Snapshot) -> DataFrame:
     A cycle is found once, from the route opposite its top airport, by intersecting two short lists.
     Open two-leg paths, whose number grows with the square of a hub's routes, are never formed.
     """
-    above = _airports_above(routes.frame).for_join()
-    return (
-        routes.for_heavy_work("src", "dst")
-        .where("src != dst")
-        .join(above.selectExpr("id AS src", "above AS src_above"), "src")
-        .join(above.selectExpr("id AS dst", "above AS dst_above"), "dst")
-        .selectExpr("*", "array_intersect(dst_above.outbound, src_above.inbound) AS thirds")
+    between_two = routes.for_heavy_work("src", "dst").where("src != dst")
+    return at_both_ends(between_two, _airports_above(routes.frame), "above").withColumn(
+        "thirds", F.array_intersect("dst_above.outbound", "src_above.inbound")
     )
 
 
@@ -81,16 +77,12 @@ def _airports_above(routes: DataFrame) -> Snapshot:
     of hubs are the shortest.
     """
     ends = both_directions(routes)
-    degrees = snapshot(ends.groupBy("src").agg(F.count("*").alias("degree"))).for_join()
-    higher = F.when(F.struct("far_degree", "dst") > F.struct("degree", "src"), F.col("dst"))
+    airport = F.col("src").alias("id")
+    degrees = snapshot(ends.groupBy(airport).agg(F.count("*").alias("degree")))
+    higher = F.when(F.struct("dst_degree", "dst") > F.struct("src_degree", "src"), F.col("dst"))
     above = F.struct(
         F.collect_list(F.when(F.col("forward"), higher)).alias("outbound"),
         F.collect_list(F.when(~F.col("forward"), higher)).alias("inbound"),
         F.expr("bool_or(src = dst) AS has_loop"),
-    )
-    return snapshot(
-        ends.join(degrees, "src")
-        .join(degrees.selectExpr("src AS dst", "degree AS far_degree"), "dst")
-        .groupBy(F.col("src").alias("id"))
-        .agg(above.alias("above"))
-    )
+    ).alias("above")
+    return snapshot(at_both_ends(ends, degrees, "degree").groupBy(airport).agg(above))

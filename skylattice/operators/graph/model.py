@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylattice.functions.dates import flight_date
-from skylattice.plans.lineage import as_table, checkpoint
+from skylattice.plans.lineage import Snapshot, as_table, checkpoint
 
 LONG_HAUL_MILES = 500
 
@@ -111,6 +111,14 @@ def neighbours(links: DataFrame) -> DataFrame:
     return both_directions(links.where("src != dst")).drop("forward").distinct()
 
 
+def at_both_ends(links: DataFrame, airports: Snapshot, column: str) -> DataFrame:
+    """Add the ``column`` of each ``id`` to the links, as ``src_<column>`` and ``dst_<column>``."""
+    lookup = airports.for_join()
+    for end in ("src", "dst"):
+        links = links.join(lookup.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"), end)
+    return links
+
+
 def ranked(airports: DataFrame, column: str, *, ascending: bool = False) -> DataFrame:
     """Sort a per-airport result by ``column``, and by ``id`` on ties."""
     return airports.orderBy(F.asc(column) if ascending else F.desc(column), "id")

@@ -17,10 +17,14 @@ _BEFORE_ANY_DAY = -(2**31)
 
 def fewest_hops(graph: FlightGraph, sources: DataFrame) -> DataFrame:
     """The fewest flights from each source to each airport: ``hub, id, hops``."""
-    links = graph.routes.where("src != dst").select("src", "dst")
+    spread = MinimumSpread(
+        graph.routes.where("src != dst").selectExpr("src", "dst", "1 AS legs"),
+        offer="value + legs",
+        chained=["first.legs + second.legs AS legs"],
+        by=["hub"],
+    )
     start = sources.selectExpr("hub", "hub AS id", "0 AS value")
-    reached = MinimumSpread(links, "value + 1", by=["hub"]).settled(start)
-    return reached.withColumnRenamed("value", "hops")
+    return spread.settled(start).withColumnRenamed("value", "hops")
 
 
 def shortest_miles(graph: FlightGraph, sources: DataFrame) -> DataFrame:
@@ -29,16 +33,24 @@ def shortest_miles(graph: FlightGraph, sources: DataFrame) -> DataFrame:
     Only positive distances count. Ties take the fewest legs and then the smallest ``previous``
     airport, so following ``previous`` walks one shortest path back to its source.
     """
-    links = (
+    routes = (
         graph.edges.where("src != dst AND distance > 0")
         .groupBy("src", "dst")
-        .agg(F.min("distance").alias("distance"))
+        .agg(F.min("distance").cast("bigint").alias("miles"))
+    )
+    spread = MinimumSpread(
+        routes.selectExpr("*", "1 AS legs", "src AS previous"),
+        offer="struct(value.miles + miles AS miles, value.legs + legs AS legs, previous)",
+        chained=[
+            "first.miles + second.miles AS miles",
+            "first.legs + second.legs AS legs",
+            "second.previous",
+        ],
     )
     start = sources.selectExpr(
         "hub AS id", "struct(0L AS miles, 0 AS legs, string(NULL) AS previous) AS value"
     )
-    offer = "struct(value.miles + distance AS miles, value.legs + 1 AS legs, id AS previous)"
-    return MinimumSpread(links, offer).settled(start).select("id", "value.*")
+    return spread.settled(start).select("id", "value.*")
 
 
 def earliest_arrivals(graph: FlightGraph, sources: DataFrame) -> DataFrame:
@@ -46,15 +58,17 @@ def earliest_arrivals(graph: FlightGraph, sources: DataFrame) -> DataFrame:
 
     A journey leaves a source on any day and takes each further flight on a strictly later day.
     """
-    links = (
-        graph.edges.where("src != dst AND date IS NOT NULL")
-        .selectExpr("src", "dst", "unix_date(date) AS day")
-        .distinct()
+    days = graph.edges.where("src != dst").select("src", "dst", "date").dropna().distinct()
+    spread = MinimumSpread(
+        days.selectExpr("src", "dst", "unix_date(date) AS departs", "unix_date(date) AS arrives"),
+        offer="if(value < departs, arrives, NULL)",
+        chained=[
+            "first.departs",
+            "if(first.arrives < second.departs, second.arrives, NULL) AS arrives",
+        ],
     )
-    start = sources.selectExpr("hub AS id", f"int({_BEFORE_ANY_DAY}) AS value")
     return (
-        MinimumSpread(links, "if(day > value, day, NULL)")
-        .settled(start)
-        .where(f"value > {_BEFORE_ANY_DAY}")
+        spread.settled(sources.selectExpr("hub AS id", f"int({_BEFORE_ANY_DAY}) AS value"))
+        .where(F.col("value") > _BEFORE_ANY_DAY)
         .selectExpr("id", "date_from_unix_date(value) AS arrival_date")
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +12,39 @@ from skylattice.plans.lineage import snapshot
 from skylattice.plans.skew import SaltedTable
 
 # Hops in one plan share a single shuffle or broadcast of the links.
-_HOPS_PER_CHECKPOINT = 4
+_HOPS_PER_PASS = 4
+
+# Route networks settle within these passes. A search that does not has met a long chain.
+_PASSES_BEFORE_SHORTCUTS = 5
+
+# An airport on a two-way chain has two links in and two out.
+_MAX_WAYS_THROUGH = 4
 
 
 class MinimumSpread:
     """Bellman-Ford relaxation over ``links``, which have ``src``, ``dst`` and any other columns.
 
     A state is ``id, value`` plus the ``by`` columns, which tell independent searches apart; where
-    links have such a column too, a search uses only its own. ``offer`` is SQL for what a link
-    offers its ``dst``, given the ``value`` at its source ``id``; null offers nothing. An airport
-    keeps the smallest value it has seen and passes it on only in the hop after it changed.
+    links have such a column too, a search uses only its own. An airport keeps the smallest value it
+    has seen and passes it on only in the hop after it changed.
+
+    ``offer`` is SQL for what a link offers its ``dst``, given the ``value`` at its source ``id``;
+    null offers nothing. ``chained`` is SQL for the other columns of a link that stands for a
+    ``first`` link followed by a ``second``; a null there means that the two do not connect.
     """
 
-    def __init__(self, links: DataFrame, offer: str = "value", by: Sequence[str] = ()) -> None:
-        self._by = list(by)
+    def __init__(
+        self,
+        links: DataFrame,
+        offer: str = "value",
+        chained: Sequence[str] = (),
+        by: Sequence[str] = (),
+    ) -> None:
         self._offer = offer
-        keys = ["id", "travels", *(name for name in by if name in links.columns)]
-        keyed = links.withColumnRenamed("src", "id").selectExpr("*", "true AS travels")
-        self._table = SaltedTable(keyed, keys)
+        self._chained = list(chained)
+        self._by = list(by)
+        self._link_by = [name for name in by if name in links.columns]
+        self._table = self._prepared(links)
         self.link_count = self._table.rows
 
     @property
@@ -39,33 +54,35 @@ class MinimumSpread:
 
     def after_hops(self, start: DataFrame, hops: int) -> DataFrame:
         """The values after ``hops`` steps from ``start``, lazily."""
-        return self._hop(start.selectExpr("*", "true AS changed"), hops).drop("changed")
+        state = start.selectExpr("*", "true AS changed")
+        return self._hop(state, self._table, hops).drop("changed")
 
     def settled(self, start: DataFrame) -> DataFrame:
         """The saved values once none changes any more, however many hops that takes."""
         state = start.selectExpr("*", "true AS changed")
-        for number in count(1):
-            advanced = self._hop(state, _HOPS_PER_CHECKPOINT)
-            saved = snapshot(advanced, pass_number=number, changes="count_if(changed)")
+        for table in self._tables():
+            saved = snapshot(self._hop(state, table, _HOPS_PER_PASS), changes="count_if(changed)")
             state = saved.frame
             if not saved.metrics["changes"]:
                 break
         return state.drop("changed")
 
-    def _hop(self, state: DataFrame, hops: int) -> DataFrame:
+    def _prepared(self, links: DataFrame) -> SaltedTable:
+        keyed = links.withColumnRenamed("src", "id").selectExpr("*", "true AS travels")
+        return SaltedTable(keyed, ["id", "travels", *self._link_by])
+
+    def _hop(self, state: DataFrame, table: SaltedTable, hops: int) -> DataFrame:
         # One copy of a row stays at its airport and matches no link; a changed row also travels.
         # The state is thus read once per hop, and the plan grows by the hop instead of doubling.
         copies = "explode(if(changed, array(false, true), array(false))) AS travels"
-        smallest = [
-            F.expr("min(if(travels, NULL, value)) AS held"),
-            F.expr(f"min(if(dst IS NULL, NULL, {self._offer})) AS offered"),
-        ]
-        receiver = F.expr("coalesce(dst, id) AS receiver")
+        held = F.expr("min(if(travels, NULL, value)) AS held")
+        offered = F.expr(f"min(if(dst IS NULL, NULL, {self._offer})) AS offered")
+        receiver = F.coalesce("dst", "id").alias("receiver")
         for _ in range(hops):
             state = (
-                self._table.join(state.selectExpr(*self._by, "id", "value", copies), "left")
-                .groupBy(*self._by, receiver)
-                .agg(*smallest)
+                table.join(state.selectExpr(*self._by, "id", "value", copies), "left")
+                .groupBy(receiver, *self._by)
+                .agg(held, offered)
                 .selectExpr(
                     *self._by,
                     "receiver AS id",
@@ -74,3 +91,38 @@ class MinimumSpread:
                 )
             )
         return state.where("value IS NOT NULL")
+
+    def _tables(self) -> Iterator[SaltedTable]:
+        """The links for each pass. Late passes add shortcuts, twice as long each time."""
+        links = shortcuts = self.links
+        table = self._table
+        yield from repeat(table, _PASSES_BEFORE_SHORTCUTS)
+        for _ in range(self.link_count.bit_length()):
+            longer = snapshot(self._doubled(shortcuts), as_parquet=True)
+            if not longer.rows:
+                break
+            shortcuts, links = longer.frame, links.unionByName(longer.frame)
+            table = self._prepared(links)
+            yield table
+        yield from repeat(table)
+
+    def _doubled(self, links: DataFrame) -> DataFrame:
+        """A link for each two that meet on a chain. Hubs are left out, so there are few."""
+        stop = ["via", *self._link_by]
+        on_chain = (
+            links.selectExpr(*self._link_by, "stack(2, dst, true, src, false) AS (via, inbound)")
+            .groupBy(*stop)
+            .agg(F.expr("double(count_if(inbound)) * count_if(NOT inbound) AS ways_through"))
+            .where(F.col("ways_through").between(1, _MAX_WAYS_THROUGH))
+        )
+        stops = snapshot(on_chain).for_join()
+        first = links.selectExpr(*self._link_by, "dst AS via", "struct(*) AS first")
+        second = links.selectExpr(*self._link_by, "src AS via", "struct(*) AS second")
+        return (
+            first.join(stops, stop, "semi")
+            .join(second.join(stops, stop, "semi"), stop)
+            .selectExpr(*self._link_by, "first.src", "second.dst", *self._chained)
+            .where("src != dst")
+            .dropna()
+            .distinct()
+        )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +39,8 @@ def fastest_itineraries(
     timetable = as_table(_timetable(flights).where(F.col("dest") != start))
     candidates = _first_legs(timetable.where(F.col("airport") == start))
     found = candidates.limit(0)
-    for legs in count(1):
-        added = snapshot(_unbeaten(candidates, found), pass_number=legs)
+    while True:
+        added = snapshot(_unbeaten(candidates, found))
         if not added.rows:
             break
         found = found.unionByName(added.frame.drop("next_arrival"))

@@ -14,10 +14,6 @@ from skylattice.plans.folders import new_folder, shared_folder
 BROADCAST_SETTING = "spark.skylattice.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
-# A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop they
-# grow until planning spends its time on huge integers. A written table starts from its true size.
-_PASSES_PER_TABLE = 8
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -44,10 +40,14 @@ class Snapshot:
         return self.frame.repartition(cores, *keys) if self.is_small else self.frame
 
 
-def snapshot(frame: DataFrame, *, pass_number: int = 1, **metrics: str) -> Snapshot:
+def snapshot(frame: DataFrame, *, as_parquet: bool = False, **metrics: str) -> Snapshot:
     """Compute ``frame`` once, save it and cut its lineage.
 
-    ``metrics`` are SQL aggregates, evaluated in the same job. Loops give their ``pass_number``.
+    ``metrics`` are SQL aggregates, evaluated in the same job.
+
+    A loop that joins its state with something derived from it must save ``as_parquet``. Otherwise
+    the result keeps the size estimate of its plan, and these estimates multiply from pass to pass
+    until planning spends all its time on huge integers.
     """
     observation = Observation()
     size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in frame.schema)
@@ -55,7 +55,7 @@ def snapshot(frame: DataFrame, *, pass_number: int = 1, **metrics: str) -> Snaps
     observed = frame.observe(
         observation, *(F.expr(f"{value} AS `{name}`") for name, value in measures.items())
     )
-    saved = checkpoint(observed) if pass_number % _PASSES_PER_TABLE else as_table(observed)
+    saved = as_table(observed) if as_parquet else checkpoint(observed)
     measured = dict(observation.get)
     return Snapshot(saved, measured.pop("rows"), measured.pop("size_bytes"), measured)
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -34,9 +34,12 @@ def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. ``settings`` and anything given to spark-submit override the defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    chosen = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
     if master is not None:
-        conf.setMaster(master)
+        chosen.setMaster(master)
+    # A SparkConf sees what spark-submit was given only once Python is connected to the JVM.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(list(chosen.getAll()))
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

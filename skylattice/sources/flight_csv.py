@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from skylattice.sources.schemas import FLIGHT_CSV_HEADER, FLIGHTS, MISSING_VALUE
+from skylattice.sources.schemas import FLIGHT_CSV_HEADER, FLIGHTS, INTEGER_COLUMNS, MISSING_VALUE
 
 _DIALECT = {
     "header": True,
@@ -22,23 +22,26 @@ def read_flight_csv(
     """Read CSV files that share one header into the typed columns of ``schema``.
 
     Columns bind by header name, in any order and case; those the files lack are null, as are
-    ``NA``, empty fields and numbers that do not parse. No pass over the data is spent on type
-    inference. A file whose header disagrees with the others fails the job instead of shifting
-    columns: load mixed deliveries with ``skylattice.streaming.flight_load``.
+    ``NA``, empty fields and numbers that do not parse. Repeats of the header, as in files joined
+    end to end, are skipped. No pass over the data is spent on type inference. A file whose header
+    disagrees with the others fails the job instead of shifting columns: load mixed deliveries with
+    ``skylattice.streaming.flight_load``.
 
     ``multiline`` allows line ends inside quoted fields, at the price of one task per file.
     """
     raw = spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
-    fields = {name.lower(): f"nullif(`{name}`, '')" for name in raw.columns}
-    if fields and fields.keys().isdisjoint(schema.names):
+    spelling = {name.lower(): name for name in raw.columns if name.lower() in schema.names}
+    if raw.columns and not spelling:
         raise ValueError(f"{path} has no header line naming any of {', '.join(schema.names)}")
-    return raw.selectExpr(
-        *(
-            f"try_cast({fields.get(column.name, 'NULL')} AS {column.dataType.simpleString()})"
-            f" AS {column.name}"
-            for column in schema
-        )
-    )
+    number = next((spelling[name] for name in INTEGER_COLUMNS if name in spelling), None)
+    if number is not None:
+        raw = raw.where(f"NOT {number} <=> '{number}'")
+
+    def typed(column: StructField) -> str:
+        field = f"nullif({spelling.get(column.name, 'NULL')}, '')"
+        return f"try_cast({field} AS {column.dataType.simpleString()}) AS {column.name}"
+
+    return raw.selectExpr(*map(typed, schema))
 
 
 def infer_flight_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -36,10 +36,15 @@ def test_components_are_named_by_their_smallest_code(spark):
 
 
 def test_a_long_ring_is_one_strong_component(spark):
-    ring = [*chain(40), ("N0039", "N0000")]
+    ring = [*chain(3000), ("N2999", "N0000")]
     assert set(names(strong_components(graph_of(spark, ring))).values()) == {"N0000"}
 
 
+def test_a_one_way_chain_falls_apart_over_many_passes(spark):
+    components = names(strong_components(graph_of(spark, chain(400))))
+    assert components == {f"N{n:04}": f"N{n:04}" for n in range(400)}
+
+
 def test_strong_components_raise_rather_than_stop_early(spark):
     hub = [link for spoke in "ABC" for link in (("HUB", spoke), (spoke, "HUB"))]
     graph = graph_of(spark, [*hub, ("HUB", "X"), ("X", "Y"), ("Y", "Z"), ("Z", "X")])
@@ -67,10 +72,29 @@ def test_closing_hubs_in_a_line(spark):
     )
 
 
-def test_hops_have_no_limit(spark):
-    graph = graph_of(spark, chain(45))
-    expected = [("N0000", f"N{n:04}", n) for n in range(45)]
-    assert_rows(paths.fewest_hops(graph, graph.hubs(1)), expected)
+@pytest.fixture(scope="module")
+def long_line(spark):
+    """Airports in a two-way line, one a day and ten miles apart, with one missed connection."""
+    flights = [
+        flight(*ends, number - (number == 900), distance=10)
+        for number, link in enumerate(chain(1000))
+        for ends in (link, link[::-1])
+    ]
+    return graph_of(spark, flights), spark.sql("SELECT 'N0000' AS hub")
+
+
+def test_hops_along_a_long_line(long_line):
+    assert_rows(paths.fewest_hops(*long_line), [("N0000", f"N{n:04}", n) for n in range(1000)])
+
+
+def test_miles_along_a_long_line(long_line):
+    expected = [(f"N{n:04}", 10 * n, n, f"N{n - 1:04}" if n else None) for n in range(1000)]
+    assert_rows(paths.shortest_miles(*long_line), expected)
+
+
+def test_arrivals_along_a_long_line(long_line):
+    expected = [(f"N{n:04}", day(n - 1)) for n in range(1, 901)]
+    assert_rows(paths.earliest_arrivals(*long_line), expected)
 
 
 def test_shortest_miles_prefer_fewer_legs_and_then_the_smaller_previous(spark):

@@ -53,8 +53,8 @@ def test_an_edge_filter_reaches_the_scan(spark, sample_dir, plan_of):
 
 def test_a_snapshot_is_computed_once_and_measured(spark):
     rows = spark.range(10).selectExpr("id", "array(struct(repeat('x', 1000))) AS texts", "uuid() u")
-    for pass_number in (1, 8):
-        saved = snapshot(rows, pass_number=pass_number, largest="max(id)")
+    for as_parquet in (False, True):
+        saved = snapshot(rows, as_parquet=as_parquet, largest="max(id)")
         assert (saved.rows, saved.metrics) == (10, {"largest": 9})
         assert 10_000 < saved.size_bytes < 12_000
         assert_rows(saved.frame, rows_of(saved.frame))

@@ -37,6 +37,12 @@ def test_columns_bind_by_name_in_a_compressed_file(spark, tmp_path):
     )
 
 
+def test_a_repeated_header_is_not_a_flight(spark, tmp_path):
+    (tmp_path / "joined.csv").write_text("Origin,Year\nA,2007\nOrigin,Year\nOrigin,NA\n")
+    flights = read_flight_csv(spark, str(tmp_path)).select("origin", "year")
+    assert_rows(flights, [("A", 2007), ("Origin", None)])
+
+
 def test_a_missing_value_does_not_turn_an_inferred_column_into_text(spark, tmp_path):
     (tmp_path / "flights.csv").write_text("Origin,Distance\nA,NA\nB,12\n")
     inferred = infer_flight_csv(spark, str(tmp_path))
