@@ -1,4 +1,4 @@
-"""Delays by carrier, and how they carry over from one flight of an aircraft to the next."""
+"""Delays by carrier and cause, and how they carry over to an aircraft's next flight."""
 
 from __future__ import annotations
 
@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from skylattice.functions.dates import flight_date
 from skylattice.sources.schemas import LATE_MINUTES, UNKNOWN_AIRCRAFT
 
+# Each cause of delay and the column that holds its minutes.
+DELAY_CAUSES = {
+    "carrier": "carrierdelay",
+    "weather": "weatherdelay",
+    "air_system": "nasdelay",
+    "security": "securitydelay",
+    "late_aircraft": "lateaircraftdelay",
+}
+
+_DELAY_IF_COMPLETED = "if(cancelled <=> 1 OR diverted <=> 1, NULL, arrdelay) AS delay"
+
 
 def carrier_scorecard(flights: DataFrame) -> DataFrame:
     """Cancellations, diversions and arrival delay per ``uniquecarrier, year, month``.
@@ -25,7 +36,7 @@ def carrier_scorecard(flights: DataFrame) -> DataFrame:
         return F.try_divide(F.sum(value * F.col("completed")), F.sum("completed"))
 
     histogram = (
-        flights.selectExpr("*", "if(cancelled <=> 1 OR diverted <=> 1, NULL, arrdelay) AS delay")
+        flights.selectExpr("*", _DELAY_IF_COMPLETED)
         .groupBy(*month, delay)
         .agg(
             F.count("*").alias("flights"),
@@ -48,6 +59,29 @@ def carrier_scorecard(flights: DataFrame) -> DataFrame:
     )
 
 
+def delay_causes(flights: DataFrame) -> DataFrame:
+    """What made each carrier's completed flights late.
+
+    Returns ``uniquecarrier, cause, flights, minutes, share`` of the carrier's minutes. The whole
+    delay of a flight is ``unexplained`` if its causes are missing, negative or do not add up.
+    """
+    delay = F.col("delay")
+    parts = {cause: F.col(name).cast("bigint") for cause, name in DELAY_CAUSES.items()}
+    adds_up = (sum(parts.values()) == delay) & (F.least(*parts.values()) >= 0)
+    explained = F.map_from_arrays(F.lit(list(parts)), F.array(*parts.values()))
+    by_cause = F.when(adds_up, explained).otherwise(F.create_map(F.lit("unexplained"), delay))
+    carrier_minutes = F.sum("minutes").over(Window.partitionBy("uniquecarrier"))
+    return (
+        flights.selectExpr("*", _DELAY_IF_COMPLETED)
+        .where(delay >= LATE_MINUTES)
+        .select("uniquecarrier", F.explode(by_cause).alias("cause", "minutes"))
+        .where("minutes > 0")
+        .groupBy("uniquecarrier", "cause")
+        .agg(F.count("*").alias("flights"), F.sum("minutes").alias("minutes"))
+        .withColumn("share", F.col("minutes") / carrier_minutes)
+    )
+
+
 def delay_carryover(flights: DataFrame) -> DataFrame:
     """How often a late arrival makes the same aircraft's next departure late.
 

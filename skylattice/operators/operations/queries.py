@@ -1,10 +1,10 @@
-"""Operational statistics over the ``flight_history`` table of a data folder."""
+"""Operational statistics over the ``flight_history`` and ``flight_reports`` of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylattice.operators.operations import connections, itineraries, punctuality
+from skylattice.operators.operations import connections, itineraries, punctuality, status
 from skylattice.sources.tables import read_table
 
 
@@ -13,6 +13,11 @@ def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.carrier_scorecard(read_table(spark, data_dir, "flight_history"))
 
 
+def carrier_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes of each carrier's late arrivals by cause."""
+    return punctuality.delay_causes(read_table(spark, data_dir, "flight_history"))
+
+
 def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier and airport, how often a late arrival makes the next departure late."""
     return punctuality.delay_carryover(read_table(spark, data_dir, "flight_history"))
@@ -26,3 +31,8 @@ def airport_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def fastest_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's quickest scheduled journey from the busiest airport to every other."""
     return itineraries.fastest_itineraries(read_table(spark, data_dir, "flight_history"))
+
+
+def flight_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported flight's state, destination and delays, with corrections applied."""
+    return status.latest_status(read_table(spark, data_dir, "flight_reports"))

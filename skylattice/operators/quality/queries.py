@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylattice.operators.quality import audit, csv_lines
+from skylattice.operators.quality import audit, conflicts, csv_lines
 from skylattice.plans.folders import new_folder
 from skylattice.sources.tables import read_table
 
@@ -25,3 +25,13 @@ def flight_quality_audit(
     """Store sound and doubtful flights apart under ``output``, and count breaches per rule."""
     flights = read_table(spark, data_dir, "flight_history")
     return audit.audit_flights(flights, output or new_folder(spark, "audit"))
+
+
+def refiled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each carrier's monthly records repeat or revise another."""
+    return conflicts.refilings(read_table(spark, data_dir, "flight_history"))
+
+
+def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport pairs with conflicting or invalid distances, and their usual distance."""
+    return conflicts.distance_conflicts(read_table(spark, data_dir, "flight_history"))

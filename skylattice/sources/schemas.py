@@ -49,6 +49,9 @@ TEXT_COLUMNS = ("uniquecarrier", "tailnum", "origin", "dest", "cancellationcode"
 INTEGER_COLUMNS = tuple(name for name in FLIGHT_COLUMNS if name not in TEXT_COLUMNS)
 NETWORK_COLUMNS = ("year", "month", "dayofmonth", "dayofweek", "origin", "dest", "distance")
 
+# What identifies a flight among its reports and filings.
+FLIGHT_KEY = ("year", "month", "dayofmonth", "uniquecarrier", "flightnum", "origin")
+
 # Conventions of the flight records: the missing-value marker, the placeholder for an aircraft
 # that was not identified, the years covered, and the delay from which a flight counts as late.
 MISSING_VALUE = "NA"

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.sources.batch_table import BatchTable
+from skylattice.sources.schemas import FLIGHT_KEY
 from skylattice.streaming.job import StreamJob
 from skylattice.streaming.report_archive import ReportArchive
 
-FLIGHT_KEY = ("year", "month", "dayofmonth", "uniquecarrier", "flightnum", "origin")
-
 
 class FlightMatching(StreamJob):
     """Pairs each departure with every arrival of the same flight issued 0 to 24 hours later.

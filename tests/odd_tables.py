@@ -12,6 +12,7 @@ INT_MAX = 2**31 - 1
 # The last two sort one way by code point and the other way in UTF-16.
 _ODD_CODES = ["hub", "HUB ", " A", "", "NA", 'a,"b\\', "A\nB", "AAA\n", "Ａ", "\U0001d538"]
 _CODES = [letter * 3 for letter in "ABCDEFG"]
+_DELAY_COLUMNS = ["carrierdelay", "weatherdelay", "nasdelay", "securitydelay", "lateaircraftdelay"]
 _CLOCKS = [0, 5, 45, 600, 645, 700, 745, 900, 901, 1200, 2100, 2315, 2359, 2400]
 _TOKENS = [
     *("Dulcinea", "¡DULCINEA!", "dul-ci-nea", "Dulcineas", "molino", "Molino,", "año", "ano"),
@@ -74,6 +75,7 @@ def _flight(draw: Random) -> dict:
         "tailnum": _mostly(draw, ["T1", "T2"], [None, "UNKNOWN", "ÿ," * 200]),
         "crselapsedtime": _mostly(draw, [30, 60, 90, 600], [None, 0, -4]),
         "distance": _distance(draw),
+        **{name: _mostly(draw, [0, 0, 0, 15], [None, -15, INT_MAX]) for name in _DELAY_COLUMNS},
         "cancellationcode": draw.choice([None, "A", "D", "a", "E"]),
     }
 

@@ -6,7 +6,13 @@ import pytest
 from skylattice.operators.operations import queries
 from skylattice.operators.operations.connections import count_connections
 from skylattice.operators.operations.itineraries import fastest_itineraries
-from skylattice.operators.operations.punctuality import carrier_scorecard, delay_carryover
+from skylattice.operators.operations.punctuality import (
+    carrier_scorecard,
+    delay_carryover,
+    delay_causes,
+)
+from skylattice.operators.operations.status import latest_status
+from skylattice.sources.schemas import REPORTS
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.tables import day, flight, frame, read_rows
@@ -29,6 +35,29 @@ def test_scorecard_measures_only_completed_flights(spark):
     )
 
 
+def test_causes_count_only_if_they_add_up(spark):
+    def late(minutes, carrier, weather):
+        others = {"nasdelay": 0, "securitydelay": 0, "lateaircraftdelay": 0}
+        return {"arrdelay": minutes, "carrierdelay": carrier, "weatherdelay": weather, **others}
+
+    unexplained = [late(20, 5, 5), late(20, 25, -5), late(20, 20, None)]
+    flights = [late(40, 30, 10), late(14, 14, 0), *unexplained]
+    assert_rows(
+        delay_causes(frame(spark, flights)).drop("uniquecarrier"),
+        [("carrier", 1, 30, 0.3), ("weather", 1, 10, 0.1), ("unexplained", 3, 60, 0.6)],
+    )
+
+
+def test_a_correction_changes_the_values_but_not_the_status(spark):
+    def report(report_id, kind, hour, dest):
+        envelope = {"report_id": report_id, "kind": kind, "reported_at": datetime(2004, 1, 1, hour)}
+        return leg("A", dest, 600, 700) | envelope
+
+    reports = [report(3, "departure", 6, "B"), report(2, "correction", 7, "C")]
+    status = latest_status(frame(spark, [*reports, report(1, "arrival", 7, "B")], REPORTS))
+    assert rows_of(status.select("status", "corrected", "dest")) == [("arrival", True, "C")]
+
+
 def test_turns_need_the_same_aircraft_day_and_airport(spark):
     def flown(origin, dest, departs, depdelay, arrdelay, day_number=0):
         delays = {"tailnum": "T", "depdelay": depdelay, "arrdelay": arrdelay}

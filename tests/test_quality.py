@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from skylattice.operators.quality.audit import audit_flights
+from skylattice.operators.quality.conflicts import distance_conflicts, refilings
 from skylattice.operators.quality.csv_lines import inferred_types, rejected_lines
 from skylattice.sources.schemas import CSV_LINES
 from tests.compare import assert_rows, rows_of
@@ -74,3 +75,15 @@ def test_audit_stores_every_record_once_with_its_rules(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), quarantined)
     with pytest.raises(AnalysisException, match="already exists"):
         audit_flights(flights, str(tmp_path))
+
+
+def test_refilings_tell_repeats_from_revisions(spark):
+    filed = SOUND | {"uniquecarrier": "X", "flightnum": 1}
+    records = [filed, filed, filed, filed | {"arrdelay": 5}, filed | {"flightnum": 2}, SOUND]
+    assert rows_of(refilings(frame(spark, records))) == [("X", 2004, 1, 5, 2, 2, 1)]
+
+
+def test_the_usual_distance_is_the_commonest_of_both_directions(spark):
+    miles = [("AB", 9), ("BA", 9), ("AB", 5), *[("AB", 0)] * 3, ("AC", None), ("AD", 7), ("AA", 0)]
+    flights = frame(spark, [flight(*route, distance=length) for route, length in miles])
+    assert_rows(distance_conflicts(flights), [("A", "B", 6, 9, 1, 3), ("A", "C", 1, None, 0, 1)])

@@ -1,5 +1,7 @@
 """Every query with an exact result against its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skylattice.catalog import QUERIES
@@ -18,28 +20,33 @@ WITHOUT_SQL = [
     "fastest_itineraries",
     "pagerank_converged",
 ]
-WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+def check_all(spark, data_dir, subtests):
+    """One subtest per query. They run side by side, as each leaves most cores idle."""
+
+    def check(query):
+        assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+
+    names = [name for name in QUERIES if name not in WITHOUT_SQL]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        checks = {name: pool.submit(check, QUERIES[name]) for name in names}
+    for name, finished in checks.items():
+        with subtests.test(name):
+            finished.result()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_sample_tables(spark, sample_dir, subtests):
+    check_all(spark, sample_dir, subtests)
 
 
 @pytest.mark.usefixtures("large_data_plans")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables_with_shuffled_and_salted_joins(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_odd_tables_with_shuffled_and_salted_joins(spark, odd_dir, subtests):
+    check_all(spark, odd_dir, subtests)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_empty_tables(spark, empty_dir, subtests):
+    check_all(spark, empty_dir, subtests)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
