@@ -26,16 +26,17 @@ def run(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame
     """Print the report, with example flights and round trips, for the CSV files at ``path``.
 
     Returns it as ``section, airport, label, value``, with nulls where a section has no use for a
-    column. The files are parsed once, and the three costly analyses run side by side.
+    column. The files are parsed once, and the analyses run side by side.
     """
     flights = read_flight_csv(spark, path, NETWORK, multiline=multiline)
     graph = FlightGraph(as_table(FlightGraph.from_flights(flights).edges))
-    airports = degrees(graph.routes, "flights")
-    labels, components, cycles = run_together(
+    routes = graph.routes
+    airports, labels, components, (triangle_count, some_triangles) = run_together(
         spark,
+        lambda: checkpoint(degrees(routes, "flights")),
         lambda: checkpoint(label_propagation(graph)),
         lambda: strong_components(graph),
-        lambda: checkpoint(triangles_per_cycle(graph, "double")),
+        lambda: _round_trips(graph),
     )
     sections = [
         *_size_sections(graph, airports),
@@ -49,7 +50,7 @@ def run(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame
         Section(
             "triangles",
             "Round trips of three flights on increasing dates",
-            triangle_total(cycles),
+            triangle_count,
             {"value": "triangles"},
         ),
     ]
@@ -57,12 +58,18 @@ def run(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame
     print_sections(report, sections)
     for caption, examples in (
         ("Two of the long flights", graph.long_haul().edges.limit(2)),
-        ("Five of the round trips", shortest_on_cycles(graph.edges, cycles.limit(5), 5)),
+        ("Five of the round trips", some_triangles),
     ):
         print_table(caption, examples.columns, examples.collect())
     return report
 
 
+def _round_trips(graph: FlightGraph) -> tuple[DataFrame, DataFrame]:
+    """The number of triangles, and five of them."""
+    cycles = checkpoint(triangles_per_cycle(graph, "double"))
+    return triangle_total(cycles), checkpoint(shortest_on_cycles(graph.edges, cycles.limit(5), 5))
+
+
 def _size_sections(graph: FlightGraph, airports: DataFrame) -> list[Section]:
     airport_count = airports.selectExpr("count(*) AS airports")
     return [

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _PATH_BITS = 7
 # Tables with a row per sample are broadcast.
 _MAX_SAMPLES = 200_000
 
+# The search joins its state with a summary of itself, so ``snapshot`` needs Parquet now and then.
+_PASSES_PER_TABLE = 8
+
 
 def estimate_betweenness(
     graph: FlightGraph, error: float = 0.05, failure: float = 0.01, seed: int = 0
@@ -101,12 +105,26 @@ def _search(links: SaltedTable, visited: DataFrame, seed: int) -> DataFrame:
     A row is an airport that one side of a pair has reached, with the number of shortest ``paths``
     to it, one of them as its ``trail``, and its ``open_routes`` that were not followed yet.
     """
-    while True:
-        going_on = visited.join(F.broadcast(_next_moves(visited)), "pair").where("searching OR met")
-        saved = snapshot(_step(links, going_on, seed), as_parquet=True, open="count_if(NOT met)")
+    race = _race(F.col("paths"), seed, "pair", "forward", "id", "dst")
+    sides = F.array(_side(F.col("forward")), _side(~F.col("forward"))).alias("sides")
+    meetings = visited.limit(0)
+    for number in count(1):
+        going_on = visited.join(F.broadcast(_next_moves(visited)), "pair").where("searching")
+        saved = snapshot(
+            _with_next_airports(going_on, links, race)
+            .groupBy("id", "pair")
+            .agg(sides)
+            .selectExpr("*", "inline(sides)", "sides[0].paths + sides[1].paths IS NOT NULL AS met")
+            .where("paths IS NOT NULL")
+            .select("pair", "id", "winner.*", "paths", "met"),
+            as_parquet=number % _PASSES_PER_TABLE == 0,
+            searching="count_if(NOT met)",
+        )
         visited = saved.frame
-        if not saved.metrics["open"]:
-            return visited
+        meetings = meetings.unionByName(visited.where("met"))
+        if not saved.metrics["searching"]:
+            break
+    return meetings
 
 
 def _next_moves(visited: DataFrame) -> DataFrame:
@@ -128,34 +146,28 @@ def _next_moves(visited: DataFrame) -> DataFrame:
     )
 
 
-def _step(links: SaltedTable, visited: DataFrame, seed: int) -> DataFrame:
-    """Follow the open routes of the moving sides; an airport seen before keeps its row."""
+def _with_next_airports(visited: DataFrame, links: SaltedTable, race: Column) -> DataFrame:
+    """Add a row for each open route of a moving side. Rows for one airport compete by ``race``."""
     known = visited.selectExpr("*", "if(forward, forward_moves, backward_moves) AS moves")
     reached = (
         links.join(known.where("moves AND open_routes > 0"))
-        .withColumn("race", _race(F.col("paths"), seed, "pair", "forward", "id", "dst"))
-        .withColumn("trail", F.array_append("trail", F.col("dst")))
-        .withColumns({"id": F.col("dst"), "open_routes": F.col("dst_routes")})
-        .drop("dst", "dst_routes")
+        .withColumn("race", race)
+        .selectExpr(
+            "pair", "dst", "forward", "array_append(trail, dst)", "paths", "dst_routes", "race"
+        )
     )
     # A known row has won its race before any newcomer starts.
-    still_open = F.expr("if(moves, 0, open_routes)")
-    kept = known.withColumns({"race": F.lit(-1.0), "open_routes": still_open})
-
-    def side(mine: Column) -> Column:
-        race, paths = F.when(mine, F.col("race")), F.when(mine, F.col("paths"))
-        return F.struct(
-            F.min_by(F.struct("forward", "trail", "open_routes"), race).alias("winner"),
-            F.coalesce(F.max(F.when(race < 0, paths)), F.sum(paths)).alias("paths"),
-        )
+    still_open = "if(moves, 0, open_routes) AS open_routes"
+    kept = known.selectExpr("pair", "id", "forward", "trail", "paths", still_open, "-1D AS race")
+    return kept.union(reached)
 
-    return (
-        kept.unionByName(reached)
-        .groupBy("pair", "id")
-        .agg(F.array(side(F.col("forward")), side(~F.col("forward"))).alias("sides"))
-        .selectExpr("*", "inline(sides)", "sides[0].paths + sides[1].paths IS NOT NULL AS met")
-        .where("paths IS NOT NULL")
-        .select("pair", "id", "winner.*", "paths", "met")
+
+def _side(mine: Column) -> Column:
+    """Merge one side's rows for an airport. Newcomers add up their paths, unless it was known."""
+    race, paths = F.when(mine, F.col("race")), F.when(mine, F.col("paths"))
+    return F.struct(
+        F.min_by(F.struct("forward", "trail", "open_routes"), race).alias("winner"),
+        F.coalesce(F.max(F.when(race < 0, paths)), F.sum(paths)).alias("paths"),
     )
 
 

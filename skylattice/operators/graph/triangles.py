@@ -76,10 +76,10 @@ def triangles_per_cycle(
 
     def extended(trips: Column, shorter: Column, day: Column) -> Column:
         return F.struct(
-            trips.triangles + shorter.triangles * day.flights,
-            F.least(trips.min_distance, shorter.min_distance + day.miles),
-            F.least(trips.min_days, F.datediff(day.date, shorter.last_start)),
-            F.when(day.leg == 1, day.date).otherwise(shorter.last_start),
+            (trips.triangles + shorter.triangles * day.flights).alias("triangles"),
+            F.least(trips.min_distance, shorter.min_distance + day.miles).alias("min_distance"),
+            F.least(trips.min_days, F.datediff(day.date, shorter.last_start)).alias("min_days"),
+            F.when(day.leg == 1, day.date).otherwise(shorter.last_start).alias("last_start"),
         )
 
     days = (
@@ -191,7 +191,7 @@ def _fold_trips(
 
     def step(so_far: Column, event: Column) -> Column:
         def updated(trips: Column, legs: Column) -> Column:
-            longer = extended(trips, so_far[legs - 1], event).cast(summary_type)
+            longer = extended(trips, so_far[legs - 1], event)
             return F.when(legs == event.leg, longer).otherwise(trips)
 
         return F.transform(so_far, updated)

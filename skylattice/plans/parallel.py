@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
 
-
-def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run ``jobs`` at once and return their results in order.
 
     The late passes of an iterative job leave most executors idle; another job can use them. Each
