@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ ITERATIONS_PER_SAVE = 8
 _SAVED_RANKS = "id string, departures bigint, rank double"
 _STEPS = range(ITERATIONS_PER_SAVE)
 
+# Summing in another order moves a rank by up to this fraction, which is much for a huge hub.
+_FLOATING_POINT_NOISE = 1e-12
+
 
 class NotConverged(RuntimeError):
     """The iteration budget ran out. The saved ranks remain, and another call goes on from them."""
@@ -47,11 +52,17 @@ def converged_pagerank(
     resumed_at = done = max(saves.batches(), default=0)
     saved_ranks = saves.read_batch(done).select("id", "rank")
     ranks = flow.airports.join(saved_ranks, "id", "left").fillna({"rank": 1.0})
+    residual_to_beat = math.inf
     while True:
         advanced = _advance(flow, ranks, reset_probability)
         settled = advanced.metrics["largest_change"] <= settled_change
         done += ITERATIONS_PER_SAVE
-        rank = "rank" if settled else _extrapolated_rank(advanced)
+        rank = "rank"
+        if not settled:
+            blend, residual = _extrapolation(advanced)
+            # Plain iteration always converges. Blends do too, if each halves the best residual.
+            if residual < residual_to_beat:
+                rank, residual_to_beat = blend, residual / 2
         saves.append(advanced.frame.selectExpr("id", "departures", f"{rank} AS rank"), done)
         if settled:
             return rescaled(advanced, advanced.rows, "pagerank")
@@ -75,12 +86,12 @@ def _advance(flow: RankFlow, ranks: DataFrame, reset_probability: float) -> Snap
     products = {
         f"product_{i}_{j}": f"sum({change[i]} * {change[j]})" for i in _STEPS for j in _STEPS[i:]
     }
-    largest_change = f"coalesce(max(abs{change[-1]}), 0)"
+    largest_change = f"coalesce(max(abs{change[-1]} - {_FLOATING_POINT_NOISE} * rank), 0)"
     return snapshot(ranks, total="sum(rank)", largest_change=largest_change, **products)
 
 
-def _extrapolated_rank(advanced: Snapshot) -> str:
-    """SQL for the blend of the iterates whose changes cancel best.
+def _extrapolation(advanced: Snapshot) -> tuple[str, float]:
+    """SQL for the blend of the iterates whose changes cancel best, and the squared change left.
 
     This is reduced rank extrapolation (Sidi, 2008). It about halves the number of iterations.
     """
@@ -90,7 +101,5 @@ def _extrapolated_rank(advanced: Snapshot) -> str:
     ridge = 1e-14 * np.trace(products) * np.eye(ITERATIONS_PER_SAVE)
     weights = np.linalg.solve(products + ridge, np.ones(ITERATIONS_PER_SAVE))
     weights /= weights.sum()
-    # Plain iteration always converges, so leave it only for a clear gain.
-    if not weights @ products @ weights < 0.5 * products.diagonal().min():
-        return "rank"
-    return " + ".join(f"{weights[step]:.17e} * {_iterate_name(step + 1)}" for step in _STEPS)
+    blend = " + ".join(f"{weights[step]:.17e} * {_iterate_name(step + 1)}" for step in _STEPS)
+    return blend, weights @ products @ weights

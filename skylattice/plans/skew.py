@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.plans.lineage import as_table, snapshot
+from skylattice.plans.lineage import checkpoint, snapshot
 
 SLICE_SETTING = "spark.skylattice.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -39,7 +39,7 @@ class SaltedTable:
             # Saved rows keep their position in every retry, and even equal rows differ in it.
             numbered = self.frame.withColumn("_salt", F.hash(F.monotonically_increasing_id()))
             salt = F.pmod("_salt", "_slices")
-            self._side = as_table(
+            self._side = checkpoint(
                 self._with_slices(numbered).withColumn("_salt", salt).drop("_slices")
             )
 
