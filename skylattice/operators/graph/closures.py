@@ -70,7 +70,7 @@ def _linked_hubs(start: Column, hub_sets: Column, hub_count: int) -> Column:
 def _fragment_kinds(graph: FlightGraph, hubs: DataFrame) -> DataFrame:
     """The fragments between hubs by the set they touch: ``hubs, fragments, airports, largest``.
 
-    Each hub, with the hubs it is directly linked to, adds a set of no airports.
+    A direct link between two hubs counts as a fragment without airports.
     """
     links = both_directions(graph.routes)
     for end in ("src", "dst"):
@@ -78,11 +78,14 @@ def _fragment_kinds(graph: FlightGraph, hubs: DataFrame) -> DataFrame:
     groups = connected_groups(links.where("forward AND src_hub IS NULL AND dst_hub IS NULL"))
     # An ordinary airport gets one row with a null hub, and one for each hub it is linked to.
     touches = links.selectExpr(
-        "src AS id", "src_hub IS NULL AS ordinary", "explode(array(src_hub, dst_hub)) AS hub"
+        "src AS id",
+        "src_hub IS NULL AS ordinary",
+        "if(src_hub IS NULL, NULL, dst_hub) AS other_hub",
+        "explode(array(src_hub, dst_hub)) AS hub",
     ).distinct()
     return (
         touches.join(groups, "id", "left")
-        .groupBy(F.coalesce("leader", "id"))
+        .groupBy(F.coalesce("leader", "id"), "other_hub")
         .agg(
             F.sort_array(F.collect_set("hub")).alias("hubs"),
             F.expr("count_if(ordinary AND hub IS NULL) AS airports"),

@@ -23,6 +23,7 @@ class FlightGraph:
     """
 
     edges: DataFrame
+    stored_vertices: DataFrame | None = None
 
     @classmethod
     def from_flights(cls, flights: DataFrame) -> FlightGraph:
@@ -34,13 +35,12 @@ class FlightGraph:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FlightGraph:
         """Open a graph written by ``save``."""
-        return cls(spark.read.parquet(f"{path}/edges"))
+        return cls(spark.read.parquet(f"{path}/edges"), spark.read.parquet(f"{path}/vertices"))
 
     def save(self, path: str) -> FlightGraph:
         """Write new tables ``edges`` and ``vertices`` under ``path``; return the stored graph."""
-        stored = FlightGraph(as_table(self.edges, f"{path}/edges"))
-        stored.vertices.write.parquet(f"{path}/vertices")
-        return stored
+        edges = as_table(self.edges, f"{path}/edges")
+        return FlightGraph(edges, as_table(endpoints(edges), f"{path}/vertices"))
 
     def cache(self) -> FlightGraph:
         """Keep the edges in executor memory between queries."""
@@ -55,7 +55,7 @@ class FlightGraph:
     @property
     def vertices(self) -> DataFrame:
         """Every airport once: ``id``."""
-        return endpoints(self.edges)
+        return endpoints(self.edges) if self.stored_vertices is None else self.stored_vertices
 
     @cached_property
     def routes(self) -> DataFrame:

@@ -46,6 +46,11 @@ def large_data_plans(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+@pytest.fixture(scope="session")
+def small_sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -72,6 +72,14 @@ def test_closing_hubs_in_a_line(spark):
     )
 
 
+def test_a_closed_hub_no_longer_links_the_hubs_next_to_it(spark):
+    graph = graph_of(spark, [("LEFT", "MIDDLE"), ("MIDDLE", "RIGHT"), ("RIGHT", "END")])
+    assert_rows(
+        hub_closure_impact(graph),
+        [("LEFT", 3, 1, 3, 0), ("MIDDLE", 3, 2, 2, 1), ("RIGHT", 3, 2, 2, 1)],
+    )
+
+
 @pytest.fixture(scope="module")
 def long_line(spark):
     """Airports in a two-way line, one a day and ten miles apart, with one missed connection."""

@@ -31,9 +31,10 @@ def test_sizes_count_parallel_edges(graph):
 
 def test_a_saved_graph_reads_back(spark, graph, tmp_path):
     graph.save(str(tmp_path))
-    assert_rows(FlightGraph.load(spark, str(tmp_path)).edges, rows_of(graph.edges))
+    loaded = FlightGraph.load(spark, str(tmp_path))
+    assert_rows(loaded.edges, rows_of(graph.edges))
     airports = ["AAA", "BBB", "CCC", "SNK", "SRC", "XXX", "YYY"]
-    assert_rows(spark.read.parquet(f"{tmp_path}/vertices"), zip(airports))
+    assert_rows(loaded.vertices, zip(airports))
 
 
 def test_cache_and_unpersist(graph):

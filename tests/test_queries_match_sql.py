@@ -36,8 +36,9 @@ def check_all(spark, data_dir, subtests):
             finished.result()
 
 
-def test_sample_tables(spark, sample_dir, subtests):
-    check_all(spark, sample_dir, subtests)
+@pytest.mark.parametrize("tables", ["small_sample_dir", "sample_dir"])
+def test_sample_tables(spark, request, tables, subtests):
+    check_all(spark, request.getfixturevalue(tables), subtests)
 
 
 @pytest.mark.usefixtures("large_data_plans")
