@@ -7,6 +7,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from skylattice.sources.files import list_names
+
+_CHECKPOINT = "checkpoint"
+
 
 class StreamJob(ABC):
     """A restartable job whose checkpoint and tables all lie under ``folder``.
@@ -24,10 +28,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start in the background; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        contents = list_names(self.spark, self.folder)
+        if contents and _CHECKPOINT not in contents:
+            # Batch numbers would start again, and new batches would pass for stored ones.
+            raise RuntimeError(f"{self.folder} is not empty but has no checkpoint to resume from")
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{_CHECKPOINT}")
             .foreachBatch(self.store)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()

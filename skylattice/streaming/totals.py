@@ -62,7 +62,10 @@ class AirportDegrees(RunningTotals):
 
 
 class KeywordWatch(RunningTotals):
-    """The occurrences and first line of each search word in each book of a stream of lines."""
+    """The occurrences and first line of each search word in each book of a stream of lines.
+
+    The search words are read at each start, so a word added later is counted from then on.
+    """
 
     keys = ("book_id", "keyword")
     schema = "book_id bigint, keyword string, occurrences bigint, first_line bigint"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -49,6 +50,11 @@ def flight(origin: str | None, dest: str | None, day_number: int = 0, **values:
     return {**parts, "origin": origin, "dest": dest, **values}
 
 
+def chain(length: int) -> list[tuple[str, str]]:
+    """The links from ``N0000`` to ``N0001`` and so on, through ``length`` airports."""
+    return list(pairwise(f"N{n:04}" for n in range(length)))
+
+
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
     """Columns that a row does not name are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

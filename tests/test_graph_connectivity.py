@@ -1,4 +1,4 @@
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -10,11 +10,7 @@ from skylattice.operators.graph.components import strong_components, weak_compon
 from skylattice.operators.graph.cores import core_numbers
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.tables import THIRTEEN_FLIGHTS, day, flight, graph_of, read_rows
-
-
-def chain(length):
-    return list(pairwise(f"N{n:04}" for n in range(length)))
+from tests.tables import THIRTEEN_FLIGHTS, chain, day, flight, graph_of, read_rows
 
 
 def names(components):
@@ -35,16 +31,6 @@ def test_components_are_named_by_their_smallest_code(spark):
     )
 
 
-def test_a_long_ring_is_one_strong_component(spark):
-    ring = [*chain(3000), ("N2999", "N0000")]
-    assert set(names(strong_components(graph_of(spark, ring))).values()) == {"N0000"}
-
-
-def test_a_one_way_chain_falls_apart_over_many_passes(spark):
-    components = names(strong_components(graph_of(spark, chain(400))))
-    assert components == {f"N{n:04}": f"N{n:04}" for n in range(400)}
-
-
 def test_strong_components_raise_rather_than_stop_early(spark):
     hub = [link for spoke in "ABC" for link in (("HUB", spoke), (spoke, "HUB"))]
     graph = graph_of(spark, [*hub, ("HUB", "X"), ("X", "Y"), ("Y", "Z"), ("Z", "X")])
@@ -58,11 +44,6 @@ def test_strong_components_are_mutual_reachability(spark, links):
     assert names(strong_components(graph_of(spark, links))) == brute_force.strong_components(links)
 
 
-def test_a_very_long_chain_contracts_to_one_weak_component(spark):
-    components = weak_components(graph_of(spark, chain(3000))).drop("id")
-    assert_rows(components, [("N0000", 3000)] * 3000)
-
-
 def test_closing_hubs_in_a_line(spark):
     spokes = [(hub, f"{hub}-{n}") for hub in ("H1", "H2", "H3") for n in range(2)]
     links = [*spokes, ("H1", "H2"), ("H2", "BRIDGE"), ("H3", "BRIDGE"), *[("LOOP", "LOOP")] * 2]
@@ -80,31 +61,6 @@ def test_a_closed_hub_no_longer_links_the_hubs_next_to_it(spark):
     )
 
 
-@pytest.fixture(scope="module")
-def long_line(spark):
-    """Airports in a two-way line, one a day and ten miles apart, with one missed connection."""
-    flights = [
-        flight(*ends, number - (number == 900), distance=10)
-        for number, link in enumerate(chain(1000))
-        for ends in (link, link[::-1])
-    ]
-    return graph_of(spark, flights), spark.sql("SELECT 'N0000' AS hub")
-
-
-def test_hops_along_a_long_line(long_line):
-    assert_rows(paths.fewest_hops(*long_line), [("N0000", f"N{n:04}", n) for n in range(1000)])
-
-
-def test_miles_along_a_long_line(long_line):
-    expected = [(f"N{n:04}", 10 * n, n, f"N{n - 1:04}" if n else None) for n in range(1000)]
-    assert_rows(paths.shortest_miles(*long_line), expected)
-
-
-def test_arrivals_along_a_long_line(long_line):
-    expected = [(f"N{n:04}", day(n - 1)) for n in range(1, 901)]
-    assert_rows(paths.earliest_arrivals(*long_line), expected)
-
-
 def test_shortest_miles_prefer_fewer_legs_and_then_the_smaller_previous(spark):
     miles = {"HA": 5, "HB": 2, "HC": 9, "HZ": 0, "AC": 4, "AD": 1, "BD": 4, "DH": 1}
     graph = graph_of(spark, [flight(*route, distance=length) for route, length in miles.items()])

@@ -74,6 +74,12 @@ def test_monthly_traffic_takes_late_rows_and_survives_a_crash(feed):
     )
 
 
+def test_tables_without_their_checkpoint_are_refused(feed, tmp_path):
+    (tmp_path / "job" / "totals").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        feed(MonthlyTraffic, FLIGHTS, [flight("A", "B")])
+
+
 def test_degree_ratios_appear_once_both_degrees_do(feed):
     first = feed(AirportDegrees, FLIGHTS, [flight("A", "B"), flight("A", "B"), flight("C", None)])
     assert_rows(first, [("A", 0, 2, None), ("B", 2, 0, None)])
