@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skylattice.sources.files import create_empty_file, list_names
+from skylattice.sources.files import create_file, list_names
 
 
 class BatchTable:
@@ -47,7 +47,7 @@ class BatchTable:
         attempt = uuid.uuid4().hex
         writer = rows.select(*self._schema.names).write
         writer.parquet(self._folder(number, attempt), partitionBy=self._partition_by or None)
-        create_empty_file(self._spark, f"{self._path}/_commits/{number}-{attempt}")
+        create_file(self._spark, f"{self._path}/_commits/{number}-{attempt}")
         return True
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:

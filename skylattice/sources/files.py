@@ -1,4 +1,4 @@
-"""The two file operations that DataFrames do not offer, on any file system Spark can use."""
+"""The file operations that DataFrames do not offer, on any file system Spark can use."""
 
 from __future__ import annotations
 
@@ -15,11 +15,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
-def create_empty_file(spark: SparkSession, name: str) -> None:
+def create_file(spark: SparkSession, name: str, content: bytes = b"") -> None:
     """Create a file that must not exist yet, and its folders."""
     file_system, path = _resolve(spark, name)
     overwrite = False
-    file_system.create(path, overwrite).close()
+    stream = file_system.create(path, overwrite)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def qualified_name(spark: SparkSession, name: str) -> str:
+    """``name`` with the scheme, host and folder that Spark assumes where it has none."""
+    file_system, path = _resolve(spark, name)
+    return file_system.makeQualified(path).toString()
 
 
 def _resolve(spark: SparkSession, name: str) -> tuple[Any, Any]:
