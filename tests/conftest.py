@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,6 +32,28 @@ def spark() -> SparkSession:
     return session
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture
 def large_data_plans(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large data: nothing counts as small, and modest keys as hot."""
@@ -39,26 +62,30 @@ def large_data_plans(spark: SparkSession) -> Iterator[None]:
         SLICE_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with settings_applied(spark, settings):
+        yield
+
+
+@pytest.fixture
+def unmerged_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep small shuffle partitions apart, as large ones would be."""
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(scope="session")
 def small_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
