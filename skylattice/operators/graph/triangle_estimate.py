@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skylattice.operators.graph.cycles import route_cycles
 from skylattice.operators.graph.model import FlightGraph
-from skylattice.operators.graph.triangles import triangle_total, triangles_per_cycle
+from skylattice.operators.graph.triangles import count_per_cycle, triangle_total
 from skylattice.plans.lineage import snapshot
 
 
@@ -29,7 +29,7 @@ def estimate_triangles(graph: FlightGraph, error: float = 0.1, periods: int = 64
     if (upper - lower) / 2 <= error * lower:
         total = dated.sparkSession.range(1).select(F.lit((lower + upper) / 2).alias("triangles"))
     else:
-        total = triangle_total(triangles_per_cycle(graph, "double"))
+        total = triangle_total(count_per_cycle(graph))
     return total.selectExpr(f"{edges}L AS edges", "triangles")
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from skylattice.operators.graph.cycles import route_cycles
 from skylattice.operators.graph.model import FlightGraph
-from skylattice.plans.lineage import snapshot
+from skylattice.plans.lineage import Snapshot, checkpoint, snapshot
+from skylattice.plans.parallel import run_together
 from skylattice.plans.ranking import first_per_group
 from skylattice.plans.skew import SaltedTable
 
@@ -26,35 +27,74 @@ _CYCLE = ("a", "b", "c")
 _LEGS = ("ab", "bc", "ca")
 _TRIANGLE = (*_CYCLE, *(f"{leg}_{value}" for value in ("date", "distance") for leg in _LEGS))
 
-# A listing multiplies the flights of three routes, so even a moderately busy one is split.
-_FLIGHTS_PER_SLICE = 500
+_FLIGHTS_PER_BLOCK = 32
+_TRIPLES_PER_TASK = 100_000_000
 
 
 def temporal_triangles(graph: FlightGraph) -> DataFrame:
     """One row per triangle: ``a, b, c``, each leg's date and distance, and ``total_distance``.
 
-    The middle leg is chosen first, between the earliest first leg and the latest last leg. Every
-    intermediate row therefore extends to a triangle, and none of the joins outgrows the result.
+    Each route's flights are cut into small blocks, and a *tile* is one block for each leg of a
+    cycle. Joins form only the tiles. These are dealt out to as many tasks as their triples of
+    flights call for and unfolded there, so a single busy cycle is shared among all cores.
     """
-    dated = graph.edges.where("date IS NOT NULL").select("src", "dst", "date", "distance")
-    edges = SaltedTable(dated, ["src", "dst"], _FLIGHTS_PER_SLICE)
-    period = F.expr("struct(min(date) AS first_date, max(date) AS last_date) AS facts")
-    trips = route_cycles(snapshot(edges.frame.groupBy("src", "dst").agg(period)))
-    for leg, fits in (
-        ("bc", "ab.first_date < date AND date < ca.last_date"),
-        ("ab", "date < bc_date"),
-        ("ca", "bc_date < date"),
-    ):
-        trips = (
-            edges.join(trips.selectExpr("*", f"{leg[0]} AS src", f"{leg[1]} AS dst"))
-            .where(fits)
-            .withColumnsRenamed({"date": f"{leg}_date", "distance": f"{leg}_distance"})
-            .drop("src", "dst")
-        )
+    dated = checkpoint(graph.edges.where("date IS NOT NULL").drop("day_of_year"))
+    facts = "struct(min(date) AS first_date, max(date) AS last_date, count(*) AS flights) AS facts"
+    routes = snapshot(dated.groupBy("src", "dst").agg(F.expr(facts)))
+    blocks, cycles = run_together(
+        dated.sparkSession, lambda: _flight_blocks(dated, routes), lambda: route_cycles(routes)
+    )
+    tiles = cycles.where("ab.first_date < bc.last_date AND bc.first_date < ca.last_date")
+    for leg in _LEGS:
+        tiles = blocks.join(tiles.drop(leg).selectExpr("*", f"{leg[0]} AS src", f"{leg[1]} AS dst"))
+        tiles = tiles.withColumnRenamed("flights", leg).drop("src", "dst")
+    saved = snapshot(tiles, triples="coalesce(sum(bigint(size(ab)) * size(bc) * size(ca)), 0)")
+    cores = dated.sparkSession.sparkContext.defaultParallelism
+    trips = saved.frame.repartition(max(cores, saved.metrics["triples"] // _TRIPLES_PER_TASK))
+    for leg, fits in (("bc", "true"), ("ab", "ab_date < bc_date"), ("ca", "bc_date < ca_date")):
+        unfolded = F.inline(leg).alias(f"{leg}_date", f"{leg}_distance")
+        trips = trips.select("*", unfolded).drop(leg).where(fits)
     total = "bigint(ab_distance) + bc_distance + ca_distance AS total_distance"
     return trips.selectExpr(*_TRIANGLE, total)
 
 
+def count_per_cycle(graph: FlightGraph) -> DataFrame:
+    """``a, b, c, triangles`` for each cycle that has triangles, counted in doubles.
+
+    Each day of the middle leg multiplies its flights by the first legs before it and the last legs
+    after it. Those are read off each route's running totals.
+    """
+    so_far = "sum(double(count)) OVER (PARTITION BY src, dst ORDER BY date) AS so_far"
+    timetables = snapshot(
+        graph.edges.where("date IS NOT NULL")
+        .groupBy("src", "dst", "date")
+        .count()
+        .selectExpr("*", so_far)
+        .groupBy("src", "dst")
+        .agg(
+            F.expr("sort_array(collect_list(date)) AS dates"),
+            F.expr("array_prepend(sort_array(collect_list(so_far)), 0D) AS totals"),
+        )
+        .selectExpr("src", "dst", "struct(dates, totals) AS facts"),
+        most_days="coalesce(max(size(facts.dates)), 0)",
+    )
+    days = route_cycles(timetables).selectExpr(
+        "*", "posexplode(bc.dates) AS (place, date)", "0 AS earlier", "0 AS no_later"
+    )
+    # Two binary searches, unrolled so that they are compiled.
+    for bit in reversed(range(timetables.metrics["most_days"].bit_length())):
+        step = 1 << bit
+        days = days.selectExpr(
+            "* EXCEPT (earlier, no_later)",
+            f"earlier + if(get(ab.dates, earlier + {step - 1}) < date, {step}, 0) AS earlier",
+            f"no_later + if(get(ca.dates, no_later + {step - 1}) <= date, {step}, 0) AS no_later",
+        )
+    triangles = """ab.totals[earlier] * (bc.totals[place + 1] - bc.totals[place])
+                   * (element_at(ca.totals, -1) - ca.totals[no_later])"""
+    counted = days.groupBy(*_CYCLE).agg(F.expr(f"sum({triangles}) AS triangles"))
+    return counted.where("triangles > 0")
+
+
 def triangles_per_cycle(
     graph: FlightGraph, count_type: Literal["bigint", "double"] = "bigint"
 ) -> DataFrame:
@@ -117,7 +157,7 @@ def airport_triangle_counts(graph: FlightGraph) -> DataFrame:
 
 
 def triangle_total(cycles: DataFrame) -> DataFrame:
-    """One row with the sum of the ``triangles`` in ``triangles_per_cycle``."""
+    """One row with the sum of the ``triangles`` of all cycles."""
     return cycles.selectExpr("coalesce(sum(triangles), 0) AS triangles")
 
 
@@ -171,6 +211,18 @@ def shortest_on_cycles(edges: DataFrame, cycles: DataFrame, count: int) -> DataF
     )
 
 
+def _flight_blocks(dated: DataFrame, routes: Snapshot) -> SaltedTable:
+    """``src, dst, flights``, with a row for about every 32 flights of a route."""
+    # Saved rows keep their position in every retry, and even equal rows differ in it.
+    numbered = dated.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    blocks = (
+        numbered.join(routes.for_join(), ["src", "dst"])
+        .groupBy("src", "dst", F.expr(f"pmod(lot, ceil(facts.flights / {_FLIGHTS_PER_BLOCK}))"))
+        .agg(F.expr("collect_list(struct(date, distance)) AS flights"))
+    )
+    return SaltedTable(blocks.select("src", "dst", "flights"), ["src", "dst"])
+
+
 def _event(date: str, leg: str, details: str) -> str:
     """SQL for a chance to fly leg 1, 2 or 3. A day's later legs sort first, so none chain."""
     return f"struct({date} AS date, -{leg} AS turn, {leg} AS leg, {details})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylattice.plans.lineage import checkpoint, snapshot
@@ -13,8 +13,45 @@ from skylattice.plans.lineage import checkpoint, snapshot
 SLICE_SETTING = "spark.skylattice.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 
-# A slice holds at least this fraction of the table, which bounds the number of hot keys.
-_MAX_HOT_KEYS = 100_000
+
+def rows_per_slice(spark: SparkSession) -> int:
+    """The number of rows beyond which one key is split."""
+    return int(spark.conf.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+    """An inner join of distinct rows in which one key may have very many on both sides.
+
+    Such a key's rows are cut into slices of about ``slice_rows`` on each side, and every two slices
+    meet in a tile of their own. This happens however small the tables are, since their size says
+    nothing about the size of the result.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    hot = snapshot(
+        sides.dropna()
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"ceil(count_if(_left) / {slice_rows:d}) AS _rows"),
+            F.expr(f"ceil(count_if(NOT _left) / {slice_rows:d}) AS _columns"),
+        )
+        .where("_rows > 1 OR _columns > 1")
+    )
+    if not hot.rows:
+        return left.join(right, list(keys))
+    tile = [*keys, "_row", "_column"]
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            side.join(hot.for_join(), list(keys), "left")
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.expr(f"greatest({own}s, 1)")))
+            .withColumn(other, F.expr(f"explode(sequence(0L, greatest({other}s, 1) - 1))"))
+            .drop("_rows", "_columns")
+            .repartition(partitions, *tile)
+        )
+
+    joined = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile)
+    return joined.drop("_row", "_column")
 
 
 class SaltedTable:
@@ -23,18 +60,18 @@ class SaltedTable:
     Adaptive execution cannot split a hot partition when the other side comes straight from an
     aggregate, as the state of a loop does. So a table too large to broadcast has the rows of each
     hot key spread over slices, and only those keys are repeated on the other side. A slice has
-    about ``spark.skylattice.rowsPerSlice`` rows, or ``max_slice_rows`` if that is less.
+    about ``spark.skylattice.rowsPerSlice`` rows, however large the table is.
+
+    The other side should have few rows per key. Where both have many, use ``tiled_join``.
     """
 
-    def __init__(
-        self, frame: DataFrame, keys: Sequence[str], max_slice_rows: int | None = None
-    ) -> None:
+    def __init__(self, frame: DataFrame, keys: Sequence[str]) -> None:
         saved = snapshot(frame)
         self.frame = saved.frame
         self.rows = saved.rows
         self._keys = list(keys)
         self._side = saved.for_join()
-        self._hot_keys = None if saved.is_small else self._find_hot_keys(max_slice_rows)
+        self._hot_keys = None if saved.is_small else self._find_hot_keys()
         if self._hot_keys is not None:
             # Saved rows keep their position in every retry, and even equal rows differ in it.
             numbered = self.frame.withColumn("_salt", F.hash(F.monotonically_increasing_id()))
@@ -54,10 +91,8 @@ class SaltedTable:
         repeated = self._with_slices(probe).withColumn("_salt", salts)
         return repeated.join(self._side, [*self._keys, "_salt"], how).drop("_slices", "_salt")
 
-    def _find_hot_keys(self, max_slice_rows: int | None) -> DataFrame | None:
-        setting = self.frame.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE))
-        wanted_rows = min(int(setting), max_slice_rows or int(setting))
-        slice_rows = max(wanted_rows, self.rows // _MAX_HOT_KEYS)
+    def _find_hot_keys(self) -> DataFrame | None:
+        slice_rows = rows_per_slice(self.frame.sparkSession)
         hot = snapshot(
             self.frame.groupBy(*self._keys)
             .agg(F.expr(f"int(ceil(count(*) / {slice_rows})) AS _slices"))

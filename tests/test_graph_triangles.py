@@ -1,6 +1,8 @@
+import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skylattice.operators.graph import queries, triangles
 from skylattice.operators.graph.cycles import clustering
@@ -21,6 +23,23 @@ def test_triangles_include_rotations_and_a_closing_self_loop(spark):
     }
 
 
+@pytest.mark.parametrize("plans", ["spark", "large_data_plans"], ids=["broadcast", "shuffled"])
+def test_one_daily_rotation_is_listed_evenly_by_all_cores(spark, request, plans):
+    request.getfixturevalue(plans)
+    graph = graph_of(spark, [(*route, n) for route in ("AB", "BC", "CA") for n in range(250)])
+    per_task = triangles.temporal_triangles(graph).groupBy(F.spark_partition_id()).count()
+    rows = [count for _, count in per_task.collect()]
+    assert sum(rows) == 3 * math.comb(250, 3)
+    assert max(rows) < 2 * sum(rows) / spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_running_totals_count_exactly(spark, request, tables):
+    flights = read_rows(request.getfixturevalue(tables), "flight_history")
+    total = triangles.triangle_total(triangles.count_per_cycle(graph_of(spark, flights)))
+    assert total.first().triangles == brute_force.triangle_count(flights)
+
+
 def test_many_shortest_triangles_are_the_start_of_the_sorted_list(spark, odd_dir):
     graph = graph_of(spark, read_rows(odd_dir, "flight_history"))
     every = rows_of(triangles.temporal_triangles(graph.long_haul(miles=0)))
