@@ -1,35 +1,32 @@
 """Estimate betweenness from sampled shortest paths (Riondato and Kornaropoulos, 2016).
 
-The number of samples depends on the accuracy asked for, not on the size of the graph. Each path is
-searched from both ends, always on the cheaper side (Borassi and Natale, 2019), so most searches
-meet at the largest hub without ever fanning out of it.
+The number of samples depends on the accuracy asked for and on the logarithm of the graph's size.
+Each path is searched from both ends, always on the cheaper side (Borassi and Natale, 2019). Before
+a side moves, the search looks for a route between the two frontiers, from the end that has fewer.
+So two hubs find each other without either fanning out.
 """
 
 from __future__ import annotations
 
 import math
 import random
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.operators.graph.degrees import degrees
-from skylattice.operators.graph.model import FlightGraph, both_directions
-from skylattice.plans.lineage import Snapshot, checkpoint, snapshot
+from skylattice.operators.graph.model import FlightGraph, at_both_ends
+from skylattice.plans.lineage import Snapshot, as_table, checkpoint, snapshot
 from skylattice.plans.skew import SaltedTable
 
 # A side with this few routes to follow moves even if the other is cheaper, which saves passes.
 _ALWAYS_AFFORDABLE = 64
 
-# The sample size allows for shortest paths of up to 2 ** _PATH_BITS airports.
-_PATH_BITS = 7
-
-# Tables with a row per sample are broadcast.
+# Tables with a row or two per sample are broadcast.
 _MAX_SAMPLES = 200_000
 
-# The search joins its state with a summary of itself, so ``snapshot`` needs Parquet now and then.
-_PASSES_PER_TABLE = 8
+_SIDE = ["pair", "forward"]
 
 
 def estimate_betweenness(
@@ -49,25 +46,34 @@ def estimate_betweenness(
 
     # Sampled pairs may have the airport itself as an end, which the definition leaves out.
     scale = airports.rows / (airports.rows - 2)
-    samples = math.ceil((_PATH_BITS + 1 - math.log(failure)) / (2 * (error / scale) ** 2))
+    samples = sample_size(airports.rows, error / scale, failure)
     if samples > _MAX_SAMPLES:
         raise ValueError(f"an error of {error} would take more than {_MAX_SAMPLES} samples")
-    meetings = _search(_links(graph, airports), _sample_ends(airports, samples, seed), seed)
-    paths = _drawn_paths(meetings, seed)
-    visits = paths.selectExpr("explode(slice(path, 2, size(path) - 2)) AS id").groupBy("id").count()
+    layers, meetings = _search(graph, airports, _sample_ends(airports, samples, seed), seed)
+    visits = _inner_airports(layers, meetings).groupBy("id").count()
     share = F.least(F.zeroifnull("count") * (scale / samples), F.lit(1.0))
     return airports.frame.join(visits, "id", "left").select("id", share.alias("betweenness"))
 
 
-def _links(graph: FlightGraph, airports: Snapshot) -> SaltedTable:
-    """Routes in both directions, each with the number of routes that lead on from its far end."""
-    return SaltedTable(
-        both_directions(graph.routes.where("src != dst"))
-        .join(airports.for_join().withColumnRenamed("id", "dst"), "dst")
-        .withColumn("dst_routes", F.expr("if(forward, out_degree, in_degree)"))
-        .selectExpr("src AS id", "forward", "dst", "dst_routes"),
-        ["id", "forward"],
-    )
+def sample_size(airports: int, error: float, failure: float) -> int:
+    """The number of paths to draw, allowing for one that passes through all ``airports``."""
+    return math.ceil((airports.bit_length() - math.log(failure)) / (2 * error**2))
+
+
+def _links(graph: FlightGraph, airports: Snapshot) -> tuple[SaltedTable, SaltedTable]:
+    """All routes from both ends, and each route only from the end that has fewer of them.
+
+    The second table also leads from each airport to itself, with a ``gap`` of no route.
+    """
+    routes = graph.routes.where("src != dst")
+    routes = at_both_ends(at_both_ends(routes, airports, "out_degree"), airports, "in_degree")
+    ends = """stack(2, src, true, dst, dst_out_degree, src_out_degree <= dst_in_degree,
+                       dst, false, src, src_in_degree, src_out_degree > dst_in_degree)
+              AS (id, forward, dst, dst_routes, lesser)"""
+    links = SaltedTable(routes.selectExpr(ends), ["id", "forward"])
+    probes = links.frame.where("lesser").selectExpr("id", "forward", "dst", "1 AS gap")
+    probes = probes.union(airports.frame.selectExpr("id", "true", "id", "0"))
+    return links, SaltedTable(probes, ["id", "forward"])
 
 
 def _sample_ends(airports: Snapshot, samples: int, seed: int) -> DataFrame:
@@ -88,107 +94,112 @@ def _sample_ends(airports: Snapshot, samples: int, seed: int) -> DataFrame:
         .selectExpr(f"posexplode(transform(split('{ends}', ','), slot -> picked[int(slot)]))")
         .selectExpr("pos div 2 AS pair", "pos % 2 = 0 AS forward", "col.*")
         .selectExpr(
-            "pair",
+            *_SIDE,
             "id",
-            "forward",
-            "array(id) AS trail",
+            "0 AS depth",
+            "string(NULL) AS parent",
             "1D AS paths",
-            "if(forward, out_degree, in_degree) AS open_routes",
-            "false AS met",
+            "if(forward, out_degree, in_degree) AS routes",
         )
     )
 
 
-def _search(links: SaltedTable, visited: DataFrame, seed: int) -> DataFrame:
-    """Search until each pair's sides have met or one is stuck; return the rows where they met.
+def _search(
+    graph: FlightGraph, airports: Snapshot, ends: DataFrame, seed: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Search until each pair's sides have met or one is stuck.
 
-    A row is an airport that one side of a pair has reached, with the number of shortest ``paths``
-    to it, one of them as its ``trail``, and its ``open_routes`` that were not followed yet.
+    Returns what each pass newly reached, and ``pair, meeting``. A row of a layer is an airport at
+    some ``depth`` from one end of a pair, with the number of shortest ``paths`` to it, its
+    ``parent`` on a random one of them, and the number of ``routes`` that lead on.
+    """
+    links, probes = _links(graph, airports)
+    layers, meetings = [ends], []
+    visited = frontier = ends
+    while True:
+        pairs = snapshot(_progress(frontier, probes, seed), searching="count_if(searching)")
+        meetings.append(pairs.frame.where("meeting IS NOT NULL").select("pair", "meeting"))
+        if not pairs.metrics["searching"]:
+            return layers, reduce(DataFrame.union, meetings)
+        sides = F.broadcast(pairs.frame.where("searching").selectExpr("pair", "inline(sides)"))
+        layers.append(as_table(_next_layer(visited.join(sides, _SIDE).where("moves"), links, seed)))
+        visited = visited.unionByName(layers[-1])
+        frontier = visited.join(sides, _SIDE).where("depth = reach + int(moves)")
+
+
+def _progress(frontier: DataFrame, probes: SaltedTable, seed: int) -> DataFrame:
+    """Per pair, the ``meeting`` drawn for it, or whether it is ``searching`` and which sides move.
+
+    Every shortest path crosses from one frontier to the other just once.
     """
-    race = _race(F.col("paths"), seed, "pair", "forward", "id", "dst")
-    sides = F.array(_side(F.col("forward")), _side(~F.col("forward"))).alias("sides")
-    meetings = visited.limit(0)
-    for number in count(1):
-        going_on = visited.join(F.broadcast(_next_moves(visited)), "pair").where("searching")
-        saved = snapshot(
-            _with_next_airports(going_on, links, race)
-            .groupBy("id", "pair")
-            .agg(sides)
-            .selectExpr("*", "inline(sides)", "sides[0].paths + sides[1].paths IS NOT NULL AS met")
-            .where("paths IS NOT NULL")
-            .select("pair", "id", "winner.*", "paths", "met"),
-            as_parquet=number % _PASSES_PER_TABLE == 0,
-            searching="count_if(NOT met)",
+    opposite = frontier.selectExpr("pair", "NOT forward AS forward", "id AS dst", "paths AS others")
+    race = _race(F.expr("paths * others"), seed, "pair", "id", "dst")
+    crossings = (
+        probes.join(frontier)
+        .join(opposite, [*_SIDE, "dst"])
+        .select(
+            "pair",
+            F.expr("if(forward, array(id, dst), array(dst, id)) AS meeting"),
+            F.struct("gap", race).alias("order"),
         )
-        visited = saved.frame
-        meetings = meetings.unionByName(visited.where("met"))
-        if not saved.metrics["searching"]:
-            break
-    return meetings
+    )
 
+    def side(forward: str, own: str, other: str) -> str:
+        moves = f"{own} <= greatest({other}, {_ALWAYS_AFFORDABLE})"
+        return f"struct({forward} AS forward, {own}_reach AS reach, {moves} AS moves)"
 
-def _next_moves(visited: DataFrame) -> DataFrame:
-    """Per pair, whether it is still ``searching`` and which of its sides move next."""
     return (
-        visited.groupBy("pair")
+        frontier.unionByName(crossings, allowMissingColumns=True)
+        .groupBy("pair")
         .agg(
-            F.bool_or("met").alias("met"),
-            F.expr("sum(if(forward, open_routes, 0)) AS ahead"),
-            F.expr("sum(if(forward, 0, open_routes)) AS behind"),
+            F.min_by("meeting", "order").alias("meeting"),
+            F.expr("sum(if(forward, routes, 0)) AS ahead"),
+            F.expr("sum(if(NOT forward, routes, 0)) AS behind"),
+            F.expr("max(if(forward, depth, 0)) AS ahead_reach"),
+            F.expr("max(if(NOT forward, depth, 0)) AS behind_reach"),
         )
-        .selectExpr("*", "NOT met AND least(ahead, behind) > 0 AS searching")
         .selectExpr(
             "pair",
-            "searching",
-            f"searching AND ahead <= greatest(behind, {_ALWAYS_AFFORDABLE}) AS forward_moves",
-            f"searching AND behind <= greatest(ahead, {_ALWAYS_AFFORDABLE}) AS backward_moves",
+            "meeting",
+            "meeting IS NULL AND least(ahead, behind) > 0 AS searching",
+            f"array({side('true', 'ahead', 'behind')}, {side('false', 'behind', 'ahead')}) AS sides",
         )
     )
 
 
-def _with_next_airports(visited: DataFrame, links: SaltedTable, race: Column) -> DataFrame:
-    """Add a row for each open route of a moving side. Rows for one airport compete by ``race``."""
-    known = visited.selectExpr("*", "if(forward, forward_moves, backward_moves) AS moves")
+def _next_layer(moving: DataFrame, links: SaltedTable, seed: int) -> DataFrame:
+    """The airports one route beyond the ``reach`` of the moving sides, which have visited these."""
     reached = (
-        links.join(known.where("moves AND open_routes > 0"))
-        .withColumn("race", race)
-        .selectExpr(
-            "pair", "dst", "forward", "array_append(trail, dst)", "paths", "dst_routes", "race"
-        )
+        links.join(moving.where("depth = reach").drop("parent"))
+        .withColumn("race", _race(F.col("paths"), seed, *_SIDE, "id", "dst"))
+        .withColumnsRenamed({"id": "parent", "dst": "id"})
     )
-    # A known row has won its race before any newcomer starts.
-    still_open = "if(moves, 0, open_routes) AS open_routes"
-    kept = known.selectExpr("pair", "id", "forward", "trail", "paths", still_open, "-1D AS race")
-    return kept.union(reached)
-
-
-def _side(mine: Column) -> Column:
-    """Merge one side's rows for an airport. Newcomers add up their paths, unless it was known."""
-    race, paths = F.when(mine, F.col("race")), F.when(mine, F.col("paths"))
-    return F.struct(
-        F.min_by(F.struct("forward", "trail", "open_routes"), race).alias("winner"),
-        F.coalesce(F.max(F.when(race < 0, paths)), F.sum(paths)).alias("paths"),
-    )
-
-
-def _drawn_paths(meetings: DataFrame, seed: int) -> DataFrame:
-    """One uniformly drawn shortest ``path`` for each pair whose sides have met."""
-    ahead, behind = F.col("ahead"), F.col("behind")
-    path = F.concat(ahead.trail, F.slice(F.reverse(behind.trail), 2, F.size(behind.trail)))
-    race = _race(ahead.paths * behind.paths, seed, "pair", "id")
-    # The nearest meeting points at one distance from the start see every shortest path just once.
-    order = F.struct(F.size(path), F.size(ahead.trail), race)
     return (
-        meetings.groupBy("pair", "id")
+        reached.unionByName(moving.select(*_SIDE, "id"), allowMissingColumns=True)
+        .groupBy(*_SIDE, "id")
         .agg(
-            F.expr("max(struct(paths, trail)) FILTER (WHERE forward) AS ahead"),
-            F.expr("max(struct(paths, trail)) FILTER (WHERE NOT forward) AS behind"),
+            F.expr("max(depth) + 1 AS depth"),
+            F.min_by("parent", "race").alias("parent"),
+            F.sum("paths").alias("paths"),
+            F.max("dst_routes").alias("routes"),
+            F.expr("bool_or(parent IS NULL) AS known"),
         )
-        .groupBy("pair")
-        .agg(F.min_by(path, order).alias("path"))
+        .where("NOT known")
+        .drop("known")
     )
 
 
+def _inner_airports(layers: list[DataFrame], meetings: DataFrame) -> DataFrame:
+    """``pair, id`` for the airports between the ends of each drawn path, by following parents."""
+    ends = "stack(2, true, meeting[0], false, meeting[1]) AS (forward, id)"
+    on_paths = snapshot(meetings.selectExpr("pair", ends), as_parquet=True)
+    for layer in reversed(layers[2:]):
+        parents = layer.join(on_paths.for_join(), [*_SIDE, "id"], "semi").select(*_SIDE, "parent")
+        on_paths = snapshot(on_paths.frame.union(parents), as_parquet=True)
+    inner = on_paths.frame.join(F.broadcast(layers[0]), ["pair", "id"], "anti")
+    return inner.select("pair", "id").distinct()
+
+
 def _race(weight: Column, seed: int, *identity: str) -> Column:
     """An exponential waiting time: a row has the least of its group by its share of the weight."""
     uniform = (F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 11) + 1) / 2**53

@@ -2,40 +2,124 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylattice.operators.graph.model import FlightGraph
-from skylattice.plans.lineage import snapshot
-from skylattice.plans.skew import SaltedTable
+from skylattice.operators.graph.model import FlightGraph, at_both_ends, endpoints, neighbours
+from skylattice.plans.lineage import Snapshot, as_table, checkpoint, snapshot
 
-_STEPS_PER_CHECKPOINT = 3
+_DOUBLINGS_PER_CHECKPOINT = 4
+_STEPS_PER_COMPACTION = 16
 
 
 def core_numbers(graph: FlightGraph) -> DataFrame:
     """``id, core``: the largest k of a set around the airport where all have k neighbours inside.
 
-    Estimates start at the number of neighbours and are replaced by the h-index of the neighbours'
-    estimates until none falls (Montresor, De Pellegrini and Miorandi, 2013). Neighbours are counted
-    per estimate first, so a hub's window holds its distinct estimates, not its neighbours.
+    A chain of airports with at most two neighbours has one core number throughout, so each is first
+    contracted to a single node. A chain that is linked to nothing else is a ring or a line.
     """
-    # An airport's link to itself tells it its previous estimate and keeps it in the result.
-    pairs = "stack(4, src, dst, dst, src, src, src, dst, dst) AS (id, dst)"
-    links = SaltedTable(graph.routes.selectExpr(pairs).distinct(), ["id"])
-    estimates = links.frame.groupBy("id").agg(F.expr("count(*) - 1 AS core"))
-
-    tally = [F.expr("count_if(id != dst) AS neighbours"), F.expr("bool_or(id = dst) AS own")]
-    at_least = "sum(neighbours) OVER (PARTITION BY dst ORDER BY core DESC) AS at_least"
-    airport = F.col("dst").alias("id")
-    h_index = [
-        F.expr("max(least(core, at_least)) AS core"),
-        F.expr("max(if(own, core, NULL)) AS previous"),
-    ]
+    links = checkpoint(neighbours(graph.routes))
+    degrees = snapshot(_degrees(links))
+    thin = at_both_ends(links, degrees, "degree").where("src_degree <= 2 AND dst_degree <= 2")
+    nodes = snapshot(
+        degrees.frame.join(_chain_leaders(thin), "id", "left").selectExpr(
+            "id", "degree", "coalesce(leader, id) AS node"
+        )
+    )
+    # Both ends of a chain may lead to one airport, so parallel links stay.
+    contracted = at_both_ends(links, nodes, "node").where("src_node != dst_node")
+    cores = _settled(snapshot(contracted.selectExpr("src_node AS src", "dst_node AS dst")))
+    node_cores = snapshot(
+        nodes.frame.unionByName(cores.selectExpr("id AS node", "core"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("coalesce(min(core), min(degree)) AS core"))
+    )
+    return (
+        endpoints(graph.routes)
+        .join(nodes.frame.join(node_cores.for_join(), "node"), "id", "left")
+        .selectExpr("id", "int(coalesce(core, 0)) AS core")
+    )
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
+
+
+def _chain_leaders(links: DataFrame) -> DataFrame:
+    """``id, leader``: the smallest code on each chain or ring, by pointer doubling.
+
+    An airport tells its two partners the smallest code it knows and introduces them to each other,
+    so partners are twice as far apart after every step.
+    """
+    told = """stack(3, id, NULL, true, get(partners, 0), get(partners, 1), false,
+                       get(partners, 1), get(partners, 0), false) AS (id, partner, own)"""
+    state = links.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("partners"))
+    state = state.withColumn("leader", F.col("id"))
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            tallies = links.join(estimates).groupBy("dst", "core").agg(*tally)
-            estimates = tallies.selectExpr("*", at_least).groupBy(airport).agg(*h_index)
-        saved = snapshot(estimates, changes="count_if(core < previous)")
-        estimates = saved.frame
+        for _ in range(_DOUBLINGS_PER_CHECKPOINT):
+            state = (
+                state.selectExpr(told, "leader")
+                .where("id IS NOT NULL")
+                .groupBy("id")
+                .agg(
+                    F.collect_list("partner").alias("partners"),
+                    F.expr("min(leader) < min(if(own, leader, NULL)) AS changed"),
+                    F.min("leader").alias("leader"),
+                )
+            )
+        saved = snapshot(state, changes="count_if(changed)")
+        state = saved.frame
         if not saved.metrics["changes"]:
-            return estimates.selectExpr("id", "int(core) AS core")
+            return state.select("id", "leader")
+
+
+def _settled(links: Snapshot) -> DataFrame:
+    """``id, core`` for the nodes of ``links``, which go in both directions.
+
+    Estimates start at the degree and fall to the h-index of the neighbours' estimates (Montresor,
+    De Pellegrini and Miorandi, 2013). Each node has a tally of its neighbours per estimate. A node
+    whose estimate fell appends corrections to its neighbours' tallies, and only those neighbours are
+    computed again. So a step shuffles and writes rows for its changes, not for the graph.
+    """
+    degrees = as_table(_degrees(links.frame))
+    unknown = f"{links.rows + 1}L"
+    tallies = degrees.selectExpr("id", f"{unknown} AS estimate", "degree AS neighbours")
+    changed = snapshot(degrees.selectExpr("id", f"{unknown} AS previous", "degree AS core"))
+    for step in count(1):
+        if not changed.rows:
+            break
+        corrections = snapshot(
+            links.frame.join(changed.for_join(), F.expr("src = id"))
+            .selectExpr("dst AS id", "stack(2, previous, -1, core, 1) AS (estimate, change)")
+            .groupBy("id", "estimate")
+            .agg(F.sum("change").alias("neighbours")),
+            as_parquet=True,
+        )
+        touched = tallies.join(corrections.for_join(), "id", "semi")
+        changed = snapshot(_estimates(touched, corrections.frame).where("core < previous"))
+        tallies = tallies.union(corrections.frame)
+        if step % _STEPS_PER_COMPACTION == 0:
+            summed = tallies.groupBy("id", "estimate").agg(F.sum("neighbours").alias("neighbours"))
+            tallies = as_table(summed.where("neighbours > 0"))
+    return _estimates(tallies, tallies.limit(0))
+
+
+def _estimates(tallies: DataFrame, corrections: DataFrame) -> DataFrame:
+    """``id, previous, core``: each node's h-index before and after the corrections.
+
+    A hub's window holds its neighbours' distinct estimates, not its neighbours.
+    """
+
+    def reach(neighbours: str) -> Column:
+        at_least = F.sum(neighbours).over(Window.partitionBy("id").orderBy(F.desc("estimate")))
+        return F.least("estimate", at_least)
+
+    return (
+        tallies.selectExpr("*", "neighbours AS before")
+        .union(corrections.selectExpr("*", "0"))
+        .select("id", reach("before").alias("previous"), reach("neighbours").alias("core"))
+        .groupBy("id")
+        .agg(F.max("previous").alias("previous"), F.max("core").alias("core"))
+    )

@@ -84,6 +84,24 @@ def test_cores_of_a_clique_with_a_tail(spark):
     assert (cores["A"], cores["N0000"], cores["LOOP"]) == (3, 1, 0)
 
 
+def test_cores_of_rings_ears_and_trees(spark):
+    ear = ["AP", "PQ", "QR", "RA", "AS", "ST"]
+    ring, line = ["UV", "VW", "WX", "XU"], ["YZ"]
+    # The spine of a comb peels from both ends, a tooth per step.
+    comb = [*chain(40), *((airport, airport.lower()) for airport, _ in chain(40))]
+    links = [*map(tuple, [*ear, *ring, *line]), *comb]
+    assert_rows(core_numbers(graph_of(spark, links)), brute_force.core_numbers(links).items())
+
+
+def test_a_long_chain_takes_few_jobs(spark):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "cores of a chain")
+    try:
+        assert_rows(core_numbers(graph_of(spark, chain(201))).select("core"), [(1,)] * 201)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("cores of a chain")) < 60
+
+
 def check_cores(spark, data_dir):
     links = brute_force.links_of(read_rows(data_dir, "flight_network"))
     expected = brute_force.core_numbers(links).items()
