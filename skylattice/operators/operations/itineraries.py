@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from skylattice.functions.dates import local_time
 from skylattice.operators.operations.schedule import MIN_LAYOVER_MINUTES, scheduled_legs
-from skylattice.plans.lineage import as_table, snapshot
+from skylattice.plans.lineage import Snapshot, as_table, snapshot
 from skylattice.plans.ranking import first_per_group
 
 _STOP = ["date", "airport"]
 _TIE_ORDER = ["departure", "stops", "flights"]
-_FLIGHT = "concat_ws(' ', uniquecarrier, flightnum)"
 
 
 def fastest_itineraries(
@@ -21,7 +20,7 @@ def fastest_itineraries(
     """The quickest journey to each airport on each day from ``origin``, by default the busiest.
 
     A journey is any number of flights scheduled on one date, with at least ``min_layover`` minutes
-    for each change of plane. Time zones are not recorded, so its duration is the scheduled flying
+    for each change of plane. Its duration needs no time zones: it is the scheduled flying
     times plus the layovers, each of which is read off a single local clock. Flights without a
     positive scheduled flying time cannot be timed and are not used. Ties take the earliest
     arrival, then the fewest legs.
@@ -44,7 +43,7 @@ def fastest_itineraries(
         if not added.rows:
             break
         found = found.unionByName(added.frame.drop("next_arrival"))
-        candidates = _extended(added.for_join(), timetable, min_layover)
+        candidates = _extended(added, timetable, min_layover)
     return first_per_group(found, _STOP, ["minutes", "arrival"]).select(
         "date",
         start.alias("origin"),
@@ -65,16 +64,17 @@ def _busiest_origin(flights: DataFrame) -> str | None:
 
 
 def _timetable(flights: DataFrame) -> DataFrame:
-    return scheduled_legs(flights.where("crselapsedtime > 0")).selectExpr(
+    """Of a route's flights with the same times, only the one that a journey would take."""
+    legs = scheduled_legs(flights.where("crselapsedtime > 0")).selectExpr(
         "date",
         "origin AS airport",
         "dest",
         "departs",
         "arrives",
         "bigint(crselapsedtime) AS duration",
-        "uniquecarrier",
-        "flightnum",
+        "concat_ws(' ', uniquecarrier, flightnum) AS flight",
     )
+    return first_per_group(legs, ["departs", "arrives", *_STOP, "dest"], ["duration", "flight"])
 
 
 def _unbeaten(candidates: DataFrame, found: DataFrame) -> DataFrame:
@@ -107,16 +107,36 @@ def _first_legs(departures: DataFrame) -> DataFrame:
         "duration AS minutes",
         "1 AS legs",
         "array(airport, dest) AS stops",
-        f"array({_FLIGHT}) AS flights",
+        "array(flight) AS flights",
     )
 
 
-def _extended(journeys: DataFrame, timetable: DataFrame, min_layover: int) -> DataFrame:
-    """Add one flight to the journeys. A flight is only taken by the best journey that makes it."""
+def _extended(journeys: Snapshot, timetable: DataFrame, min_layover: int) -> DataFrame:
+    """Add one flight to the journeys. A flight is only taken by the best journey that makes it.
+
+    An as-of merge finds that journey for each minute with a departure, so its window holds only the
+    minutes of one day. Each flight then joins the single journey of its minute.
+    """
+    stops = journeys.frame.groupBy(*_STOP).agg(F.min("arrival").alias("first_arrival"))
+    within_reach = timetable.join(stops.hint("broadcast") if journeys.is_small else stops, _STOP)
+    within_reach = within_reach.where(F.col("departs") - min_layover >= F.col("first_arrival"))
+    minutes = within_reach.select(*_STOP, "departs").distinct()
+    ready = journeys.frame.select(
+        *_STOP,
+        (F.col("arrival") + min_layover).alias("departs"),
+        F.struct(*journeys.frame.drop(*_STOP).columns).alias("journey"),
+    )
+    by_time = Window.partitionBy(*_STOP).orderBy("departs", F.isnull("journey"))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    boarding = (
+        ready.unionByName(minutes, allowMissingColumns=True)
+        .withColumn("latest", F.last("journey", ignorenulls=True).over(so_far))
+        .where("journey IS NULL AND latest IS NOT NULL")
+        .select(*_STOP, "departs", "latest.*")
+        .where(f"next_arrival IS NULL OR next_arrival + {min_layover:d} > departs")
+    )
     return (
-        timetable.withColumn("check_in", F.col("departs") - min_layover)
-        .join(journeys, _STOP)
-        .where("arrival <= check_in AND (next_arrival IS NULL OR next_arrival > check_in)")
+        within_reach.join(boarding, [*_STOP, "departs"])
         .selectExpr(
             "date",
             "dest AS airport",
@@ -125,6 +145,6 @@ def _extended(journeys: DataFrame, timetable: DataFrame, min_layover: int) -> Da
             "minutes + departs - arrival + duration AS minutes",
             "legs + 1 AS legs",
             "array_append(stops, dest) AS stops",
-            f"array_append(flights, {_FLIGHT}) AS flights",
+            "array_append(flights, flight) AS flights",
         )
     )

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.functions.dates import flight_date
+from skylattice.plans.lineage import snapshot
+from skylattice.plans.skew import rows_per_slice
 from skylattice.sources.schemas import LATE_MINUTES, UNKNOWN_AIRCRAFT
 
 # Each cause of delay and the column that holds its minutes.
@@ -18,6 +20,8 @@ DELAY_CAUSES = {
 }
 
 _DELAY_IF_COMPLETED = "if(cancelled <=> 1 OR diverted <=> 1, NULL, arrdelay) AS delay"
+_AIRCRAFT_DAY = ("tailnum", "date", "uniquecarrier")
+_LEG = ("crsdeptime", "origin", "dest", "depdelay", "arrdelay")
 
 
 def carrier_scorecard(flights: DataFrame) -> DataFrame:
@@ -87,24 +91,15 @@ def delay_carryover(flights: DataFrame) -> DataFrame:
 
     A *turn* is two consecutive distinct legs of one aircraft, carrier and day that meet at an
     airport. Returns ``uniquecarrier, airport, turns, late_inbound, carried_over,
-    minutes_recovered``. Repeated records collapse before the shuffle and unidentified aircraft are
-    left out, so a window holds one real aircraft's day.
+    minutes_recovered``. Aircraft named ``UNKNOWN`` are left out.
     """
-    aircraft_day = ["tailnum", "date", "uniquecarrier"]
-    leg = ["crsdeptime", "origin", "dest", "depdelay", "arrdelay"]
-    in_order = Window.partitionBy(*aircraft_day).orderBy(*leg)
-    inbound_delay, outbound_delay = F.col("inbound_delay"), F.col("depdelay")
+    inbound_delay, outbound_delay = F.col("inbound.arrdelay"), F.col("depdelay")
     late = inbound_delay >= LATE_MINUTES
     recovered = F.when(late, inbound_delay.cast("bigint") - outbound_delay).otherwise(0)
     return (
-        flights.withColumn("date", flight_date())
-        .select(*aircraft_day, *leg)
-        .dropna()
-        .where(F.col("tailnum") != UNKNOWN_AIRCRAFT)
-        .distinct()
-        .withColumn("airport", F.lag("dest").over(in_order))
-        .withColumn("inbound_delay", F.lag("arrdelay").over(in_order))
-        .where("airport = origin")
+        _with_inbound_legs(flights.where(F.col("tailnum") != UNKNOWN_AIRCRAFT))
+        .where("inbound.dest = origin")
+        .withColumnRenamed("origin", "airport")
         .groupBy("uniquecarrier", "airport")
         .agg(
             F.count("*").alias("turns"),
@@ -113,3 +108,35 @@ def delay_carryover(flights: DataFrame) -> DataFrame:
             F.sum(recovered).alias("minutes_recovered"),
         )
     )
+
+
+def _with_inbound_legs(flights: DataFrame) -> DataFrame:
+    """The distinct legs, with the ``inbound`` leg before each on its aircraft's day.
+
+    A tail number with more flights in a month than a real aircraft has is a placeholder for many.
+    Its days are sorted in blocks, one per departure time. The first leg of such a block gets its
+    inbound leg from a table of just the blocks' borders.
+    """
+    monthly = flights.groupBy("tailnum", "year", "month").count()
+    crowded = snapshot(monthly.where(F.col("count") > rows_per_slice(flights.sparkSession)))
+    in_block = Window.partitionBy(*_AIRCRAFT_DAY, "block").orderBy(*_LEG)
+    in_day = Window.partitionBy(*_AIRCRAFT_DAY).orderBy(*_LEG)
+    previous = F.lag(F.struct("dest", "arrdelay"))
+    legs = (
+        flights.join(crowded.for_join(), ["tailnum", "year", "month"], "left")
+        .withColumn("date", flight_date())
+        .selectExpr(*_AIRCRAFT_DAY, *_LEG, "if(count IS NULL, NULL, crsdeptime) AS block")
+        .dropna(subset=[*_AIRCRAFT_DAY, *_LEG])
+        .distinct()
+        .withColumn("inbound", previous.over(in_block))
+    )
+    if not crowded.rows:
+        return legs
+    openers = (
+        legs.withColumn("closes", F.lead("origin").over(in_block).isNull())
+        .withColumn("opens", F.isnull("inbound"))
+        .where("block IS NOT NULL AND (opens OR closes)")
+        .withColumn("inbound", previous.over(in_day))
+        .where("opens")
+    )
+    return legs.where("inbound IS NOT NULL").union(openers.select(*legs.columns))

@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.sources.schemas import FLIGHT_KEY
 
 
+def reported_value(name: str) -> Column:
+    """The aggregate for what a flight's reports say about one column.
+
+    Of the reports with a value, a correction beats any other kind, whenever that was issued. Then
+    the later report wins, and then the greater id, so late or repeated delivery changes nothing.
+    """
+    rank = F.struct(F.col("kind") == "correction", "reported_at", "report_id")
+    return F.max_by(name, F.when(F.isnotnull(name), rank)).alias(name)
+
+
 def latest_status(reports: DataFrame) -> DataFrame:
     """One row per flight: its key and ``status, corrected, as_of, dest, depdelay, arrdelay``.
 
-    Reports count in the order in which they were issued, the greater id last on ties, so neither
-    late nor repeated delivery changes the result. ``status`` is the kind of the last report that
-    is not a correction, and the values are those of the last report of any kind. Reports that do
-    not identify their flight are left out.
+    ``status`` is the kind of the last report that is not a correction, and ``as_of`` the time of the
+    last of any kind. The values follow ``reported_value``. Reports that do not identify their
+    flight are left out.
     """
     issued = F.struct("reported_at", "report_id")
     is_correction = F.col("kind") == "correction"
-    values = F.struct(F.col("reported_at").alias("as_of"), "dest", "depdelay", "arrdelay")
     return (
         reports.dropna(subset=FLIGHT_KEY)
         .groupBy(*FLIGHT_KEY)
         .agg(
             F.max_by("kind", F.when(~is_correction, issued)).alias("status"),
             F.bool_or(is_correction).alias("corrected"),
-            F.max_by(values, issued).alias("latest"),
+            F.max("reported_at").alias("as_of"),
+            *map(reported_value, ("dest", "depdelay", "arrdelay")),
         )
-        .select(*FLIGHT_KEY, "status", "corrected", "latest.*")
     )

@@ -1,7 +1,10 @@
+import random
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from skylattice.operators.operations import queries
 from skylattice.operators.operations.connections import count_connections
@@ -48,14 +51,22 @@ def test_causes_count_only_if_they_add_up(spark):
     )
 
 
-def test_a_correction_changes_the_values_but_not_the_status(spark):
-    def report(report_id, kind, hour, dest):
-        envelope = {"report_id": report_id, "kind": kind, "reported_at": datetime(2004, 1, 1, hour)}
-        return leg("A", dest, 600, 700) | envelope
+@pytest.mark.parametrize(("correction_id", "minute"), [(9, 31), (9, 30), (1, 30), (1, 29)])
+def test_a_correction_changes_its_values_whenever_the_arrival_came(spark, correction_id, minute):
+    def report(report_id, kind, at, dest, **values):
+        issued = datetime(2004, 1, 1, 7, at)
+        envelope = {"report_id": report_id, "kind": kind, "reported_at": issued}
+        return leg("A", dest, 600, 700) | envelope | values
 
-    reports = [report(3, "departure", 6, "B"), report(2, "correction", 7, "C")]
-    status = latest_status(frame(spark, [*reports, report(1, "arrival", 7, "B")], REPORTS))
-    assert rows_of(status.select("status", "corrected", "dest")) == [("arrival", True, "C")]
+    reports = [
+        report(3, "departure", 0, "B", depdelay=5),
+        report(4, "correction", 1, "D", depdelay=6),
+        report(5, "arrival", 30, "B", depdelay=5, arrdelay=7),
+        report(correction_id, "correction", minute, "C"),
+    ]
+    status = latest_status(frame(spark, reports, REPORTS))
+    values = status.select("status", "corrected", "dest", "depdelay", "arrdelay")
+    assert rows_of(values) == [("arrival", True, "C", 6, 7)]
 
 
 def test_turns_need_the_same_aircraft_day_and_airport(spark):
@@ -74,6 +85,24 @@ def test_turns_need_the_same_aircraft_day_and_airport(spark):
     assert_rows(turns, [("X", "B", 1, 1, 1, 15), ("X", "C", 1, 0, 0, 0)])
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_turns_of_a_placeholder_aircraft_are_found_across_blocks(spark):
+    rng = random.Random(1)
+    legs = [(rng.randrange(300), *rng.choices("AB", k=2), n % 40, n % 31) for n in range(900)]
+    flights = [
+        leg(origin, dest, departs, 0) | {"tailnum": "N/A", "depdelay": out, "arrdelay": inbound}
+        for departs, origin, dest, out, inbound in legs
+    ]
+    turns = [(a[2], a[4], b[3]) for a, b in pairwise(sorted(set(legs))) if a[2] == b[1]]
+    expected = []
+    for airport in "AB":
+        own = [turn[1:] for turn in turns if turn[0] == airport]
+        late = [(inbound, out) for inbound, out in own if inbound >= 15]
+        carried, recovered = sum(out >= 15 for _, out in late), sum(a - b for a, b in late)
+        expected.append(("X", airport, len(own), len(late), carried, recovered))
+    assert_rows(delay_carryover(frame(spark, flights)), expected)
+
+
 def test_connections_include_both_limits_and_cross_midnight(spark):
     inbound = leg("A", "HUB", 2100, 2300)
     made = [leg("HUB", "B", 2345, 100), leg("HUB", "B", 2400, 100), leg("HUB", "B", 200, 300, 1)]
@@ -111,6 +140,21 @@ def test_journeys_have_no_limit_on_legs(spark):
     assert_rows(journeys, [(f"S{n}", n, 120 * n - 60) for n in range(1, 10)])
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_crowded_transfer_airport_pairs_no_journeys_with_flights(spark):
+    def clock(minute):
+        return minute // 60 * 100 + minute % 60
+
+    inbound = [leg("A", "HUB", clock(n), clock(n + 60)) for n in range(1200)]
+    outbound = frame(spark, [leg("HUB", "B", clock(n), clock(n + 60)) for n in range(200, 1200)])
+    crowd = outbound.withColumn("flightnum", F.expr("explode(sequence(1000, 1999))"))
+    journeys = fastest_itineraries(frame(spark, inbound).unionByName(crowd), "A")
+    assert_rows(
+        journeys.select("dest", "minutes", "flights"),
+        [("HUB", 60, ["X 0"]), ("B", 165, ["X 135", "X 1000"])],
+    )
+
+
 def check_itineraries(spark, data_dir):
     flights = read_rows(data_dir, "flight_history")
     ((hub, _),) = Counter(origin for origin, _ in brute_force.links_of(flights)).most_common(1)
