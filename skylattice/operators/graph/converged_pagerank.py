@@ -49,7 +49,7 @@ def converged_pagerank(
     settled_change = reset_probability * tolerance / (2 + tolerance)
     flow = RankFlow(graph.routes, reset_probability)
     saves = BatchTable(graph.edges.sparkSession, state_dir, _SAVED_RANKS)
-    resumed_at = done = max(saves.batches(), default=0)
+    resumed_at = done = max(saves.last_batch(), 0)
     saved_ranks = saves.read_batch(done).select("id", "rank")
     ranks = flow.airports.join(saved_ranks, "id", "left").fillna({"rank": 1.0})
     residual_to_beat = math.inf

@@ -30,6 +30,19 @@ def numbered_headers(lines: DataFrame) -> DataFrame:
     return lines.where("line_no = 1").selectExpr("file_id", "line AS header")
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """``file, header`` from ``file, split_start, line`` as it comes from the files.
+
+    A task reads a split in order, so rising ids follow its lines.
+    """
+    return (
+        lines.where("split_start = 0")
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(F.expr("min_by(line, position) AS header"))
+    )
+
+
 def check_lines(lines: DataFrame, headers: DataFrame, file_key: str = "file_id") -> DataFrame:
     """The data lines, with a ``reason`` and ``bad_column`` where they fail.
 
@@ -63,42 +76,51 @@ def check_lines(lines: DataFrame, headers: DataFrame, file_key: str = "file_id")
 
 def with_flight_columns(checked: DataFrame) -> DataFrame:
     """Add the typed flight columns to checked lines; those of a rejected line are null."""
-
-    def value_at(place: Column) -> Column:
-        field = F.get("fields", place)
-        return F.when(~_is_missing(field), field)
-
     typed = (
         f"cast(ordered[{index}] AS {column.dataType.simpleString()}) AS {column.name}"
         for index, column in enumerate(FLIGHTS)
     )
     return (
         checked.withColumn("fields", F.when(F.isnull("reason"), F.split("line", ",")))
-        .withColumn("ordered", F.transform("places", value_at))
+        .withColumn("ordered", values_at("fields", "places"))
         .selectExpr("* EXCEPT (places, fields, ordered)", *typed)
     )
 
 
+def values_at(fields: str, places: str) -> Column:
+    """The array of ``fields`` at ``places``; null for a missing value and for the place -1."""
+
+    def value_at(place: Column) -> Column:
+        field = F.get(fields, place)
+        return F.when(~_is_missing(field), field)
+
+    return F.transform(places, value_at)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not fit: ``file_id, line_no, line, reason, bad_column``."""
     return check_lines(lines, numbered_headers(lines)).where("reason IS NOT NULL").drop("places")
 
 
+def type_rank(field: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the narrowest type for a field; null if it is missing."""
+    rank_of = INFERRED_TYPES.index
+    return (
+        F.when(field.isNull() | _is_missing(field), None)
+        .when(_fits(field, "int"), rank_of("int"))
+        .when(_fits(field, "bigint"), rank_of("bigint"))
+        .when(field.rlike(_DECIMAL), rank_of("double"))
+        .otherwise(rank_of("string"))
+    )
+
+
 def inferred_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each column of each file.
 
     Returns ``file_id, position, column_name, inferred_type, null_values``. Lines with another field
     count than their header are left out, and a column without values is a ``string``.
     """
-    rank_of = INFERRED_TYPES.index
     field = F.col("field")
-    type_rank = (
-        F.when(_is_missing(field), None)
-        .when(_fits(field, "int"), rank_of("int"))
-        .when(_fits(field, "bigint"), rank_of("bigint"))
-        .when(field.rlike(_DECIMAL), rank_of("double"))
-        .otherwise(rank_of("string"))
-    )
     headers = snapshot(numbered_headers(lines).withColumn("names", F.split("header", ",")))
     columns = (
         lines.join(headers.for_join(), "file_id")
@@ -108,12 +130,15 @@ def inferred_types(lines: DataFrame) -> DataFrame:
             "file_id", "posexplode(if(size(fields) = size(names), fields, NULL)) AS (place, field)"
         )
         .groupBy("file_id", "place")
-        .agg(F.max(type_rank).alias("rank"), F.count_if(_is_missing(field)).alias("null_values"))
+        .agg(
+            F.max(type_rank(field)).alias("rank"),
+            F.count_if(_is_missing(field)).alias("null_values"),
+        )
     )
     return (
         headers.frame.selectExpr("file_id", "posexplode(names) AS (place, column_name)")
         .join(columns, ["file_id", "place"], "left")
-        .fillna({"rank": rank_of("string"), "null_values": 0})
+        .fillna({"rank": INFERRED_TYPES.index("string"), "null_values": 0})
         .withColumn("inferred_type", F.get(_texts(INFERRED_TYPES), "rank"))
         .withColumn("position", F.col("place") + 1)
         .select("file_id", "position", "column_name", "inferred_type", "null_values")

@@ -7,7 +7,7 @@ read while a job writes. Each table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from skylattice.sources.files import create_file, list_names
 
+# Markers are filed in folders of this many, so that looking one up never lists them all.
+_COMMITS_PER_FOLDER = 256
+
 
 class BatchTable:
     """An append-only table in which a batch appears whole or not at all.
@@ -35,27 +38,36 @@ class BatchTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
 
-    def batches(self) -> dict[int, str]:
-        """The folder of each committed batch, by number."""
-        markers = (name.split("-") for name in list_names(self._spark, f"{self._path}/_commits"))
-        return {int(number): self._folder(int(number), attempt) for number, attempt in markers}
+    def last_batch(self) -> int:
+        """The greatest committed number, or -1."""
+        shelves = list_names(self._spark, f"{self._path}/_commits")
+        filled = (self._shelf(shelf) for shelf in sorted(map(int, shelves), reverse=True))
+        return max(next(filter(None, filled), [-1]))
+
+    def is_committed(self, number: int) -> bool:
+        return number in self._shelf(number // _COMMITS_PER_FOLDER)
 
     def append(self, rows: DataFrame, number: int) -> bool:
         """Store batch ``number`` unless it is committed already; return whether it was stored."""
-        if number in self.batches():
+        if self.is_committed(number):
             return False
-        attempt = uuid.uuid4().hex
+        attempt, shelf = uuid.uuid4().hex, number // _COMMITS_PER_FOLDER
         writer = rows.select(*self._schema.names).write
         writer.parquet(self._folder(number, attempt), partitionBy=self._partition_by or None)
-        create_file(self._spark, f"{self._path}/_commits/{number}-{attempt}")
+        create_file(self._spark, f"{self._path}/_commits/{shelf}/{number}-{attempt}")
         return True
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the committed batches from ``first`` to ``last``, with their ``batch``."""
+        return self.read_batches(range(first, (self.last_batch() if last is None else last) + 1))
+
+    def read_batches(self, numbers: Collection[int]) -> DataFrame:
+        """The rows of the committed ones among ``numbers``, with their ``batch``."""
         folders = [
             folder
-            for number, folder in self.batches().items()
-            if number >= first and (last is None or number <= last)
+            for shelf in {number // _COMMITS_PER_FOLDER for number in numbers}
+            for number, folder in self._shelf(shelf).items()
+            if number in numbers
         ]
         schema = StructType([*self._schema]).add("batch", "long").add("attempt", "string")
         if folders:
@@ -66,12 +78,87 @@ class BatchTable:
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows of one batch; none if it is not committed."""
-        return self.read(number, number).drop("batch")
+        return self.read_batches([number]).drop("batch")
+
+    def _shelf(self, shelf: int) -> dict[int, str]:
+        """The data folder of each batch in one folder of markers, by number."""
+        names = list_names(self._spark, f"{self._path}/_commits/{shelf}")
+        markers = (name.split("-") for name in names)
+        return {int(number): self._folder(int(number), attempt) for number, attempt in markers}
 
     def _folder(self, number: int, attempt: str) -> str:
         return f"{self._path}/batch={number}/attempt={attempt}"
 
 
+class DayTable:
+    """A batch table with an integer column ``day``, of which single days can be read cheaply.
+
+    ``_days/<day>`` has a marker for each batch that holds rows of that day. Once a day is spread
+    over ``max_parts`` batches, the next one stores all its rows again and replaces them. Reading a
+    day thus opens at most that many folders, however old the table is.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, max_parts: int = 16
+    ) -> None:
+        self._spark, self._path, self._max_parts = spark, path, max_parts
+        self._columns = schema.names
+        stored = StructType([*schema]).add("carried", "boolean").add("week", "integer")
+        self._batches = BatchTable(spark, path, stored, ["week"])
+
+    def last_batch(self) -> int:
+        return self._batches.last_batch()
+
+    def append(self, rows: DataFrame, number: int, days: Iterable[int]) -> None:
+        """Store batch ``number``, all of whose rows lie on ``days``, unless it is committed."""
+        if self._batches.is_committed(number):
+            return
+        crowded = []
+        for day in days:
+            whole = len(self._parts(day, number - 1)) >= self._max_parts
+            crowded += [day] * whole
+            # A repeated attempt writes the same markers, and they count only once it commits.
+            marker = f"{number}-{'whole' if whole else 'part'}"
+            if marker not in self._markers(day):
+                create_file(self._spark, f"{self._path}/_days/{day}/{marker}")
+        stored = (
+            rows.selectExpr(*self._columns, "false AS carried")
+            .union(self.read(crowded, number - 1).selectExpr("*", "true"))
+            .withColumn("week", F.expr("int(day div 7)"))
+        )
+        self._batches.append(stored.sortWithinPartitions("week", "day"), number)
+
+    def read(self, days: Iterable[int] | None = None, last: int | None = None) -> DataFrame:
+        """The rows of ``days`` as of the committed batch ``last``; by default all there are."""
+        last = self.last_batch() if last is None else last
+        if days is None:
+            days = map(int, list_names(self._spark, f"{self._path}/_days"))
+        parts = {day: numbers for day in days if (numbers := self._parts(day, last))}
+        rows = self._batches.read_batches({number for each in parts.values() for number in each})
+        if parts:
+            firsts = ", ".join(f"{day}, {numbers[0]}" for day, numbers in parts.items())
+            wanted = ", ".join(map(str, parts))
+            weeks = ", ".join({f"{day} div 7" for day in parts})
+            rows = rows.where(
+                f"week IN ({weeks}) AND day IN ({wanted}) AND batch >= map({firsts})[day]"
+            )
+        return rows.select(*self._columns)
+
+    def read_batch(self, number: int) -> DataFrame:
+        """The rows that batch ``number`` added."""
+        return self._batches.read_batch(number).where("NOT carried").select(*self._columns)
+
+    def _markers(self, day: int) -> list[str]:
+        return list_names(self._spark, f"{self._path}/_days/{day}")
+
+    def _parts(self, day: int, last: int) -> list[int]:
+        """The batches up to ``last`` that hold the day's current rows, in order."""
+        markers = (name.split("-") for name in self._markers(day))
+        kinds = {int(number): kind for number, kind in markers if int(number) <= last}
+        first = max((number for number, kind in kinds.items() if kind == "whole"), default=0)
+        return sorted(number for number in kinds if number >= first)
+
+
 class UpsertTable:
     """A table whose batches hold changes, which ``merge`` folds into the current rows.
 
@@ -101,5 +188,6 @@ class UpsertTable:
         return self._merge(self._since_compaction())
 
     def _since_compaction(self) -> DataFrame:
-        whole = (number for number in self._batches.batches() if number % self._compact_every == 0)
-        return self._batches.read(first=max(whole, default=0))
+        last = self._batches.last_batch()
+        due = range(last - last % self._compact_every, 0, -self._compact_every)
+        return self._batches.read(next(filter(self._batches.is_committed, due), 0), last)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from skylattice.sources.text_files import located
+
 # Spark skips files a week older than the newest one. A delivery may keep its old timestamps.
 _MAX_FILE_AGE = "36500d"
 
@@ -25,16 +27,5 @@ def stream_parquet(
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the text files that land in ``folder``: ``file, split_start, line``.
-
-    A large file is read in several splits; ``split_start`` is the byte offset of a line's split.
-    """
-    return (
-        _watch(spark, files_per_batch)
-        .text(folder)
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split_start",
-            "value AS line",
-        )
-    )
+    """The lines of the text files that land in ``folder``, as in ``text_files.located``."""
+    return located(_watch(spark, files_per_batch).text(folder))

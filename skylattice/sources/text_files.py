@@ -12,3 +12,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, recursiveFileLookup=True)
     return files.selectExpr("_metadata.file_path AS file", "value AS line")
+
+
+def located(text: DataFrame) -> DataFrame:
+    """``file, split_start, line`` for the rows of Spark's text source.
+
+    A large file is read in several splits; ``split_start`` is the byte offset of a line's split.
+    """
+    return text.selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split_start", "value AS line"
+    )

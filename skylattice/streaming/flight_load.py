@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from skylattice.operators.quality.csv_lines import check_lines, with_flight_columns
+from skylattice.operators.quality.csv_lines import check_lines, first_lines, with_flight_columns
 from skylattice.sources.batch_table import BatchTable
 from skylattice.sources.schemas import FLIGHT_COLUMNS, FLIGHTS
-from skylattice.streaming.job import StreamJob
+from skylattice.streaming.job import StreamJob, held_in_memory
 
 _REJECT_COLUMNS = ("line", "reason", "bad_column")
 _RECORDS = StructType(
@@ -30,12 +30,12 @@ class FlightLoad(StreamJob):
         self._records = BatchTable(spark, f"{folder}/records", _RECORDS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._files.append(_first_lines(batch), number)
-        checked = check_lines(batch.select("file", "line"), self._files.read_batch(number), "file")
-        line_if_rejected = F.expr("if(reason IS NULL, NULL, line)")
-        self._records.append(
-            with_flight_columns(checked).withColumn("line", line_if_rejected), number
-        )
+        with held_in_memory(batch) as lines:
+            self._files.append(first_lines(lines), number)
+            headers = self._files.read_batch(number)
+            typed = with_flight_columns(check_lines(lines.select("file", "line"), headers, "file"))
+            line_if_rejected = F.expr("if(reason IS NULL, NULL, line)")
+            self._records.append(typed.withColumn("line", line_if_rejected), number)
 
     def result(self) -> DataFrame:
         """The loaded flights, each with the ``file`` it came from."""
@@ -47,14 +47,4 @@ class FlightLoad(StreamJob):
 
     def loaded_files(self) -> DataFrame:
         """The record of completely loaded files: ``file, header, batch``."""
-        return self._files.read(last=max(self._records.batches(), default=-1))
-
-
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """``file, header``. A task reads a split in order, so rising ids follow its lines."""
-    return (
-        lines.where("split_start = 0")
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.expr("min_by(line, position) AS header"))
-    )
+        return self._files.read(last=self._records.last_batch())

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from skylattice.sources.batch_table import BatchTable
+from skylattice.plans.skew import rows_per_slice, tiled_join
+from skylattice.sources.batch_table import DayTable
 from skylattice.sources.schemas import FLIGHT_KEY
 from skylattice.streaming.job import StreamJob
 from skylattice.streaming.report_archive import ReportArchive
 
+_MATCHES = "departure_id bigint, arrival_id bigint, minutes_apart int, day int"
+
 
 class FlightMatching(StreamJob):
     """Pairs each departure with every arrival of the same flight issued 0 to 24 hours later.
@@ -21,47 +27,51 @@ class FlightMatching(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._archive = ReportArchive(spark, folder, FLIGHT_KEY)
-        self._matches = BatchTable(
-            spark, f"{folder}/matches", "departure_id bigint, arrival_id bigint, minutes_apart int"
-        )
+        self._matches = DayTable(spark, f"{folder}/matches", StructType.fromDDL(_MATCHES))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("kind IN ('departure', 'arrival')")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._archive.store(batch, number)
+        touched = self._archive.add(batch, number)
+        days = {day + step for day in touched for step in (-1, 0, 1)}
         new = self._archive.new_reports(number)
-        earlier = self._archive.earlier_reports(number, near=new, days=1)
-        matches = _match(new, new.union(earlier)).union(_match(earlier, new))
-        self._matches.append(matches, number)
+        earlier = self._archive.earlier_reports(number, days)
+        matches = match_reports(new, new.union(earlier)).union(match_reports(earlier, new))
+        self._matches.append(matches, number, days)
 
     def result(self) -> DataFrame:
         """``departure_id, arrival_id, minutes_apart``; nulls for a departure without an arrival."""
-        finished = max(self._matches.batches(), default=-1)
+        finished = self._matches.last_batch()
         departures = self._archive.reports(last=finished).where("kind = 'departure'")
-        matches = self._matches.read(last=finished).drop("batch")
+        matches = self._matches.read(last=finished).drop("day")
         return departures.selectExpr("report_id AS departure_id").join(
             matches, "departure_id", "left"
         )
 
 
-def _match(departures_from: DataFrame, arrivals_from: DataFrame) -> DataFrame:
-    """Join on the flight and the arrival's day, so a much reused key meets only nearby reports."""
+def match_reports(departures_from: DataFrame, arrivals_from: DataFrame) -> DataFrame:
+    """The matches between two sets of distinct reports, each with the ``day`` of its arrival.
+
+    Reports meet by flight and day. A key that very many of them share is joined in tiles.
+    """
     departures = departures_from.where("kind = 'departure'").selectExpr(
         *FLIGHT_KEY,
         "report_id AS departure_id",
         "reported_at AS departed_at",
-        "explode(array(report_day, report_day + 1)) AS day",
+        "explode(array(day, day + 1)) AS day",
     )
     arrivals = arrivals_from.where("kind = 'arrival'").selectExpr(
-        *FLIGHT_KEY, "report_id AS arrival_id", "reported_at AS arrived_at", "report_day AS day"
+        *FLIGHT_KEY, "report_id AS arrival_id", "reported_at AS arrived_at", "day"
     )
+    side = math.isqrt(rows_per_slice(arrivals.sparkSession))
     return (
-        departures.join(arrivals, [*FLIGHT_KEY, "day"])
+        tiled_join(departures, arrivals, [*FLIGHT_KEY, "day"], side)
         .where("arrived_at - departed_at BETWEEN INTERVAL '0' HOUR AND INTERVAL '24' HOUR")
         .selectExpr(
             "departure_id",
             "arrival_id",
             "int((arrived_at - departed_at) div INTERVAL '1' MINUTE) AS minutes_apart",
+            "day",
         )
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,15 @@ from skylattice.sources.files import list_names
 _CHECKPOINT = "checkpoint"
 
 
+@contextmanager
+def held_in_memory(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch that several steps can use while its files are read only once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 class StreamJob(ABC):
     """A restartable job whose checkpoint and tables all lie under ``folder``.
 

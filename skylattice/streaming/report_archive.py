@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skylattice.sources.batch_table import BatchTable
+from skylattice.sources.batch_table import DayTable
 from skylattice.sources.schemas import FLIGHT_COLUMNS, FLIGHTS, REPORT_ENVELOPE
-from skylattice.streaming.job import StreamJob
+from skylattice.streaming.job import StreamJob, held_in_memory
 
 LATE_AFTER = "INTERVAL '1' HOUR"
 
@@ -32,21 +31,27 @@ class ReportArchive(StreamJob):
         schema = (
             StructType([*REPORT_ENVELOPE, *(FLIGHTS[name] for name in flight_columns)])
             .add("late", "boolean")
-            .add("report_day", "integer")
-            .add("report_month", "date")
+            .add("day", "integer")
         )
-        self._reports = BatchTable(spark, f"{folder}/reports", schema, ["report_month"])
+        self._reports = DayTable(spark, f"{folder}/reports", schema)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        reports = batch.selectExpr(
+        self.add(batch, number)
+
+    def add(self, batch: DataFrame, number: int) -> list[int]:
+        """Archive the batch's new reports; return the days since 1970 that the batch touches."""
+        marked = batch.selectExpr(
             "*",
             f"received_at - reported_at > {LATE_AFTER} AS late",
-            "unix_date(date(reported_at)) AS report_day",
-            "trunc(date(reported_at), 'month') AS report_month",
+            "unix_date(date(reported_at)) AS day",
         )
-        seen = self.earlier_reports(number, near=reports).select("report_id")
-        fresh = reports.dropDuplicates(["report_id"]).join(seen, "report_id", "anti")
-        self._reports.append(fresh.sortWithinPartitions("report_month", "report_day"), number)
+        with held_in_memory(marked) as reports:
+            # The calendar bounds the distinct days, whatever the size of the batch.
+            days = reports.selectExpr("collect_set(day)").first()[0]
+            seen = self.earlier_reports(number, days).select("report_id")
+            fresh = reports.dropDuplicates(["report_id"]).join(seen, "report_id", "anti")
+            self._reports.append(fresh, number, days)
+        return days
 
     def result(self) -> DataFrame:
         """Every report once, with all its columns and ``late``."""
@@ -54,24 +59,12 @@ class ReportArchive(StreamJob):
 
     def reports(self, last: int | None = None) -> DataFrame:
         """The reports of all batches, or of those up to number ``last``."""
-        return self._reports.read(last=last).drop("report_day", "report_month", "batch")
+        return self._reports.read(last=last).drop("day")
 
     def new_reports(self, number: int) -> DataFrame:
-        """The reports that batch ``number`` was the first to deliver."""
+        """The reports that batch ``number`` was the first to deliver, with their ``day``."""
         return self._reports.read_batch(number)
 
-    def earlier_reports(self, number: int, near: DataFrame, days: int = 0) -> DataFrame:
-        """Reports from before batch ``number``, issued within ``days`` days of one in ``near``."""
-        earlier = self._reports.read(last=number - 1).drop("batch")
-        if number == 0:
-            return earlier
-        around = f"explode(sequence(report_day - {days:d}, report_day + {days:d})) AS day"
-        # Two short lists: the calendar bounds the distinct days, whatever the size of the batch.
-        wanted_days, wanted_months = (
-            near.selectExpr(around)
-            .selectExpr("collect_set(day)", "collect_set(trunc(date_from_unix_date(day), 'month'))")
-            .first()
-        )
-        return earlier.where(F.col("report_month").isin(wanted_months)).where(
-            f"report_day IN ({', '.join(map(str, wanted_days)) or 'NULL'})"
-        )
+    def earlier_reports(self, number: int, days: Iterable[int]) -> DataFrame:
+        """The reports from before batch ``number`` that were issued on ``days``."""
+        return self._reports.read(days, number - 1)

@@ -52,7 +52,7 @@ def test_converged_pagerank_solves_the_linear_system(spark, request, tables):
 
 def test_converged_pagerank_resumes_from_its_last_save(spark, tmp_path):
     def saves():
-        return sorted(path.name for path in (tmp_path / "_commits").glob("[0-9]*"))
+        return sorted(path.name for path in (tmp_path / "_commits").glob("*/[0-9]*"))
 
     with pytest.raises(NotConverged):
         converged_pagerank(graph_of(spark, FED_RING), str(tmp_path), max_iterations=1)

@@ -13,7 +13,7 @@ from skylattice.sources.landing import stream_lines, stream_parquet
 from skylattice.sources.schemas import BOOK_LINES, FLIGHTS, REPORTS
 from skylattice.streaming.aircraft_sessions import AircraftSessions
 from skylattice.streaming.flight_load import FlightLoad
-from skylattice.streaming.flight_matching import FlightMatching
+from skylattice.streaming.flight_matching import FlightMatching, match_reports
 from skylattice.streaming.report_archive import ReportArchive
 from skylattice.streaming.totals import AirportDegrees, KeywordWatch, MonthlyTraffic
 from tests.compare import assert_rows, rows_of
@@ -106,6 +106,29 @@ def test_the_archive_keeps_each_report_once_and_whole(spark, feed):
     assert_rows(archive, [(*row, row[0] == 2) for row in reports])
 
 
+def test_an_old_archive_opens_no_more_folders_and_knows_its_first_report(spark, tmp_path):
+    archive, opened = ReportArchive(spark, str(tmp_path), []), []
+    first = report(0, "departure", at(0))
+    for number in range(36):
+        batch = frame(spark, [first, report(number, "departure", at(6 * number))], REPORTS)
+        files = archive.earlier_reports(number, archive.add(batch, number)).inputFiles()
+        opened.append(len({name.split("/attempt")[0] for name in files}))
+    assert max(opened[18:]) <= max(opened[:18]) + 3
+    assert_rows(archive.result().select("report_id"), zip(range(36)))
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_many_reports_of_one_flight_are_matched_in_many_tasks(spark):
+    crowd = [report(n, "arrival" if n % 2 else "departure", at(n / 100)) for n in range(80)]
+    reports = frame(spark, crowd, REPORTS).selectExpr("*", "0 AS day")
+    matches = match_reports(reports, reports).selectExpr("*", "spark_partition_id() AS task")
+    rows = matches.collect()
+    assert_rows(
+        [row[:2] for row in rows], [(a, b) for a in range(0, 80, 2) for b in range(a + 1, 80, 2)]
+    )
+    assert len({row.task for row in rows}) == 8
+
+
 def test_a_late_report_completes_a_match(feed):
     first = [
         report(1, "departure", at(0)),
