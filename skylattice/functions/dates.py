@@ -11,6 +11,7 @@ MINUTES_PER_DAY = 1440
 def flight_date() -> Column:
     """The date named by ``year``, ``month`` and ``dayofmonth``; null if there is no such day.
 
+    Years run from 1 to 9999, the range of Spark's dates; any other year names no day either.
     The parts are checked first because ``make_date`` fails the job on 30 February in ANSI mode.
     """
     return F.expr(

@@ -5,12 +5,10 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skylattice.functions.dates import flight_date, is_clock
-from skylattice.plans.lineage import as_table
-from skylattice.plans.parallel import run_together
 from skylattice.sources.schemas import FIRST_YEAR, LAST_YEAR
 
 ANY_RULE = "any"
@@ -43,25 +41,29 @@ def breaches() -> dict[str, Column]:
 
 
 def audit_flights(flights: DataFrame, output: str) -> DataFrame:
-    """Split the flights into the new tables ``sound`` and ``quarantine`` under ``output``.
+    """Store the flights in the new folder ``output``, apart by ``verdict``: sound or quarantine.
 
-    Quarantined records get a ``broken_rules`` list. Returns ``rule, failed, checked`` for every
-    rule and for ``any``, counted from the stored tables.
+    Each record gets the list of its ``broken_rules``. Returns ``rule, failed, checked`` for every
+    rule and for ``any``, counted while writing, so the flights are read once.
     """
     rules = breaches()
-    doubtful = reduce(or_, rules.values())
-    broken = F.array_compact(F.array(*(F.when(breach, name) for name, breach in rules.items())))
-    sound, quarantine = run_together(
-        flights.sparkSession,
-        lambda: as_table(flights.where(~doubtful), f"{output}/sound"),
-        lambda: as_table(
-            flights.where(doubtful).withColumn("broken_rules", broken), f"{output}/quarantine"
-        ),
-    )
-    failures = [f"'{name}', count_if(array_contains(broken_rules, '{name}'))" for name in rules]
-    failures.append(f"'{ANY_RULE}', count(broken_rules)")
-    return (
-        quarantine.unionByName(sound, allowMissingColumns=True)
-        .selectExpr(f"map({', '.join(failures)}) AS failures", "count(*) AS checked")
-        .selectExpr("explode(failures) AS (rule, failed)", "checked")
+    broken = F.array_compact(F.array(*(F.when(F.col(name), name) for name in rules)))
+    counted = Observation()
+    (
+        flights.withColumns(rules)
+        .withColumn(ANY_RULE, reduce(or_, map(F.col, rules)))
+        .observe(
+            counted,
+            F.count("*").alias("checked"),
+            *(F.count_if(name).alias(name) for name in (*rules, ANY_RULE)),
+        )
+        .select(
+            *flights.columns,
+            broken.alias("broken_rules"),
+            F.when(F.col(ANY_RULE), "quarantine").otherwise("sound").alias("verdict"),
+        )
+        .write.parquet(output, partitionBy="verdict")
     )
+    counts = counted.get
+    rows = (f"('{name}', {counts[name]}L, {counts['checked']}L)" for name in (*rules, ANY_RULE))
+    return flights.sparkSession.sql(f"VALUES {', '.join(rows)} AS audit(rule, failed, checked)")

@@ -18,10 +18,15 @@ def refilings(flights: DataFrame) -> DataFrame:
     A flight is a date, carrier, number and origin; records that lack one of these are left out.
     Of the ``records``, one each stands for the ``flights``. The others are ``exact_repeats`` of a
     record or ``revisions`` that differ from all others in some value.
+
+    The filings of one flight are told apart by a 64-bit hash, so their values are not shuffled.
     """
+    values = [name for name in flights.columns if name not in FLIGHT_KEY]
+    # A hash skips nulls, so it is also told where they are.
+    version = F.xxhash64(*values, *map(F.isnull, values))
     return (
         flights.dropna(subset=FLIGHT_KEY)
-        .groupBy(*flights.columns)
+        .groupBy(*FLIGHT_KEY, version)
         .count()
         .groupBy(*FLIGHT_KEY)
         .agg(F.sum("count").alias("records"), F.count("*").alias("versions"))

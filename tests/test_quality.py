@@ -38,6 +38,16 @@ def test_each_rejected_line_gets_its_first_reason(spark):
     assert {row.line: (row.reason, row.bad_column) for row in result.collect()} == rejected
 
 
+@pytest.mark.parametrize("width", [200, 201, 3000])
+def test_wide_files_are_checked_like_narrow_ones(spark, width):
+    header, start = "".join(f"c{n}," for n in range(width - 1)) + "Year", "x," * (width - 1)
+    lines = csv_file(spark, header, start + "2003", start + "3.5", start + "1,2", start[:-1])
+    assert_rows(
+        rejected_lines(lines).select("line_no", "reason", "bad_column"),
+        [(3, "bad_integer", "year"), (4, "too_many_fields", None), (5, "too_few_fields", None)],
+    )
+
+
 def test_lines_of_a_file_without_header_are_rejected(spark):
     lines = csv_file(spark, "Year", "", first_line_no=2)
     assert rows_of(rejected_lines(lines)) == [(1, 2, "Year", "no_header", None)]
@@ -67,20 +77,21 @@ def test_audit_stores_every_record_once_with_its_rules(spark, tmp_path):
         ("bad_flag", "bad_cancellation_code"): {"cancelled": 1, "diverted": 2},
     }
     flights = frame(spark, [SOUND, SOUND, *(SOUND | change for change in broken.values())])
-    summary = audit_flights(flights, str(tmp_path))
+    summary = audit_flights(flights, f"{tmp_path}/audit")
 
     assert_rows(summary, [("any", 5, 7), *((rule, 1, 7) for rules in broken for rule in rules)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/sound"), rows_of(flights)[:2])
-    quarantined = [(*record, rules) for record, rules in zip(rows_of(flights)[2:], broken)]
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), quarantined)
+    records = [(*record, rules) for record, rules in zip(rows_of(flights), [(), (), *broken])]
+    assert_rows(spark.read.parquet(f"{tmp_path}/audit/verdict=sound"), records[:2])
+    assert_rows(spark.read.parquet(f"{tmp_path}/audit/verdict=quarantine"), records[2:])
     with pytest.raises(AnalysisException, match="already exists"):
-        audit_flights(flights, str(tmp_path))
+        audit_flights(flights, f"{tmp_path}/audit")
 
 
 def test_refilings_tell_repeats_from_revisions(spark):
     filed = SOUND | {"uniquecarrier": "X", "flightnum": 1}
-    records = [filed, filed, filed, filed | {"arrdelay": 5}, filed | {"flightnum": 2}, SOUND]
-    assert rows_of(refilings(frame(spark, records))) == [("X", 2004, 1, 5, 2, 2, 1)]
+    revised = [filed | {"arrdelay": 5}, filed | {"depdelay": 5}]
+    records = [filed, filed, filed, *revised, filed | {"flightnum": 2}, SOUND]
+    assert rows_of(refilings(frame(spark, records))) == [("X", 2004, 1, 6, 2, 2, 2)]
 
 
 def test_the_usual_distance_is_the_commonest_of_both_directions(spark):
