@@ -15,8 +15,8 @@ def forecast_traffic(
     month: int,
     horizon: int = 3,
     *,
-    memory: float = 0.75,
-    prior_movements: float = 15.0,
+    memory: float = 0.5,
+    prior_movements: float = 30.0,
 ) -> DataFrame:
     """Forecast ``horizon`` months from ``year``-``month`` on, using only earlier flights.
 
@@ -26,7 +26,8 @@ def forecast_traffic(
     An airport's seasonal factor is that of the whole network, corrected by how far the airport
     itself was above or below it in that calendar month. ``prior_movements`` is added to both sides
     of that ratio, so small airports stay near the network's season. The level is the airport's
-    traffic net of its season, with each month weighing ``memory`` times the month after it.
+    traffic net of its season, with each month weighing ``memory`` times the month after it. The
+    defaults were chosen on forecasts for January to September 2004 of the sample history.
     """
     if not 1 <= month <= 12 or horizon < 1 or not 0 < memory <= 1 or prior_movements <= 0:
         raise ValueError("need a month of 1-12, memory in (0, 1] and a positive horizon and prior")
