@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.catalog import QUERIES
-from skylattice.jobs import flight_report, graph_report, text_report
+from skylattice.jobs import csv_load, flight_report, graph_report, text_report
+from skylattice.jobs.sections import print_table
+from skylattice.plans.folders import intermediates_released
 from skylattice.session import build_session
 from skylattice.sources import schemas
 from skylattice.sources.landing import stream_lines, stream_parquet
@@ -44,11 +46,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "stream" and (args.job == "keyword-watch") != bool(args.search_words):
         parser.error("--search-words is needed by keyword-watch, and only there")
 
-    result = args.run(build_session(f"skylattice {args.command}", args.master), args)
-    if args.output:
-        result.write.parquet(args.output)
-    elif args.command in ("query", "stream"):
-        result.show(truncate=60)
+    spark = build_session(f"skylattice {args.command}", args.master)
+    with intermediates_released(spark):
+        result = args.run(spark, args)
+        if args.output:
+            result.write.parquet(args.output)
+        elif args.command == "load-csv":
+            print_table("Loaded columns", result.columns, result.toLocalIterator())
+        elif args.command in ("query", "stream"):
+            result.show(truncate=60)
 
 
 def _stores_tables(name: str) -> bool:
@@ -56,17 +62,21 @@ def _stores_tables(name: str) -> bool:
 
 
 def _run_flight_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return flight_report.run(spark, args.path, multiline=args.multiline)
+    return flight_report.run(spark, args.path, multiline=args.multiline, rejects=args.rejects)
 
 
 def _run_graph_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return graph_report.run(spark, args.path, multiline=args.multiline)
+    return graph_report.run(spark, args.path, multiline=args.multiline, rejects=args.rejects)
 
 
 def _run_text_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return text_report.run(spark, args.path, args.keyword)
 
 
+def _run_csv_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return csv_load.run(spark, args.path, args.folder)
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = {"output": args.store} if args.store else {}
     return QUERIES[args.name](spark, args.data_dir, **options)
@@ -106,11 +116,16 @@ def _parser() -> argparse.ArgumentParser:
         report = command(name, run, summary)
         report.add_argument("path", help="flight CSV file, folder or pattern")
         report.add_argument("--multiline", action="store_true", help="allow line ends in quotes")
+        report.add_argument("--rejects", help="new folder for damaged lines and their reasons")
 
     text = command("text-report", _run_text_report, "line, token and keyword counts of text files")
     text.add_argument("path", help="UTF-8 text file, folder or pattern")
     text.add_argument("keyword")
 
+    load = command("load-csv", _run_csv_load, "load CSV files into one table with inferred types")
+    load.add_argument("path", help="CSV file, folder or pattern")
+    load.add_argument("folder", help="new folder for the table and the quarantine")
+
     query = command("query", _run_query, "run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data_dir")

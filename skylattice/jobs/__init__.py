@@ -1 +1 @@
-"""Report programs that go from raw files to printed results. Each has a ``run(spark, path)``."""
+"""Programs that go from raw files to reports or tables. Each has a ``run(spark, path, ...)``."""

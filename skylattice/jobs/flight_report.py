@@ -4,26 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylattice.jobs.sections import Section, combine, print_sections
+from skylattice.jobs.sections import Section, combine, print_rejects, print_sections
 from skylattice.operators.traffic import monthly, routes
 from skylattice.operators.traffic.counting import weekly_rollup
 from skylattice.plans.lineage import as_table
 from skylattice.plans.ranking import nulls_last
-from skylattice.sources.flight_csv import read_flight_csv
+from skylattice.sources.flight_csv import scan_flight_csv, set_rejects_aside
+from skylattice.sources.schemas import NETWORK_COLUMNS
 
 COLUMNS = {"month": "int", "airport": "string", "dest": "string", "value": "bigint"}
 
 
-def run(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+def run(
+    spark: SparkSession, path: str, *, multiline: bool = False, rejects: str | None = None
+) -> DataFrame:
     """Print the report for the flight CSV files at ``path``.
 
     Returns it as ``section, month, airport, dest, value``, with nulls where a section has no use
-    for a column. The files are parsed once, into a weekly roll-up that serves all eight sections.
+    for a column. The files are parsed once, and a weekly roll-up serves all eight sections.
+    Damaged lines are counted and stored apart, in the new folder ``rejects`` if one is named.
     """
-    flights = read_flight_csv(spark, path, multiline=multiline)
-    sections = _sections(as_table(weekly_rollup(flights)))
+    scanned = scan_flight_csv(spark, path, multiline=multiline)
+    load = set_rejects_aside(scanned, NETWORK_COLUMNS, rejects)
+    sections = _sections(as_table(weekly_rollup(load.flights)))
     report = combine(sections, COLUMNS)
     print_sections(report, sections)
+    print_rejects(load)
     return report
 
 

@@ -4,32 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylattice.jobs.sections import Section, combine, print_sections, print_table
+from skylattice.jobs.sections import Section, combine, print_rejects, print_sections, print_table
 from skylattice.operators.graph.communities import label_propagation
 from skylattice.operators.graph.components import strong_components
 from skylattice.operators.graph.degrees import degrees
 from skylattice.operators.graph.model import LONG_HAUL_MILES, FlightGraph, ranked
-from skylattice.operators.graph.triangles import (
-    shortest_on_cycles,
-    triangle_total,
-    triangles_per_cycle,
-)
-from skylattice.plans.lineage import as_table, checkpoint
+from skylattice.operators.graph.triangles import count_per_cycle, shortest_on_cycles, triangle_total
+from skylattice.plans.lineage import checkpoint
 from skylattice.plans.parallel import run_together
-from skylattice.sources.flight_csv import read_flight_csv
+from skylattice.sources.flight_csv import scan_flight_csv, set_rejects_aside
 from skylattice.sources.schemas import NETWORK
 
 COLUMNS = {"airport": "string", "label": "string", "value": "double"}
 
 
-def run(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+def run(
+    spark: SparkSession, path: str, *, multiline: bool = False, rejects: str | None = None
+) -> DataFrame:
     """Print the report, with example flights and round trips, for the CSV files at ``path``.
 
     Returns it as ``section, airport, label, value``, with nulls where a section has no use for a
-    column. The files are parsed once, and the analyses run side by side.
+    column. The files are parsed once, and the analyses run side by side. Damaged lines are counted
+    and stored apart, in the new folder ``rejects`` if one is named.
     """
-    flights = read_flight_csv(spark, path, NETWORK, multiline=multiline)
-    graph = FlightGraph(as_table(FlightGraph.from_flights(flights).edges))
+    scanned = scan_flight_csv(spark, path, NETWORK, multiline=multiline)
+    load = set_rejects_aside(scanned, NETWORK.names, rejects)
+    graph = FlightGraph.from_flights(load.flights)
     routes = graph.routes
     airports, labels, components, (triangle_count, some_triangles) = run_together(
         spark,
@@ -61,12 +61,13 @@ def run(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame
         ("Five of the round trips", some_triangles),
     ):
         print_table(caption, examples.columns, examples.collect())
+    print_rejects(load)
     return report
 
 
 def _round_trips(graph: FlightGraph) -> tuple[DataFrame, DataFrame]:
     """The number of triangles, and five of them."""
-    cycles = checkpoint(triangles_per_cycle(graph, "double"))
+    cycles = checkpoint(count_per_cycle(graph))
     return triangle_total(cycles), checkpoint(shortest_on_cycles(graph.edges, cycles.limit(5), 5))
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, groupby, islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.plans.lineage import checkpoint
+from skylattice.sources.flight_csv import CsvLoad
 
-MAX_PRINTED_ROWS = 500
+# Columns are as wide as their cells in this many rows; a longer cell further down juts out.
+_ALIGNED_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -45,31 +48,35 @@ def combine(sections: Sequence[Section], types: dict[str, str]) -> DataFrame:
     return checkpoint(reduce(DataFrame.union, map(widened, sections)))
 
 
-def print_sections(
-    report: DataFrame, sections: Sequence[Section], max_rows: int = MAX_PRINTED_ROWS
-) -> None:
-    """Print each section of a combined report; one with over ``max_rows`` rows says so."""
+def print_sections(report: DataFrame, sections: Sequence[Section]) -> None:
+    """Print every row of a combined report. Spark sorts them and sends a partition at a time."""
+    number = F.array_position(F.lit([section.name for section in sections]), F.col("section"))
     order = [key for section in sections for key in _print_order(section)]
-    place = F.row_number().over(Window.partitionBy("section").orderBy(*order))
-    shown = report.withColumn("place", place).where(f"place <= {max_rows + 1:d}").collect()
-    shown.sort(key=lambda row: row.place)
+    groups = groupby(report.orderBy(number, *order).toLocalIterator(), lambda row: row.section)
+    name, rows = next(groups, (None, ()))
     for section in sections:
-        rows = [row for row in shown if row.section == section.name]
-        values = ([row[name] for name in section.columns] for row in rows[:max_rows])
+        own_rows = rows if name == section.name else ()
+        values = ([row[column] for column in section.columns] for row in own_rows)
         print_table(section.caption, list(section.columns.values()), values)
-        if len(rows) > max_rows:
-            print(f"  (only the first {max_rows} rows are printed; the result table has them all)")
+        if name == section.name:
+            name, rows = next(groups, (None, ()))
 
 
 def print_table(caption: str, header: Sequence[str], rows: Iterable[Sequence[object]]) -> None:
-    """Print a caption and its rows in aligned columns."""
-    cells = [header, *(list(map(_cell, row)) for row in rows)]
-    widths = [max(map(len, column)) for column in zip(*cells)]
+    """Print a caption and any number of rows in aligned columns."""
+    cells = (list(map(_cell, row)) for row in rows)
+    first = [header, *islice(cells, _ALIGNED_ROWS)]
+    widths = [max(map(len, column)) for column in zip(*first)]
     print(f"\n{caption}")
-    for row in cells:
+    for row in chain(first, cells):
         print("  " + "  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip())
 
 
+def print_rejects(load: CsvLoad) -> None:
+    """Say how many damaged lines a report left out, and where they are."""
+    print_table("Rejected CSV lines", ["lines", "stored_in"], [(load.rejected, load.rejects_path)])
+
+
 def _cell(value: object) -> str:
     if isinstance(value, float):
         return f"{value:.0f}" if value.is_integer() else f"{value:.6g}"

@@ -5,12 +5,18 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+from skylattice.sources.files import remove_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_blocks: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -34,6 +40,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A new folder for a table that is of no use once its job has ended."""
+    folder = new_folder(spark, "table")
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def intermediates_released(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that any thread of this process writes during the block.
+
+    Results may still read from them, so store or fetch those inside the block.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_blocks.pop():
+            remove_folder(spark, folder)
+
+
 def _lies_in(qualified: str, folder: str) -> bool:
     """Whether a full URI lies directly in ``folder``, which may leave out its scheme and host."""
     parent, wanted = urlparse(posixpath.dirname(qualified)), urlparse(folder)

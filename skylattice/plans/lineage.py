@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skylattice.plans.folders import new_folder, shared_folder
+from skylattice.plans.folders import intermediate_folder, shared_folder
 
 BROADCAST_SETTING = "spark.skylattice.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
@@ -69,7 +69,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def as_table(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``frame`` to a new Parquet folder, by default in the shared one, and read it back."""
     spark = frame.sparkSession
-    path = path or new_folder(spark, "table")
+    path = path or intermediate_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -26,6 +26,13 @@ def create_file(spark: SparkSession, name: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made, with all its contents."""
+    file_system, path = _resolve(spark, folder)
+    recursive = True
+    file_system.delete(path, recursive)
+
+
 def qualified_name(spark: SparkSession, name: str) -> str:
     """``name`` with the scheme, host and folder that Spark assumes where it has none."""
     file_system, path = _resolve(spark, name)

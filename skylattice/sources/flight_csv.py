@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from skylattice.plans.folders import new_folder
+from skylattice.plans.lineage import snapshot
 from skylattice.sources.schemas import FLIGHT_CSV_HEADER, FLIGHTS, INTEGER_COLUMNS, MISSING_VALUE
 
+_MALFORMED = "_malformed_line"
 _DIALECT = {
     "header": True,
     "nullValue": MISSING_VALUE,
@@ -16,37 +25,78 @@ _DIALECT = {
 }
 
 
-def read_flight_csv(
+@dataclass(frozen=True)
+class CsvLoad:
+    """The saved sound ``flights`` of a scan, and the number and folder of its rejected lines."""
+
+    flights: DataFrame
+    rejected: int
+    rejects_path: str | None
+
+
+def scan_flight_csv(
     spark: SparkSession, path: str, schema: StructType = FLIGHTS, *, multiline: bool = False
 ) -> DataFrame:
-    """Read CSV files that share one header into the typed columns of ``schema``.
+    """Each data line of CSV files that share one header: the columns of ``schema`` and ``reject``.
+
+    Columns bind by header name, in any order and case; those the files lack are null, as are ``NA``
+    and empty fields. Blank lines and exact repeats of the header are skipped.
 
-    Columns bind by header name, in any order and case; those the files lack are null, as are
-    ``NA``, empty fields and numbers that do not parse. Repeats of the header, as in files joined
-    end to end, are skipped. No pass over the data is spent on type inference. A file whose header
-    disagrees with the others fails the job instead of shifting columns: load mixed deliveries with
-    ``skylattice.streaming.flight_load``.
+    ``reject`` is null for a sound line and else ``file, line, reason, bad_column``. The reason is
+    ``wrong_field_count``, ``stray_header`` for the header in another case, or ``bad_integer``. For
+    the last two, the line is put together again from its fields.
 
+    A file whose header disagrees with the others fails the job instead of shifting columns: load
+    mixed deliveries with ``skylattice.jobs.csv_load`` or ``skylattice.streaming.flight_load``.
     ``multiline`` allows line ends inside quoted fields, at the price of one task per file.
     """
-    raw = spark.read.csv(path, enforceSchema=False, multiLine=multiline, **_DIALECT)
-    spelling = {name.lower(): name for name in raw.columns if name.lower() in schema.names}
-    if raw.columns and not spelling:
+    # A parser that skips unused columns would not notice missing or surplus ones.
+    reader = spark.read.options(
+        enforceSchema=False, multiLine=multiline, columnPruning=False, **_DIALECT
+    )
+    header = reader.csv(path).columns
+    fields = [F.col(f"field_{place}") for place in range(len(header))]
+    known = {name.lower(): field for name, field in zip(header, fields)}
+    known = {name: field for name, field in known.items() if name in schema.names}
+    if header and not known:
         raise ValueError(f"{path} has no header line naming any of {', '.join(schema.names)}")
-    number = next((spelling[name] for name in INTEGER_COLUMNS if name in spelling), None)
-    if number is not None:
-        raw = raw.where(f"NOT {number} <=> '{number}'")
+    texts = StructType([StructField(name, StringType()) for name in (*header, _MALFORMED)])
+    raw = reader.csv(path, texts, columnNameOfCorruptRecord=_MALFORMED if header else None)
+    raw = raw.select("*", "_metadata.file_path")
+    raw = raw.toDF(*(f"field_{place}" for place in range(len(header))), _MALFORMED, "file")
 
-    def typed(column: StructField) -> str:
-        field = f"nullif({spelling.get(column.name, 'NULL')}, '')"
-        return f"try_cast({field} AS {column.dataType.simpleString()}) AS {column.name}"
+    def typed(column: StructField) -> Column:
+        field = F.nullif(known.get(column.name, F.lit(None)), F.lit(""))
+        return field.try_cast(column.dataType).alias(column.name)
 
-    return raw.selectExpr(*map(typed, schema))
+    repeats = (field.eqNullSafe(name) for name, field in zip(header, fields))
+    lines = raw.where(~reduce(and_, repeats, F.isnull(_MALFORMED)))
+    integers = {name: field for name, field in known.items() if name in INTEGER_COLUMNS}
+    return lines.select(*map(typed, schema), _reject(header, fields, integers).alias("reject"))
 
 
-def infer_flight_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files under their own column names, with types inferred in an extra pass."""
-    return spark.read.csv(path, inferSchema=True, enforceSchema=False, **_DIALECT)
+def read_flight_csv(
+    spark: SparkSession, path: str, schema: StructType = FLIGHTS, *, multiline: bool = False
+) -> DataFrame:
+    """The flights on the lines that ``scan_flight_csv`` does not reject."""
+    scanned = scan_flight_csv(spark, path, schema, multiline=multiline)
+    return scanned.where("reject IS NULL").drop("reject")
+
+
+def set_rejects_aside(
+    scanned: DataFrame, columns: Sequence[str], rejects_path: str | None = None
+) -> CsvLoad:
+    """Run a ``scan_flight_csv`` once, saving ``columns`` of its flights and all its rejects.
+
+    If there are rejects, they go to the new folder ``rejects_path``, by default in the shared one.
+    """
+    saved = snapshot(scanned.select(*columns, "reject"), as_parquet=True, rejected="count(reject)")
+    flights = saved.frame.where("reject.reason IS NULL").drop("reject")
+    if not saved.metrics["rejected"]:
+        return CsvLoad(flights, 0, None)
+    rejects_path = rejects_path or new_folder(scanned.sparkSession, "rejects")
+    saved.frame.where("reject.reason IS NOT NULL").select("reject.*").write.parquet(rejects_path)
+    return CsvLoad(flights, saved.metrics["rejected"], rejects_path)
 
 
 def write_flight_csv(flights: DataFrame, path: str, compression: str | None = None) -> None:
@@ -54,3 +104,24 @@ def write_flight_csv(flights: DataFrame, path: str, compression: str | None = No
     spelling = {name.lower(): name for name in FLIGHT_CSV_HEADER}
     header = [spelling.get(name, name) for name in flights.columns]
     flights.toDF(*header).write.csv(path, compression=compression, **_DIALECT)
+
+
+def _reject(header: list[str], fields: list[Column], integers: dict[str, Column]) -> Column:
+    same_names = (F.lower(field) == name.lower() for name, field in zip(header, fields))
+    bad_column = F.coalesce(
+        F.lit(None).cast("string"),
+        *(
+            F.when((field != "") & field.try_cast("int").isNull(), name)
+            for name, field in integers.items()
+        ),
+    )
+    reason = (
+        F.when(F.isnotnull(_MALFORMED), "wrong_field_count")
+        .when(reduce(and_, same_names, F.lit(True)), "stray_header")
+        .when(bad_column.isNotNull(), "bad_integer")
+    )
+    dialect = {option: str(value) for option, value in _DIALECT.items()}
+    line = F.coalesce(_MALFORMED, F.to_csv(F.struct(*fields), dialect))
+    culprit = F.when(reason == "bad_integer", bad_column).alias("bad_column")
+    details = F.struct("file", line.alias("line"), reason.alias("reason"), culprit)
+    return F.when(reason.isNotNull(), details)

@@ -32,7 +32,8 @@ def printed_tables(capsys):
 
 def test_flight_report(spark, flight_files, tmp_path, capsys):
     main(["flight-report", flight_files, "--output", f"{tmp_path}/report"])
-    tables = printed_tables(capsys)
+    *tables, rejects = printed_tables(capsys)
+    assert rejects == ["0 null"]
     assert tables == [
         ["AAA BBB 4", "BBB CCC 2", "AAA AAA 1", "BBB AAA 1", "CCC AAA 1"],
         ["1 CCC 11", "12 BBB 2"],
@@ -48,7 +49,8 @@ def test_flight_report(spark, flight_files, tmp_path, capsys):
 
 def test_graph_report(flight_files, capsys):
     main(["graph-report", flight_files])
-    *results, long_flights, triangles = printed_tables(capsys)
+    *results, long_flights, triangles, rejects = printed_tables(capsys)
+    assert rejects == ["0 null"]
     assert results == [
         ["7"],
         ["13"],
@@ -70,13 +72,24 @@ def test_text_report(tmp_path, capsys):
     assert capsys.readouterr().out == "Lines: 2\nTokens: 4\nOccurrences of 'Molino': 2\n"
 
 
-def test_a_long_section_is_printed_in_part_and_kept_whole(spark, capsys):
-    sections = [Section("numbers", "Numbers", spark.range(10), {"value": "id"})]
-    report = combine(sections, {"value": "bigint"})
-    print_sections(report, sections, max_rows=2)
-    (table,) = printed_tables(capsys)
-    assert table[:2] == ["0", "1"] and "first 2 rows" in table[2]
-    assert report.count() == 10
+def test_a_long_section_is_printed_whole(spark, capsys):
+    airports = spark.range(2500).selectExpr("format_string('A%04d', 2499 - id) AS id")
+    sections = [
+        Section("none", "Nothing", airports.limit(0), {"airport": "id"}),
+        Section("airports", "Airports", airports, {"airport": "id"}),
+    ]
+    print_sections(combine(sections, {"airport": "string"}), sections)
+    assert printed_tables(capsys) == [[], [f"A{number:04}" for number in range(2500)]]
+
+
+def test_a_report_counts_and_stores_damaged_lines(spark, flight_files, tmp_path, capsys):
+    with open(f"{flight_files}/flights.csv", "a") as file:
+        # A cut-off line, made up for the test.
+        file.write("2007,1,1,AAA,B\n")
+    main(["flight-report", flight_files, "--rejects", f"{tmp_path}/rejects"])
+    tables = printed_tables(capsys)
+    assert (tables[4], tables[-1]) == (["1 11", "12 2"], [f"1 {tmp_path}/rejects"])
+    assert spark.read.parquet(f"{tmp_path}/rejects").first().line == "2007,1,1,AAA,B"
 
 
 def test_query_stores_its_tables_and_its_result(spark, odd_dir, tmp_path):
@@ -85,6 +98,18 @@ def test_query_stores_its_tables_and_its_result(spark, odd_dir, tmp_path):
     assert_rows(spark.read.parquet(output), rows_of(spark.read.parquet(f"{store}/edges")))
 
 
+def test_files_with_different_headers_load_into_one_typed_table(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("N,Code,a.b,n\n+07,x,NA,ignored\n\nN,Code,a.b,n\n1,2\n")
+    (tmp_path / "b.csv").write_text("Miles,N\n1.5,7\n1e1,3000000000\n")
+    main(["load-csv", f"{tmp_path}/*.csv", f"{tmp_path}/load"])
+    table = spark.read.parquet(f"{tmp_path}/load/table")
+    assert table.dtypes == [("a.b", "string"), ("code", "string"), ("miles", "double"), ("n", "bigint")]
+    assert_rows(table, [(None, "x", None, 7), (None, None, 1.5, 7), (None, None, 10.0, 3 * 10**9)])
+    (broken,) = spark.read.parquet(f"{tmp_path}/load/quarantine").collect()
+    assert (broken.file[-5:], broken.line, broken.reason) == ("a.csv", "1,2", "too_few_fields")
+    assert "n bigint 0 2 3000000014" in printed_tables(capsys)[0]
+
+
 def test_stream_catches_up(spark, flight_files, tmp_path):
     main(["stream", "flight-load", flight_files, f"{tmp_path}/job", "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == len(THIRTEEN_FLIGHTS)

@@ -1,16 +1,23 @@
 """The shared execution patterns, and the physical plans that queries are meant to get."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from skylattice.catalog import QUERIES
-from skylattice.plans.folders import CHECKPOINT_SETTING, new_folder, shared_folder
-from skylattice.plans.lineage import snapshot
+from skylattice.plans.folders import (
+    CHECKPOINT_SETTING,
+    intermediates_released,
+    new_folder,
+    shared_folder,
+)
+from skylattice.plans.lineage import as_table, snapshot
 from skylattice.plans.parallel import run_together
-from skylattice.plans.skew import SaltedTable
+from skylattice.plans.skew import SaltedTable, tiled_join
+from skylattice.sources.files import list_names
 from tests.compare import assert_rows, rows_of
 
 SINGLE_SCAN_COLUMNS = {
@@ -79,6 +86,14 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark):
     assert len({row.task for row in result if row.key == -1}) == 8
 
 
+def test_a_many_to_many_key_is_spread_even_in_tiny_tables(spark):
+    left = spark.range(300).selectExpr("if(id < 200, -1, id) AS key", "id AS a")
+    right = spark.range(400).selectExpr("if(id < 150, -1, if(id > 250, -2, id)) AS key", "id AS b")
+    result = tiled_join(left, right, ["key"], 10).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:-1] for row in result], rows_of(left.join(right, "key")))
+    assert max(Counter(row.task for row in result).values()) < 2 * len(result) / 8
+
+
 def test_new_folders_lie_in_the_shared_folder(spark):
     first, second = new_folder(spark, "test"), new_folder(spark, "test")
     assert first != second
@@ -86,6 +101,19 @@ def test_new_folders_lie_in_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING, "") in first
 
 
+def test_only_the_intermediate_tables_of_a_block_are_released(spark, tmp_path):
+    def tables():
+        return {name for name in list_names(spark, shared_folder(spark)) if "table" in name}
+
+    earlier = as_table(spark.range(1))
+    before = tables()
+    with intermediates_released(spark):
+        stored = as_table(as_table(spark.range(2)), f"{tmp_path}/stored")
+        assert len(tables() - before) == 1
+    assert tables() == before
+    assert (earlier.count(), stored.count()) == (1, 2)
+
+
 def stand_in_session(master, settings, folder=None):
     context = SimpleNamespace(master=master, folders=[folder])
     context.getCheckpointDir = lambda: context.folders[-1]

@@ -3,9 +3,10 @@
 import bz2
 
 import pytest
+from pyspark.sql import functions as F
 
-from skylattice.sources.batch_table import BatchTable, UpsertTable
-from skylattice.sources.flight_csv import infer_flight_csv, read_flight_csv, write_flight_csv
+from skylattice.sources.batch_table import BatchTable, DayTable, UpsertTable
+from skylattice.sources.flight_csv import read_flight_csv, scan_flight_csv, write_flight_csv
 from skylattice.sources.schemas import FLIGHTS, NETWORK
 from skylattice.sources.tables import read_table
 from skylattice.sources.text_files import read_lines
@@ -29,7 +30,7 @@ def test_awkward_text_survives_csv_unchanged(spark, tmp_path):
 
 def test_columns_bind_by_name_in_a_compressed_file(spark, tmp_path):
     path = tmp_path / "flights.csv.bz2"
-    content = b"DEST,Remark,Distance,origin,Year\nB,x,NA,A,2007\n,x,12,NA,n/a\n"
+    content = b"DEST,Remark,Distance,origin,Year\nB,x,NA,A,2007\n,x,12,NA,\nB,x,1,A,n/a\n"
     path.write_bytes(bz2.compress(content))
     assert_rows(
         read_flight_csv(spark, str(path), NETWORK),
@@ -43,10 +44,24 @@ def test_a_repeated_header_is_not_a_flight(spark, tmp_path):
     assert_rows(flights, [("A", 2007), ("Origin", None)])
 
 
-def test_a_missing_value_does_not_turn_an_inferred_column_into_text(spark, tmp_path):
-    (tmp_path / "flights.csv").write_text("Origin,Distance\nA,NA\nB,12\n")
-    inferred = infer_flight_csv(spark, str(tmp_path))
-    assert inferred.dtypes == [("Origin", "string"), ("Distance", "int")]
+@pytest.mark.parametrize("multiline", [False, True])
+def test_every_data_line_is_either_loaded_or_rejected(spark, tmp_path, multiline):
+    damaged = {
+        "2003,A,B": ("wrong_field_count", None),
+        "2003,A,B,6002003,C,D,700": ("wrong_field_count", None),
+        "YEAR,ORIGIN,DEST,DISTANCE": ("stray_header", None),
+        '2003,"A,1",B,600.0': ("bad_integer", "distance"),
+        "200300000000,A,B,x": ("bad_integer", "year"),
+    }
+    header, sound = "Year,Origin,Dest,Distance", ['2003,"A,""1",B,+600', "NA,C,,"]
+    (tmp_path / "flights.csv").write_text("\n".join([header, *damaged, "", header, *sound]) + "\n")
+    scanned = scan_flight_csv(spark, str(tmp_path), multiline=multiline)
+    rejects = scanned.where("reject IS NOT NULL").select("reject.*").collect()
+    assert {row.line: (row.reason, row.bad_column) for row in rejects} == damaged
+    assert all(row.file.endswith("flights.csv") for row in rejects)
+    flights = read_flight_csv(spark, str(tmp_path), multiline=multiline)
+    assert_rows(flights.select("origin", "distance"), [('A,"1', 600), ("C", None)])
+    assert flights.count() + len(rejects) == len(damaged) + len(sound)
 
 
 def test_files_with_different_headers_fail_instead_of_shifting(spark, tmp_path):
@@ -81,6 +96,24 @@ def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
     assert_rows(table.read_batch(10), [(5,)])
 
 
+def test_a_day_is_read_from_few_folders_however_many_batches_there_are(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), spark.sql("SELECT 1 AS id, 1 AS day").schema, max_parts=3)
+    stored = []
+    for number in (*range(8), 300, 301, 1000):
+        days = [-1, number // 2]
+        rows = spark.sql(f"SELECT {number} AS id, explode(array({days[0]}, {days[1]})) AS day")
+        for _ in range(2):
+            table.append(rows, number, days)
+        stored += [(number, day) for day in days]
+        assert len({name.split("/attempt")[0] for name in table.read([-1]).inputFiles()}) <= 3
+    with pytest.raises(Exception, match="simulated crash"):
+        table.append(rows.withColumn("id", F.expr("int(raise_error('simulated crash'))")), 1001, [0])
+    assert_rows(table.read(), stored)
+    assert_rows(table.read([0]), [(0, 0), (1, 0)])
+    assert_rows(table.read(last=4), stored[:10])
+    assert_rows(table.read_batch(3), [(3, -1), (3, 1)])
+
+
 def test_compaction_bounds_what_a_reader_merges(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path), "total bigint")
     table = UpsertTable(
