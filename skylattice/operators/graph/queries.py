@@ -20,6 +20,7 @@ from skylattice.operators.graph.profile import write_airport_profile
 from skylattice.operators.graph.reach import estimate_reach
 from skylattice.operators.graph.returns import next_returns
 from skylattice.operators.graph.triangle_estimate import estimate_triangles
+from skylattice.operators.graph.unserved import propose_routes
 from skylattice.plans.folders import new_folder
 from skylattice.sources.tables import read_table
 
@@ -201,3 +202,8 @@ def approx_airport_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The betweenness of each airport in the network, within 0.05."""
     return estimate_betweenness(_network(spark, data_dir))
+
+
+def unserved_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each airport, the three unserved destinations with the most transfer airports."""
+    return propose_routes(_network(spark, data_dir), 3)

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skylattice.operators.operations import connections, itineraries, punctuality, status
+from skylattice.operators.operations import (
+    connections,
+    history,
+    itineraries,
+    late_model,
+    punctuality,
+    status,
+)
+from skylattice.plans.folders import new_folder
 from skylattice.sources.tables import read_table
 
+FIRST_SCORED_DAY = date(2004, 10, 1)
+
+_GRAPH_NAMES = {"origin": "src", "dest": "dst"}
+
 
 def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's monthly cancellations, diversions, on-time share and arrival delay."""
@@ -36,3 +50,24 @@ def fastest_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reported flight's state, destination and delays, with corrections applied."""
     return status.latest_status(read_table(spark, data_dir, "flight_reports"))
+
+
+def flight_history_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the history with the live reports merged in, and mark what they changed."""
+    flights, reports = (read_table(spark, data_dir, x) for x in ("flight_history", "flight_reports"))
+    merged = history.store_merged(flights, reports, output or new_folder(spark, "history"))
+    return merged.withColumnsRenamed(_GRAPH_NAMES)
+
+
+def late_arrival_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a model of late arrivals before October 2004, and score the flights from then on."""
+    flights = late_model.completed_flights(read_table(spark, data_dir, "flight_history"))
+    later = flights["date"] >= FIRST_SCORED_DAY
+    path = output or new_folder(spark, "late-model")
+    late_model.train(flights.where(~later), path)
+    scored = late_model.score(flights.where(later), path).withColumnsRenamed(_GRAPH_NAMES)
+    return scored.select(
+        "date", "uniquecarrier", "flightnum", "src", "dst", "crsdeptime", "late", "probability"
+    )

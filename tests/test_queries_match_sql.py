@@ -18,6 +18,7 @@ WITHOUT_SQL = [
     "approx_frequent_words",
     "approx_triangle_count",
     "fastest_itineraries",
+    "late_arrival_model",
     "pagerank_converged",
 ]
 
