@@ -14,7 +14,7 @@ from skylattice.jobs.sections import print_table
 from skylattice.plans.folders import intermediates_released
 from skylattice.session import build_session
 from skylattice.sources import schemas
-from skylattice.sources.landing import stream_lines, stream_parquet
+from skylattice.sources.landing import ANY_FILE_AGE, stream_lines, stream_parquet
 from skylattice.streaming.aircraft_sessions import AircraftSessions
 from skylattice.streaming.flight_load import FlightLoad
 from skylattice.streaming.flight_matching import FlightMatching
@@ -86,10 +86,11 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job_type, schema = STREAM_JOBS[args.job]
     tables = [spark.read.parquet(args.search_words)] if args.search_words else []
     job = job_type(spark, args.folder, *tables)
+    limits = (args.files_per_batch, args.max_file_age)
     if schema is None:
-        stream = stream_lines(spark, args.landing, args.files_per_batch)
+        stream = stream_lines(spark, args.landing, *limits)
     else:
-        stream = stream_parquet(spark, args.landing, schema, args.files_per_batch)
+        stream = stream_parquet(spark, args.landing, schema, *limits)
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()
     else:
@@ -137,5 +138,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="the job's checkpoint and tables; reuse it to resume")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--max-file-age", default=ANY_FILE_AGE, help="forget and skip older files, such as '30d'"
+    )
     stream.add_argument("--search-words", help="Parquet table with a word column")
     return parser

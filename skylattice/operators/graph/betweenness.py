@@ -148,6 +148,7 @@ def _progress(frontier: DataFrame, probes: SaltedTable, seed: int) -> DataFrame:
         moves = f"{own} <= greatest({other}, {_ALWAYS_AFFORDABLE})"
         return f"struct({forward} AS forward, {own}_reach AS reach, {moves} AS moves)"
 
+    sides = f"{side('true', 'ahead', 'behind')}, {side('false', 'behind', 'ahead')}"
     return (
         frontier.unionByName(crossings, allowMissingColumns=True)
         .groupBy("pair")
@@ -162,7 +163,7 @@ def _progress(frontier: DataFrame, probes: SaltedTable, seed: int) -> DataFrame:
             "pair",
             "meeting",
             "meeting IS NULL AND least(ahead, behind) > 0 AS searching",
-            f"array({side('true', 'ahead', 'behind')}, {side('false', 'behind', 'ahead')}) AS sides",
+            f"array({sides}) AS sides",
         )
     )
 

@@ -80,8 +80,8 @@ def _settled(links: Snapshot) -> DataFrame:
 
     Estimates start at the degree and fall to the h-index of the neighbours' estimates (Montresor,
     De Pellegrini and Miorandi, 2013). Each node has a tally of its neighbours per estimate. A node
-    whose estimate fell appends corrections to its neighbours' tallies, and only those neighbours are
-    computed again. So a step shuffles and writes rows for its changes, not for the graph.
+    whose estimate fell appends corrections to its neighbours' tallies, and only those neighbours
+    are computed again. So a step shuffles and writes rows for its changes, not for the graph.
     """
     degrees = as_table(_degrees(links.frame))
     unknown = f"{links.rows + 1}L"

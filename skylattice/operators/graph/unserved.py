@@ -64,7 +64,7 @@ def _best_by_hubs(feeders: DataFrame, by_hubs: DataFrame, count: int, hub_routes
     Only the airport and its own destinations drop out. The few hubs take their whole lists.
     """
     place = "row_number() OVER (PARTITION BY hub_set ORDER BY hub_count DESC, dst) AS place"
-    top = by_hubs.selectExpr("hub_set", "dst", place).where(F.col("place") <= hub_routes + 1 + count)
+    top = by_hubs.selectExpr("hub_set", "dst", place).where(f"place <= {hub_routes + 1 + count}")
     is_hub = F.col("src_routes") > hub_routes
     places = F.expr(f"explode(sequence(1, int(src_routes) + 1 + {count:d}))")
     small = feeders.where(~is_hub).withColumn("place", places).join(top, ["hub_set", "place"])

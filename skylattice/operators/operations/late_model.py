@@ -43,8 +43,9 @@ def completed_flights(flights: DataFrame) -> DataFrame:
 def train(flights: DataFrame, path: str) -> None:
     """Fit a logistic regression to ``completed_flights`` and store it in the new folder ``path``.
 
-    Flights that agree in all factors are counted first, so the fit passes over the timetable and not
-    over the flights. One late and one punctual flight are assumed besides, so it needs no data.
+    Flights that agree in all factors are counted first, so the fit passes over the timetable and
+    not over the flights. One late and one punctual flight are assumed besides, so that even an
+    empty history gives a model.
     """
     assumed = flights.sparkSession.sql("SELECT explode(array(true, false)) AS late, 1L AS count")
     counted = _with_factors(flights).groupBy(*_FACTORS, "late").count()

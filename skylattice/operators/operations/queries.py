@@ -56,7 +56,8 @@ def flight_history_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the history with the live reports merged in, and mark what they changed."""
-    flights, reports = (read_table(spark, data_dir, x) for x in ("flight_history", "flight_reports"))
+    flights = read_table(spark, data_dir, "flight_history")
+    reports = read_table(spark, data_dir, "flight_reports")
     merged = history.store_merged(flights, reports, output or new_folder(spark, "history"))
     return merged.withColumnsRenamed(_GRAPH_NAMES)
 

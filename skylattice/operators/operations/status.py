@@ -21,8 +21,8 @@ def reported_value(name: str) -> Column:
 def latest_status(reports: DataFrame) -> DataFrame:
     """One row per flight: its key and ``status, corrected, as_of, dest, depdelay, arrdelay``.
 
-    ``status`` is the kind of the last report that is not a correction, and ``as_of`` the time of the
-    last of any kind. The values follow ``reported_value``. Reports that do not identify their
+    ``status`` is the kind of the last report that is not a correction, and ``as_of`` the time of
+    the last of any kind. The values follow ``reported_value``. Reports that do not identify their
     flight are left out.
     """
     issued = F.struct("reported_at", "report_id")

@@ -19,7 +19,9 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int
+) -> DataFrame:
     """An inner join of distinct rows in which one key may have very many on both sides.
 
     Such a key's rows are cut into slices of about ``slice_rows`` on each side, and every two slices

@@ -1,4 +1,9 @@
-"""Streams over a landing folder, into which complete files are delivered over time."""
+"""Streams over a landing folder, into which complete files are delivered over time.
+
+Spark remembers the name of each file for ``max_file_age``, and skips files that are this much older
+than the newest. The default skips none. Where deliveries get fresh timestamps, a shorter age bounds
+that memory.
+"""
 
 from __future__ import annotations
 
@@ -9,23 +14,32 @@ from pyspark.sql.types import StructType
 from skylattice.sources.text_files import located
 
 # Spark skips files a week older than the newest one. A delivery may keep its old timestamps.
-_MAX_FILE_AGE = "36500d"
+ANY_FILE_AGE = "36500d"
 
 
-def _watch(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.options(maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True)
+def _watch(spark: SparkSession, files_per_batch: int | None, max_file_age: str) -> DataStreamReader:
+    reader = spark.readStream.options(maxFileAge=max_file_age, recursiveFileLookup=True)
     if files_per_batch is None:
         return reader
     return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def stream_parquet(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    max_file_age: str = ANY_FILE_AGE,
 ) -> DataFrame:
     """The rows of the Parquet files that land in ``folder``."""
-    return _watch(spark, files_per_batch).schema(schema).parquet(folder)
+    return _watch(spark, files_per_batch, max_file_age).schema(schema).parquet(folder)
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    max_file_age: str = ANY_FILE_AGE,
+) -> DataFrame:
     """The lines of the text files that land in ``folder``, as in ``text_files.located``."""
-    return located(_watch(spark, files_per_batch).text(folder))
+    return located(_watch(spark, files_per_batch, max_file_age).text(folder))

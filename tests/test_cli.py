@@ -103,7 +103,7 @@ def test_files_with_different_headers_load_into_one_typed_table(spark, tmp_path,
     (tmp_path / "b.csv").write_text("Miles,N\n1.5,7\n1e1,3000000000\n")
     main(["load-csv", f"{tmp_path}/*.csv", f"{tmp_path}/load"])
     table = spark.read.parquet(f"{tmp_path}/load/table")
-    assert table.dtypes == [("a.b", "string"), ("code", "string"), ("miles", "double"), ("n", "bigint")]
+    assert table.schema.simpleString() == "struct<a.b:string,code:string,miles:double,n:bigint>"
     assert_rows(table, [(None, "x", None, 7), (None, None, 1.5, 7), (None, None, 10.0, 3 * 10**9)])
     (broken,) = spark.read.parquet(f"{tmp_path}/load/quarantine").collect()
     assert (broken.file[-5:], broken.line, broken.reason) == ("a.csv", "1,2", "too_few_fields")

@@ -25,8 +25,8 @@ def test_reports_revise_add_and_are_quarantined(spark, tmp_path):
     known = flight("A", "B", uniquecarrier="X", flightnum=1, distance=5)
     flights = frame(spark, [known, known, known | {"flightnum": 2}, known | {"flightnum": None}])
     revising = [report(1, "correction", 1, dest="C"), report(2, "arrival", 1, dest="B", arrdelay=9)]
-    others = [report(3, "arrival", 2, dest="B"), report(4, "departure", 3), report(5, "arrival", None)]
-    reports = frame(spark, [*revising, *others] * 2, REPORTS)
+    others = [report(3, "arrival", 2, dest="B"), report(4, "departure", 3)]
+    reports = frame(spark, [*revising, *others, report(5, "arrival", None)] * 2, REPORTS)
     merged = store_merged(flights, reports, str(tmp_path))
     assert_rows(
         merged.select("flightnum", "dest", "distance", "arrdelay", "change"),
@@ -52,15 +52,16 @@ def test_the_model_beats_each_carriers_late_share_on_later_flights(spark, reques
     shares = earlier.groupby("uniquecarrier").late.mean()
     baseline = scored.uniquecarrier.map(shares).fillna(earlier.late.mean())
     assert len(scored) == len(flights) - len(earlier)
-    error, baseline_error = (((x - scored.late) ** 2).mean() for x in (scored.probability, baseline))
-    assert error < limit * baseline_error
+    error = ((scored.probability - scored.late) ** 2).mean()
+    assert error < limit * ((baseline - scored.late) ** 2).mean()
 
 
 def test_odd_flights_get_a_probability_that_ignores_their_outcome(spark, odd_dir, tmp_path):
     flights = late_model.completed_flights(read_table(spark, odd_dir, "flight_history"))
     late_model.train(flights, f"{tmp_path}/model")
     unseen = [flight("NEW", None, crsdeptime=-5, arrdelay=n, depdelay=n) for n in (0, 99)]
-    scored = late_model.score(late_model.completed_flights(frame(spark, unseen)), f"{tmp_path}/model")
+    unseen = late_model.completed_flights(frame(spark, unseen))
+    scored = late_model.score(unseen, f"{tmp_path}/model")
     punctual, late = (row.probability for row in scored.collect())
     assert 0 < punctual == late < 1
 

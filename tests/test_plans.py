@@ -89,7 +89,8 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark):
 def test_a_many_to_many_key_is_spread_even_in_tiny_tables(spark):
     left = spark.range(300).selectExpr("if(id < 200, -1, id) AS key", "id AS a")
     right = spark.range(400).selectExpr("if(id < 150, -1, if(id > 250, -2, id)) AS key", "id AS b")
-    result = tiled_join(left, right, ["key"], 10).withColumn("task", F.spark_partition_id()).collect()
+    joined = tiled_join(left, right, ["key"], slice_rows=10)
+    result = joined.withColumn("task", F.spark_partition_id()).collect()
     assert_rows([row[:-1] for row in result], rows_of(left.join(right, "key")))
     assert max(Counter(row.task for row in result).values()) < 2 * len(result) / 8
 

@@ -3,7 +3,7 @@
 import bz2
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skylattice.sources.batch_table import BatchTable, DayTable, UpsertTable
 from skylattice.sources.flight_csv import read_flight_csv, scan_flight_csv, write_flight_csv
@@ -97,7 +97,7 @@ def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
 
 
 def test_a_day_is_read_from_few_folders_however_many_batches_there_are(spark, tmp_path):
-    table = DayTable(spark, str(tmp_path), spark.sql("SELECT 1 AS id, 1 AS day").schema, max_parts=3)
+    table = DayTable(spark, str(tmp_path), StructType.fromDDL("id int, day int"), max_parts=3)
     stored = []
     for number in (*range(8), 300, 301, 1000):
         days = [-1, number // 2]
@@ -107,7 +107,7 @@ def test_a_day_is_read_from_few_folders_however_many_batches_there_are(spark, tm
         stored += [(number, day) for day in days]
         assert len({name.split("/attempt")[0] for name in table.read([-1]).inputFiles()}) <= 3
     with pytest.raises(Exception, match="simulated crash"):
-        table.append(rows.withColumn("id", F.expr("int(raise_error('simulated crash'))")), 1001, [0])
+        table.append(rows.selectExpr("int(raise_error('simulated crash')) AS id", "day"), 1001, [0])
     assert_rows(table.read(), stored)
     assert_rows(table.read([0]), [(0, 0), (1, 0)])
     assert_rows(table.read(last=4), stored[:10])
