@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
-from skylattice.sources.files import remove_folder
+from skylattice.sources.files import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,7 +59,9 @@ def intermediates_released(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         for folder in _open_blocks.pop():
-            remove_folder(spark, folder)
+            file_system, path = resolve(spark, folder)
+            recursive = True
+            file_system.delete(path, recursive)
 
 
 def _lies_in(qualified: str, folder: str) -> bool:

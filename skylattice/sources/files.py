@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
@@ -17,7 +17,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_file(spark: SparkSession, name: str, content: bytes = b"") -> None:
     """Create a file that must not exist yet, and its folders."""
-    file_system, path = _resolve(spark, name)
+    file_system, path = resolve(spark, name)
     overwrite = False
     stream = file_system.create(path, overwrite)
     try:
@@ -26,19 +26,13 @@ def create_file(spark: SparkSession, name: str, content: bytes = b"") -> None:
         stream.close()
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run has made, with all its contents."""
-    file_system, path = _resolve(spark, folder)
-    recursive = True
-    file_system.delete(path, recursive)
-
-
 def qualified_name(spark: SparkSession, name: str) -> str:
     """``name`` with the scheme, host and folder that Spark assumes where it has none."""
-    file_system, path = _resolve(spark, name)
+    file_system, path = resolve(spark, name)
     return file_system.makeQualified(path).toString()
 
 
-def _resolve(spark: SparkSession, name: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, name: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path for ``name``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -73,6 +74,25 @@ def unmerged_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output a few times, as it does when an executor is lost."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    finished = Event()
+
+    def lose():
+        # Spark gives up on a stage that fails four times in a row.
+        for _ in range(3):
+            if not finished.wait(0.7):
+                tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    thread = Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture(scope="session")
 def small_sample_dir() -> str:
     return sample_folder("sf0.001")
