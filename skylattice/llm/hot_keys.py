@@ -11,6 +11,8 @@ from skylattice.plans.lineage import snapshot
 
 # A slice of a group is at most this fraction of an average shuffle partition.
 _SLICES_PER_PARTITION = 4
+# A table with at most this much in each partition is hashed, so the rows need no sort.
+_MAX_HASHED_BYTES = 32 << 20
 
 
 class GroupTable:
@@ -25,14 +27,17 @@ class GroupTable:
         self._keys, self._size = list(keys), size
 
     def join(self, rows: DataFrame, spread_by: Column) -> DataFrame:
-        """The inner join of ``rows`` and this table.
-
-        A table measured to be small is broadcast. Otherwise a large group is cut into slices by a
-        hash of ``spread_by``, and its row is repeated for each slice. Only the keys of such groups
-        are broadcast, and there are at most four of them per shuffle partition.
-        """
+        """The inner join of ``rows`` and this table, which is broadcast if measured to be small."""
         if self.saved.is_small:
             return rows.join(self.saved.for_join(), self._keys)
+        return self.shuffled_join(rows, spread_by)
+
+    def shuffled_join(self, rows: DataFrame, spread_by: Column) -> DataFrame:
+        """The same join, with each large group cut into slices by a hash of ``spread_by``.
+
+        Such a group's row is repeated for each slice. Only the keys of these groups are broadcast,
+        and there are at most four of them per shuffle partition.
+        """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slice_rows = 1 + (self.saved.metrics["members"] or 0) // (_SLICES_PER_PARTITION * partitions)
         sliced = self.frame.withColumn("_slices", F.ceil(F.col(self._size) / slice_rows))
@@ -43,4 +48,6 @@ class GroupTable:
             .drop("_slices")
         )
         repeated = sliced.withColumn("_salt", F.expr("explode(sequence(0L, _slices - 1))"))
+        if self.saved.size_bytes < partitions * _MAX_HASHED_BYTES:
+            repeated = repeated.hint("shuffle_hash")
         return salted.join(repeated, [*self._keys, "_salt"]).drop("_slices", "_salt")

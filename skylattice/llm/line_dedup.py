@@ -24,7 +24,8 @@ from skylattice.plans.lineage import Snapshot, as_table, snapshot
 
 DEFAULT_SLICE_LINES = 8
 
-_SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
+# Any character but a letter, a digit or a combining mark.
+_SEPARATOR = r"\P{LD}(?<!\p{M})"
 
 
 def dedup_lines(
@@ -75,7 +76,7 @@ def dedup_lines(
 
 
 def _normalised(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _SEPARATORS), "")
+    return F.array_remove(F.split(F.lower(line), _SEPARATOR), "")
 
 
 def _join_except(lines: Column, removed: Column) -> Column:
@@ -85,15 +86,16 @@ def _join_except(lines: Column, removed: Column) -> Column:
 
 def _fingerprint_lines(rows: DataFrame) -> DataFrame:
     """``id, place`` of each line with a word. The 128-bit id stands for the normalised line."""
+    hashes = F.transform(_normalised(F.col("line")), lambda word: F.xxhash64(word))
     worded = (
         rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        # A generator keeps the filter below from computing the words a second time.
-        .select("document", "line_no", F.explode(F.array(_normalised(F.col("line")))).alias("words"))
-        .where("size(words) > 0")
-        .select("document.*", "line_no", "words", F.xxhash64("words").alias("digest"))
+        # A generator keeps the filter below from computing the hashes a second time.
+        .select("document", "line_no", F.explode(F.array(hashes)).alias("hashes"))
+        .where("size(hashes) > 0")
+        .select("document.*", "line_no", "hashes", F.xxhash64("hashes").alias("digest"))
     )
     keys = ["doc_id", "text_hash", "line_no", "digest"]
-    return simhash(worded, keys, F.array_distinct("words")).selectExpr(
+    return simhash(worded, keys, F.array_distinct("hashes")).selectExpr(
         "struct(fingerprint, digest) AS id",
         "struct(struct(doc_id, text_hash) AS document, line_no) AS place",
     )
@@ -139,7 +141,7 @@ def _bucket_members(lines: Snapshot, max_distance: int, slice_lines: int) -> Sna
     placed = lines.frame.selectExpr(f"explode(array({keys})) AS bucket", "id")
     shared = GroupTable(placed.groupBy("bucket").count().where("count > 1"), ["bucket"], "count")
     members = (
-        shared.join(placed, F.col("id"))
+        shared.shuffled_join(placed, F.col("id"))
         .withColumn("slices", F.ceil(F.col("count") / slice_lines))
         .selectExpr("bucket", "id", "pmod(xxhash64(bucket, id), slices) AS slice", "slices")
     )
@@ -201,7 +203,8 @@ def _spellings(rows: DataFrame, lines: Snapshot, wanted: DataFrame) -> Snapshot:
         )
 
     answers = F.inline(let(F.split("text", "\n"), answer))
-    return snapshot(rows.join(requests.for_join(), "document").select(answers), as_parquet=True)
+    spelled = rows.join(requests.for_join(), "document").select(answers)
+    return snapshot(spelled.distinct(), as_parquet=True)
 
 
 def _verified(pairs: DataFrame, spellings: Snapshot, min_similarity: float) -> DataFrame:

@@ -27,8 +27,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
     if shingle_words < 1:
         raise ValueError(f"shingle_words must be at least 1, not {shingle_words}")
     rows = docs.select(document_key(docs).alias("document"), "text")
-    features = _shingles(words(ascii_lower(text_or_empty())), shingle_words)
-    prints = as_table(simhash(rows, ["document"], features))
+    hashes = _shingle_hashes(words(ascii_lower(text_or_empty())), shingle_words)
+    prints = as_table(simhash(rows, ["document"], hashes))
     rank = F.struct(F.isnull("document.doc_id").alias("no_id"), "document")
     distinct = snapshot(
         prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies")),
@@ -54,10 +54,12 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     return without_documents(docs, near_copies(docs, shingle_words, max_distance).where("NOT kept"))
 
 
-def _shingles(all_words: Column, length: int) -> Column:
+def _shingle_hashes(all_words: Column, length: int) -> Column:
     def runs(parts: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - length + 1, F.lit(1)))
-        joined = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(parts, start, length)))
-        return F.when(F.size(parts) > 0, joined)
+        hashes = F.transform(
+            starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(parts, start, length)))
+        )
+        return F.when(F.size(parts) > 0, hashes)
 
     return let(all_words, runs)

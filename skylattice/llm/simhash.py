@@ -3,45 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylattice.llm.columns import let
 from skylattice.llm.hot_keys import GroupTable
 from skylattice.plans.lineage import as_table
 
 BITS = 64
 
 _HALF = BITS // 2
+_BOTH_HALVES = 1 << _HALF | 1
+_EVERY_FOURTH_BIT = 0x1111_1111_1111_1111
+# So many bits add up in four without touching the sign of a long.
+_RUN = 7
 
 
-def simhash(frame: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
-    """``keys`` and the ``fingerprint`` of their array of string ``features``.
+def simhash(frame: DataFrame, keys: Sequence[str], hashes: Column) -> DataFrame:
+    """``keys`` and the ``fingerprint`` of their array of feature ``hashes``.
 
-    A bit is set if it is set in the XXH64 of over half the features, so no features give 0. Rows
-    with equal keys must have equal features, and become one row.
+    A bit is set if it is set in over half the hashes, so no hashes give 0. Rows with equal keys must
+    have equal hashes, and become one row.
+
+    Bits are counted many to a long: runs of seven hashes are added in four-bit counters, and the
+    runs are then summed in 32-bit counters.
     """
-    hashes = frame.select(*keys, F.explode_outer(features).alias("feature")).select(
-        *keys, F.expr("if(feature IS NULL, 0L, xxhash64(feature)) AS hash")
-    )
-    # Each sum counts two bits, one in either half of a long.
-    sums = [
-        F.expr(f"sum(shiftright(hash, {bit}) & {1 << _HALF | 1}L) AS votes_{bit}")
-        for bit in range(_HALF)
-    ]
-    majorities = (
-        F.expr(
-            f"if(2 * (votes_{bit} & {(1 << _HALF) - 1}L) > voters, shiftleft(1L, {bit}), 0L) | "
-            f"if(2 * shiftright(votes_{bit}, {_HALF}) > voters, shiftleft(1L, {bit + _HALF}), 0L)"
-        )
-        for bit in range(_HALF)
+
+    def runs(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_RUN))
+        return F.transform(starts, lambda start: F.slice(values, start, _RUN))
+
+    def small_counters(first_bit: int) -> str:
+        terms = (f"(shiftright(hash_{i}, {first_bit}) & {_EVERY_FOURTH_BIT}L)" for i in range(_RUN))
+        return f"{' + '.join(terms)} AS counters_{first_bit}"
+
+    def with_majorities(higher_bits: Column, votes: Column) -> Column:
+        low, high = votes.bitwiseAND((1 << _HALF) - 1), F.shiftright(votes, _HALF)
+        low, high = ((2 * count > F.col("voters")).cast("long") for count in (low, high))
+        return F.shiftleft(higher_bits, 1) + F.shiftleft(high, _HALF) + low
+
+    sums = (
+        F.expr(f"sum(shiftright(counters_{bit % 4}, {bit - bit % 4}) & {0xF * _BOTH_HALVES}L)")
+        for bit in reversed(range(_HALF))
     )
+    fingerprint = F.aggregate("votes", F.lit(0).cast("long"), with_majorities)
     return (
-        hashes.groupBy(*keys)
-        .agg(F.count("*").alias("voters"), *sums)
-        .select(*keys, reduce(lambda a, b: a.bitwiseOR(b), majorities).alias("fingerprint"))
+        frame.select(*keys, F.explode(let(hashes, runs)).alias("run"))
+        .selectExpr("*", *(f"coalesce(get(run, {i}), 0L) AS hash_{i}" for i in range(_RUN)))
+        .selectExpr(*keys, "coalesce(array_size(run), 0) AS voters", *map(small_counters, range(4)))
+        .groupBy(*keys)
+        .agg(F.sum("voters").alias("voters"), F.array(*sums).alias("votes"))
+        .select(*keys, fingerprint.alias("fingerprint"))
     )
 
 

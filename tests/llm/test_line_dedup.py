@@ -37,7 +37,7 @@ def expected_rows(rows):
     places, lines = [], []
     for doc_id, text in rows:
         for number, line in enumerate((text or "").split("\n")):
-            if words := regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()):
+            if words := regex.findall(r"[\p{L}\p{M}\p{Nd}]+", line.lower()):
                 places.append((doc_id, number))
                 lines.append((fingerprint(set(words)), words))
     gone = {places[at] for at, first in enumerate(first_of_group(lines, linked)) if at != first}
