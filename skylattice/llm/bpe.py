@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from skylattice.llm.tokenizing import TextEncoder, read_definition
+from skylattice.llm.tokenizing import ID_LISTS, TextEncoder, drops_white_space, read_definition
 from skylattice.llm.workers import Batches, bounded, kept_in_worker, map_batches
 
 _GONE = -1
@@ -112,7 +112,10 @@ class BpeModel:
         self._around_added = re.compile(f"({longest_first or '(?!)'})")
         self._spaced = spec["decoder"] is None
         self._strings = self._vocabulary_strings()
-        self.encode = TextEncoder(tokenizer, lambda texts: list(map(self._encode_one, texts)))
+        self.encode = TextEncoder(
+            lambda texts: pa.array(list(map(self._encode_one, texts)), ID_LISTS),
+            drops_white_space(tokenizer),
+        )
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The vocabulary strings of each list, joined; by spaces if the file names no decoder."""

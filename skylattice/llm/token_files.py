@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skylattice.llm import varbyte
-from skylattice.llm.tokenizing import TextEncoder, read_definition
+from skylattice.llm.tokenizing import library_encoder, read_definition
 from skylattice.llm.workers import Batches, bounded, kept_in_worker, map_batches
 from skylattice.plans.folders import new_folder
 from skylattice.plans.lineage import as_table
@@ -102,7 +102,7 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
     shared = spark.sparkContext.broadcast(definition)
 
     def tokenize(batches: Batches) -> Batches:
-        encode = kept_in_worker(("library", shared.value), lambda: _library_encoder(shared.value))
+        encode = kept_in_worker(("library", shared.value), lambda: library_encoder(shared.value))
         for batch in bounded(batches, "text"):
             lists = encode(batch["text"])
             ends = lists.offsets.to_numpy()[1:]
@@ -117,15 +117,6 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
     return spark.read.schema(schema).parquet(path)
 
 
-def _library_encoder(definition: str) -> TextEncoder:
-    tokenizer = Tokenizer.from_str(definition)
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return TextEncoder(tokenizer, encode)
-
-
 def _count_ids(staged: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarray:
     """How often each id occurs. At most a row per vocabulary entry is collected."""
 

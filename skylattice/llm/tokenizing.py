@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -15,7 +16,8 @@ from skylattice.llm.workers import WordMemo, runs_of_size
 ID_LISTS = pa.list_(pa.int32())
 
 _PROBE = " Two  words,\tit's\n\x0b4\x0c\r2 "
-_BYTES_PER_CALL = 64 << 10
+_DIVIDER = " \x00 "
+_BYTES_PER_CALL = 8 << 10
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,19 +36,20 @@ def read_definition(path: str) -> str:
     return tokenizer.to_str()
 
 
+def drops_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether the ids of a text are just those of its words."""
+    whole, *by_word = _library_ids(tokenizer, [_PROBE, *_PROBE.split()])
+    return whole == [token for ids in by_word for token in ids]
+
+
 class TextEncoder:
-    """Applies ``encode``, which gives strings the ids of ``tokenizer``, to columns of texts.
+    """Applies ``encode``, which gives each string its ids, to columns of texts.
 
-    If the tokenizer drops white space, the ids of a text are those of its words, and these are
-    remembered. Other tokenizers get whole texts.
+    With ``by_words`` it gets single words, and their ids are remembered. Else it gets whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], list[list[int]]]) -> None:
-        def ids(text: str) -> list[int]:
-            return tokenizer.encode(text, add_special_tokens=False).ids
-
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], by_words: bool) -> None:
         self._encode = encode
-        by_words = ids(_PROBE) == [token for word in _PROBE.split() for token in ids(word)]
         self._memo = WordMemo(self._encode_each) if by_words else None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -60,5 +63,30 @@ class TextEncoder:
 
     def _encode_each(self, strings: pa.Array) -> pa.ListArray:
         runs = runs_of_size(pc.binary_length(strings).to_numpy(), _BYTES_PER_CALL)
-        parts = [pa.array(self._encode(strings[run].to_pylist()), ID_LISTS) for run in runs]
+        parts = [self._encode(strings[run].to_pylist()) for run in runs]
         return pa.chunked_array(parts, ID_LISTS).combine_chunks()
+
+
+def library_encoder(definition: str) -> TextEncoder:
+    """An encoder whose ids all come from the ``tokenizers`` library."""
+    # A task has one core, so the library's thread pool would only compete with other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    by_words = drops_white_space(tokenizer)
+    (divider,) = _library_ids(tokenizer, [_DIVIDER])
+
+    def encode(strings: list[str]) -> pa.ListArray:
+        if by_words and len(divider) == 1:
+            # One long input costs much less than many short ones.
+            ids = np.array(_library_ids(tokenizer, [_DIVIDER.join(strings)])[0], np.int32)
+            cuts = np.flatnonzero(ids == divider[0])
+            if len(cuts) == len(strings) - 1:
+                offsets = np.r_[0, cuts - np.arange(len(cuts)), len(ids) - len(cuts)]
+                return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, cuts))
+        return pa.array(_library_ids(tokenizer, strings), ID_LISTS)
+
+    return TextEncoder(encode, by_words)
+
+
+def _library_ids(tokenizer: Tokenizer, strings: list[str]) -> list[list[int]]:
+    return [each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]

@@ -87,7 +87,10 @@ class WordMemo:
     def lookup(self, words: pa.Array) -> pa.Array:
         """The value of each word. Only words not seen before are computed, each once."""
         coded = words.cast(pa.string()).dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        # Hashing the step's words and probing with the remembered ones builds the smaller table.
+        uses = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[uses[uses >= 0]] = np.flatnonzero(uses >= 0)
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
         new_words = coded.dictionary.take(unseen)
