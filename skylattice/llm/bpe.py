@@ -123,7 +123,8 @@ class BpeModel:
         strings = self._strings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._strings))))
         offsets = np.r_[0, np.cumsum(pc.list_value_length(id_lists).fill_null(0).to_numpy())]
         if strings.null_count:
-            offsets = np.r_[0, np.cumsum(strings.is_valid().to_numpy(zero_copy_only=False))][offsets]
+            known = strings.is_valid().to_numpy(zero_copy_only=False)
+            offsets = np.r_[0, np.cumsum(known)][offsets]
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), strings.drop_null())
         joined = pc.binary_join(lists, b" " if self._spaced else b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
@@ -156,8 +157,8 @@ class BpeModel:
 
 
 def _check_supported(spec: dict) -> None:
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-    flags = ("single_word", "lstrip", "rstrip", "normalized")
+    options = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
+    flags = "single_word lstrip rstrip normalized".split()
     used = [name for name in options if spec["model"].get(name)]
     used += [name for name in flags if any(token[name] for token in spec["added_tokens"])]
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":

@@ -69,9 +69,8 @@ def drop_exact_copies(
     rows = rows.withColumn("digest", digest(F.col("text")))
     winners = _combine(rows, salts, lambda row: F.max_by(row, row["rank"]))
     text = F.when(~F.col("best.no_text"), F.col("text"))
-    return winners.select(
-        *((F.col("best.row")[name] if name in others else text).alias(name) for name in docs.columns)
-    )
+    values = (F.col("best.row")[name] if name in others else text for name in docs.columns)
+    return winners.select(*values).toDF(*docs.columns)
 
 
 def _combine(rows: DataFrame, salts: int, pick: Callable[[Column], Column]) -> DataFrame:

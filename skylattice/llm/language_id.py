@@ -131,8 +131,8 @@ def _expected_counts(counts: DataFrame, model: LanguageModel) -> np.ndarray:
 
     summed = map_batches(counts, expect, "cell long, uses double").groupBy("cell").sum("uses")
     expected = np.zeros(model.log_probabilities.size)
-    for cell, uses in summed.collect():
-        expected[cell] = uses
+    cells, uses = summed.toArrow().columns
+    expected[cells.to_numpy()] = uses.to_numpy()
     shared.destroy()
     return expected.reshape(model.log_probabilities.shape)
 
@@ -140,7 +140,7 @@ def _expected_counts(counts: DataFrame, model: LanguageModel) -> np.ndarray:
 def _lattices(
     words: pa.Array, vocabulary: Vocabulary, width: int = 1
 ) -> Iterator[tuple[slice, Lattice]]:
-    """The words in lower case, in runs whose lattices fit in memory with ``width`` scores an arc."""
+    """The words in lower case, in runs small enough to hold ``width`` scores for each arc."""
     lowered = pc.utf8_lower(words)
     for run in runs_of_size(pc.binary_length(lowered).to_numpy() + 1, _CHARS_PER_LATTICE // width):
         yield run, Lattice(lowered[run].to_pylist(), vocabulary)

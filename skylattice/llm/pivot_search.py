@@ -71,7 +71,8 @@ def near_links(
         .withColumn("slices", F.ceil(F.col("count") / slice_rows))
         .withColumn("own", F.expr("pmod(xxhash64(cell, fingerprint), slices)"))
         .withColumn("other", F.expr("explode(sequence(0L, slices - 1))"))
-        .selectExpr("cell", "least(own, other) * slices + greatest(own, other) AS tile", "fingerprint")
+        .withColumn("tile", F.expr("least(own, other) * slices + greatest(own, other)"))
+        .select("cell", "tile", "fingerprint")
     )
     # Tiles are small in bytes but not in work, so they must not be merged into few partitions.
     partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))

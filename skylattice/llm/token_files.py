@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from skylattice.llm import varbyte
 from skylattice.llm.tokenizing import library_encoder, read_definition
 from skylattice.llm.workers import Batches, bounded, kept_in_worker, map_batches
-from skylattice.plans.folders import new_folder
+from skylattice.plans.folders import intermediate_folder
 from skylattice.plans.lineage import as_table
 from skylattice.sources.files import create_file, list_names, qualified_name
 
@@ -93,7 +93,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = spark.read.parquet(f"{folder}/manifest").repartition(partitions)
-    return map_batches(shards, read, "doc_id long, start long, token_ids array<int>, ids_crc32 long")
+    schema = "doc_id long, start long, token_ids array<int>, ids_crc32 long"
+    return map_batches(shards, read, schema)
 
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
@@ -111,7 +112,7 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
             blobs = pa.array([part.tobytes() for part in parts], pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": blobs})
 
-    schema, path = "doc_id long, ids binary", new_folder(spark, "tokens")
+    schema, path = "doc_id long, ids binary", intermediate_folder(spark)
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     map_batches(rows, tokenize, schema).write.parquet(path, compression="zstd")
     return spark.read.schema(schema).parquet(path)
@@ -133,7 +134,9 @@ def _count_ids(staged: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarra
     return totals
 
 
-def _write_shards(staged: DataFrame, folder: str, id_type: np.dtype, ranks: np.ndarray) -> DataFrame:
+def _write_shards(
+    staged: DataFrame, folder: str, id_type: np.dtype, ranks: np.ndarray
+) -> DataFrame:
     rank_of = staged.sparkSession.sparkContext.broadcast(ranks)
 
     def write(batches: Batches) -> Batches:

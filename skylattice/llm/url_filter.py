@@ -99,7 +99,8 @@ def judge_urls(
     return (
         GroupTable(scored, ["host"], "pages")
         .join(ruled, F.struct("page_id", "path"))
-        .select("page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "trust", "distrust")
+        .withColumn("verdict", verdict)
+        .select("page_id", "host", "path", "fit.rule", "verdict", "trust", "distrust")
     )
 
 

@@ -76,7 +76,8 @@ def test_query_on_the_sample(spark, sample_dir):
     expected = []
     for doc in read_rows(sample_dir):
         ids, decoded = round_trip(library, doc["text"])
-        digests = (hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), decoded))
+        texts = (" ".join(map(str, ids)), decoded)
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
         expected.append((doc["doc_id"], len(ids), *digests))
     assert_rows(bpe_round_trip(spark, sample_dir), expected)
 

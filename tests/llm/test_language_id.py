@@ -28,7 +28,8 @@ def segmentations(text):
 def expected_uses(word, probabilities):
     paths = list(segmentations("▁" + word))
     weights = np.array([probabilities[path].prod() for path in paths])
-    return weights / weights.sum() @ [np.bincount(path, minlength=VOCABULARY.size) for path in paths]
+    uses = [np.bincount(path, minlength=VOCABULARY.size) for path in paths]
+    return weights / weights.sum() @ uses
 
 
 def labelled(spark, rows):

@@ -78,7 +78,8 @@ def test_filter_with_null_and_repeated_ids(spark):
 
 def test_query_on_the_sample(spark, sample_dir):
     rows = sorted((doc["doc_id"], doc["text"]) for doc in read_rows(sample_dir))
-    expected = [(i, f"{value:016x}", first, i == first) for i, value, first in expected_groups(rows)]
+    groups = expected_groups(rows)
+    expected = [(i, f"{value:016x}", first, i == first) for i, value, first in groups]
     assert_rows(near_copy_groups(spark, sample_dir), expected)
 
 

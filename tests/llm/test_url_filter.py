@@ -61,7 +61,8 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
         "fan.test": anchors("listed.test"),
     }
     table = pages(spark, [(0, f"http://{host}/", html) for host, html in sites.items()])
-    rules = [UrlRule("allow", "good.test"), UrlRule("allow", "bad.test"), UrlRule("block", "bad.test")]
+    tied = [UrlRule("allow", "bad.test"), UrlRule("block", "bad.test")]
+    rules = [UrlRule("allow", "good.test"), *tied]
     seeds = spark.createDataFrame([("listed.test", False)], "host string, trusted boolean")
     blocked = judge_urls(table, rules, seeds).where("verdict = 'block'").collect()
     names = {row.host.removesuffix(".test") for row in blocked}
