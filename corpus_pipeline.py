@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet in the shared folder and
-read back as the next stage's input. All stages but the last return the columns of their input.
+Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet in the shared folder
+and read back as the next stage's input. All stages but the last return the columns of their input.
 
 Null, empty and very short texts go in the first stage, and repeated rows in the second. Other
 columns may hold nulls or have any name, and an empty table gives an empty result.
@@ -9,6 +9,8 @@ columns may hold nulls or have any name, and an empty table gives an empty resul
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.llm.bpe import bpe_encode
@@ -18,7 +20,9 @@ from skylattice.llm.near_dedup import drop_near_copies
 from skylattice.llm.quality_rules import drop_low_quality
 from skylattice.llm.queries import MIX_BLOCK_ROWS, TOKENIZER, read_documents
 from skylattice.llm.tokenizing import tokenizer_file
+from skylattice.plans.folders import intermediates_released
 from skylattice.plans.lineage import as_table
+from skylattice.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, token_ids`` and the ``decoded`` text of every document."""
     encoded = bpe_encode(docs, tokenizer_file(TOKENIZER), with_decoded=True)
-    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "decoded")
+    n_tokens = "bigint(size(token_ids)) AS n_tokens"
+    return encoded.selectExpr("doc_id", n_tokens, "token_ids", "decoded")
 
 
 STAGES = [
@@ -62,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder to write the result to, as Parquet")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with intermediates_released(spark):
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
