@@ -39,7 +39,8 @@ class GroupTable:
         and there are at most four of them per shuffle partition.
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = 1 + (self.saved.metrics["members"] or 0) // (_SLICES_PER_PARTITION * partitions)
+        members = self.saved.metrics["members"] or 0
+        slice_rows = 1 + members // (_SLICES_PER_PARTITION * partitions)
         sliced = self.frame.withColumn("_slices", F.ceil(F.col(self._size) / slice_rows))
         hot = sliced.where("_slices > 1").select(*self._keys, "_slices")
         salted = (

@@ -25,7 +25,7 @@ from skylattice.plans.lineage import Snapshot, as_table, snapshot
 DEFAULT_SLICE_LINES = 8
 
 # Any character but a letter, a digit or a combining mark.
-_SEPARATOR = r"\P{LD}(?<!\p{M})"
+_SEPARATOR = r"[^\p{LD}\p{M}]"
 
 
 def dedup_lines(
@@ -133,13 +133,18 @@ def _similar_groups(
 
 
 def _bucket_members(lines: Snapshot, max_distance: int, slice_lines: int) -> Snapshot:
-    """``bucket, id, slice, slices`` for the lines that share some pigeonhole blocks with another."""
+    """``bucket, id, slice, slices`` for the lines that share pigeonhole blocks with another."""
     subsets = pigeonhole_subsets(BITS, max_distance, math.log2(lines.rows + 1))
     masks = [sum(1 << bit for bit in subset) for subset in subsets]
     signed = [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
     keys = ", ".join(f"xxhash64(id.fingerprint & {mask}L, {mask}L)" for mask in signed)
     placed = lines.frame.selectExpr(f"explode(array({keys})) AS bucket", "id")
-    shared = GroupTable(placed.groupBy("bucket").count().where("count > 1"), ["bucket"], "count")
+    buckets = placed.groupBy("bucket").agg(
+        F.count("*").alias("count"), F.bit_xor("id.fingerprint").alias("difference")
+    )
+    # Most shared buckets hold two strangers, which their difference shows without a join.
+    promising = f"count > 2 OR count = 2 AND bit_count(difference) <= {max_distance}"
+    shared = GroupTable(buckets.where(promising), ["bucket"], "count")
     members = (
         shared.shuffled_join(placed, F.col("id"))
         .withColumn("slices", F.ceil(F.col("count") / slice_lines))
@@ -153,9 +158,8 @@ def _pairs_across_groups(members: DataFrame, groups: Snapshot) -> DataFrame:
 
     One of the two is outside the bucket's largest group, so only such lines visit all its slices.
     """
-    grouped = as_table(
-        members.join(groups.for_join(), "id", "left").withColumn("leader", F.coalesce("leader", "id"))
-    )
+    grouped = members.join(groups.for_join(), "id", "left")
+    grouped = as_table(grouped.withColumn("leader", F.coalesce("leader", "id")))
     largest = (
         grouped.groupBy("bucket", "leader")
         .count()

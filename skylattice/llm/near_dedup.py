@@ -18,8 +18,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
     """``doc_id, fingerprint, component_id, kept`` and the key ``document`` for each document.
 
     The fingerprint covers all runs of ``shingle_words`` words, repeats included, with A to Z in
-    lower case. A shorter text is a single shingle. A null or blank text has the fingerprint 0, which
-    links like any other. A component is all that links within ``max_distance`` bits connect.
+    lower case. A shorter text is a single shingle. A null or blank text has the fingerprint 0,
+    which links like any other. A component is all that links within ``max_distance`` bits connect.
 
     The smallest id names the component and is kept; a null id ranks after all others. Rows that
     agree in id and text are one document, and different texts under one id are several.
@@ -35,7 +35,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
         as_parquet=True,
     )
     groups = connected_groups(near_links(distinct.frame, distinct.rows, max_distance))
-    named = least_in_groups(distinct.frame.selectExpr("fingerprint AS id", "first AS value"), groups)
+    firsts = distinct.frame.selectExpr("fingerprint AS id", "first AS value")
+    named = least_in_groups(firsts, groups)
     keepers = distinct.frame.join(named, F.expr("fingerprint = id"), "left").selectExpr(
         "fingerprint", "copies", "coalesce(least, first).document AS keeper"
     )
@@ -60,6 +61,6 @@ def _shingle_hashes(all_words: Column, length: int) -> Column:
         hashes = F.transform(
             starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(parts, start, length)))
         )
-        return F.when(F.size(parts) > 0, hashes)
+        return F.when(F.size(parts) > 0, hashes).otherwise(F.array())
 
     return let(all_words, runs)

@@ -8,7 +8,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylattice.llm.columns import let
 from skylattice.llm.hot_keys import GroupTable
 from skylattice.plans.lineage import as_table
 
@@ -24,38 +23,40 @@ _RUN = 7
 def simhash(frame: DataFrame, keys: Sequence[str], hashes: Column) -> DataFrame:
     """``keys`` and the ``fingerprint`` of their array of feature ``hashes``.
 
-    A bit is set if it is set in over half the hashes, so no hashes give 0. Rows with equal keys must
-    have equal hashes, and become one row.
+    A bit is set if it is set in over half the hashes, so no hashes give 0. Rows with equal keys
+    must have equal hashes, and become one row.
 
     Bits are counted many to a long: runs of seven hashes are added in four-bit counters, and the
     runs are then summed in 32-bit counters.
     """
 
-    def runs(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_RUN))
-        return F.transform(starts, lambda start: F.slice(values, start, _RUN))
-
     def small_counters(first_bit: int) -> str:
         terms = (f"(shiftright(hash_{i}, {first_bit}) & {_EVERY_FOURTH_BIT}L)" for i in range(_RUN))
         return f"{' + '.join(terms)} AS counters_{first_bit}"
 
-    def with_majorities(higher_bits: Column, votes: Column) -> Column:
-        low, high = votes.bitwiseAND((1 << _HALF) - 1), F.shiftright(votes, _HALF)
-        low, high = ((2 * count > F.col("voters")).cast("long") for count in (low, high))
-        return F.shiftleft(higher_bits, 1) + F.shiftleft(high, _HALF) + low
+    def votes(bit: int) -> Column:
+        two_counters = f"shiftright(counters_{bit % 4}, {bit - bit % 4}) & {0xF * _BOTH_HALVES}L"
+        return F.expr(f"sum({two_counters}) AS votes_{bit}")
 
-    sums = (
-        F.expr(f"sum(shiftright(counters_{bit % 4}, {bit - bit % 4}) & {0xF * _BOTH_HALVES}L)")
-        for bit in reversed(range(_HALF))
+    # A majority taken from the tie borrows from its half's top bit: it sets the upper half's and
+    # clears the lower half's.
+    tie = F.expr(f"sum(voters) div 2 * {_BOTH_HALVES}L + {1 << _HALF - 1}L AS tie")
+    top_bits = " | ".join(
+        f"shiftleft(shiftright(tie - votes_{bit}, {_HALF - 1}) & {_BOTH_HALVES}L, {bit})"
+        for bit in range(_HALF)
     )
-    fingerprint = F.aggregate("votes", F.lit(0).cast("long"), with_majorities)
     return (
-        frame.select(*keys, F.explode(let(hashes, runs)).alias("run"))
-        .selectExpr("*", *(f"coalesce(get(run, {i}), 0L) AS hash_{i}" for i in range(_RUN)))
-        .selectExpr(*keys, "coalesce(array_size(run), 0) AS voters", *map(small_counters, range(4)))
+        frame.select(*keys, hashes.alias("hashes"))
+        .selectExpr("*", f"explode(sequence(0, size(hashes), {_RUN})) AS start")
+        .selectExpr(
+            *keys,
+            f"least(size(hashes) - start, {_RUN}) AS voters",
+            *(f"coalesce(get(hashes, start + {i}), 0L) AS hash_{i}" for i in range(_RUN)),
+        )
+        .selectExpr(*keys, "voters", *map(small_counters, range(4)))
         .groupBy(*keys)
-        .agg(F.sum("voters").alias("voters"), F.array(*sums).alias("votes"))
-        .select(*keys, fingerprint.alias("fingerprint"))
+        .agg(tie, *map(votes, range(_HALF)))
+        .selectExpr(*keys, f"({top_bits}) ^ {(1 << _HALF) - 1}L AS fingerprint")
     )
 
 
@@ -78,7 +79,7 @@ def pigeonhole_subsets(size: int, max_changes: int, wanted: float) -> list[list[
 
 
 def least_in_groups(items: DataFrame, groups: DataFrame) -> DataFrame:
-    """``id, least`` for the ``items`` in ``groups``: the smallest ``value`` with the same leader."""
+    """``id, least`` for the ``items`` in ``groups``: the smallest ``value`` of their leader."""
     members = as_table(groups.join(items, "id"))
     least = members.groupBy("leader").agg(F.min("value").alias("least"), F.count("*").alias("size"))
     return GroupTable(least, ["leader"], "size").join(members, F.col("id")).select("id", "least")
