@@ -24,6 +24,7 @@ from skylattice.plans.lineage import Snapshot, as_table, snapshot
 
 DEFAULT_SLICE_LINES = 8
 
+_PIECE_WORDS = 1000
 # Any character but a letter, a digit or a combining mark.
 _SEPARATOR = r"[^\p{LD}\p{M}]"
 
@@ -212,10 +213,19 @@ def _spellings(rows: DataFrame, lines: Snapshot, wanted: DataFrame) -> Snapshot:
 
 
 def _verified(pairs: DataFrame, spellings: Snapshot, min_similarity: float) -> DataFrame:
-    """The pairs ``src, dst`` whose edit similarity is high enough."""
+    """The pairs ``src, dst`` whose edit similarity is high enough.
+
+    The distance takes quadratic time, so long lines are first compared piece by piece. That gives
+    an upper bound, which usually settles the matter.
+    """
     for end in ("src", "dst"):
         side = spellings.for_join().selectExpr(f"id AS {end}", f"spelling AS {end}_words")
         pairs = pairs.join(side, end)
     longer = "greatest(length(src_words), length(dst_words))"
     allowed = f"int(floor({longer} * (1 - {min_similarity:.9f})))"
-    return pairs.where(f"levenshtein(src_words, dst_words, {allowed}) >= 0").select("src", "dst")
+    pieces = f"substr(src_words, at, {_PIECE_WORDS}), substr(dst_words, at, {_PIECE_WORDS})"
+    bound = f"""aggregate(sequence(1, {longer}, {_PIECE_WORDS}), 0,
+                          (edits, at) -> edits + levenshtein({pieces}))"""
+    similar = f"""{longer} > {_PIECE_WORDS} AND {bound} <= {allowed}
+                  OR levenshtein(src_words, dst_words, {allowed}) >= 0"""
+    return pairs.where(similar).select("src", "dst")

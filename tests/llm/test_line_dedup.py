@@ -89,6 +89,16 @@ def test_a_crowd_of_near_copies_loses_no_link(spark):
     assert_rows(dedup_lines(documents(spark, rows), slice_lines=2), expected)
 
 
+def test_very_long_lines_are_compared_whole(spark):
+    huge, long = prose(3, 200_000).split(), prose(4, 4000).split()
+    # Each variant has the same words, so its fingerprint is the same.
+    swapped = [huge[1], huge[0], *huge[2:]]
+    shifted, too_far = long[350:] + long[:350], long[-450:] + long[:-450]
+    texts = map(" ".join, [huge, swapped, long, shifted, too_far])
+    result = dedup_lines(documents(spark, enumerate(texts))).where("text = ''")
+    assert_rows(result.select("doc_id"), [(1,), (3,)])
+
+
 def test_query_on_the_sample(spark, small_sample_dir):
     rows = sorted((doc["doc_id"], doc["text"]) for doc in read_rows(small_sample_dir))
     result = deduplicated_lines(spark, small_sample_dir)
