@@ -30,9 +30,9 @@ class GroupTable:
         """The inner join of ``rows`` and this table, which is broadcast if measured to be small."""
         if self.saved.is_small:
             return rows.join(self.saved.for_join(), self._keys)
-        return self.shuffled_join(rows, spread_by)
+        return self._shuffled_join(rows, spread_by)
 
-    def shuffled_join(self, rows: DataFrame, spread_by: Column) -> DataFrame:
+    def _shuffled_join(self, rows: DataFrame, spread_by: Column) -> DataFrame:
         """The same join, with each large group cut into slices by a hash of ``spread_by``.
 
         Such a group's row is repeated for each slice. Only the keys of these groups are broadcast,

@@ -10,8 +10,6 @@ just for the lines that have a candidate partner.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,8 @@ from skylattice.plans.lineage import Snapshot, as_table, snapshot
 
 DEFAULT_SLICE_LINES = 8
 
+# Lines share their commonest words, so shorter keys would put many strangers in one bucket.
+_MIN_KEY_BITS = 32
 _PIECE_WORDS = 1000
 # Any character but a letter, a digit or a combining mark.
 _SEPARATOR = r"[^\p{LD}\p{M}]"
@@ -135,19 +135,15 @@ def _similar_groups(
 
 def _bucket_members(lines: Snapshot, max_distance: int, slice_lines: int) -> Snapshot:
     """``bucket, id, slice, slices`` for the lines that share pigeonhole blocks with another."""
-    subsets = pigeonhole_subsets(BITS, max_distance, math.log2(lines.rows + 1))
+    key_bits = max(_MIN_KEY_BITS, lines.rows.bit_length())
+    subsets = pigeonhole_subsets(BITS, max_distance, key_bits)
     masks = [sum(1 << bit for bit in subset) for subset in subsets]
     signed = [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
     keys = ", ".join(f"xxhash64(id.fingerprint & {mask}L, {mask}L)" for mask in signed)
     placed = lines.frame.selectExpr(f"explode(array({keys})) AS bucket", "id")
-    buckets = placed.groupBy("bucket").agg(
-        F.count("*").alias("count"), F.bit_xor("id.fingerprint").alias("difference")
-    )
-    # Most shared buckets hold two strangers, which their difference shows without a join.
-    promising = f"count > 2 OR count = 2 AND bit_count(difference) <= {max_distance}"
-    shared = GroupTable(buckets.where(promising), ["bucket"], "count")
+    shared = GroupTable(placed.groupBy("bucket").count().where("count > 1"), ["bucket"], "count")
     members = (
-        shared.shuffled_join(placed, F.col("id"))
+        shared.join(placed, F.col("id"))
         .withColumn("slices", F.ceil(F.col("count") / slice_lines))
         .selectExpr("bucket", "id", "pmod(xxhash64(bucket, id), slices) AS slice", "slices")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -63,15 +64,24 @@ def simhash(frame: DataFrame, keys: Sequence[str], hashes: Column) -> DataFrame:
 def pigeonhole_subsets(size: int, max_changes: int, wanted: float) -> list[list[int]]:
     """Subsets of ``range(size)`` of which one is untouched by any ``max_changes`` changes.
 
-    The range is cut into blocks, and each subset leaves out ``max_changes`` of them (Manku, Jain
-    and Das Sarma, 2007). More blocks give more and larger subsets; this takes the fewest whose
-    subsets have about ``wanted`` members, up to two thirds of the range.
+    The range is cut into blocks, and for any choice of ``max_changes`` blocks some subset leaves
+    them out. Larger subsets take more of them; these are the fewest with about ``wanted`` members,
+    up to two thirds of the range.
     """
     if not 0 <= 3 * max_changes < size:
         raise ValueError(f"the distance must lie from 0 to {(size - 1) // 3}, not {max_changes}")
     blocks = max_changes + 1
     while blocks < 3 * max_changes and size * (blocks - max_changes) / blocks < wanted:
         blocks += 1
+    codes = 2 ** (max_changes + 1) - 1
+    if codes < math.comb(blocks, max_changes) and wanted <= size * (codes + 1) / (2 * codes):
+        # Number the blocks with one bit more than there are changes. Some parity check is then
+        # even on all the changed ones, so its odd blocks are untouched (Pagh, 2016).
+        return [
+            [member for member in range(size) if ((member % codes + 1) & check).bit_count() % 2]
+            for check in range(1, codes + 1)
+        ]
+    # A subset for each choice of blocks (Manku, Jain and Das Sarma, 2007).
     return [
         [member for member in range(size) if member * blocks // size not in left_out]
         for left_out in combinations(range(blocks), max_changes)

@@ -24,7 +24,7 @@ def expected_groups(rows):
     return [(row[0], value, rows[first][0]) for row, value, first in zip(rows, prints, firsts)]
 
 
-@pytest.mark.parametrize("wanted", [0, 15, 100])
+@pytest.mark.parametrize("wanted", [0, 12, 17, 100])
 @pytest.mark.parametrize("changes", [0, 1, 2, 3])
 def test_some_subset_escapes_any_changes(changes, wanted):
     subsets = list(map(set, pigeonhole_subsets(32, changes, wanted)))
