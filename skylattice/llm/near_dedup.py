@@ -57,10 +57,11 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 def _shingle_hashes(all_words: Column, length: int) -> Column:
     def runs(parts: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(parts) - length + 1, F.lit(1)))
-        hashes = F.transform(
-            starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(parts, start, length)))
-        )
+        def shingle_hash(start: Column) -> Column:
+            return F.xxhash64(F.concat_ws(" ", *(F.get(parts, start + i) for i in range(length))))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(parts) - length, F.lit(0)))
+        hashes = F.transform(starts, shingle_hash)
         return F.when(F.size(parts) > 0, hashes).otherwise(F.array())
 
     return let(all_words, runs)
