@@ -155,7 +155,8 @@ class DayTable:
         """The batches up to ``last`` that hold the day's current rows, in order."""
         markers = (name.split("-") for name in self._markers(day))
         kinds = {int(number): kind for number, kind in markers if int(number) <= last}
-        first = max((number for number, kind in kinds.items() if kind == "whole"), default=0)
+        whole = sorted((number for number in kinds if kinds[number] == "whole"), reverse=True)
+        first = next(filter(self._batches.is_committed, whole), 0)
         return sorted(number for number in kinds if number >= first)
 
 
