@@ -5,7 +5,7 @@ SimHash fingerprints of their word sets are close and their edit similarity, cou
 high. Of each connected group only the first occurrence stays.
 
 Only fingerprints and positions are shuffled for the bulk of the lines. Words are fetched again
-just for the lines that have a candidate partner.
+just for the lines that share a bucket with another.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from skylattice.llm.simhash import BITS, least_in_groups, pigeonhole_subsets, si
 from skylattice.operators.graph.components import connected_groups
 from skylattice.plans.lineage import Snapshot, as_table, snapshot
 
-DEFAULT_SLICE_LINES = 8
+DEFAULT_SLICE_LINES = 64
 
 # Lines share their commonest words, so shorter keys would put many strangers in one bucket.
 _MIN_KEY_BITS = 32
@@ -107,33 +107,25 @@ def _similar_groups(
 ) -> DataFrame:
     """``id, leader`` for the distinct lines that link to another.
 
-    Lines first meet only within small random slices of their buckets, which is enough to connect
-    most of a crowd of near copies. Then just the pairs of a bucket that are still in different
-    groups are compared, so no link is lost and a crowd's pairs are never listed.
+    Each line is first compared with just one other in each of its buckets, which is enough to
+    connect most of a crowd of near copies. Then only the pairs of a bucket that are still in
+    different groups are compared, so no link is lost and a crowd's pairs are never listed.
     """
     members = _bucket_members(lines, max_distance, slice_lines)
-    crowded = members.frame.where("slices > 1")
+    spellings = _spellings(rows, lines, members.select("id"))
     near = f"bit_count(src.fingerprint ^ dst.fingerprint) <= {max_distance}"
-    pairs = as_table(
-        members.frame.selectExpr("bucket", "slice", "id AS src")
-        .join(members.frame.selectExpr("bucket", "slice", "id AS dst"), ["bucket", "slice"])
-        .where(f"{near} AND src < dst")
-        .select("src", "dst")
-        .distinct()
-    )
-    wanted = pairs.selectExpr("explode(array(src, dst)) AS id").union(crowded.select("id"))
-    spellings = _spellings(rows, lines, wanted)
+    neighbour = "lag(id) OVER (PARTITION BY bucket, slice ORDER BY xxhash64(id, bucket)) AS dst"
+    pairs = members.selectExpr("id AS src", neighbour).where(near)
+    pairs = pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
     groups = snapshot(connected_groups(_verified(pairs, spellings, min_similarity)))
-    if not members.metrics["crowded"]:
-        return groups.frame
-    open_pairs = _pairs_across_groups(crowded, groups).where(near).select("src", "dst").distinct()
+    open_pairs = _pairs_across_groups(members, groups).where(near).select("src", "dst").distinct()
     late_links = snapshot(_verified(open_pairs, spellings, min_similarity))
     if not late_links.rows:
         return groups.frame
     return connected_groups(late_links.frame.union(groups.frame.select("id", "leader")))
 
 
-def _bucket_members(lines: Snapshot, max_distance: int, slice_lines: int) -> Snapshot:
+def _bucket_members(lines: Snapshot, max_distance: int, slice_lines: int) -> DataFrame:
     """``bucket, id, slice, slices`` for the lines that share pigeonhole blocks with another."""
     key_bits = max(_MIN_KEY_BITS, lines.rows.bit_length())
     subsets = pigeonhole_subsets(BITS, max_distance, key_bits)
@@ -142,12 +134,11 @@ def _bucket_members(lines: Snapshot, max_distance: int, slice_lines: int) -> Sna
     keys = ", ".join(f"xxhash64(id.fingerprint & {mask}L, {mask}L)" for mask in signed)
     placed = lines.frame.selectExpr(f"explode(array({keys})) AS bucket", "id")
     shared = GroupTable(placed.groupBy("bucket").count().where("count > 1"), ["bucket"], "count")
-    members = (
+    return as_table(
         shared.join(placed, F.col("id"))
         .withColumn("slices", F.ceil(F.col("count") / slice_lines))
         .selectExpr("bucket", "id", "pmod(xxhash64(bucket, id), slices) AS slice", "slices")
     )
-    return snapshot(members, as_parquet=True, crowded="count_if(slices > 1)")
 
 
 def _pairs_across_groups(members: DataFrame, groups: Snapshot) -> DataFrame:
