@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without stage numbers in their names, the equal steps of a loop share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
