@@ -29,8 +29,14 @@ _kept: dict[Hashable, Any] = {}
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` that also works where executors do not have this library installed."""
+
+    def task(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The process idles between tasks, and should not hold on to its peak memory meanwhile.
+        pa.default_memory_pool().release_unused()
+
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(work, schema)
+    return frame.mapInArrow(task, schema)
 
 
 def ship_package(spark: SparkSession) -> None:
