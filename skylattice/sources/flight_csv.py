@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -16,6 +14,7 @@ from skylattice.plans.lineage import snapshot
 from skylattice.sources.schemas import FLIGHT_CSV_HEADER, FLIGHTS, INTEGER_COLUMNS, MISSING_VALUE
 
 _MALFORMED = "_malformed_line"
+_LINE_PROBLEMS = "('wrong_field_count', 'stray_header')"
 _DIALECT = {
     "header": True,
     "nullValue": MISSING_VALUE,
@@ -50,37 +49,21 @@ def scan_flight_csv(
     mixed deliveries with ``skylattice.jobs.csv_load`` or ``skylattice.streaming.flight_load``.
     ``multiline`` allows line ends inside quoted fields, at the price of one task per file.
     """
-    # A parser that skips unused columns would not notice missing or surplus ones.
-    reader = spark.read.options(
-        enforceSchema=False, multiLine=multiline, columnPruning=False, **_DIALECT
-    )
-    header = reader.csv(path).columns
-    fields = [F.col(f"field_{place}") for place in range(len(header))]
-    known = {name.lower(): field for name, field in zip(header, fields)}
-    known = {name: field for name, field in known.items() if name in schema.names}
-    if header and not known:
-        raise ValueError(f"{path} has no header line naming any of {', '.join(schema.names)}")
-    texts = StructType([StructField(name, StringType()) for name in (*header, _MALFORMED)])
-    raw = reader.csv(path, texts, columnNameOfCorruptRecord=_MALFORMED if header else None)
-    raw = raw.select("*", "_metadata.file_path")
-    raw = raw.toDF(*(f"field_{place}" for place in range(len(header))), _MALFORMED, "file")
-
-    def typed(column: StructField) -> Column:
-        field = F.nullif(known.get(column.name, F.lit(None)), F.lit(""))
-        return field.try_cast(column.dataType).alias(column.name)
-
-    repeats = (field.eqNullSafe(name) for name, field in zip(header, fields))
-    lines = raw.where(~reduce(and_, repeats, F.isnull(_MALFORMED)))
-    integers = {name: field for name, field in known.items() if name in INTEGER_COLUMNS}
-    return lines.select(*map(typed, schema), _reject(header, fields, integers).alias("reject"))
+    reject = f"""if(problem IS NULL, NULL, struct(
+        file,
+        line,
+        if(problem IN {_LINE_PROBLEMS}, problem, 'bad_integer') AS reason,
+        if(problem IN {_LINE_PROBLEMS}, NULL, problem) AS bad_column
+    )) AS reject"""
+    return _checked_lines(spark, path, schema, multiline).selectExpr(*schema.names, reject)
 
 
 def read_flight_csv(
     spark: SparkSession, path: str, schema: StructType = FLIGHTS, *, multiline: bool = False
 ) -> DataFrame:
     """The flights on the lines that ``scan_flight_csv`` does not reject."""
-    scanned = scan_flight_csv(spark, path, schema, multiline=multiline)
-    return scanned.where("reject IS NULL").drop("reject")
+    checked = _checked_lines(spark, path, schema, multiline)
+    return checked.where("problem IS NULL").select(*schema.names)
 
 
 def set_rejects_aside(
@@ -106,22 +89,43 @@ def write_flight_csv(flights: DataFrame, path: str, compression: str | None = No
     flights.toDF(*header).write.csv(path, compression=compression, **_DIALECT)
 
 
-def _reject(header: list[str], fields: list[Column], integers: dict[str, Column]) -> Column:
-    same_names = (F.lower(field) == name.lower() for name, field in zip(header, fields))
-    bad_column = F.coalesce(
-        F.lit(None).cast("string"),
-        *(
-            F.when((field != "") & field.try_cast("int").isNull(), name)
-            for name, field in integers.items()
-        ),
+def _checked_lines(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool
+) -> DataFrame:
+    """The typed columns with ``file, line, problem``; a bad integer's problem is its column."""
+    # A parser that skips unused columns would not notice missing or surplus ones.
+    reader = spark.read.options(
+        enforceSchema=False, multiLine=multiline, columnPruning=False, **_DIALECT
     )
-    reason = (
-        F.when(F.isnotnull(_MALFORMED), "wrong_field_count")
-        .when(reduce(and_, same_names, F.lit(True)), "stray_header")
-        .when(bad_column.isNotNull(), "bad_integer")
+    header = reader.csv(path).columns
+    fields = [f"field_{place}" for place in range(len(header))]
+    known = {x.lower(): field for x, field in zip(header, fields) if x.lower() in schema.names}
+    if header and not known:
+        raise ValueError(f"{path} has no header line naming any of {', '.join(schema.names)}")
+    texts = StructType([StructField(name, StringType()) for name in (*header, _MALFORMED)])
+    raw = reader.csv(path, texts, columnNameOfCorruptRecord=_MALFORMED if header else None)
+
+    # Only a line with one known name in its place is joined up and compared with the header.
+    name, field = next(iter(known.items()), ("", "NULL"))
+    joined = F.when(F.expr(f"lower({field}) = '{name}'"), F.concat_ws(",", *fields)).otherwise("")
+    bad_integers = "".join(
+        f"WHEN {field} != '' AND try_cast({field} AS int) IS NULL THEN '{name}' "
+        for name, field in known.items()
+        if name in INTEGER_COLUMNS
     )
+    problem = f"""CASE WHEN {_MALFORMED} IS NOT NULL THEN 'wrong_field_count'
+                       WHEN like_header THEN 'stray_header' {bad_integers} END AS problem"""
     dialect = {option: str(value) for option, value in _DIALECT.items()}
-    line = F.coalesce(_MALFORMED, F.to_csv(F.struct(*fields), dialect))
-    culprit = F.when(reason == "bad_integer", bad_column).alias("bad_column")
-    details = F.struct("file", line.alias("line"), reason.alias("reason"), culprit)
-    return F.when(reason.isNotNull(), details)
+
+    def typed(column: StructField) -> str:
+        value = f"nullif({known.get(column.name, 'NULL')}, '')"
+        return f"try_cast({value} AS {column.dataType.simpleString()}) AS {column.name}"
+
+    return (
+        raw.select("*", "_metadata.file_path")
+        .toDF(*fields, _MALFORMED, "file")
+        .where(F.isnotnull(_MALFORMED) | (joined != ",".join(header)))
+        .withColumn("like_header", F.lower(joined) == ",".join(header).lower())
+        .withColumn("line", F.coalesce(_MALFORMED, F.to_csv(F.struct(*fields), dialect)))
+        .selectExpr(*map(typed, schema), "file", "line", problem)
+    )
