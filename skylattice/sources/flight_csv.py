@@ -109,7 +109,8 @@ def _checked_lines(
     name, field = next(iter(known.items()), ("", "NULL"))
     joined = F.when(F.expr(f"lower({field}) = '{name}'"), F.concat_ws(",", *fields)).otherwise("")
     bad_integers = "".join(
-        f"WHEN {field} != '' AND try_cast({field} AS int) IS NULL THEN '{name}' "
+        f"WHEN {field} != '' AND (try_cast({field} AS int) IS NULL OR {field} != trim({field})) "
+        f"THEN '{name}' "
         for name, field in known.items()
         if name in INTEGER_COLUMNS
     )

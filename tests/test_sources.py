@@ -51,6 +51,7 @@ def test_every_data_line_is_either_loaded_or_rejected(spark, tmp_path, multiline
         "2003,A,B,6002003,C,D,700": ("wrong_field_count", None),
         "YEAR,ORIGIN,DEST,DISTANCE": ("stray_header", None),
         '2003,"A,1",B,600.0': ("bad_integer", "distance"),
+        "2003,A,B, 12": ("bad_integer", "distance"),
         "200300000000,A,B,x": ("bad_integer", "year"),
     }
     header, sound = "Year,Origin,Dest,Distance", ['2003,"A,""1",B,+600', "NA,C,,"]
