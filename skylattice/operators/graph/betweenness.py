@@ -193,10 +193,10 @@ def _next_layer(moving: DataFrame, links: SaltedTable, seed: int) -> DataFrame:
 def _inner_airports(layers: list[DataFrame], meetings: DataFrame) -> DataFrame:
     """``pair, id`` for the airports between the ends of each drawn path, by following parents."""
     ends = "stack(2, true, meeting[0], false, meeting[1]) AS (forward, id)"
-    on_paths = snapshot(meetings.selectExpr("pair", ends), as_parquet=True)
+    on_paths = snapshot(meetings.selectExpr("pair", ends))
     for layer in reversed(layers[2:]):
         parents = layer.join(on_paths.for_join(), [*_SIDE, "id"], "semi").select(*_SIDE, "parent")
-        on_paths = snapshot(on_paths.frame.union(parents), as_parquet=True)
+        on_paths = snapshot(on_paths.frame.union(parents).hint("rebalance"))
     inner = on_paths.frame.join(F.broadcast(layers[0]), ["pair", "id"], "anti")
     return inner.select("pair", "id").distinct()
 

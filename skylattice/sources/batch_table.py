@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from skylattice.sources.files import create_file, list_names
 
 # Markers are filed in folders of this many, so that looking one up never lists them all.
 _COMMITS_PER_FOLDER = 256
+_PARALLEL_FILE_CALLS = 8
+
+T = TypeVar("T")
 
 
 class BatchTable:
@@ -113,14 +118,16 @@ class DayTable:
         """Store batch ``number``, all of whose rows lie on ``days``, unless it is committed."""
         if self._batches.is_committed(number):
             return
-        crowded = []
-        for day in days:
+
+        def mark(day: int) -> bool:
             whole = len(self._parts(day, number - 1)) >= self._max_parts
-            crowded += [day] * whole
             # A repeated attempt writes the same markers, and they count only once it commits.
             marker = f"{number}-{'whole' if whole else 'part'}"
             if marker not in self._markers(day):
                 create_file(self._spark, f"{self._path}/_days/{day}/{marker}")
+            return whole
+
+        crowded = [day for day, whole in _for_each_day(mark, days).items() if whole]
         stored = (
             rows.selectExpr(*self._columns, "false AS carried")
             .union(self.read(crowded, number - 1).selectExpr("*", "true"))
@@ -133,7 +140,8 @@ class DayTable:
         last = self.last_batch() if last is None else last
         if days is None:
             days = map(int, list_names(self._spark, f"{self._path}/_days"))
-        parts = {day: numbers for day in days if (numbers := self._parts(day, last))}
+        listed = _for_each_day(lambda day: self._parts(day, last), days)
+        parts = {day: numbers for day, numbers in listed.items() if numbers}
         rows = self._batches.read_batches({number for each in parts.values() for number in each})
         if parts:
             firsts = ", ".join(f"{day}, {numbers[0]}" for day, numbers in parts.items())
@@ -192,3 +200,10 @@ class UpsertTable:
         last = self._batches.last_batch()
         due = range(last - last % self._compact_every, 0, -self._compact_every)
         return self._batches.read(next(filter(self._batches.is_committed, due), 0), last)
+
+
+def _for_each_day(action: Callable[[int], T], days: Iterable[int]) -> dict[int, T]:
+    """Each action waits for the file system, so several run at once."""
+    days = list(days)
+    with ThreadPoolExecutor(_PARALLEL_FILE_CALLS) as pool:
+        return dict(zip(days, pool.map(action, days)))
