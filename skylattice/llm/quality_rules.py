@@ -48,7 +48,7 @@ class Policy:
         return F.when(complete, F.col("failures").bitwiseAND(mask) != 0).otherwise(missing)
 
 
-# Limits after Rae et al. (2021) and Penedo et al. (2024); none depends on the language.
+# Limits after Rae et al. (2021) and Penedo et al. (2024), for languages that space words.
 RULES = (
     Rule(0, "too_short", "n_words < 50"),
     Rule(1, "repeated_phrases", "100 * n_repeat_words > 50 * n_words"),

@@ -28,7 +28,8 @@ URL_RULES = (
 TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
-MIX_BLOCK_ROWS = 2
+# A mix takes only full blocks, so with larger ones a source of one document would end it.
+MIX_BLOCK_ROWS = 1
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         kept.append(sorted((row.doc_id for row in docs.select("doc_id").collect()), key=str))
     for ids, rows in zip(kept, (clean + exact + near, clean + near, clean)):
         assert ids == sorted((row[0] for row in rows), key=str)
-    # At 17 : 10 : 10, the hot source gets ten blocks of two before another lacks a sixth.
+    # At 17 : 10 : 10, the hot source gets 18 slots before another lacks an eleventh document.
     dropped = set(kept[2]) - set(kept[3])
-    assert len(dropped) == 10 and dropped < set(range(30))
+    assert len(dropped) == 12 and dropped < set(range(30))
     assert kept[4] == kept[3]
 
 
+def test_sources_of_one_document_are_all_mixed_in(spark):
+    docs = spark.createDataFrame([(i, prose(i), None, f"source {i}") for i in range(7)], SCHEMA)
+    assert corpus_pipeline.mix(spark, docs, "unused").count() == 7
+
+
 def test_run_on_the_sample(spark, sample_dir):
     rows = corpus_pipeline.run(spark, sample_dir).collect()
     assert len(rows) / read_documents(spark, sample_dir).count() == pytest.approx(0.75, abs=0.1)

@@ -61,6 +61,14 @@ def test_odd_rows_round_trip_over_several_shards_and_frames(spark, tmp_path):
     assert sum(shard.n_bytes for shard in manifest) < 1.3 * uses.total()
 
 
+def test_a_tokenizer_that_keeps_white_space_gives_the_texts_back(spark, tmp_path):
+    path = tokenizer_file("byte_bpe_50k.json")
+    write_token_files(documents(spark, enumerate(ODD_TEXTS)), str(tmp_path), path, end_id=50256)
+    rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    texts = Tokenizer.from_file(path).decode_batch([row.token_ids for row in rows])
+    assert texts == [text or "" for text in ODD_TEXTS]
+
+
 @pytest.mark.parametrize("keep_bytes", [0, 10, -1])
 def test_a_cut_off_shard_is_noticed(spark, tmp_path, keep_bytes):
     shard = tmp_path / "shards" / write(documents(spark, [(1, prose(1))]), tmp_path).first().file
