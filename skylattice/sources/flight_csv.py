@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from skylattice.plans.folders import new_folder
 from skylattice.plans.lineage import snapshot
 from skylattice.sources.schemas import FLIGHT_CSV_HEADER, FLIGHTS, INTEGER_COLUMNS, MISSING_VALUE
 
 _MALFORMED = "_malformed_line"
-_LINE_PROBLEMS = "('wrong_field_count', 'stray_header')"
 _DIALECT = {
     "header": True,
     "nullValue": MISSING_VALUE,
@@ -42,28 +41,28 @@ def scan_flight_csv(
     and empty fields. Blank lines and exact repeats of the header are skipped.
 
     ``reject`` is null for a sound line and else ``file, line, reason, bad_column``. The reason is
-    ``wrong_field_count``, ``stray_header`` for the header in another case, or ``bad_integer``. For
-    the last two, the line is put together again from its fields.
+    ``wrong_field_count``, ``stray_header`` for the header in another case, or ``bad_integer``.
 
     A file whose header disagrees with the others fails the job instead of shifting columns: load
     mixed deliveries with ``skylattice.jobs.csv_load`` or ``skylattice.streaming.flight_load``.
     ``multiline`` allows line ends inside quoted fields, at the price of one task per file.
     """
-    reject = f"""if(problem IS NULL, NULL, struct(
-        file,
-        line,
-        if(problem IN {_LINE_PROBLEMS}, problem, 'bad_integer') AS reason,
-        if(problem IN {_LINE_PROBLEMS}, NULL, problem) AS bad_column
-    )) AS reject"""
-    return _checked_lines(spark, path, schema, multiline).selectExpr(*schema.names, reject)
+    lines, header = _parsed_lines(spark, path, schema, multiline)
+    reject = F.when(F.isnotnull("line"), _diagnosis(header, schema))
+    return (
+        # A generator keeps the filter below from diagnosing a line a second time.
+        lines.select(*schema.names, "line", F.explode(F.array(reject)).alias("reject"))
+        .where("line IS NULL OR reject IS NOT NULL")
+        .drop("line")
+    )
 
 
 def read_flight_csv(
     spark: SparkSession, path: str, schema: StructType = FLIGHTS, *, multiline: bool = False
 ) -> DataFrame:
     """The flights on the lines that ``scan_flight_csv`` does not reject."""
-    checked = _checked_lines(spark, path, schema, multiline)
-    return checked.where("problem IS NULL").select(*schema.names)
+    lines, _ = _parsed_lines(spark, path, schema, multiline)
+    return lines.where("line IS NULL").select(*schema.names)
 
 
 def set_rejects_aside(
@@ -89,44 +88,77 @@ def write_flight_csv(flights: DataFrame, path: str, compression: str | None = No
     flights.toDF(*header).write.csv(path, compression=compression, **_DIALECT)
 
 
-def _checked_lines(
+def _parsed_lines(
     spark: SparkSession, path: str, schema: StructType, multiline: bool
-) -> DataFrame:
-    """The typed columns with ``file, line, problem``; a bad integer's problem is its column."""
+) -> tuple[DataFrame, list[str]]:
+    """The typed columns with ``file`` and, unless it is a flight, the ``line``; and the header."""
     # A parser that skips unused columns would not notice missing or surplus ones.
     reader = spark.read.options(
-        enforceSchema=False, multiLine=multiline, columnPruning=False, **_DIALECT
+        enforceSchema=False,
+        multiLine=multiline,
+        columnPruning=False,
+        emptyValue=MISSING_VALUE,
+        **_DIALECT,
     )
     header = reader.csv(path).columns
-    fields = [f"field_{place}" for place in range(len(header))]
-    known = {x.lower(): field for x, field in zip(header, fields) if x.lower() in schema.names}
+    fields, known = _field_names(header), _known_fields(header, schema)
     if header and not known:
         raise ValueError(f"{path} has no header line naming any of {', '.join(schema.names)}")
-    texts = StructType([StructField(name, StringType()) for name in (*header, _MALFORMED)])
-    raw = reader.csv(path, texts, columnNameOfCorruptRecord=_MALFORMED if header else None)
+    integers = {field for name, field in known.items() if name in INTEGER_COLUMNS}
+    types = [IntegerType() if field in integers else StringType() for field in fields]
+    parsed = StructType([*map(StructField, header, types), StructField(_MALFORMED, StringType())])
+    raw = reader.csv(path, parsed, columnNameOfCorruptRecord=_MALFORMED if header else None)
 
-    # Only a line with one known name in its place is joined up and compared with the header.
+    # The parser accepts a stray header in a file without integers, so it is also looked for here.
+    # As this names every field, all integers are converted whichever columns a caller selects.
     name, field = next(iter(known.items()), ("", "NULL"))
-    joined = F.when(F.expr(f"lower({field}) = '{name}'"), F.concat_ws(",", *fields)).otherwise("")
-    bad_integers = "".join(
-        f"WHEN {field} != '' AND (try_cast({field} AS int) IS NULL OR {field} != trim({field})) "
-        f"THEN '{name}' "
-        for name, field in known.items()
-        if name in INTEGER_COLUMNS
-    )
-    problem = f"""CASE WHEN {_MALFORMED} IS NOT NULL THEN 'wrong_field_count'
-                       WHEN like_header THEN 'stray_header' {bad_integers} END AS problem"""
-    dialect = {option: str(value) for option, value in _DIALECT.items()}
-
-    def typed(column: StructField) -> str:
-        value = f"nullif({known.get(column.name, 'NULL')}, '')"
-        return f"try_cast({value} AS {column.dataType.simpleString()}) AS {column.name}"
-
-    return (
-        raw.select("*", "_metadata.file_path")
-        .toDF(*fields, _MALFORMED, "file")
-        .where(F.isnotnull(_MALFORMED) | (joined != ",".join(header)))
-        .withColumn("like_header", F.lower(joined) == ",".join(header).lower())
-        .withColumn("line", F.coalesce(_MALFORMED, F.to_csv(F.struct(*fields), dialect)))
-        .selectExpr(*map(typed, schema), "file", "line", problem)
+    joined = F.when(F.expr(f"lower({field}) = '{name}'"), F.concat_ws(",", *fields))
+    line = F.coalesce(_MALFORMED, F.when(F.lower(joined) == ",".join(header).lower(), joined))
+    typed = (
+        F.expr(known.get(column.name, "NULL")).try_cast(column.dataType).alias(column.name)
+        for column in schema
     )
+    named = raw.select("*", "_metadata.file_path").toDF(*fields, _MALFORMED, "file")
+    return named.select(*typed, "file", line.alias("line")), header
+
+
+def _diagnosis(header: Sequence[str], schema: StructType) -> Column:
+    """Parse a ``line`` again as text to say why it is no flight; null for the header itself."""
+    fields = _field_names(header)
+    texts = ", ".join(f"{field} string" for field in (*fields, _MALFORMED))
+    options = {option: str(value) for option, value in _DIALECT.items()}
+    parsed = F.from_csv("line", texts, options | {"columnNameOfCorruptRecord": _MALFORMED})
+
+    def is_bad(text: Column) -> Column:
+        return (text != "") & (text.rlike("[^0-9+-]") | F.isnull(text.try_cast("int")))
+
+    def judge(row: Column) -> Column:
+        joined = F.concat_ws(",", *(row[field] for field in fields))
+        whole_line = F.when(F.isnotnull(row[_MALFORMED]), "wrong_field_count").when(
+            F.lower(joined) == ",".join(header).lower(), "stray_header"
+        )
+        bad_columns = (
+            F.when(is_bad(row[field]), name)
+            for name, field in _known_fields(header, schema).items()
+            if name in INTEGER_COLUMNS
+        )
+        first_bad = F.coalesce(*bad_columns, F.lit(None).cast("string"))
+        reject = F.struct(
+            "file",
+            "line",
+            F.coalesce(whole_line, F.lit("bad_integer")).alias("reason"),
+            F.when(F.isnull(whole_line), first_bad).alias("bad_column"),
+        )
+        return F.when(F.isnotnull(row[_MALFORMED]) | (joined != ",".join(header)), reject)
+
+    return F.transform(F.array(parsed), judge)[0]
+
+
+def _field_names(header: Sequence[str]) -> list[str]:
+    return [f"field_{place}" for place in range(len(header))]
+
+
+def _known_fields(header: Sequence[str], schema: StructType) -> dict[str, str]:
+    """The field that holds each column of ``schema``, in the order of the header."""
+    named = zip(map(str.lower, header), _field_names(header))
+    return {name: field for name, field in named if name in schema.names}

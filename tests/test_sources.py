@@ -65,6 +65,20 @@ def test_every_data_line_is_either_loaded_or_rejected(spark, tmp_path, multiline
     assert flights.count() + len(rejects) == len(damaged) + len(sound)
 
 
+def test_a_line_is_rejected_whichever_columns_are_read(spark, tmp_path):
+    (tmp_path / "flights.csv").write_text('Year,Origin,Distance\n2003,A,x\n2003,B,""\n2003,"",1\n')
+    assert_rows(read_flight_csv(spark, str(tmp_path)).select("origin"), [("B",), (None,)])
+    reasons = scan_flight_csv(spark, str(tmp_path)).select("reject.bad_column")
+    assert_rows(reasons, [("distance",), (None,), (None,)])
+
+
+def test_headers_are_recognised_in_a_file_without_integers(spark, tmp_path):
+    (tmp_path / "routes.csv").write_text('Origin,Dest\nA,B\n"Origin","Dest"\nORIGIN,DEST\n')
+    scanned = scan_flight_csv(spark, str(tmp_path)).select("origin", "reject.reason")
+    assert_rows(scanned, [("A", None), ("ORIGIN", "stray_header")])
+    assert read_flight_csv(spark, str(tmp_path)).count() == 1
+
+
 def test_files_with_different_headers_fail_instead_of_shifting(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Origin,Dest\nA,B\n")
     (tmp_path / "b.csv").write_text("Dest,Origin\nA,B\n")
