@@ -46,6 +46,12 @@ def has_words(line: Column) -> Column:
     return line.rlike(r"\p{L}")
 
 
+def may_have_word(line: Column, word: str) -> Column:
+    """True wherever ``word`` in lower case is a word of the line, and for few other lines."""
+    letters = F.regexp_extract_all(F.lower(F.lit(word)), F.lit(r"\p{L}"), 0)
+    return F.rlike(F.lower(line), F.array_join(letters, r"[^\p{L} ]*"))
+
+
 def is_blank(line: Column) -> Column:
     """Whether the line is empty or holds only spaces and tabs."""
     return F.btrim(line, F.lit(" \t")) == ""

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skylattice.functions.text import has_words, is_blank, words
+from skylattice.functions.text import has_words, is_blank, may_have_word, words
 from skylattice.operators.text.keywords import keyword_table
-from skylattice.plans.lineage import checkpoint
+from skylattice.plans.lineage import checkpoint, snapshot
 
 LINES_PER_BLOCK = 32_768
 
@@ -25,16 +25,18 @@ def keyword_in_context(
     """Every occurrence of ``keyword`` with the ``width`` words before and after it in its book.
 
     Returns ``book_id, line_no, word_no, words_before, words_after``. The context runs across line
-    ends and any number of wordless lines, and is shorter at the ends of a book.
+    ends and any number of wordless lines, and is shorter at the ends of a book. A first scan finds
+    the blocks that a context can reach, so that the lines of all others need no shuffle.
     """
     if width < 1:
         raise ValueError(f"width must be at least 1, not {width}")
     wanted = F.lower(F.lit(keyword))
     above, below = _neighbouring_words("words", "words", _lines_of_block(), width)
+    worded = _in_blocks(lines, lines_per_block).where(has_words(F.col("line")))
+    needed = snapshot(_blocks_near_keyword(worded, keyword, width))
     # Besides the lines with the keyword, only the first and last line of each block matter.
     kept = checkpoint(
-        _in_blocks(lines, lines_per_block)
-        .where(has_words(F.col("line")))
+        worded.join(needed.for_join(), _BLOCK, "semi")
         .select(*_BLOCK, "line_no", words(F.col("line")).alias("words"))
         .withColumns({"hit": F.array_contains("words", wanted), "above": above, "below": below})
         .where("hit OR size(above) = 0 OR size(below) = 0")
@@ -94,6 +96,23 @@ def _blocks_of_book() -> WindowSpec:
     return Window.partitionBy("book_id").orderBy("block")
 
 
+def _blocks_near_keyword(worded: DataFrame, keyword: str, width: int) -> DataFrame:
+    """The blocks that may hold the keyword, or lie under ``width`` worded lines from such a one."""
+    blocks = _blocks_of_book()
+    last_hit = F.expr("max(if(hit, end, NULL))").over(blocks.rowsBetween(-width, 0))
+    next_hit = F.expr("min(if(hit, start, NULL))").over(blocks.rowsBetween(0, width))
+    hit = F.bool_or(may_have_word(F.col("line"), keyword))
+    return (
+        worded.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("lines"), hit.alias("hit"))
+        .withColumn("end", F.sum("lines").over(blocks))
+        .withColumn("start", F.col("end") - F.col("lines"))
+        .withColumn("gap", F.least(F.col("start") - last_hit, next_hit - F.col("end")))
+        .where(F.col("gap") < width)
+        .select(*_BLOCK)
+    )
+
+
 def _first(sequence: Column, count: int) -> Column:
     return F.slice(sequence, 1, count)
 

@@ -81,6 +81,19 @@ def test_context_crosses_lines_and_blocks_but_not_books(spark, lines_per_block):
     )
 
 
+@pytest.mark.parametrize("lines_per_block", [1, 2, 7])
+def test_context_is_whole_where_distant_blocks_are_skipped(spark, lines_per_block):
+    first = [*ascii_lowercase, "", "K-e.Y!", "17", *ascii_lowercase, "monkey", *"abcdef", "key"]
+    lines = books(spark, first, list(ascii_lowercase))
+    found = keyword_in_context(lines, "key", 3, lines_per_block=lines_per_block)
+    assert_rows(found, [(1, 28, 1, "x y z", "a b c"), (1, 63, 1, "d e f", "")])
+
+
+@pytest.mark.parametrize("keyword", ["absent", "", "(a"])
+def test_no_context_without_an_occurrence(spark, keyword):
+    assert keyword_in_context(books(spark, NINE_LINES), keyword).collect() == []
+
+
 def test_context_in_a_very_long_line(spark):
     found = keyword_in_context(books(spark, ["a key " * 30_000]), "key", 1)
     contexts = found.groupBy("words_before", "words_after").count()
