@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skylattice.functions.dates import local_time
 from skylattice.operators.operations.schedule import MIN_LAYOVER_MINUTES, scheduled_legs
-from skylattice.plans.lineage import Snapshot, as_table, snapshot
+from skylattice.plans.lineage import Snapshot, snapshot
 from skylattice.plans.ranking import first_per_group
+from skylattice.plans.skew import SaltedTable
 
 _STOP = ["date", "airport"]
 _TIE_ORDER = ["departure", "stops", "flights"]
@@ -35,14 +36,12 @@ def fastest_itineraries(
         raise ValueError(f"min_layover must not be negative, not {min_layover}")
     start = F.lit(_busiest_origin(flights) if origin is None else origin).cast("string")
     # Coming back through the origin is never quicker than setting out later.
-    timetable = as_table(_timetable(flights).where(F.col("dest") != start))
-    candidates = _first_legs(timetable.where(F.col("airport") == start))
+    timetable = SaltedTable(_timetable(flights).where(F.col("dest") != start), _STOP)
+    candidates = _first_legs(timetable.frame.where(F.col("airport") == start))
     found = candidates.limit(0)
-    while True:
-        added = snapshot(_unbeaten(candidates, found))
-        if not added.rows:
-            break
-        found = found.unionByName(added.frame.drop("next_arrival"))
+    while (added := _by_stop(_unbeaten(candidates, found))).rows:
+        journeys = added.frame.select(*_STOP, F.inline("journeys"))
+        found = found.unionByName(journeys.drop("next_arrival"))
         candidates = _extended(added, timetable, min_layover)
     return first_per_group(found, _STOP, ["minutes", "arrival"]).select(
         "date",
@@ -111,32 +110,28 @@ def _first_legs(departures: DataFrame) -> DataFrame:
     )
 
 
-def _extended(journeys: Snapshot, timetable: DataFrame, min_layover: int) -> DataFrame:
+def _by_stop(journeys: DataFrame) -> Snapshot:
+    """Each stop's ``journeys`` in order of arrival: at most one for each minute of the clock."""
+    journey = F.struct("arrival", *journeys.drop("arrival", *_STOP).columns)
+    listed = journeys.groupBy(*_STOP).agg(F.sort_array(F.collect_list(journey)).alias("journeys"))
+    return snapshot(listed, longest="coalesce(max(size(journeys)), 0)")
+
+
+def _extended(stops: Snapshot, timetable: SaltedTable, min_layover: int) -> DataFrame:
     """Add one flight to the journeys. A flight is only taken by the best journey that makes it.
 
-    An as-of merge finds that journey for each minute with a departure, so its window holds only the
-    minutes of one day. Each flight then joins the single journey of its minute.
+    This is an as-of join: each flight meets the single row of its stop, and a binary search picks
+    the last journey that arrives in time. The flights of a busy stop are spread over slices.
     """
-    stops = journeys.frame.groupBy(*_STOP).agg(F.min("arrival").alias("first_arrival"))
-    within_reach = timetable.join(stops.hint("broadcast") if journeys.is_small else stops, _STOP)
-    within_reach = within_reach.where(F.col("departs") - min_layover >= F.col("first_arrival"))
-    minutes = within_reach.select(*_STOP, "departs").distinct()
-    ready = journeys.frame.select(
-        *_STOP,
-        (F.col("arrival") + min_layover).alias("departs"),
-        F.struct(*journeys.frame.drop(*_STOP).columns).alias("journey"),
-    )
-    by_time = Window.partitionBy(*_STOP).orderBy("departs", F.isnull("journey"))
-    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    boarding = (
-        ready.unionByName(minutes, allowMissingColumns=True)
-        .withColumn("latest", F.last("journey", ignorenulls=True).over(so_far))
-        .where("journey IS NULL AND latest IS NOT NULL")
-        .select(*_STOP, "departs", "latest.*")
-        .where(f"next_arrival IS NULL OR next_arrival + {min_layover:d} > departs")
-    )
+    flights = timetable.join(stops.for_join()).withColumn("in_time", F.lit(0))
+    deadline = f"departs - {min_layover:d}"
+    for bit in reversed(range(stops.metrics["longest"].bit_length())):
+        step = 1 << bit
+        fits = f"get(journeys, in_time + {step - 1}).arrival <= {deadline}"
+        flights = flights.withColumn("in_time", F.expr(f"in_time + if({fits}, {step}, 0)"))
     return (
-        within_reach.join(boarding, [*_STOP, "departs"])
+        flights.selectExpr("*", "inline(if(in_time > 0, slice(journeys, in_time, 1), NULL))")
+        .where(f"next_arrival IS NULL OR next_arrival > {deadline}")
         .selectExpr(
             "date",
             "dest AS airport",
