@@ -81,8 +81,9 @@ def schedule_sources(
     are ``selected``, and their positions count from 0 without gaps. The others show where they
     would have come; a source with weight 0 has nulls. Input columns with these names are replaced.
 
-    The order within a source depends only on ``seed`` and ``doc_id``. Rows with equal or null ids
-    all get a position of their own, next to each other. Texts are never looked at.
+    The order within a source depends on ``seed`` and ``doc_id``. Where ids are null or equal, a
+    hash of the whole row decides, so the result never depends on partitioning. Repeated rows get
+    consecutive ranks in their source. A row counts once whatever its text, even null or empty.
     """
     kept = other_columns(docs, *_SCHEDULE_COLUMNS)
     scheduled = _schedule(docs.select(*map(column, kept)), weights, block_rows, seed)
@@ -117,11 +118,19 @@ def _schedule(docs: DataFrame, weights: Weights, block_rows: int, seed: int) ->
     if block_rows < 1:
         raise ValueError(f"block_rows must be at least 1, not {block_rows}")
     slots, period = earliest_deadline_first(weights.reduced), sum(weights.reduced)
-    listed = F.array_position(_constant(weights.names, "string"), F.col("source").cast("string"))
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.when(listed > 0, listed - 1).otherwise(len(weights.names)).cast("int").alias("lane"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("ticket"),
+    lanes = docs.sparkSession.range(0, 1, numPartitions=1).select(
+        F.posexplode(_constant(weights.names, "string")).alias("lane", "name")
+    )
+    doc_id, content = F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string"))
+    rows = (
+        docs.select(F.struct("*").alias("row"))
+        .join(F.broadcast(lanes), F.expr("string(row.source) = name"), "left")
+        .select(
+            "row",
+            F.coalesce("lane", F.lit(len(weights.names))).alias("lane"),
+            F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), content)).alias("ticket"),
+            content.alias("content"),
+        )
     )
     ranked, lane_rows = _rank_in_lanes(rows)
 
@@ -154,7 +163,7 @@ def _rank_in_lanes(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     ranged = rows.withColumn("range", F.shiftright("ticket", 64 - bits))
     before = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
     ranges = snapshot(ranged.groupBy("lane", "range").count().withColumn("before", before))
-    place = F.row_number().over(Window.partitionBy("lane", "range").orderBy("ticket"))
+    place = F.row_number().over(Window.partitionBy("lane", "range").orderBy("ticket", "content"))
     ranked = (
         ranged.withColumn("place", place)
         .join(ranges.for_join(), ["lane", "range"])

@@ -76,6 +76,25 @@ def test_odd_rows_keep_their_columns(spark):
     assert_rows(positions, [(0,), (1,), (2,), (3,)])
 
 
+def test_null_and_equal_ids_are_ordered_alike_however_they_arrive(spark):
+    rows = [(doc_id, "a", f"text {n}") for doc_id in (None, 7) for n in range(20)]
+    rows += [(n, "b", None) for n in range(25)]
+    schema, weights = "doc_id long, source string, text string", Weights({"a": 1, "b": 1})
+    forward = mix_sources(spark.createDataFrame(rows, schema), weights).collect()
+    backward = mix_sources(spark.createDataFrame(rows[::-1], schema).repartition(3), weights)
+    assert len(forward) == 51
+    assert_rows(backward, forward, ordered=True)
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_rows_without_ids_are_ranked_in_many_tasks(spark):
+    docs = spark.range(4000).selectExpr("bigint(NULL) AS doc_id", "'a' AS source", "map(1, id) m")
+    scheduled = schedule_sources(docs, Weights({"a": 1}))
+    rows = scheduled.selectExpr("position", "spark_partition_id() AS task").collect()
+    assert sorted(row.position for row in rows) == list(range(4000))
+    assert max(Counter(row.task for row in rows).values()) < 1000
+
+
 def test_balanced_weights_hold_down_a_hot_source_and_pool_tiny_ones(spark):
     docs = corpus(spark, {"hot": 400, "a": 94, "x": 2, "y": 2, None: 2})
     assert balanced_weights(docs, resolution=50) == Weights({"hot": 25, "a": 23}, rest=1)
