@@ -41,6 +41,7 @@ _MAGIC = b"SLT1"
 _HEADER = struct.Struct("<4sIQQI")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("no_id", "?")])
 _IDS_PER_FRAME = 1 << 19
+_RANGE_KEY_BYTES = 64
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -158,7 +159,9 @@ def _write_shards(
                 shard["n_tokens"] += len(ids)
         yield pa.RecordBatch.from_pylist([shard])
 
-    ordered = staged.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    # The first tokens split a crowd of null or equal ids, and keep the sampled range bounds short.
+    ranges = staged.repartitionByRange("doc_id", F.substring("ids", 1, _RANGE_KEY_BYTES))
+    ordered = ranges.sortWithinPartitions("doc_id", "ids")
     schema = "shard long, file string, n_docs long, n_tokens long, n_bytes long"
     return map_batches(ordered, write, schema)
 

@@ -88,3 +88,10 @@ def test_empty_table_and_used_folder(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileExistsError):
         write(documents(spark, []), tmp_path)
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_documents_without_ids_are_written_by_many_tasks(spark, tmp_path):
+    docs = documents(spark, [(None, prose(seed, 5)) for seed in range(400)])
+    sizes = [shard.n_docs for shard in write(docs, tmp_path).collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
