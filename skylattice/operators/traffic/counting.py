@@ -24,7 +24,7 @@ def weekly_rollup(flights: DataFrame) -> DataFrame:
     The first day of each group stands in for the others, so every route, month and week statistic
     gives the same answer on this small table (with ``weight="flights"``) as on the flights.
     """
-    week = F.weekofyear(flight_date()).alias("week")
+    week = F.trunc(flight_date(), "week").alias("week")
     return (
         flights.groupBy("origin", "dest", "year", "month", week)
         .agg(
