@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylattice.llm.bpe import bpe_encode
 from skylattice.llm.exact_dedup import drop_exact_copies
-from skylattice.llm.mixing import balanced_weights, mix_sources
+from skylattice.llm.mixing import balanced_weights, mix_sources, stored_order
 from skylattice.llm.near_dedup import drop_near_copies
 from skylattice.llm.quality_rules import drop_low_quality
 from skylattice.llm.queries import MIX_BLOCK_ROWS, TOKENIZER, read_documents
@@ -46,10 +46,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, token_ids`` and the ``decoded`` text of every document."""
-    encoded = bpe_encode(docs, tokenizer_file(TOKENIZER), with_decoded=True)
+    """``doc_id, n_tokens, token_ids`` and the ``decoded`` text of every document.
+
+    Sorting by the further column ``mix_order`` gives the documents in the order of the mix.
+    """
+    rows = docs.select("doc_id", "text", stored_order(docs).alias("mix_order"))
+    encoded = bpe_encode(rows, tokenizer_file(TOKENIZER), with_decoded=True, carried=["mix_order"])
     n_tokens = "bigint(size(token_ids)) AS n_tokens"
-    return encoded.selectExpr("doc_id", n_tokens, "token_ids", "decoded")
+    return encoded.selectExpr("doc_id", n_tokens, "token_ids", "decoded", "mix_order")
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from skylattice.llm.columns import column, other_columns
 from skylattice.llm.tokenizing import ID_LISTS, TextEncoder, drops_white_space, read_definition
 from skylattice.llm.workers import Batches, bounded, kept_in_worker, map_batches
 
@@ -25,18 +26,21 @@ _GONE = -1
 _IDS_PER_STEP = 1 << 20
 
 
-def bpe_encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False) -> DataFrame:
+def bpe_encode(
+    docs: DataFrame, tokenizer_path: str, with_decoded: bool = False, carried: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id, token_ids`` for every row, and the ids ``decoded`` again if asked for.
 
     A null text has no ids, like an empty one. Special tokens in a text get their ids; none are
-    added. Document ids are passed through, null and repeated ones too.
+    added. Document ids are passed through, null and repeated ones too. So are the ``carried``
+    columns, except ``text`` and those named like a column of the result.
     """
     definition = _broadcast(docs, tokenizer_path)
 
     def encode(batches: Batches) -> Batches:
         model = _model(definition)
         encoded = (
-            pa.record_batch({"doc_id": batch["doc_id"], "token_ids": model.encode(batch["text"])})
+            batch.drop_columns("text").append_column("token_ids", model.encode(batch["text"]))
             for batch in bounded(batches, "text")
         )
         for batch in bounded(encoded, "token_ids", _IDS_PER_STEP):
@@ -44,8 +48,13 @@ def bpe_encode(docs: DataFrame, tokenizer_path: str, with_decoded: bool = False)
                 batch = batch.append_column("decoded", model.decode(batch["token_ids"]))
             yield batch
 
-    schema = "doc_id long, token_ids array<int>" + (", decoded string" if with_decoded else "")
-    return map_batches(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), encode, schema)
+    added = {"token_ids": "array<int>"} | ({"decoded": "string"} if with_decoded else {})
+    extra = other_columns(docs.select(*map(column, carried)), "doc_id", "text", *added)
+    # Spark cannot hand a column with a dot or backtick in its name to Python.
+    numbered = (column(name).alias(f"carried_{number}") for number, name in enumerate(extra))
+    rows = docs.select(column("doc_id").cast("long"), *numbered, "text")
+    schema = ", ".join([rows.drop("text").schema.toDDL(), *map(" ".join, added.items())])
+    return map_batches(rows, encode, schema).toDF("doc_id", *extra, *added)
 
 
 def bpe_decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

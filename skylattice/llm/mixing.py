@@ -17,6 +17,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from skylattice.plans.lineage import snapshot
 MAX_PERIOD = 100_000
 _SCHEDULE_COLUMNS = ("block", "release", "deadline", "slot", "position", "selected")
 _MIN_RANGE_BITS = 8
+_FILE_NUMBERS = r"^part-(\d+)-.*-c(\d+)\."
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,22 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     return mixed.orderBy("position").select("row.*")
 
 
+def stored_order(mixed: DataFrame) -> Column:
+    """A sort key ``part, file, row`` that restores the order of a mix that Spark wrote as Parquet.
+
+    Spark reads files in no fixed order, but numbers them in their names, so the key costs no
+    shuffle. Rows that do not come straight from files get the order that they have.
+    """
+    try:
+        metadata = mixed.metadataColumn("_metadata")
+    except AnalysisException:
+        numbers = (F.spark_partition_id(), F.lit(0), F.monotonically_increasing_id())
+    else:
+        part, file = (F.regexp_extract(metadata["file_name"], _FILE_NUMBERS, i) for i in (1, 2))
+        numbers = (part.try_cast("long"), file.try_cast("long"), metadata["row_index"])
+    return F.struct(*numbers).cast("struct<part: long, file: long, row: long>")
+
+
 def earliest_deadline_first(weights: Sequence[int]) -> list[list[int]]:
     """For each weight, the slots that it gets in one period. Ties go to the earlier weight."""
     period = sum(weights)

@@ -84,3 +84,11 @@ def test_query_on_the_sample(spark, sample_dir):
 
 def test_empty_table(spark, path):
     assert bpe_decode(bpe_encode(documents(spark, []), path), path).collect() == []
+
+
+def test_carried_columns_pass_through_unless_the_result_has_their_name(spark, path, library):
+    rows = [(1, "Two words"), (None, None)]
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "0 AS token_ids")
+    encoded = bpe_encode(docs, path, carried=["a.b", "c`d", "token_ids", "doc_id"])
+    assert encoded.columns == ["doc_id", "a.b", "c`d", "token_ids"]
+    assert_rows(encoded, [(i, "a.b", "c`d", round_trip(library, text)[0]) for i, text in rows])

@@ -35,6 +35,15 @@ def test_sources_of_one_document_are_all_mixed_in(spark):
     assert corpus_pipeline.mix(spark, docs, "unused").count() == 7
 
 
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_the_tokens_keep_the_order_of_the_mix(spark):
+    rows = [(i, prose(i, 20 + i), None, f"source {i % 3}") for i in range(120)]
+    mixed = corpus_pipeline.mix(spark, as_table(spark.createDataFrame(rows, SCHEMA)), "unused")
+    expected = [row.doc_id for row in mixed.collect()]
+    encoded = corpus_pipeline.encode(spark, as_table(mixed), "unused")
+    assert [row.doc_id for row in encoded.orderBy("mix_order").collect()] == expected
+
+
 def test_run_on_the_sample(spark, sample_dir):
     rows = corpus_pipeline.run(spark, sample_dir).collect()
     assert len(rows) / read_documents(spark, sample_dir).count() == pytest.approx(0.75, abs=0.1)

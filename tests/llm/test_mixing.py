@@ -10,6 +10,7 @@ from skylattice.llm.mixing import (
     earliest_deadline_first,
     mix_sources,
     schedule_sources,
+    stored_order,
 )
 from skylattice.llm.queries import source_mix
 from tests.compare import assert_rows
@@ -95,6 +96,17 @@ def test_rows_without_ids_are_ranked_in_many_tasks(spark):
     assert max(Counter(row.task for row in rows).values()) < 1000
 
 
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_the_order_of_a_stored_mix_can_be_restored(spark, tmp_path):
+    docs = corpus(spark, {"a": 200, "b": 100}).selectExpr("*", "'clash' AS _metadata")
+    mixed = mix_sources(docs, Weights({"a": 2, "b": 1}))
+    expected = [(row.doc_id,) for row in mixed.collect()]
+    mixed.write.option("maxRecordsPerFile", 16).parquet(str(tmp_path / "mix"))
+    for frame in (spark.read.parquet(str(tmp_path / "mix")), mixed):
+        keyed = frame.select("doc_id", stored_order(frame).alias("key"))
+        assert_rows(keyed.orderBy("key").select("doc_id"), expected, ordered=True)
+
+
 def test_balanced_weights_hold_down_a_hot_source_and_pool_tiny_ones(spark):
     docs = corpus(spark, {"hot": 400, "a": 94, "x": 2, "y": 2, None: 2})
     assert balanced_weights(docs, resolution=50) == Weights({"hot": 25, "a": 23}, rest=1)
