@@ -56,6 +56,9 @@ def strong_components(graph: FlightGraph, max_passes: int | None = None) -> Data
     airports can only share a component if they agree on both, so the next pass keeps just the
     routes between those (after Fleischer, Hendrickson and Pinar, 2000). The result is always
     complete: running out of ``max_passes`` raises.
+
+    Every pass also trims the airports that lack arrivals or departures. They lie on no cycle, so
+    they start no search, and their routes are dropped with those between different components.
     """
     links = graph.routes.where("src != dst")
     groups = _no_groups(links)
@@ -70,9 +73,15 @@ def strong_components(graph: FlightGraph, max_passes: int | None = None) -> Data
         if max_passes is not None and number > max_passes:
             raise RuntimeError(f"components are not complete after {max_passes} passes")
         start = _precedence(spread.links).selectExpr("explode(array(true, false)) AS forward", "*")
-        placed = snapshot(spread.settled(start).groupBy("id").agg(leaders), as_parquet=True)
+        placed = snapshot(
+            spread.settled(start).groupBy("id").agg(leaders),
+            as_parquet=True,
+            undecided="count_if(leaders.upstream != leaders.downstream)",
+        )
         agreed = placed.frame.where("leaders.upstream = leaders.downstream")
         groups = groups.union(agreed.selectExpr("id", f"concat('{number}:', leaders.upstream)"))
+        if placed.metrics["undecided"] < 2:
+            break
         links = at_both_ends(spread.links.where("forward"), placed, "leaders").where(
             "src_leaders = dst_leaders AND src_leaders.upstream != src_leaders.downstream"
         )
@@ -102,17 +111,20 @@ def _ticket(airport: str, draw: int) -> Column:
 
 
 def _precedence(links: DataFrame) -> DataFrame:
-    """A distinct number as the ``value`` of each ``id``, the smaller the more links it has.
+    """A distinct number as the ``value`` of each ``id`` that has links both in and out.
 
-    Numbers are cheaper to spread than codes. The high bits hold the magnitude of the degree and the
-    rest a position, which the sort makes random but the same in every retry.
+    The more ways lead through an airport, the smaller its number, since it is then more likely to
+    lie in a large component (Slota, Rajamanickam and Madduri, 2014). Numbers are cheaper to spread
+    than codes. The high byte holds the magnitude of the ways and the rest a position, which the
+    sort makes random but the same in every retry.
     """
-    magnitude = F.shiftleft(F.floor(F.log2("count")), 56)
+    magnitude = F.expr("shiftleft(127 - least(floor(8 * log2(ways_through)), 255), 56)")
     return (
         links.groupBy(F.col("src").alias("id"))
-        .count()
+        .agg(F.expr("double(count_if(forward)) * count_if(NOT forward) AS ways_through"))
+        .where("ways_through > 0")
         .sortWithinPartitions(F.xxhash64("id"), "id")
-        .select("id", (F.monotonically_increasing_id() - magnitude).alias("value"))
+        .select("id", (magnitude + F.monotonically_increasing_id()).alias("value"))
     )
 
 

@@ -38,6 +38,15 @@ def test_strong_components_raise_rather_than_stop_early(spark):
         strong_components(graph, max_passes=1)
 
 
+@pytest.mark.parametrize("cycle", [[], ["AB", "BC", "CA"]])
+def test_hubs_that_only_send_or_receive_cost_no_pass(spark, cycle):
+    hubs = [link for spoke in ("ABC" if cycle else "") for link in (("SRC", spoke), (spoke, "SNK"))]
+    ends = [link for n in range(9) for link in (("SRC", f"IN{n}"), (f"OUT{n}", "SNK"))]
+    links = [*hubs, *ends, *map(tuple, cycle)]
+    found = strong_components(graph_of(spark, links), max_passes=1)
+    assert names(found) == brute_force.strong_components(links)
+
+
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(*[st.sampled_from("ABCDEFGHIJKLMN")] * 2), min_size=18, max_size=26))
 def test_strong_components_are_mutual_reachability(spark, links):
