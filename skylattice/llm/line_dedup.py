@@ -1,29 +1,32 @@
 """Remove lines that repeat across a corpus, exactly or nearly.
 
-A line is normalised to its words in lower case, without punctuation. Two lines are linked if the
-SimHash fingerprints of their word sets are close and their edit similarity, counted in words, is
-high. Of each connected group only the first occurrence stays.
+A line is normalised to its words in lower case, without punctuation. Two lines are linked if their
+edit similarity, counted in words, is high. Of each connected group only the first occurrence stays.
 
-Only fingerprints and positions are shuffled for the bulk of the lines. Words are fetched again
-just for the lines that share a bucket with another.
+The search loses no link. An edit spoils only the few shingles, or runs of words, that touch it. So
+a line with too many shingles of its own links to none, and two lines that link share one of their
+rarest shingles (Chaudhuri, Ganti and Kaushik, 2006).
+
+Only hashes and positions are shuffled for the bulk of the lines. Words are fetched again just for
+the lines that share enough shingles with others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.llm.columns import let
 from skylattice.llm.documents import document_key
 from skylattice.llm.hot_keys import GroupTable
-from skylattice.llm.simhash import BITS, least_in_groups, pigeonhole_subsets, simhash
+from skylattice.llm.simhash import least_in_groups
 from skylattice.operators.graph.components import connected_groups
 from skylattice.plans.lineage import Snapshot, as_table, snapshot
 
 DEFAULT_SLICE_LINES = 64
 
-# Lines share their commonest words, so shorter keys would put many strangers in one bucket.
-_MIN_KEY_BITS = 32
+# Shingles are counted under hashes this much longer than their number. A clash only adds work.
+_SPARE_HASH_BITS = 5
 _PIECE_WORDS = 1000
 # Any character but a letter, a digit or a combining mark.
 _SEPARATOR = r"[^\p{LD}\p{M}]"
@@ -31,13 +34,13 @@ _SEPARATOR = r"[^\p{LD}\p{M}]"
 
 def dedup_lines(
     docs: DataFrame,
-    max_distance: int = 3,
+    *,
     min_similarity: float = 0.8,
     slice_lines: int = DEFAULT_SLICE_LINES,
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_lines`` and ``removed_lines`` for every row.
 
-    Lines end at ``\\n`` and count from 0. They link within ``max_distance`` bits if
+    Lines end at ``\\n`` and count from 0. They link if
     ``1 - edits / words of the longer`` is at least ``min_similarity``. The first occurrence is
     that with the smallest ``doc_id``, null first, and then the smallest line number.
 
@@ -45,13 +48,18 @@ def dedup_lines(
     agree in id and text are one document and get the same result. ``slice_lines`` only tunes how
     the work is split.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     rows = docs.select("doc_id", "text", document_key(docs).alias("document"))
-    occurrences = as_table(_fingerprint_lines(rows))
+    # The 128-bit id stands for the normalised line.
+    line_id = "struct(size(words) AS n_words, xxhash64(words) AS digest, hash(words) AS tag) AS id"
+    occurrences = as_table(_worded_lines(rows).selectExpr(line_id, "place"))
     lines = snapshot(
         occurrences.groupBy("id").agg(F.min("place").alias("value"), F.count("*").alias("uses")),
         as_parquet=True,
+        words="coalesce(sum(id.n_words * uses), 0)",
     )
-    groups = _similar_groups(rows, lines, max_distance, min_similarity, slice_lines)
+    groups = _similar_groups(rows, lines, min_similarity, slice_lines)
     firsts = snapshot(least_in_groups(lines.frame, snapshot(groups).for_join()))
     repeated = (
         lines.frame.join(firsts.for_join(), "id", "left")
@@ -63,7 +71,7 @@ def dedup_lines(
         .join(occurrences, F.col("place"))
         .where("place != first")
         .groupBy("place.document")
-        .agg(F.sort_array(F.collect_list("place.line_no")).alias("removed")),
+        .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed")),
         as_parquet=True,
     )
     all_lines = F.split("text", "\n")
@@ -85,25 +93,69 @@ def _join_except(lines: Column, removed: Column) -> Column:
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
 
-def _fingerprint_lines(rows: DataFrame) -> DataFrame:
-    """``id, place`` of each line with a word. The 128-bit id stands for the normalised line."""
-    hashes = F.transform(_normalised(F.col("line")), lambda word: F.xxhash64(word))
-    worded = (
+def _worded_lines(rows: DataFrame) -> DataFrame:
+    """``place, words`` of each line with a word."""
+    place = F.struct("document", "line_no").alias("place")
+    return (
         rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        # A generator keeps the filter below from computing the hashes a second time.
-        .select("document", "line_no", F.explode(F.array(hashes)).alias("hashes"))
-        .where("size(hashes) > 0")
-        .select("document.*", "line_no", "hashes", F.xxhash64("hashes").alias("digest"))
+        # A generator keeps the filter below from splitting the line a second time.
+        .select(place, F.explode(F.array(_normalised(F.col("line")))).alias("words"))
+        .where("size(words) > 0")
     )
-    keys = ["doc_id", "text_hash", "line_no", "digest"]
-    return simhash(worded, keys, F.array_distinct("hashes")).selectExpr(
-        "struct(fingerprint, digest) AS id",
-        "struct(struct(doc_id, text_hash) AS document, line_no) AS place",
+
+
+def _allowed_edits(n_words: str, min_similarity: float) -> str:
+    return f"int(floor(({n_words}) * (1 - {min_similarity:.9f})))"
+
+
+def _shingle_words(min_similarity: float) -> int:
+    """Longer shingles are rarer, but the allowed edits must leave a good part of them whole."""
+    return 3 if min_similarity >= 0.8 else 2 if min_similarity >= 0.7 else 1
+
+
+def _spoilable(min_similarity: float) -> str:
+    """SQL for the most shingles of line ``id`` that a linked line can lack.
+
+    A longer line allows more edits, but its extra words are insertions, which spoil one fewer.
+    """
+    return _allowed_edits(f"{_shingle_words(min_similarity)}L * id.n_words", min_similarity)
+
+
+def _shingles(lines: DataFrame, key: str, min_similarity: float) -> DataFrame:
+    """``key`` and the hash ``shingle`` of each run of ``words``, also those cut off by an end."""
+    width = _shingle_words(min_similarity)
+    run = ", ".join(f"get(words, start + {offset})" for offset in range(width))
+    starts = f"explode(sequence({1 - width}, size(words) - 1)) AS start"
+    return lines.selectExpr(key, "words", starts).selectExpr(key, f"xxhash64({run}) AS shingle")
+
+
+def _linkable(rows: DataFrame, lines: Snapshot, min_similarity: float) -> DataFrame:
+    """The ``id`` of each line whose allowed edits could spoil all shingles that only it has."""
+
+    def owner(place: str) -> Column:
+        # The lines of a document differ only in the last bits, so the shuffle compresses well.
+        return F.expr(f"xxhash64({place}.document) ^ {place}.line_no")
+
+    bits = lines.metrics["words"].bit_length() + _SPARE_HASH_BITS
+    own_shingles = (
+        _shingles(_worded_lines(rows).withColumn("owner", owner("place")), "owner", min_similarity)
+        .groupBy(F.shiftleft("shingle", 64 - bits))
+        .agg(F.min("owner").alias("owner"), F.count("*").alias("uses"))
+        .where("uses = 1")
+        .groupBy("owner")
+        .count()
+    )
+    return (
+        lines.frame.where(f"{_allowed_edits('id.n_words + 1', min_similarity)} > 0")
+        .select("id", owner("value").alias("owner"))
+        .join(own_shingles, "owner", "left")
+        .where(f"coalesce(count, 0) <= {_spoilable(min_similarity)}")
+        .select("id")
     )
 
 
 def _similar_groups(
-    rows: DataFrame, lines: Snapshot, max_distance: int, min_similarity: float, slice_lines: int
+    rows: DataFrame, lines: Snapshot, min_similarity: float, slice_lines: int
 ) -> DataFrame:
     """``id, leader`` for the distinct lines that link to another.
 
@@ -111,59 +163,80 @@ def _similar_groups(
     connect most of a crowd of near copies. Then only the pairs of a bucket that are still in
     different groups are compared, so no link is lost and a crowd's pairs are never listed.
     """
-    members = _bucket_members(lines, max_distance, slice_lines)
-    spellings = _spellings(rows, lines, members.select("id"))
-    near = f"bit_count(src.fingerprint ^ dst.fingerprint) <= {max_distance}"
-    neighbour = "lag(id) OVER (PARTITION BY bucket, slice ORDER BY xxhash64(id, bucket)) AS dst"
+    spellings = _spellings(rows, lines, _linkable(rows, lines, min_similarity))
+    members = _bucket_members(spellings, min_similarity, slice_lines)
+    allowed = _allowed_edits("greatest(src.n_words, dst.n_words)", min_similarity)
+    near = f"src != dst AND abs(src.n_words - dst.n_words) <= {allowed}"
+    neighbour = "min(id) OVER (PARTITION BY bucket, slice) AS dst"
     pairs = members.selectExpr("id AS src", neighbour).where(near)
-    pairs = pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
     groups = snapshot(connected_groups(_verified(pairs, spellings, min_similarity)))
-    open_pairs = _pairs_across_groups(members, groups).where(near).select("src", "dst").distinct()
+    open_pairs = _pairs_across_groups(members, groups).where(near)
     late_links = snapshot(_verified(open_pairs, spellings, min_similarity))
     if not late_links.rows:
         return groups.frame
     return connected_groups(late_links.frame.union(groups.frame.select("id", "leader")))
 
 
-def _bucket_members(lines: Snapshot, max_distance: int, slice_lines: int) -> DataFrame:
-    """``bucket, id, slice, slices`` for the lines that share pigeonhole blocks with another."""
-    key_bits = max(_MIN_KEY_BITS, lines.rows.bit_length())
-    subsets = pigeonhole_subsets(BITS, max_distance, key_bits)
-    masks = [sum(1 << bit for bit in subset) for subset in subsets]
-    signed = [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
-    keys = ", ".join(f"xxhash64(id.fingerprint & {mask}L, {mask}L)" for mask in signed)
-    placed = lines.frame.selectExpr(f"explode(array({keys})) AS bucket", "id")
+def _bucket_members(spellings: Snapshot, min_similarity: float, slice_lines: int) -> DataFrame:
+    """``bucket, id, previous, slice, slices`` for the lines that share a rare shingle.
+
+    A line takes its rarest shingles, one more than can be spoilt, so two linked lines both take the
+    rarest one that they have in common. ``previous`` is the one that the line took before.
+    """
+    spelled = spellings.for_heavy_work().selectExpr("id", "split(spelling, '') AS words")
+    shingles = _shingles(spelled, "id", min_similarity)
+    rarity = Window.partitionBy("id").orderBy("count", "shingle")
+    distinct = spelled.repartition("id").transform(_shingles, "id", min_similarity).distinct()
+    placed = as_table(
+        GroupTable(distinct.groupBy("shingle").count().where("count > 1"), ["shingle"], "count")
+        .join(shingles, F.col("id"))
+        .withColumn("previous", F.coalesce(F.lag("shingle").over(rarity), F.xxhash64("id", "id")))
+        .withColumn("shared", F.count("*").over(Window.partitionBy("id")))
+        .withColumn("own", F.expr(f"id.n_words + {_shingle_words(min_similarity) - 1} - shared"))
+        .withColumn("rarer", F.col("own") + F.row_number().over(rarity) - 1)
+        .where(f"shingle != previous AND rarer <= {_spoilable(min_similarity)}")
+        .selectExpr("shingle AS bucket", "id", "previous")
+    )
     shared = GroupTable(placed.groupBy("bucket").count().where("count > 1"), ["bucket"], "count")
     return as_table(
         shared.join(placed, F.col("id"))
         .withColumn("slices", F.ceil(F.col("count") / slice_lines))
-        .selectExpr("bucket", "id", "pmod(xxhash64(bucket, id), slices) AS slice", "slices")
+        .withColumn("slice", F.expr("pmod(xxhash64(bucket, id), slices)"))
+        .select("bucket", "id", "previous", "slice", "slices")
     )
 
 
 def _pairs_across_groups(members: DataFrame, groups: Snapshot) -> DataFrame:
-    """``src, dst`` in one bucket and different groups.
+    """``src, dst`` in one bucket and different groups, unless they met in their previous bucket.
 
-    One of the two is outside the bucket's largest group, so only such lines visit all its slices.
+    A clan is the lines of a bucket with one leader or one previous bucket. One of the two is
+    outside the largest clan, so only such lines visit all the bucket's slices.
     """
     grouped = members.join(groups.for_join(), "id", "left")
-    grouped = as_table(grouped.withColumn("leader", F.coalesce("leader", "id")))
+    grouped = as_table(grouped.withColumn("leader", F.xxhash64(F.coalesce("leader", "id"))))
     largest = (
-        grouped.groupBy("bucket", "leader")
+        grouped.selectExpr("bucket", "explode(array(leader, previous)) AS clan")
+        .groupBy("bucket", "clan")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max(struct(count, leader)).leader AS largest"), F.sum("count").alias("size"))
+        .agg(F.expr("max(struct(count, clan)) AS top"), F.expr("sum(count) div 2 AS size"))
+        .where("top.count < size")
+        .selectExpr("bucket", "top.clan AS largest", "size")
     )
     visitors = (
         GroupTable(largest, ["bucket"], "size")
         .join(grouped, F.col("id"))
-        .where("leader != largest")
+        .where("largest NOT IN (leader, previous)")
         .withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
-        .selectExpr("bucket", "slice", "id AS src", "leader AS src_leader", "largest")
+        .selectExpr("bucket", "slice", "id AS src", "leader", "previous", "largest")
     )
-    residents = grouped.selectExpr("bucket", "slice", "id AS dst", "leader AS dst_leader")
-    return visitors.join(residents, ["bucket", "slice"]).where(
-        "dst_leader = largest OR src_leader < dst_leader"
+    residents = grouped.selectExpr(
+        "bucket", "slice", "id AS dst", "leader AS dst_leader", "previous AS dst_previous"
+    )
+    return (
+        visitors.join(residents, ["bucket", "slice"])
+        .where("leader != dst_leader AND previous != dst_previous")
+        .where("largest IN (dst_leader, dst_previous) OR src < dst")
     )
 
 
@@ -205,11 +278,13 @@ def _verified(pairs: DataFrame, spellings: Snapshot, min_similarity: float) -> D
     The distance takes quadratic time, so long lines are first compared piece by piece. That gives
     an upper bound, which usually settles the matter.
     """
+    pairs = pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+    pairs = snapshot(pairs, as_parquet=True).for_heavy_work()
     for end in ("src", "dst"):
         side = spellings.for_join().selectExpr(f"id AS {end}", f"spelling AS {end}_words")
         pairs = pairs.join(side, end)
     longer = "greatest(length(src_words), length(dst_words))"
-    allowed = f"int(floor({longer} * (1 - {min_similarity:.9f})))"
+    allowed = _allowed_edits(longer, min_similarity)
     pieces = f"substr(src_words, at, {_PIECE_WORDS}), substr(dst_words, at, {_PIECE_WORDS})"
     bound = f"""aggregate(sequence(1, {longer}, {_PIECE_WORDS}), 0,
                           (edits, at) -> edits + levenshtein({pieces}))"""

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -7,7 +8,7 @@ import regex
 from skylattice.llm.line_dedup import dedup_lines
 from skylattice.llm.queries import deduplicated_lines
 from tests.compare import assert_rows
-from tests.llm.brute_force import fingerprint, first_of_group
+from tests.llm.brute_force import first_of_group
 from tests.llm.samples import (
     ODD_TEXTS,
     documents,
@@ -27,19 +28,20 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def linked(a, b):
-    if (a[0] ^ b[0]).bit_count() > 3:
-        return False
-    return Fraction(edit_distance(a[1], b[1]), max(len(a[1]), len(b[1]))) <= Fraction(1, 5)
+def expected_rows(rows, min_similarity=Fraction(4, 5)):
+    def linked(a, b):
+        longer = max(len(a[1]), len(b[1]))
+        needed = longer * min_similarity
+        if min(len(a[1]), len(b[1])) < needed or (a[0] & b[0]).total() < needed:
+            return False
+        return longer - edit_distance(a[1], b[1]) >= needed
 
-
-def expected_rows(rows):
     places, lines = [], []
     for doc_id, text in rows:
         for number, line in enumerate((text or "").split("\n")):
             if words := regex.findall(r"[\p{L}\p{M}\p{Nd}]+", line.lower()):
                 places.append((doc_id, number))
-                lines.append((fingerprint(set(words)), words))
+                lines.append((Counter(words), words))
     gone = {places[at] for at, first in enumerate(first_of_group(lines, linked)) if at != first}
     for doc_id, text in rows:
         parts = [] if text is None else text.split("\n")
@@ -80,7 +82,7 @@ def test_a_crowd_of_near_copies_loses_no_link(spark):
             words[rng.randrange(len(words))] = f"edit{rng.randrange(1000)}"
         return " ".join(words)
 
-    # The reversed line has the same fingerprint, so only the edit similarity tells them apart.
+    # The reversed line has the same words, so only the edit similarity tells them apart.
     base = prose(1, 90).split()
     texts = [f"{variant(base)}\n{variant(base)}\n{variant(base[::-1])}" for _ in range(50)]
     rows = list(enumerate([*ODD_TEXTS, *texts, prose(2, 100_000, line_words=100_000)]))
@@ -89,9 +91,29 @@ def test_a_crowd_of_near_copies_loses_no_link(spark):
     assert_rows(dedup_lines(documents(spark, rows), slice_lines=2), expected)
 
 
+@pytest.mark.parametrize("min_similarity", ["0.8", "0.7", "0.5"])
+def test_edit_similarity_alone_decides_at_any_length(spark, min_similarity):
+    rng, similarity, texts = random.Random(2), Fraction(min_similarity), []
+    # Made-up lines, edited up to the limit and once more, evenly so as to spoil most shingles.
+    for length in [*range(1, 22), 35, 57]:
+        for kinds in ("replace", "insert", "delete", "replace insert delete"):
+            for extra in (0, 1):
+                words = prose(len(texts), length).split()
+                texts.append(" ".join(words))
+                edits = int(length * (1 - similarity)) + extra
+                for edit in reversed(range(edits)):
+                    at, kind = (2 * edit + 1) * length // (2 * edits), rng.choice(kinds.split())
+                    words[at : at + (kind != "insert")] = [f"edit{edit}"] * (kind != "delete")
+                texts.append(" ".join(words))
+    expected = list(expected_rows(list(enumerate(texts)), similarity))
+    assert sum(len(row[3]) for row in expected) >= len(texts) // 4
+    result = dedup_lines(documents(spark, enumerate(texts)), min_similarity=float(similarity))
+    assert_rows(result, expected)
+
+
 def test_very_long_lines_are_compared_whole(spark):
     huge, long = prose(3, 200_000).split(), prose(4, 4000).split()
-    # Each variant has the same words, so its fingerprint is the same.
+    # Each variant has the same words in another order.
     swapped = [huge[1], huge[0], *huge[2:]]
     shifted, too_far = long[350:] + long[:350], long[-450:] + long[:-450]
     texts = map(" ".join, [huge, swapped, long, shifted, too_far])
