@@ -6,7 +6,8 @@ slot takes the released block with the earliest deadline. After any number of sl
 then less than one block from its target.
 
 The order repeats after ``sum(weights)`` slots. So one period is worked out from the weights alone,
-and every row computes its own slot from its rank in its source.
+and every row looks up its slot by its rank in its source. The period is written to a table piece by
+piece, so it may be as long as the corpus and no weight needs rounding.
 """
 
 from __future__ import annotations
@@ -14,19 +15,22 @@ from __future__ import annotations
 import heapq
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylattice.llm.columns import column, other_columns
-from skylattice.plans.lineage import snapshot
+from skylattice.plans.folders import intermediate_folder
+from skylattice.plans.lineage import Snapshot, snapshot
 
 MAX_PERIOD = 100_000
 _SCHEDULE_COLUMNS = ("block", "release", "deadline", "slot", "position", "selected")
 _MIN_RANGE_BITS = 8
+_PIECE_SLOTS = 100_000
 _FILE_NUMBERS = r"^part-(\d+)-.*-c(\d+)\."
 
 
@@ -55,30 +59,25 @@ class Weights:
         return [value // divisor for value in values]
 
 
-def balanced_weights(docs: DataFrame, resolution: int = 10_000) -> Weights:
-    """Weights in proportion to the sources' rows, but none above that of an average source.
+def balanced_weights(docs: DataFrame) -> DataFrame:
+    """``source, weight``: each source's rows, but no more than those of an average source.
 
-    Sources with under one part in ``resolution`` count as the rest, so at most that many rows are
-    collected however many sources there are.
+    Null is a source like any other.
     """
-    sizes = snapshot(docs.groupBy("source").count(), total="sum(count)")
-    if not sizes.rows:
-        return Weights({})
-    average = math.ceil(sizes.metrics["total"] / sizes.rows)
-    targets = sizes.frame.select("source", F.least("count", F.lit(average)).alias("target"))
-    total = targets.agg(F.sum("target")).first()[0]
-    listed = F.when(F.col("target") * resolution >= total, F.col("source").cast("string"))
-    rows = targets.groupBy(listed).sum("target").collect()
-    weights = {source: target * resolution // total for source, target in rows}
-    rest = weights.pop(None, 0)
-    return Weights(weights, rest)
+    counted = docs.groupBy(F.col("source").cast("string").alias("source")).count()
+    sizes = snapshot(counted, as_parquet=True, total="sum(count)")
+    average = -(-sizes.metrics["total"] // sizes.rows) if sizes.rows else 0
+    return sizes.frame.select("source", F.least("count", F.lit(average)).alias("weight"))
 
 
 def schedule_sources(
-    docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0
+    docs: DataFrame, weights: Weights | DataFrame, block_rows: int = 1, seed: int = 0
 ) -> DataFrame:
     """Every row with ``block, release, deadline, slot, position, selected``.
 
+    ``weights`` may be a table of any size with one row ``source, weight`` per source, in whole
+    numbers. Sources that it lacks have weight 0.
+
     The mix ends at the first slot that its source cannot fill, so no row is used twice. Its rows
     are ``selected``, and their positions count from 0 without gaps. The others show where they
     would have come; a source with weight 0 has nulls. Input columns with these names are replaced.
@@ -92,7 +91,9 @@ def schedule_sources(
     return scheduled.select("row.*", *_SCHEDULE_COLUMNS)
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: Weights | DataFrame, block_rows: int = 1, seed: int = 0
+) -> DataFrame:
     """The rows that ``schedule_sources`` selects, in the order of the mix, with their columns."""
     mixed = _schedule(docs, weights, block_rows, seed).where("selected")
     return mixed.orderBy("position").select("row.*")
@@ -116,78 +117,171 @@ def stored_order(mixed: DataFrame) -> Column:
 
 def earliest_deadline_first(weights: Sequence[int]) -> list[list[int]]:
     """For each weight, the slots that it gets in one period. Ties go to the earlier weight."""
-    period = sum(weights)
+    lanes = [lane for lane, weight in enumerate(weights) for _ in range(weight)]
     slots: list[list[int]] = [[] for _ in weights]
-    waiting = [(0, lane) for lane, weight in enumerate(weights) if weight]
-    released: list[tuple[int, int]] = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, lane = heapq.heappop(waiting)
-            deadline = -(-(len(slots[lane]) + 1) * period // weights[lane])
-            heapq.heappush(released, (deadline, lane))
-        _, lane = heapq.heappop(released)
-        slots[lane].append(slot)
-        heapq.heappush(waiting, (len(slots[lane]) * period // weights[lane], lane))
+    for slot, turn in enumerate(_turns([(weight, 1) for weight in weights])):
+        slots[lanes[turn]].append(slot)
     return slots
 
 
-def _schedule(docs: DataFrame, weights: Weights, block_rows: int, seed: int) -> DataFrame:
+def _first_turns(teams: Sequence[tuple[int, int]]) -> list[int]:
+    """The number of each team's first turn, and then the length of the period."""
+    return list(accumulate((weight * members for weight, members in teams), initial=0))
+
+
+def _turns(teams: Sequence[tuple[int, int]]) -> Iterator[int]:
+    """The turn that each slot of one period takes.
+
+    A team ``weight, members`` is so many lanes of one weight, whose blocks are released and due
+    together. Turns number the blocks of a period by team, then block, then member.
+    """
+    *first, period = _first_turns(teams)
+    taken = [0] * len(teams)
+    waiting = [(0, team) for team, (weight, _) in enumerate(teams) if weight]
+    released: list[tuple[int, int]] = []
+    for slot in range(period):
+        while waiting and waiting[0][0] <= slot:
+            _, team = heapq.heappop(waiting)
+            weight, members = teams[team]
+            heapq.heappush(released, (-(-(taken[team] // members + 1) * period // weight), team))
+        _, team = heapq.heappop(released)
+        yield first[team] + taken[team]
+        taken[team] += 1
+        weight, members = teams[team]
+        heapq.heappush(waiting, (taken[team] // members * period // weight, team))
+
+
+def _timetable(spark: SparkSession, teams: Sequence[tuple[int, int]]) -> DataFrame:
+    """``turn, in_period`` for each slot of one period, as a join side."""
+    turns, period = _turns(teams), _first_turns(teams)[-1]
+
+    def piece(start: int) -> DataFrame:
+        numbered = F.posexplode(_constant(list(islice(turns, _PIECE_SLOTS)), "long"))
+        slots = spark.range(0, 1, numPartitions=1).select(numbered)
+        return slots.selectExpr("col AS turn", f"pos + {start}L AS in_period")
+
+    if period <= _PIECE_SLOTS:
+        return F.broadcast(piece(0))
+    folder = intermediate_folder(spark)
+    for start in range(0, period, _PIECE_SLOTS):
+        piece(start).write.mode("append").parquet(folder)
+    return Snapshot(spark.read.parquet(folder), period, 16 * period, {}).for_join()
+
+
+def _listed_lanes(spark: SparkSession, weights: Weights) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """``lane, weight, members, first_turn`` and the teams: one per name, and one for the rest."""
+    teams = [(weight, 1) for weight in weights.reduced]
+    lanes = [
+        {"lane": {"name": name}, "weight": weight, "members": 1, "first_turn": first}
+        for name, weight, first in zip([*weights.names, None], weights.reduced, _first_turns(teams))
+    ]
+    fields = "lane: struct<name: string>, weight: long, members: long, first_turn: long"
+    return _small_table(spark, lanes, fields).where("weight > 0"), teams
+
+
+def _table_lanes(weights: DataFrame) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The same for a table of weights, with a team for each distinct weight.
+
+    Only the teams are collected. Weights that add up to ``n`` make fewer than ``sqrt(2 * n)``.
+    """
+    sources = snapshot(
+        weights.groupBy(F.col("source").cast("string").alias("name")).agg(
+            F.max("weight").alias("weight"), F.count("*").alias("uses")
+        ),
+        as_parquet=True,
+        invalid="count_if(uses > 1 OR weight IS NULL OR weight < 0 OR weight != floor(weight))",
+    )
+    if sources.metrics["invalid"]:
+        raise ValueError("weights must be whole numbers, 0 or more, and one for each source")
+    # The members of a team are numbered like the rows of a lane.
+    weighted = sources.frame.where("weight > 0").selectExpr(
+        "name", "bigint(weight) AS lane", "xxhash64(name) AS ticket", "name AS content"
+    )
+    ranked, sizes = _rank_in_lanes(weighted)
+    counted = sorted(sizes.collect())
+    divisor = math.gcd(*(weight for weight, _ in counted))
+    teams = [(weight // divisor, members) for weight, members in counted]
+    described = [
+        {"lane": weight * divisor, "weight": weight, "members": members, "first_turn": first}
+        for (weight, members), first in zip(teams, _first_turns(teams))
+    ]
+    fields = "lane: long, weight: long, members: long, first_turn: long"
+    lanes = ranked.join(F.broadcast(_small_table(weights.sparkSession, described, fields)), "lane")
+    first_turn = "first_turn + rank AS first_turn"
+    return lanes.selectExpr("struct(name) AS lane", "weight", "members", first_turn), teams
+
+
+def _schedule(
+    docs: DataFrame, weights: Weights | DataFrame, block_rows: int, seed: int
+) -> DataFrame:
     """The schedule's columns, with each input row as the struct ``row``."""
     if block_rows < 1:
         raise ValueError(f"block_rows must be at least 1, not {block_rows}")
-    slots, period = earliest_deadline_first(weights.reduced), sum(weights.reduced)
-    lanes = docs.sparkSession.range(0, 1, numPartitions=1).select(
-        F.posexplode(_constant(weights.names, "string")).alias("lane", "name")
-    )
-    doc_id, content = F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string"))
-    rows = (
-        docs.select(F.struct("*").alias("row"))
-        .join(F.broadcast(lanes), F.expr("string(row.source) = name"), "left")
-        .select(
-            "row",
-            F.coalesce("lane", F.lit(len(weights.names))).alias("lane"),
-            F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), content)).alias("ticket"),
-            content.alias("content"),
+    spark, source = docs.sparkSession, F.col("row.source").cast("string")
+    rows = docs.select(F.struct("*").alias("row"))
+    if isinstance(weights, Weights):
+        lane_table, teams = _listed_lanes(spark, weights)
+        names = _small_table(spark, [{"name": name} for name in weights.names], "name: string")
+        rows = rows.join(F.broadcast(names), source == F.col("name"), "left")
+    else:
+        lane_table, teams = _table_lanes(weights)
+        rows = rows.withColumn("name", source)
+    lanes = snapshot(lane_table, as_parquet=True)
+    timetable, period = _timetable(spark, teams), _first_turns(teams)[-1]
+
+    def with_slots(ranks: DataFrame) -> DataFrame:
+        return (
+            ranks.withColumn("block", F.expr(f"rank div {block_rows}"))
+            .withColumn("turn", F.expr("first_turn + block % weight * members"))
+            .join(timetable, "turn", "left")
+            .withColumn("slot", F.expr(f"block div weight * {period} + in_period"))
         )
-    )
-    ranked, lane_rows = _rank_in_lanes(rows)
-
-    def first_unfilled(lane: int) -> int:
-        cycle, place = divmod(lane_rows.get(lane, 0) // block_rows, len(slots[lane]))
-        return cycle * period + slots[lane][place]
 
-    end = min((first_unfilled(lane) for lane, own in enumerate(slots) if own), default=0)
-    own_slots = F.get(_constant(slots, "array<int>"), F.col("lane"))
-    in_period = F.get(own_slots, F.expr("int(block % weight)"))
+    doc_id, content = F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string"))
+    rows = rows.select(
+        "row",
+        # In a struct, null joins like any other name.
+        F.struct("name").alias("lane"),
+        F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), content)).alias("ticket"),
+        content.alias("content"),
+    )
+    ranked, sizes = _rank_in_lanes(rows, lanes)
+    unfilled = lanes.frame.join(sizes, "lane", "left").selectExpr("*", "coalesce(size, 0) AS rank")
+    end = with_slots(unfilled).agg(F.min("slot")).first()[0] or 0
+    # The products are decimals, since both factors may be as large as the corpus.
     return (
-        ranked.withColumn("weight", F.nullif(F.size(own_slots), F.lit(0)))
-        .withColumn("block", F.expr(f"rank div {block_rows}"))
-        .withColumn("release", F.expr(f"block * {period} div weight"))
-        .withColumn("deadline", F.expr(f"((block + 1) * {period} + weight - 1) div weight"))
-        .withColumn("slot", F.expr(f"block div weight * {period}") + in_period)
+        with_slots(ranked)
+        .withColumn("release", F.expr(f"block * {period}BD div weight"))
+        .withColumn("deadline", F.expr(f"((block + 1) * {period}BD + weight - 1) div weight"))
         .withColumn("position", F.expr(f"slot * {block_rows} + rank % {block_rows}"))
         .withColumn("selected", F.expr(f"coalesce(slot < {end}, false)"))
     )
 
 
-def _rank_in_lanes(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Each row's ``rank`` from 0 in its lane by ticket, and the number of rows in each lane.
+def _rank_in_lanes(rows: DataFrame, lanes: Snapshot | None = None) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``rank`` from 0 in its lane by ticket, and ``lane, size`` for each lane.
 
     A lane is cut into ranges of tickets, several for each shuffle partition. Rows are numbered
     within their range and the sizes of earlier ranges are added, so no task sorts a whole source.
+    The columns of ``lanes`` also reach the rows range by range.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(_MIN_RANGE_BITS, partitions.bit_length() + 2)
     ranged = rows.withColumn("range", F.shiftright("ticket", 64 - bits))
     before = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
-    ranges = snapshot(ranged.groupBy("lane", "range").count().withColumn("before", before))
+    counted = ranged.groupBy("lane", "range").count().withColumn("before", before)
+    ranges = snapshot(counted.join(lanes.for_join(), "lane", "left") if lanes else counted)
     place = F.row_number().over(Window.partitionBy("lane", "range").orderBy("ticket", "content"))
     ranked = (
         ranged.withColumn("place", place)
         .join(ranges.for_join(), ["lane", "range"])
         .withColumn("rank", F.col("before") + F.col("place") - 1)
     )
-    return ranked, dict(ranges.frame.groupBy("lane").sum("count").collect())
+    return ranked, ranges.frame.groupBy("lane").agg(F.sum("count").alias("size"))
+
+
+def _small_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    return spark.range(0, 1, numPartitions=1).select(F.inline(_constant(rows, f"struct<{fields}>")))
 
 
 def _constant(values: list, item_type: str) -> Column:

@@ -107,9 +107,46 @@ def test_the_order_of_a_stored_mix_can_be_restored(spark, tmp_path):
         assert_rows(keyed.orderBy("key").select("doc_id"), expected, ordered=True)
 
 
-def test_balanced_weights_hold_down_a_hot_source_and_pool_tiny_ones(spark):
+@pytest.mark.usefixtures("large_data_plans")
+def test_balanced_weights_hold_down_a_hot_source_and_keep_tiny_ones(spark):
     docs = corpus(spark, {"hot": 400, "a": 94, "x": 2, "y": 2, None: 2})
-    assert balanced_weights(docs, resolution=50) == Weights({"hot": 25, "a": 23}, rest=1)
+    weights, targets = balanced_weights(docs), {"hot": 100, "a": 94, "x": 2, "y": 2, None: 2}
+    assert dict(weights.collect()) == targets
+    order = [row.source for row in mix_sources(docs, weights).collect()]
+    assert Counter(order) == targets | {"hot": 101}
+    assert_fair(order, targets)
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {"a": 110_000, "b": 110_000, "rare": 3, None: 2},
+        {"hot": 12_000, **{f"small {n}": 1 + n % 3 for n in range(12_000)}},
+    ],
+    ids=["rare sources", "many sources"],
+)
+def test_every_source_gets_its_exact_share(spark, sizes):
+    docs = spark.createDataFrame(list(sizes.items()), "source string, size int")
+    docs = docs.selectExpr("explode(sequence(1, size)) AS doc_id", "source")
+    average = -(-sum(sizes.values()) // len(sizes))
+    targets = {source: min(size, average) for source, size in sizes.items()}
+    mixed = schedule_sources(docs, balanced_weights(docs)).where("selected").orderBy("position")
+    rows = mixed.select("source", "position", "release", "deadline").collect()
+
+    taken, total = Counter(), sum(targets.values())
+    for slot, (source, position, release, deadline) in enumerate(rows):
+        assert release == taken[source] * total // targets[source]
+        taken[source] += 1
+        assert deadline == -(-taken[source] * total // targets[source])
+        assert release <= position == slot < deadline
+    assert Counter(row.source for row in rows[:total]) == targets
+    # The mix goes on until the block that is due first belongs to a source without rows left.
+    due = [
+        (-(-(taken[source] + 1) * total // target), sizes[source] - taken[source])
+        for source, target in targets.items()
+        if taken[source] * total // target <= len(rows)
+    ]
+    assert min(due)[1] == 0
 
 
 @pytest.mark.parametrize("sources", [{"a": -1}, {"a": 0.5}, {"a": 10**6, "b": 1}])
