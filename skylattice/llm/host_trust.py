@@ -2,7 +2,11 @@
 
 Trust is personalised PageRank from the trusted seeds (Gyongyi, Garcia-Molina and Pedersen, 2004).
 Distrust is the same from the blocked seeds against the links, since a host answers for whom it
-links to and not for who links to it (Krishnan and Raj, 2006). Both share one loop.
+links to and not for who links to it (Krishnan and Raj, 2006).
+
+Distrust is split among all who link to a host, so it fades around a popular one. Exposure does not:
+it is the part of a host's own personalised PageRank that lies on blocked seeds, and depends only on
+where its links lead. All three share one loop.
 """
 
 from __future__ import annotations
@@ -18,18 +22,27 @@ _STEPS_PER_SAVE = 5
 
 
 def propagate_trust(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    steps: int = 20,
+    with_exposure: bool = False,
 ) -> DataFrame:
     """``host, trust, distrust`` for each host that a seed reaches within ``steps`` links.
 
     ``links`` has ``src, dst`` and ``seeds`` has ``host, trusted``. Repeated rows count once; rows
     with a null and links from a host to itself do not count. Every seed starts one unit of mass, so
     scores do not shrink as the crawl grows: a seed keeps at least ``1 - damping``.
+    ``with_exposure`` adds the column ``exposure``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    moves = _moves(links)
+    backward = ["distrust", "exposure"] if with_exposure else ["distrust"]
+    flows = ["trust", *backward]
+    moves = _moves(links, flows)
+    started = F.explode(F.when(F.col("trusted"), F.lit(["trust"])).otherwise(F.lit(backward)))
     start = seeds.select("trusted", "host").dropna().distinct()
+    start = start.select(started.alias("flow"), "host")
     # ``moving`` is the mass that has just arrived, and ``visits`` all that ever did.
     state = start.withColumns({"moving": F.lit(1.0), "visits": F.lit(1.0)})
     for step in range(1, steps + 1):
@@ -41,19 +54,24 @@ def propagate_trust(
                 break
     score = F.col("visits") * (1 - damping)
     return state.groupBy("host").agg(
-        F.sum(F.when(F.col("trusted"), score).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(~F.col("trusted"), score).otherwise(0.0)).alias("distrust"),
+        *(F.sum(F.when(F.col("flow") == flow, score).otherwise(0.0)).alias(flow) for flow in flows)
     )
 
 
-def _moves(links: DataFrame) -> SaltedTable:
-    """``trusted, host, target, choices``: trust follows a link, and distrust goes back along it."""
+def _moves(links: DataFrame, flows: list[str]) -> SaltedTable:
+    """``flow, host, target, choices``: trust follows a link, and the others go back along it."""
     both_ways = as_table(links.select("src", "dst").where("src != dst").distinct()).selectExpr(
         "stack(2, true, src, dst, false, dst, src) AS (trusted, host, target)"
     )
     degrees = both_ways.groupBy("trusted", "host").agg(F.count("*").alias("choices"))
     moves = GroupTable(degrees, ["trusted", "host"], "choices").join(both_ways, F.col("target"))
-    return SaltedTable(moves, ["trusted", "host"])
+    # Exposure is divided by the links of the host that receives it, so it mirrors trust's moves.
+    moves = moves.selectExpr(
+        """stack(2, if(trusted, 'trust', 'distrust'), host, target,
+                    if(trusted, 'exposure', NULL), target, host) AS (flow, host, target)""",
+        "choices",
+    )
+    return SaltedTable(moves.where(F.col("flow").isin(flows)), ["flow", "host"])
 
 
 def _step(state: DataFrame, moves: SaltedTable, damping: float) -> DataFrame:
@@ -61,8 +79,8 @@ def _step(state: DataFrame, moves: SaltedTable, damping: float) -> DataFrame:
     sent = f"target, moving * {damping!r}D / choices, 0D"
     return (
         moves.join(state, "left")
-        .selectExpr("trusted", f"stack(2, host, 0D, visits, {sent}) AS (host, moving, visits)")
+        .selectExpr("flow", f"stack(2, host, 0D, visits, {sent}) AS (host, moving, visits)")
         .where("host IS NOT NULL")
-        .groupBy("trusted", "host")
+        .groupBy("flow", "host")
         .agg(F.sum("moving").alias("moving"), F.expr("max(visits) + sum(moving) AS visits"))
     )

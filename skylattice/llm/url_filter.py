@@ -72,7 +72,8 @@ def judge_urls(
     """``page_id, host, path, rule, verdict, trust, distrust`` for each row of ``pages``.
 
     The longest fitting rule decides, and of two equally long ones a block. Without one, a page is
-    blocked if its host's distrust is at least ``min_distrust`` and above its trust.
+    blocked if its host's distrust is at least ``min_distrust`` and above its trust. The distrust
+    is never less than the host's exposure to blocked seeds, however many others link to them.
 
     A host is a blocked seed if rules block most of its pages or its name has a blocked word, and
     else a trusted seed if rules allow most of its pages. ``seeds`` may add a list of any size as
@@ -92,7 +93,8 @@ def judge_urls(
     all_seeds = _seed_hosts(hosts, blocked_words)
     if seeds is not None:
         all_seeds = all_seeds.unionByName(seeds.select("host", "trusted"))
-    scores = propagate_trust(host_links(pages), all_seeds)
+    scores = propagate_trust(host_links(pages), all_seeds, with_exposure=True)
+    scores = scores.selectExpr("host", "trust", "greatest(distrust, exposure) AS distrust")
     scored = hosts.select("host", "pages").join(scores, "host", "left").fillna(0.0)
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("fit.verdict", F.when(distrusted, "block").otherwise("allow"))

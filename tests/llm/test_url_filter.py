@@ -69,6 +69,22 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     assert names == {"bad", "feeder", "second", "my-casino", "fan"}
 
 
+def test_feeders_of_a_popular_blocked_host_are_blocked(spark):
+    feeders = {f"feeder{n}.test": anchors("bad.test") for n in range(300)}
+    sites = feeders | {
+        "bad.test": anchors("victim.test"),
+        "second.test": anchors("feeder0.test"),
+        "good.test": anchors("vouched.test"),
+        "vouched.test": anchors("bad.test"),
+        "directory.test": anchors("bad.test", *(f"other{n}.test" for n in range(50))),
+        "victim.test": "",
+    }
+    table = pages(spark, [(0, f"http://{host}/", html) for host, html in sites.items()])
+    judged = judge_urls(table, [UrlRule("allow", "good.test"), UrlRule("block", "bad.test")])
+    blocked = {row.host for row in judged.where("verdict = 'block'").collect()}
+    assert blocked == {"bad.test", "second.test", *feeders}
+
+
 @pytest.mark.usefixtures("large_data_plans")
 def test_scores_equal_matrix_iteration_on_a_graph_with_a_hub(spark):
     rng = random.Random(1)
