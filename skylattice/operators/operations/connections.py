@@ -11,6 +11,7 @@ from skylattice.operators.operations.schedule import (
     MIN_LAYOVER_MINUTES,
     scheduled_legs,
 )
+from skylattice.plans.partitions import sized_partitions
 
 
 def count_connections(
@@ -40,8 +41,6 @@ def count_connections(
 
     return (
         _movements_per_minute(flights, min_layover, max_layover)
-        # All four windows run on this one shuffle.
-        .repartition("airport", "day")
         .withColumn("any_carrier", onward() - onward("far_end"))
         .withColumn("own_carrier", onward("carrier") - onward("carrier", "far_end"))
         .groupBy("airport")
@@ -58,18 +57,24 @@ def _movements_per_minute(flights: DataFrame, min_layover: int, max_layover: int
 
     A departure is placed at the last minute at which an arrival still makes it, and is repeated in
     each day whose arrivals can take it.
+
+    The rows are shuffled once, by airport and day, for both this count and the windows over it. Few
+    flights agree in all five columns, so counting before the shuffle would only fill the memory.
     """
     both_ends = """stack(2, dest, origin, arrives, arrives, true,
                             origin, dest, first_feeder, last_feeder, false)
                    AS (airport, far_end, first_minute, minute, arriving)"""
     days = (F.floor(F.col(name) / MINUTES_PER_DAY) for name in ("first_minute", "minute"))
     arriving = F.col("arriving")
-    return (
+    movements = (
         scheduled_legs(flights)
         .withColumn("first_feeder", F.col("departs") - max_layover)
         .withColumn("last_feeder", F.col("departs") - min_layover)
         .selectExpr("uniquecarrier AS carrier", both_ends)
         .withColumn("day", F.explode(F.sequence(*days)))
+    )
+    return (
+        sized_partitions(movements, 2 * flights.count(), "airport", "day")
         .groupBy("airport", "day", "minute", "carrier", "far_end")
         .agg(F.count_if(arriving).alias("arrivals"), F.count_if(~arriving).alias("departures"))
     )

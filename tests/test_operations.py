@@ -15,9 +15,12 @@ from skylattice.operators.operations.punctuality import (
     delay_causes,
 )
 from skylattice.operators.operations.status import latest_status
+from skylattice.plans.partitions import TASK_SETTING
 from skylattice.sources.schemas import REPORTS
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
+from tests.conftest import settings_applied
+from tests.stages import stages_of
 from tests.tables import day, flight, frame, read_rows
 
 
@@ -118,6 +121,16 @@ def test_connections_are_counted_without_forming_pairs(spark):
     assert rows_of(count_connections(flights)) == [("HUB", 200_000**2, 200_000**2)]
 
 
+@pytest.mark.parametrize("days", [100, 200])
+def test_more_flights_make_more_connection_tasks_and_not_larger_ones(spark, days):
+    times = [("A", "HUB", 800, 900), ("HUB", "B", 1000, 1100)]
+    flights = frame(spark, [leg(*each, number) for each in times for number in range(days)])
+    with settings_applied(spark, {TASK_SETTING: "8"}):
+        result = count_connections(flights)
+    stages = stages_of(spark, lambda: assert_rows(result, [("HUB", days, days)]))
+    assert max(stage.tasks for stage in stages) >= 4 * days / 8
+
+
 def test_the_quickest_journey_need_not_be_direct_or_first(spark):
     flights = [
         leg("HUB", "B", 500, 1100, minutes=360),
