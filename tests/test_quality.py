@@ -8,6 +8,7 @@ from skylattice.operators.quality.conflicts import distance_conflicts, refilings
 from skylattice.operators.quality.csv_lines import inferred_types, rejected_lines
 from skylattice.sources.schemas import CSV_LINES
 from tests.compare import assert_rows, rows_of
+from tests.stages import stages_of
 from tests.tables import flight, frame
 
 SOUND = flight("AAA", "BBB", dayofweek=4, deptime=2400, distance=1, cancelled=0, diverted=0)
@@ -87,6 +88,14 @@ def test_audit_stores_every_record_once_with_its_rules(spark, tmp_path):
         audit_flights(flights, f"{tmp_path}/audit")
 
 
+def test_audit_writes_records_without_holding_them_in_memory(spark, tmp_path):
+    flights = frame(spark, [SOUND, SOUND | {"distance": 0}, SOUND] * 50)
+    stages = stages_of(spark, lambda: audit_flights(flights, f"{tmp_path}/audit"))
+    assert stages and not any(stage.execution_memory for stage in stages)
+    stored = spark.read.parquet(f"{tmp_path}/audit").groupBy("verdict").count()
+    assert_rows(stored, [("sound", 100), ("quarantine", 50)])
+
+
 def test_refilings_tell_repeats_from_revisions(spark):
     filed = SOUND | {"uniquecarrier": "X", "flightnum": 1}
     revised = [filed | {"arrdelay": 5}, filed | {"depdelay": 5}]
