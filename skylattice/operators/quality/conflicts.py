@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylattice.plans.partitions import sized_partitions
 from skylattice.sources.schemas import FLIGHT_KEY
 
 
@@ -20,13 +21,15 @@ def refilings(flights: DataFrame) -> DataFrame:
     record or ``revisions`` that differ from all others in some value.
 
     The filings of one flight are told apart by a 64-bit hash, so their values are not shuffled.
+    Most flights are filed once, so they are counted only after the shuffle, in tasks of fixed size.
     """
     values = [name for name in flights.columns if name not in FLIGHT_KEY]
     # A hash skips nulls, so it is also told where they are.
-    version = F.xxhash64(*values, *map(F.isnull, values))
+    version = F.xxhash64(*values, *map(F.isnull, values)).alias("version")
+    filings = flights.dropna(subset=FLIGHT_KEY).select(*FLIGHT_KEY, version)
     return (
-        flights.dropna(subset=FLIGHT_KEY)
-        .groupBy(*FLIGHT_KEY, version)
+        sized_partitions(filings, flights.count(), *FLIGHT_KEY)
+        .groupBy(*FLIGHT_KEY, "version")
         .count()
         .groupBy(*FLIGHT_KEY)
         .agg(F.sum("count").alias("records"), F.count("*").alias("versions"))

@@ -6,8 +6,10 @@ from pyspark.errors import AnalysisException
 from skylattice.operators.quality.audit import audit_flights
 from skylattice.operators.quality.conflicts import distance_conflicts, refilings
 from skylattice.operators.quality.csv_lines import inferred_types, rejected_lines
+from skylattice.plans.partitions import TASK_SETTING
 from skylattice.sources.schemas import CSV_LINES
 from tests.compare import assert_rows, rows_of
+from tests.conftest import settings_applied
 from tests.stages import stages_of
 from tests.tables import flight, frame
 
@@ -103,6 +105,16 @@ def test_refilings_tell_repeats_from_revisions(spark):
     assert rows_of(refilings(frame(spark, records))) == [("X", 2004, 1, 6, 2, 2, 2)]
 
 
+@pytest.mark.parametrize("count", [200, 400])
+def test_more_filings_make_more_tasks_and_not_larger_ones(spark, count):
+    records = [SOUND | {"uniquecarrier": "X", "flightnum": number} for number in range(count)] * 2
+    with settings_applied(spark, {TASK_SETTING: "8"}):
+        result = refilings(frame(spark, records))
+    expected = [("X", 2004, 1, 2 * count, count, count, 0)]
+    stages = stages_of(spark, lambda: assert_rows(result, expected))
+    assert max(stage.tasks for stage in stages) >= len(records) / 8
+
+
 def test_the_usual_distance_is_the_commonest_of_both_directions(spark):
     miles = [("AB", 9), ("BA", 9), ("AB", 5), *[("AB", 0)] * 3, ("AC", None), ("AD", 7), ("AA", 0)]
     flights = frame(spark, [flight(*route, distance=length) for route, length in miles])
