@@ -7,8 +7,9 @@ The search loses no link. An edit spoils only the few shingles, or runs of words
 a line with too many shingles of its own links to none, and two lines that link share one of their
 rarest shingles (Chaudhuri, Ganti and Kaushik, 2006).
 
-Only hashes and positions are shuffled for the bulk of the lines. Words are fetched again just for
-the lines that share enough shingles with others.
+The text is normalised once, and its words are stored as short hashes. A shuffled row per shingle
+takes several times the space of the text, so shingles are shuffled in passes, and the files of one
+pass are gone before the next.
 """
 
 from __future__ import annotations
@@ -21,13 +22,21 @@ from skylattice.llm.documents import document_key
 from skylattice.llm.hot_keys import GroupTable
 from skylattice.llm.simhash import least_in_groups
 from skylattice.operators.graph.components import connected_groups
+from skylattice.plans.folders import scratch_folder
 from skylattice.plans.lineage import Snapshot, as_table, snapshot
+from skylattice.plans.partitions import sized_partitions
+from skylattice.plans.workspace import InPass, in_passes, saved_alone
 
 DEFAULT_SLICE_LINES = 64
 
 # Shingles are counted under hashes this much longer than their number. A clash only adds work.
-_SPARE_HASH_BITS = 5
+_SPARE_HASH_BITS = 8
+# Two different words get the same hash about once in a million comparisons.
+_WORD_MASK = 0xFFFFF
 _PIECE_WORDS = 1000
+# A pass shuffles this share of a corpus's shingles, unless they are few.
+_PASS_SHARE = 0.25
+_MIN_PASS_SHINGLES = 8_000_000
 # Any character but a letter, a digit or a combining mark.
 _SEPARATOR = r"[^\p{LD}\p{M}]"
 
@@ -51,36 +60,45 @@ def dedup_lines(
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     rows = docs.select("doc_id", "text", document_key(docs).alias("document"))
-    # The 128-bit id stands for the normalised line.
-    line_id = "struct(size(words) AS n_words, xxhash64(words) AS digest, hash(words) AS tag) AS id"
-    occurrences = as_table(_worded_lines(rows).selectExpr(line_id, "place"))
-    lines = snapshot(
-        occurrences.groupBy("id").agg(F.min("place").alias("value"), F.count("*").alias("uses")),
-        as_parquet=True,
-        words="coalesce(sum(id.n_words * uses), 0)",
+    removals = saved_alone(docs.sparkSession, lambda: _removals(rows, min_similarity, slice_lines))
+    all_lines = F.split("text", "\n")
+    shortened = let(all_lines, lambda parts: _join_except(parts, F.col("removed")))
+    return rows.join(removals.for_join(), "document", "left").select(
+        "doc_id",
+        F.when(F.isnull("removed"), F.col("text")).otherwise(shortened).alias("text"),
+        F.coalesce(F.array_size(all_lines), F.lit(0)).alias("n_lines"),
+        F.coalesce("removed", F.array()).alias("removed_lines"),
     )
-    groups = _similar_groups(rows, lines, min_similarity, slice_lines)
+
+
+def _removals(rows: DataFrame, min_similarity: float, slice_lines: int) -> DataFrame:
+    """``document, removed`` for each document that loses a line."""
+    with scratch_folder(rows.sparkSession) as folder:
+        numbered = _worded_lines(rows).withColumn("row", F.monotonically_increasing_id())
+        corpus = as_table(numbered, folder)
+        lines = snapshot(
+            corpus.groupBy("id").agg(
+                F.min("place").alias("value"), F.count("*").alias("uses"), F.min("row").alias("row")
+            ),
+            as_parquet=True,
+            words="coalesce(sum(id.n_words * uses), 0)",
+        )
+        pass_rows = max(_MIN_PASS_SHINGLES, 1 + int(lines.metrics["words"] * _PASS_SHARE))
+        linkable = _linkable(corpus, lines, min_similarity, pass_rows)
+        occurrences = as_table(corpus.select("id", "place"))
+    groups = _similar_groups(linkable, min_similarity, slice_lines, pass_rows)
     firsts = snapshot(least_in_groups(lines.frame, snapshot(groups).for_join()))
     repeated = (
         lines.frame.join(firsts.for_join(), "id", "left")
         .where("uses > 1 OR least != value")
         .selectExpr("id", "uses", "coalesce(least, value) AS first")
     )
-    removals = snapshot(
+    return (
         GroupTable(repeated, ["id"], "uses")
         .join(occurrences, F.col("place"))
         .where("place != first")
         .groupBy("place.document")
-        .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed")),
-        as_parquet=True,
-    )
-    all_lines = F.split("text", "\n")
-    shortened = let(all_lines, lambda parts: _join_except(parts, F.col("removed")))
-    return rows.join(removals.for_join(), "document", "left").select(
-        "doc_id",
-        F.when(F.isnull("removed"), F.col("text")).otherwise(shortened).alias("text"),
-        F.coalesce(F.array_size(all_lines), F.lit(0)).alias("n_lines"),
-        F.coalesce("removed", F.array()).alias("removed_lines"),
+        .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
     )
 
 
@@ -94,13 +112,21 @@ def _join_except(lines: Column, removed: Column) -> Column:
 
 
 def _worded_lines(rows: DataFrame) -> DataFrame:
-    """``place, words`` of each line with a word."""
+    """``id, place`` and the hashed ``words`` of each line with a word.
+
+    The 128-bit id stands for the normalised line.
+    """
     place = F.struct("document", "line_no").alias("place")
     return (
         rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         # A generator keeps the filter below from splitting the line a second time.
         .select(place, F.explode(F.array(_normalised(F.col("line")))).alias("words"))
         .where("size(words) > 0")
+        .selectExpr(
+            "struct(size(words) AS n_words, xxhash64(words) AS digest, hash(words) AS tag) AS id",
+            "place",
+            f"transform(words, word -> int(xxhash64(word) & {_WORD_MASK})) AS words",
+        )
     )
 
 
@@ -113,49 +139,64 @@ def _shingle_words(min_similarity: float) -> int:
     return 3 if min_similarity >= 0.8 else 2 if min_similarity >= 0.7 else 1
 
 
-def _spoilable(min_similarity: float) -> str:
+def _spoilable(width: int, min_similarity: float) -> str:
     """SQL for the most shingles of line ``id`` that a linked line can lack.
 
     A longer line allows more edits, but its extra words are insertions, which spoil one fewer.
+    That evens out as long as ``width * (1 - min_similarity)`` is at most 1.
     """
-    return _allowed_edits(f"{_shingle_words(min_similarity)}L * id.n_words", min_similarity)
+    return _allowed_edits(f"{width}L * id.n_words", min_similarity)
 
 
-def _shingles(lines: DataFrame, key: str, min_similarity: float) -> DataFrame:
+def _shingles(lines: DataFrame, key: str, width: int) -> DataFrame:
     """``key`` and the hash ``shingle`` of each run of ``words``, also those cut off by an end."""
-    width = _shingle_words(min_similarity)
     run = ", ".join(f"get(words, start + {offset})" for offset in range(width))
     starts = f"explode(sequence({1 - width}, size(words) - 1)) AS start"
     return lines.selectExpr(key, "words", starts).selectExpr(key, f"xxhash64({run}) AS shingle")
 
 
-def _linkable(rows: DataFrame, lines: Snapshot, min_similarity: float) -> DataFrame:
-    """The ``id`` of each line whose allowed edits could spoil all shingles that only it has."""
+def _linkable(
+    corpus: DataFrame, lines: Snapshot, min_similarity: float, pass_rows: int
+) -> Snapshot:
+    """``id, words`` of each line whose allowed edits could spoil all shingles that only it has.
 
-    def owner(place: str) -> Column:
-        # The lines of a document differ only in the last bits, so the shuffle compresses well.
-        return F.expr(f"xxhash64({place}.document) ^ {place}.line_no")
+    Short shingles repeat by chance in a whole corpus, so these are a word longer if possible.
+    """
+    width, words = _shingle_words(min_similarity), lines.metrics["words"]
+    if (width + 1) * (1 - min_similarity) < 1:
+        width += 1
+    short_hash = F.shiftleft("shingle", 64 - words.bit_length() - _SPARE_HASH_BITS)
+    shingles = _shingles(corpus, "row", width).withColumn("shingle", short_hash)
+    at_once = min(words, pass_rows)
+
+    def count_own(in_pass: InPass) -> DataFrame:
+        # Few keys repeat within a task, so combining before these shuffles would only spill.
+        owners = (
+            sized_partitions(shingles.where(in_pass("shingle")), at_once, "shingle")
+            .groupBy("shingle")
+            .agg(F.min("row").alias("row"), F.count("*").alias("uses"))
+            .where("uses = 1")
+            .select("row")
+        )
+        return sized_partitions(owners, at_once, "row").groupBy("row").count()
 
-    bits = lines.metrics["words"].bit_length() + _SPARE_HASH_BITS
-    own_shingles = (
-        _shingles(_worded_lines(rows).withColumn("owner", owner("place")), "owner", min_similarity)
-        .groupBy(F.shiftleft("shingle", 64 - bits))
-        .agg(F.min("owner").alias("owner"), F.count("*").alias("uses"))
-        .where("uses = 1")
-        .groupBy("owner")
-        .count()
-    )
-    return (
+    counts = in_passes(corpus.sparkSession, count_own, words / pass_rows)
+    wanted = snapshot(
         lines.frame.where(f"{_allowed_edits('id.n_words + 1', min_similarity)} > 0")
-        .select("id", owner("value").alias("owner"))
-        .join(own_shingles, "owner", "left")
-        .where(f"coalesce(count, 0) <= {_spoilable(min_similarity)}")
-        .select("id")
+        .join(counts.groupBy("row").agg(F.sum("count").alias("own")), "row", "left")
+        .where(f"coalesce(own, 0) <= {_spoilable(width, min_similarity)}")
+        .select("row"),
+        as_parquet=True,
+    )
+    return snapshot(
+        corpus.join(wanted.for_join(), "row").select("id", "words"),
+        as_parquet=True,
+        words="coalesce(sum(id.n_words), 0)",
     )
 
 
 def _similar_groups(
-    rows: DataFrame, lines: Snapshot, min_similarity: float, slice_lines: int
+    lines: Snapshot, min_similarity: float, slice_lines: int, pass_rows: int
 ) -> DataFrame:
     """``id, leader`` for the distinct lines that link to another.
 
@@ -163,40 +204,76 @@ def _similar_groups(
     connect most of a crowd of near copies. Then only the pairs of a bucket that are still in
     different groups are compared, so no link is lost and a crowd's pairs are never listed.
     """
-    spellings = _spellings(rows, lines, _linkable(rows, lines, min_similarity))
-    members = _bucket_members(spellings, min_similarity, slice_lines)
+    members = saved_alone(
+        lines.frame.sparkSession,
+        lambda: _bucket_members(lines, min_similarity, slice_lines, pass_rows),
+    ).frame
+    spellings = _spellings(lines)
     allowed = _allowed_edits("greatest(src.n_words, dst.n_words)", min_similarity)
     near = f"src != dst AND abs(src.n_words - dst.n_words) <= {allowed}"
     neighbour = "min(id) OVER (PARTITION BY bucket, slice) AS dst"
     pairs = members.selectExpr("id AS src", neighbour).where(near)
-    groups = snapshot(connected_groups(_verified(pairs, spellings, min_similarity)))
+    groups = snapshot(connected_groups(_verified(pairs, spellings, min_similarity, pass_rows)))
     open_pairs = _pairs_across_groups(members, groups).where(near)
-    late_links = snapshot(_verified(open_pairs, spellings, min_similarity))
+    late_links = snapshot(_verified(open_pairs, spellings, min_similarity, pass_rows))
     if not late_links.rows:
         return groups.frame
     return connected_groups(late_links.frame.union(groups.frame.select("id", "leader")))
 
 
-def _bucket_members(spellings: Snapshot, min_similarity: float, slice_lines: int) -> DataFrame:
+def _bucket_members(
+    lines: Snapshot, min_similarity: float, slice_lines: int, pass_rows: int
+) -> DataFrame:
     """``bucket, id, previous, slice, slices`` for the lines that share a rare shingle.
 
     A line takes its rarest shingles, one more than can be spoilt, so two linked lines both take the
-    rarest one that they have in common. ``previous`` is the one that the line took before.
+    rarest one that they have in common. Shingles of the very same lines make one bucket, so near
+    copies meet in a few buckets and not in one per word. ``previous`` is the bucket that the line
+    took before.
     """
-    spelled = spellings.for_heavy_work().selectExpr("id", "split(spelling, '') AS words")
-    shingles = _shingles(spelled, "id", min_similarity)
-    rarity = Window.partitionBy("id").orderBy("count", "shingle")
-    distinct = spelled.repartition("id").transform(_shingles, "id", min_similarity).distinct()
-    placed = as_table(
-        GroupTable(distinct.groupBy("shingle").count().where("count > 1"), ["shingle"], "count")
-        .join(shingles, F.col("id"))
-        .withColumn("previous", F.coalesce(F.lag("shingle").over(rarity), F.xxhash64("id", "id")))
-        .withColumn("shared", F.count("*").over(Window.partitionBy("id")))
-        .withColumn("own", F.expr(f"id.n_words + {_shingle_words(min_similarity) - 1} - shared"))
-        .withColumn("rarer", F.col("own") + F.row_number().over(rarity) - 1)
-        .where(f"shingle != previous AND rarer <= {_spoilable(min_similarity)}")
-        .selectExpr("shingle AS bucket", "id", "previous")
-    )
+    width, words = _shingle_words(min_similarity), lines.metrics["words"]
+
+    def find_buckets(in_pass: InPass) -> DataFrame:
+        by_line = sized_partitions(lines.frame, min(words, pass_rows), "id")
+        buckets = (
+            _shingles(by_line, "id", width)
+            .where(in_pass("shingle"))
+            .distinct()
+            .groupBy("shingle")
+            .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("id")).alias("bucket"))
+            .where("count > 1")
+        )
+        return (
+            GroupTable(buckets, ["shingle"], "count")
+            .join(_shingles(lines.frame, "id", width).where(in_pass("shingle")), F.col("id"))
+            .groupBy("id", "count", "bucket")
+            .agg(F.count("*").alias("shared"))
+        )
+
+    # These rows are wider, and are shuffled more often, than those of a plain count.
+    found = in_passes(lines.frame.sparkSession, find_buckets, 4 * words / pass_rows)
+    rarity = Window.partitionBy("id").orderBy("count", "bucket")
+    whole_line = rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = rarity.rowsBetween(Window.unboundedPreceding, -1)
+
+    def take_rarest(in_pass: InPass) -> DataFrame:
+        return (
+            found.where(in_pass("id"))
+            .repartition("id")
+            .groupBy("id", "count", "bucket")
+            .agg(F.sum("shared").alias("shared"))
+            .withColumns(
+                {
+                    "previous": F.coalesce(F.lag("bucket").over(rarity), F.xxhash64("id", "id")),
+                    "own": F.col("id.n_words") + (width - 1) - F.sum("shared").over(whole_line),
+                    "rarer": F.zeroifnull(F.sum("shared").over(earlier)),
+                }
+            )
+            .where(f"own + rarer <= {_spoilable(width, min_similarity)}")
+            .select("bucket", "id", "previous")
+        )
+
+    placed = in_passes(lines.frame.sparkSession, take_rarest, words / pass_rows)
     shared = GroupTable(placed.groupBy("bucket").count().where("count > 1"), ["bucket"], "count")
     return as_table(
         shared.join(placed, F.col("id"))
@@ -240,49 +317,27 @@ def _pairs_across_groups(members: DataFrame, groups: Snapshot) -> DataFrame:
     )
 
 
-def _spellings(rows: DataFrame, lines: Snapshot, wanted: DataFrame) -> Snapshot:
-    """``id, spelling`` of the wanted lines, with one character for each word.
+def _spellings(lines: Snapshot) -> Snapshot:
+    """``id, spelling`` of the lines, with one character for each word.
 
-    Spark's edit distance works on characters, so each word is hashed to one of the 2**20 code
-    points beyond U+FFFF. Two different words look alike about once in a million comparisons.
+    Spark's edit distance works on characters, so each word's hash picks one of the 2**20 code
+    points beyond U+FFFF.
     """
-    requests = snapshot(
-        lines.frame.join(snapshot(wanted.distinct()).for_join(), "id")
-        .groupBy("value.document")
-        .agg(F.collect_list(F.struct("id", "value.line_no")).alias("requests"))
-    )
-
-    def spell(line: Column) -> Column:
-        code_points = F.transform(
-            _normalised(line),
-            lambda word: F.lpad(F.hex(F.xxhash64(word).bitwiseAND(0xFFFFF) + 0x10000), 8, "0"),
-        )
-        return F.decode(F.unhex(F.concat_ws("", code_points)), "UTF-32")
-
-    def answer(parts: Column) -> Column:
-        return F.transform(
-            "requests",
-            lambda request: F.struct(
-                request["id"].alias("id"), spell(F.get(parts, request["line_no"])).alias("spelling")
-            ),
-        )
-
-    answers = F.inline(let(F.split("text", "\n"), answer))
-    spelled = rows.join(requests.for_join(), "document").select(answers)
-    return snapshot(spelled.distinct(), as_parquet=True)
+    code_points = F.transform("words", lambda word: F.lpad(F.hex(word + 0x10000), 8, "0"))
+    spelling = F.decode(F.unhex(F.concat_ws("", code_points)), "UTF-32").alias("spelling")
+    return snapshot(lines.frame.select("id", spelling), as_parquet=True)
 
 
-def _verified(pairs: DataFrame, spellings: Snapshot, min_similarity: float) -> DataFrame:
+def _verified(
+    pairs: DataFrame, spellings: Snapshot, min_similarity: float, pass_rows: int
+) -> DataFrame:
     """The pairs ``src, dst`` whose edit similarity is high enough.
 
     The distance takes quadratic time, so long lines are first compared piece by piece. That gives
     an upper bound, which usually settles the matter.
     """
     pairs = pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-    pairs = snapshot(pairs, as_parquet=True).for_heavy_work()
-    for end in ("src", "dst"):
-        side = spellings.for_join().selectExpr(f"id AS {end}", f"spelling AS {end}_words")
-        pairs = pairs.join(side, end)
+    saved = snapshot(pairs, as_parquet=True, words="coalesce(sum(src.n_words), 0)")
     longer = "greatest(length(src_words), length(dst_words))"
     allowed = _allowed_edits(longer, min_similarity)
     pieces = f"substr(src_words, at, {_PIECE_WORDS}), substr(dst_words, at, {_PIECE_WORDS})"
@@ -290,4 +345,14 @@ def _verified(pairs: DataFrame, spellings: Snapshot, min_similarity: float) -> D
                           (edits, at) -> edits + levenshtein({pieces}))"""
     similar = f"""{longer} > {_PIECE_WORDS} AND {bound} <= {allowed}
                   OR levenshtein(src_words, dst_words, {allowed}) >= 0"""
-    return pairs.where(similar).select("src", "dst")
+
+    def compare(in_pass: InPass) -> DataFrame:
+        spelled = saved.for_heavy_work().where(in_pass("src"))
+        for end in ("src", "dst"):
+            side = spellings.for_join().selectExpr(f"id AS {end}", f"spelling AS {end}_words")
+            spelled = spelled.join(side, end)
+        return spelled.where(similar).select("src", "dst")
+
+    # A shuffled shingle takes about the space of four words, or of a quarter of a pair.
+    shingles = 4 * saved.rows + saved.metrics["words"] / 4
+    return in_passes(pairs.sparkSession, compare, shingles / pass_rows)

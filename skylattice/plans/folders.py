@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ from skylattice.sources.files import resolve
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _open_blocks: list[list[str]] = []
+_table_parent: ContextVar[str | None] = ContextVar("table_parent", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +44,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def intermediate_folder(spark: SparkSession) -> str:
     """A new folder for a table that is of no use once its job has ended."""
+    if parent := _table_parent.get():
+        return f"{parent}/table-{uuid.uuid4().hex}"
     folder = new_folder(spark, "table")
     if _open_blocks:
         _open_blocks[-1].append(folder)
@@ -64,6 +68,28 @@ def intermediates_released(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, recursive)
 
 
+@contextmanager
+def intermediates_in(folder: str) -> Iterator[None]:
+    """Put the intermediate tables that this thread writes during the block into ``folder``."""
+    token = _table_parent.set(folder)
+    try:
+        yield
+    finally:
+        _table_parent.reset(token)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder that is removed after the block."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        file_system, path = resolve(spark, folder)
+        recursive = True
+        file_system.delete(path, recursive)
+
+
 def _lies_in(qualified: str, folder: str) -> bool:
     """Whether a full URI lies directly in ``folder``, which may leave out its scheme and host."""
     parent, wanted = urlparse(posixpath.dirname(qualified)), urlparse(folder)

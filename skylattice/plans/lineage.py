@@ -83,5 +83,7 @@ def _size_of(value: str, data_type: DataType) -> str:
         return " + ".join(["8L", *fields])
     if isinstance(data_type, ArrayType):
         item = _size_of("item", data_type.elementType)
+        if item == "8L":
+            return f"8L + 8L * coalesce(array_size({value}), 0)"
         return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {item}), 8L)"
     return "8L"

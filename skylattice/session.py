@@ -1,6 +1,7 @@
 """A Spark session for the command line and for tests.
 
-Library functions never create or reconfigure a session; they use that of their input.
+Library functions never create or reconfigure a session; they use that of their input. Only
+``plans.workspace`` turns on the cleanup of shuffle files while it works, and then restores it.
 """
 
 from __future__ import annotations

@@ -5,8 +5,11 @@ from fractions import Fraction
 import pytest
 import regex
 
+from skylattice.llm import line_dedup
 from skylattice.llm.line_dedup import dedup_lines
 from skylattice.llm.queries import deduplicated_lines
+from skylattice.plans.folders import shared_folder
+from skylattice.sources.files import list_names
 from tests.compare import assert_rows
 from tests.llm.brute_force import first_of_group
 from tests.llm.samples import (
@@ -121,6 +124,25 @@ def test_very_long_lines_are_compared_whole(spark):
     assert_rows(result.select("doc_id"), [(1,), (3,)])
 
 
+def test_passes_lose_no_link_and_leave_only_the_removals(spark, monkeypatch):
+    def tables():
+        names = list_names(spark, shared_folder(spark))
+        return {name for name in names if name.startswith(("table", "scratch"))}
+
+    monkeypatch.setattr(line_dedup, "_MIN_PASS_SHINGLES", 1, raising=False)
+    texts = [prose(seed, 200) for seed in range(20)]
+    for length in (4, 5, 9, 10, 21, 40):
+        for every in (4, 5):
+            words = prose(100 + len(texts), length).split()
+            edited = ["edit" if at % every == 3 else word for at, word in enumerate(words)]
+            texts += [" ".join(words), " ".join(edited), " ".join([*words, "more"])]
+    rows, before = list(enumerate(texts)), tables()
+    expected = list(expected_rows(rows))
+    assert sum(len(row[3]) for row in expected) > 12
+    assert_rows(dedup_lines(documents(spark, rows)), expected)
+    assert len(tables() - before) == 1
+
+
 def test_query_on_the_sample(spark, small_sample_dir):
     rows = sorted((doc["doc_id"], doc["text"]) for doc in read_rows(small_sample_dir))
     result = deduplicated_lines(spark, small_sample_dir)

@@ -1,7 +1,9 @@
 """The shared execution patterns, and the physical plans that queries are meant to get."""
 
 import re
+import time
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +19,7 @@ from skylattice.plans.folders import (
 from skylattice.plans.lineage import as_table, snapshot
 from skylattice.plans.parallel import run_together
 from skylattice.plans.skew import SaltedTable, tiled_join
+from skylattice.plans.workspace import SHUFFLE_CLEANUP_SETTING, in_passes
 from skylattice.sources.files import list_names
 from tests.compare import assert_rows, rows_of
 
@@ -115,6 +118,30 @@ def test_only_the_intermediate_tables_of_a_block_are_released(spark, tmp_path):
     assert (earlier.count(), stored.count()) == (1, 2)
 
 
+def test_a_pass_frees_its_shuffle_files_and_tables_before_the_next(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def step(in_pass):
+        # Executors delete shuffle files in the background.
+        deadline = time.monotonic() + 5
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert shuffle_files() <= before and not any(file.exists() for file in table_files)
+        counts = as_table(rows.where(in_pass("key")).groupBy("key").count())
+        table_files.extend(Path(name.removeprefix("file://")) for name in counts.inputFiles())
+        assert table_files[-1].exists()
+        return counts.repartition(2)
+
+    rows = spark.range(1000).selectExpr("id % 50 AS key")
+    before, table_files, setting = shuffle_files(), [], spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    assert_rows(in_passes(spark, step, 3), [(key, 20) for key in range(50)])
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def stand_in_session(master, settings, folder=None):
     context = SimpleNamespace(master=master, folders=[folder])
     context.getCheckpointDir = lambda: context.folders[-1]
