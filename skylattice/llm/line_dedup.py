@@ -5,11 +5,12 @@ edit similarity, counted in words, is high. Of each connected group only the fir
 
 The search loses no link. An edit spoils only the few shingles, or runs of words, that touch it. So
 a line with too many shingles of its own links to none, and two lines that link share one of their
-rarest shingles (Chaudhuri, Ganti and Kaushik, 2006).
+rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). The same holds for single words, which tell
+apart the lines that meet only because they quote the same passage.
 
-The text is normalised once, and its words are stored as short hashes. A shuffled row per shingle
-takes several times the space of the text, so shingles are shuffled in passes, and the files of one
-pass are gone before the next.
+The text is normalised once, and each distinct line's words are stored as short hashes. A shuffled
+row per shingle takes several times the space of the text, so shingles are shuffled in passes, and
+the files of one pass are gone before the next.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from skylattice.llm.documents import document_key
 from skylattice.llm.hot_keys import GroupTable
 from skylattice.llm.simhash import least_in_groups
 from skylattice.operators.graph.components import connected_groups
-from skylattice.plans.folders import scratch_folder
+from skylattice.plans.folders import intermediate_folder
 from skylattice.plans.lineage import Snapshot, as_table, snapshot
 from skylattice.plans.partitions import sized_partitions
 from skylattice.plans.workspace import InPass, in_passes, saved_alone
@@ -39,6 +40,15 @@ _PASS_SHARE = 0.25
 _MIN_PASS_SHINGLES = 8_000_000
 # Any character but a letter, a digit or a combining mark.
 _SEPARATOR = r"[^\p{LD}\p{M}]"
+# These 128 bits stand for a normalised line.
+_LINE_KEY = ["digest", "tag", "n_words"]
+# A shingle could overload its task if this share of the lines already has it this often.
+_PROBED_SHARE, _HOT_USES = 0.001, 50
+# In a line's sketch, every word sets one of 256 bits and is counted in one of 16 bytes.
+_BITS, _TALLIES = [f"bits{part}" for part in range(4)], ["tally0", "tally1"]
+_BINS = [(name, shift) for name in _TALLIES for shift in range(0, 64, 8)]
+_SKETCH = ["n_words", "unit", *_BITS, *_TALLIES]
+_ENDS = ("src", "dst")
 
 
 def dedup_lines(
@@ -73,29 +83,21 @@ def dedup_lines(
 
 def _removals(rows: DataFrame, min_similarity: float, slice_lines: int) -> DataFrame:
     """``document, removed`` for each document that loses a line."""
-    with scratch_folder(rows.sparkSession) as folder:
-        numbered = _worded_lines(rows).withColumn("row", F.monotonically_increasing_id())
-        corpus = as_table(numbered, folder)
-        lines = snapshot(
-            corpus.groupBy("id").agg(
-                F.min("place").alias("value"), F.count("*").alias("uses"), F.min("row").alias("row")
-            ),
-            as_parquet=True,
-            words="coalesce(sum(id.n_words * uses), 0)",
-        )
-        pass_rows = max(_MIN_PASS_SHINGLES, 1 + int(lines.metrics["words"] * _PASS_SHARE))
-        linkable = _linkable(corpus, lines, min_similarity, pass_rows)
-        occurrences = as_table(corpus.select("id", "place"))
-    groups = _similar_groups(linkable, min_similarity, slice_lines, pass_rows)
-    firsts = snapshot(least_in_groups(lines.frame, snapshot(groups).for_join()))
+    corpus = _as_compact_table(_lines_and_places(rows))
+    lines = corpus.where("place IS NULL")
+    long_enough = lines.where(f"{_allowed_edits('n_words + 1', min_similarity)} > 0")
+    words = long_enough.agg(F.sum("n_words")).first()[0] or 0
+    pass_rows = max(_MIN_PASS_SHINGLES, 1 + int(words * _PASS_SHARE))
+    groups = _similar_groups(long_enough, words, min_similarity, slice_lines, pass_rows)
+    firsts = snapshot(least_in_groups(lines.select("id", "value"), groups.for_join()))
     repeated = (
-        lines.frame.join(firsts.for_join(), "id", "left")
+        lines.join(firsts.for_join(), "id", "left")
         .where("uses > 1 OR least != value")
-        .selectExpr("id", "uses", "coalesce(least, value) AS first")
+        .selectExpr(*_LINE_KEY, "uses", "coalesce(least, value) AS first")
     )
     return (
-        GroupTable(repeated, ["id"], "uses")
-        .join(occurrences, F.col("place"))
+        GroupTable(repeated, _LINE_KEY, "uses")
+        .join(corpus.where("place IS NOT NULL").select(*_LINE_KEY, "place"), F.col("place"))
         .where("place != first")
         .groupBy("place.document")
         .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
@@ -111,248 +113,404 @@ def _join_except(lines: Column, removed: Column) -> Column:
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
 
-def _worded_lines(rows: DataFrame) -> DataFrame:
-    """``id, place`` and the hashed ``words`` of each line with a word.
+def _lines_and_places(rows: DataFrame) -> DataFrame:
+    """The line's key for each ``place`` of a line with a word, and once more with a null place.
 
-    The 128-bit id stands for the normalised line.
+    That last row has the line's ``id``, hashed ``words``, ``uses`` and, as ``value``, first place.
     """
-    place = F.struct("document", "line_no").alias("place")
+    place = F.struct("document", "line_no").alias("at")
+    both_rows = "stack(2, at, NULL, NULL, NULL, at, hashes) AS (place, value, words)"
     return (
         rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         # A generator keeps the filter below from splitting the line a second time.
         .select(place, F.explode(F.array(_normalised(F.col("line")))).alias("words"))
         .where("size(words) > 0")
         .selectExpr(
-            "struct(size(words) AS n_words, xxhash64(words) AS digest, hash(words) AS tag) AS id",
-            "place",
-            f"transform(words, word -> int(xxhash64(word) & {_WORD_MASK})) AS words",
+            "xxhash64(words) AS digest",
+            "hash(words) AS tag",
+            "size(words) AS n_words",
+            "at",
+            f"transform(words, word -> int(xxhash64(word) & {_WORD_MASK})) AS hashes",
         )
+        .selectExpr(*_LINE_KEY, both_rows)
+        .groupBy(*_LINE_KEY, "place")
+        .agg(*map(F.expr, ["min(value) AS value", "count(*) AS uses", "first(words) AS words"]))
+        .withColumn("id", F.when(F.isnull("place"), F.monotonically_increasing_id()))
     )
 
 
+def _as_compact_table(corpus: DataFrame) -> DataFrame:
+    """``corpus``, saved without Parquet's dictionaries, for which it has too many words."""
+    path = intermediate_folder(corpus.sparkSession)
+    corpus.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
+    return corpus.sparkSession.read.schema(corpus.schema).parquet(path)
+
+
 def _allowed_edits(n_words: str, min_similarity: float) -> str:
     return f"int(floor(({n_words}) * (1 - {min_similarity:.9f})))"
 
 
 def _shingle_words(min_similarity: float) -> int:
-    """Longer shingles are rarer, but the allowed edits must leave a good part of them whole."""
-    return 3 if min_similarity >= 0.8 else 2 if min_similarity >= 0.7 else 1
+    """Longer shingles are rarer, but the allowed edits must leave a fifth of them whole."""
+    return next((width for width in (4, 3, 2) if width * (1 - min_similarity) <= 0.8), 1)
 
 
 def _spoilable(width: int, min_similarity: float) -> str:
-    """SQL for the most shingles of line ``id`` that a linked line can lack.
+    """SQL for the most shingles of a line of ``n_words`` that a linked line can lack.
 
     A longer line allows more edits, but its extra words are insertions, which spoil one fewer.
     That evens out as long as ``width * (1 - min_similarity)`` is at most 1.
     """
-    return _allowed_edits(f"{width}L * id.n_words", min_similarity)
+    return _allowed_edits(f"{width}L * n_words", min_similarity)
 
 
-def _shingles(lines: DataFrame, key: str, width: int) -> DataFrame:
-    """``key`` and the hash ``shingle`` of each run of ``words``, also those cut off by an end."""
+def _shingles(lines: DataFrame, width: int) -> DataFrame:
+    """``id`` and the hash ``shingle`` of each run of ``words``, also those cut off by an end."""
     run = ", ".join(f"get(words, start + {offset})" for offset in range(width))
     starts = f"explode(sequence({1 - width}, size(words) - 1)) AS start"
-    return lines.selectExpr(key, "words", starts).selectExpr(key, f"xxhash64({run}) AS shingle")
+    return lines.selectExpr("id", "words", starts).selectExpr("id", f"xxhash64({run}) AS shingle")
 
 
-def _linkable(
-    corpus: DataFrame, lines: Snapshot, min_similarity: float, pass_rows: int
-) -> Snapshot:
-    """``id, words`` of each line whose allowed edits could spoil all shingles that only it has.
-
-    Short shingles repeat by chance in a whole corpus, so these are a word longer if possible.
-    """
-    width, words = _shingle_words(min_similarity), lines.metrics["words"]
-    if (width + 1) * (1 - min_similarity) < 1:
-        width += 1
-    short_hash = F.shiftleft("shingle", 64 - words.bit_length() - _SPARE_HASH_BITS)
-    shingles = _shingles(corpus, "row", width).withColumn("shingle", short_hash)
-    at_once = min(words, pass_rows)
-
-    def count_own(in_pass: InPass) -> DataFrame:
-        # Few keys repeat within a task, so combining before these shuffles would only spill.
-        owners = (
-            sized_partitions(shingles.where(in_pass("shingle")), at_once, "shingle")
-            .groupBy("shingle")
-            .agg(F.min("row").alias("row"), F.count("*").alias("uses"))
-            .where("uses = 1")
-            .select("row")
-        )
-        return sized_partitions(owners, at_once, "row").groupBy("row").count()
-
-    counts = in_passes(corpus.sparkSession, count_own, words / pass_rows)
-    wanted = snapshot(
-        lines.frame.where(f"{_allowed_edits('id.n_words + 1', min_similarity)} > 0")
-        .join(counts.groupBy("row").agg(F.sum("count").alias("own")), "row", "left")
-        .where(f"coalesce(own, 0) <= {_spoilable(width, min_similarity)}")
-        .select("row"),
-        as_parquet=True,
-    )
-    return snapshot(
-        corpus.join(wanted.for_join(), "row").select("id", "words"),
-        as_parquet=True,
-        words="coalesce(sum(id.n_words), 0)",
-    )
+def _with_word_count(lines: DataFrame) -> Snapshot:
+    return snapshot(lines, as_parquet=True, words="coalesce(sum(n_words), 0)")
 
 
 def _similar_groups(
-    lines: Snapshot, min_similarity: float, slice_lines: int, pass_rows: int
-) -> DataFrame:
-    """``id, leader`` for the distinct lines that link to another.
+    lines: DataFrame, words: int, min_similarity: float, slice_lines: int, pass_rows: int
+) -> Snapshot:
+    """``id, leader`` for the lines that share a bucket, with one leader for each connected group.
 
-    Each line is first compared with just one other in each of its buckets, which is enough to
+    Each line is first compared with just two others in each of its buckets, which is enough to
     connect most of a crowd of near copies. Then only the pairs of a bucket that are still in
-    different groups are compared, so no link is lost and a crowd's pairs are never listed.
+    different groups are compared, so no link is lost and a crowd's pairs are never listed. A bucket
+    with more such pairs than words is first split by the words that are rarest within it.
     """
+    spark, width = lines.sparkSession, _shingle_words(min_similarity)
     members = saved_alone(
-        lines.frame.sparkSession,
-        lambda: _bucket_members(lines, min_similarity, slice_lines, pass_rows),
+        spark, lambda: _with_hubs(_bucket_members(lines, words, width, min_similarity, pass_rows))
     ).frame
-    spellings = _spellings(lines)
-    allowed = _allowed_edits("greatest(src.n_words, dst.n_words)", min_similarity)
-    near = f"src != dst AND abs(src.n_words - dst.n_words) <= {allowed}"
-    neighbour = "min(id) OVER (PARTITION BY bucket, slice) AS dst"
-    pairs = members.selectExpr("id AS src", neighbour).where(near)
-    groups = snapshot(connected_groups(_verified(pairs, spellings, min_similarity, pass_rows)))
-    open_pairs = _pairs_across_groups(members, groups).where(near)
-    late_links = snapshot(_verified(open_pairs, spellings, min_similarity, pass_rows))
-    if not late_links.rows:
-        return groups.frame
-    return connected_groups(late_links.frame.union(groups.frame.select("id", "leader")))
+    wanted = snapshot(members.select("id").distinct(), as_parquet=True)
+    linkable = snapshot(
+        lines.select("id", "n_words", "words").join(wanted.for_join(), "id"), as_parquet=True
+    )
+    sketches = _sketches(linkable)
+
+    def joined_by(pairs: DataFrame, groups: Snapshot) -> Snapshot:
+        return saved_alone(
+            spark, lambda: _merged(groups, _verified(pairs, linkable, min_similarity, pass_rows))
+        )
+
+    def promising(pairs: DataFrame) -> DataFrame:
+        distinct = pairs.where("src != dst").distinct()
+        return _with_both_ends(distinct, sketches).where(_may_link(min_similarity))
+
+    groups = snapshot(wanted.frame.selectExpr("id", "id AS leader"), as_parquet=True)
+    to_hubs = members.selectExpr("id AS src", "explode(array(shortest, arbitrary)) AS dst")
+    groups = joined_by(promising(to_hubs), groups)
+    unsettled = _unsettled(members, groups, slice_lines)
+    left, crowded = unsettled.where("NOT crowded"), unsettled.where("crowded")
+    if not crowded.isEmpty():
+        finer = saved_alone(
+            spark, lambda: _split_by_words(crowded, linkable, min_similarity, pass_rows)
+        )
+        unsettled = _unsettled(finer.frame, groups, slice_lines)
+        if not (crowded := unsettled.where("crowded")).isEmpty():
+            groups = joined_by(promising(_pairs_of_neighbours(crowded)), groups)
+            unsettled = _unsettled(unsettled.drop("leader"), groups, slice_lines)
+        left = left.unionByName(unsettled)
+    return joined_by(_pairs_across_groups(left, sketches, min_similarity), groups)
+
+
+def _bucket(count: Column, *identity: Column | str) -> Column:
+    """A hash of ``identity`` that sorts by ``count``. A clash joins buckets and only adds work."""
+    rarity = F.shiftleft(F.floor(F.log2(count) * 256), 48)
+    return (rarity + F.shiftrightunsigned(F.xxhash64(*identity), 16)).alias("bucket")
+
+
+def _shared_shingles(lines: DataFrame, words: int, width: int, pass_rows: int) -> DataFrame:
+    """``id, bucket`` for each use of a shingle that another line may have too.
+
+    Shingles of the very same lines make one bucket, so near copies meet in a few buckets and not in
+    one per word. A hot shingle is a bucket of its own, and its uses are never brought together.
+    """
+    probed = _shingles(lines.sample(_PROBED_SHARE, seed=0), width).groupBy("shingle").count()
+    hot = snapshot(probed.where(f"count >= {_HOT_USES}"), as_parquet=True)
+    shingles, same = _shingles(lines, width), Window.partitionBy("shingle")
+    short_hash = F.shiftleft("shingle", 64 - words.bit_length() - _SPARE_HASH_BITS)
+    users = {
+        "count": F.count("*").over(same),
+        "lowest": F.min("id").over(same),
+        "highest": F.max("id").over(same),
+        "checksum": F.sum(F.hash("id")).over(same),
+    }
+
+    def find_shared(in_pass: InPass) -> DataFrame:
+        cold = shingles.where(in_pass("shingle"))
+        if hot.rows:
+            cold = cold.join(hot.for_join(), "shingle", "anti")
+        cold = cold.withColumn("shingle", short_hash)
+        return (
+            sized_partitions(cold, min(words, pass_rows), "shingle")
+            .withColumns(users)
+            .where("lowest < highest")
+            .select("id", _bucket(F.col("count"), F.lit(width), "lowest", "highest", "checksum"))
+        )
+
+    shared = in_passes(lines.sparkSession, find_shared, words / pass_rows)
+    if not hot.rows:
+        return shared
+    own_bucket = _bucket(F.col("count") / _PROBED_SHARE, "shingle")
+    return shared.union(as_table(shingles.join(hot.for_join(), "shingle").select("id", own_bucket)))
 
 
 def _bucket_members(
-    lines: Snapshot, min_similarity: float, slice_lines: int, pass_rows: int
+    lines: DataFrame, words: int, width: int, min_similarity: float, pass_rows: int
 ) -> DataFrame:
-    """``bucket, id, previous, slice, slices`` for the lines that share a rare shingle.
+    """``bucket, id, n_words, previous`` for the lines that share a rare shingle.
 
     A line takes its rarest shingles, one more than can be spoilt, so two linked lines both take the
-    rarest one that they have in common. Shingles of the very same lines make one bucket, so near
-    copies meet in a few buckets and not in one per word. ``previous`` is the bucket that the line
-    took before.
+    rarest one that they have in common. Its own shingles come first and need no bucket, and most
+    lines have enough of those. ``previous`` is the bucket that the line took before.
     """
-    width, words = _shingle_words(min_similarity), lines.metrics["words"]
-
-    def find_buckets(in_pass: InPass) -> DataFrame:
-        by_line = sized_partitions(lines.frame, min(words, pass_rows), "id")
-        buckets = (
-            _shingles(by_line, "id", width)
-            .where(in_pass("shingle"))
-            .distinct()
-            .groupBy("shingle")
-            .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("id")).alias("bucket"))
-            .where("count > 1")
-        )
+    shared = _shared_shingles(lines, words, width, pass_rows)
+    uses = shared.unionByName(lines.select("id", "n_words"), allowMissingColumns=True)
+    rows = uses.count()
+    own = f"n_words + {width - 1} - size(buckets)"
+
+    def take_rarest(in_pass: InPass) -> DataFrame:
         return (
-            GroupTable(buckets, ["shingle"], "count")
-            .join(_shingles(lines.frame, "id", width).where(in_pass("shingle")), F.col("id"))
-            .groupBy("id", "count", "bucket")
-            .agg(F.count("*").alias("shared"))
+            sized_partitions(uses.where(in_pass("id")), min(rows, pass_rows), "id")
+            .groupBy("id")
+            .agg(F.max("n_words").alias("n_words"), F.collect_list("bucket").alias("buckets"))
+            .withColumn("missing", F.expr(f"{_spoilable(width, min_similarity)} + 1 - ({own})"))
+            .where("missing > 0")
+            .withColumn("taken", F.expr("array_distinct(slice(sort_array(buckets), 1, missing))"))
+            .selectExpr("id", "n_words", "taken", "posexplode(taken) AS (at, bucket)")
+            .selectExpr("bucket", "id", "n_words", "coalesce(get(taken, at - 1), ~id) AS previous")
         )
 
-    # These rows are wider, and are shuffled more often, than those of a plain count.
-    found = in_passes(lines.frame.sparkSession, find_buckets, 4 * words / pass_rows)
-    rarity = Window.partitionBy("id").orderBy("count", "bucket")
-    whole_line = rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = rarity.rowsBetween(Window.unboundedPreceding, -1)
+    return in_passes(lines.sparkSession, take_rarest, rows / pass_rows)
 
-    def take_rarest(in_pass: InPass) -> DataFrame:
-        return (
-            found.where(in_pass("id"))
-            .repartition("id")
-            .groupBy("id", "count", "bucket")
-            .agg(F.sum("shared").alias("shared"))
-            .withColumns(
-                {
-                    "previous": F.coalesce(F.lag("bucket").over(rarity), F.xxhash64("id", "id")),
-                    "own": F.col("id.n_words") + (width - 1) - F.sum("shared").over(whole_line),
-                    "rarer": F.zeroifnull(F.sum("shared").over(earlier)),
-                }
-            )
-            .where(f"own + rarer <= {_spoilable(width, min_similarity)}")
-            .select("bucket", "id", "previous")
+
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """The members of buckets of several lines, with its ``shortest`` and an ``arbitrary`` one.
+
+    The shortest has the least beside what the bucket shares; the other is likely to be typical.
+    """
+    hubs = members.groupBy("bucket").agg(
+        F.expr("min_by(id, shiftleft(bigint(n_words), 32) + hash(id)) AS shortest"),
+        F.expr("min_by(id, xxhash64(id)) AS arbitrary"),
+        F.count("*").alias("size"),
+    )
+    return GroupTable(hubs.where("size > 1"), ["bucket"], "size").join(members, F.col("id"))
+
+
+def _split_by_words(
+    members: DataFrame, lines: Snapshot, min_similarity: float, pass_rows: int
+) -> DataFrame:
+    """The members of finer buckets, from a search by single words within each given bucket.
+
+    What a bucket's lines have in common is frequent there, so they meet by their other words.
+    Buckets with the same ``min_hash`` tend to hold much the same lines, and are searched as one.
+    """
+    entries = _with_word_count(
+        members.select("min_hash", "id")
+        .distinct()
+        .join(lines.for_join(), "id")
+        .selectExpr(
+            "monotonically_increasing_id() AS id",
+            "id AS line",
+            "n_words",
+            "transform(words, word -> xxhash64(min_hash, word)) AS words",
         )
+    )
+    finer = _bucket_members(entries.frame, entries.metrics["words"], 1, min_similarity, pass_rows)
+    return finer.join(entries.frame.select("id", "line"), "id").withColumn("id", F.col("line"))
 
-    placed = in_passes(lines.frame.sparkSession, take_rarest, words / pass_rows)
-    shared = GroupTable(placed.groupBy("bucket").count().where("count > 1"), ["bucket"], "count")
+
+def _unsettled(members: DataFrame, groups: Snapshot, slice_lines: int) -> DataFrame:
+    """The members of the buckets with pairs left to compare, each with its ``leader`` and slice.
+
+    A clan is the lines of a bucket with one leader or one previous bucket, and has no such pair. A
+    bucket is ``crowded`` if the pairs that leave its ``largest`` clan outnumber its words.
+    """
+    grouped = as_table(
+        members.join(groups.for_join(), "id").selectExpr(
+            "bucket", "id", "n_words", "previous", "xxhash64(leader) AS leader"
+        )
+    )
+    buckets = (
+        grouped.selectExpr("bucket", "id", "n_words", "explode(array(leader, previous)) AS clan")
+        .groupBy("bucket", "clan")
+        .agg(
+            F.count("*").alias("count"),
+            F.sum("n_words").alias("words"),
+            F.min(F.xxhash64("id")).alias("min_hash"),
+        )
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(clan, count) AS largest"),
+            F.expr("sum(count) div 2 AS size"),
+            F.expr("sum(count) div 2 - max(count) AS outside"),
+            F.expr("sum(words) div 2 AS words"),
+            F.min("min_hash").alias("min_hash"),
+        )
+        .where("outside > 0")
+        .selectExpr("bucket", "largest", "size", "min_hash", "outside > words / size AS crowded")
+    )
     return as_table(
-        shared.join(placed, F.col("id"))
-        .withColumn("slices", F.ceil(F.col("count") / slice_lines))
+        GroupTable(buckets, ["bucket"], "size")
+        .join(grouped, F.col("id"))
+        .withColumn("slices", F.ceil(F.col("size") / slice_lines))
         .withColumn("slice", F.expr("pmod(xxhash64(bucket, id), slices)"))
-        .select("bucket", "id", "previous", "slice", "slices")
     )
 
 
-def _pairs_across_groups(members: DataFrame, groups: Snapshot) -> DataFrame:
-    """``src, dst`` in one bucket and different groups, unless they met in their previous bucket.
+def _pairs_of_neighbours(members: DataFrame) -> DataFrame:
+    """``src, dst`` from each line to the next shorter one, in two different slicings of a bucket.
 
-    A clan is the lines of a bucket with one leader or one previous bucket. One of the two is
-    outside the largest clan, so only such lines visit all the bucket's slices.
+    This connects lines that link step by step, although most are far from any one of them.
     """
-    grouped = members.join(groups.for_join(), "id", "left")
-    grouped = as_table(grouped.withColumn("leader", F.xxhash64(F.coalesce("leader", "id"))))
-    largest = (
-        grouped.selectExpr("bucket", "explode(array(leader, previous)) AS clan")
-        .groupBy("bucket", "clan")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("max(struct(count, clan)) AS top"), F.expr("sum(count) div 2 AS size"))
-        .where("top.count < size")
-        .selectExpr("bucket", "top.clan AS largest", "size")
+    by_length = Window.partitionBy("bucket", "slicing", "slice").orderBy("n_words", "id")
+    return (
+        members.withColumn("slicing", F.expr("explode(array(0, 1))"))
+        .withColumn("slice", F.expr("pmod(xxhash64(bucket, id, slicing), slices)"))
+        .withColumn("shorter", F.lag(F.struct("id", "leader")).over(by_length))
+        .where("leader != shorter.leader")
+        .selectExpr("id AS src", "shorter.id AS dst")
     )
+
+
+def _pairs_across_groups(
+    members: DataFrame, sketches: Snapshot, min_similarity: float
+) -> DataFrame:
+    """``src, dst`` that may link and lie in one bucket, but in no clan together.
+
+    One of the two is outside the largest clan, so only such lines visit all the bucket's slices.
+    """
+    sketched = members.drop("n_words").join(sketches.for_join(), "id")
+    traits = ["leader", "previous", *_SKETCH]
     visitors = (
-        GroupTable(largest, ["bucket"], "size")
-        .join(grouped, F.col("id"))
-        .where("largest NOT IN (leader, previous)")
+        sketched.where("largest NOT IN (leader, previous)")
         .withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
-        .selectExpr("bucket", "slice", "id AS src", "leader", "previous", "largest")
-    )
-    residents = grouped.selectExpr(
-        "bucket", "slice", "id AS dst", "leader AS dst_leader", "previous AS dst_previous"
+        .selectExpr("bucket", "slice", "largest", *_as_end("src", traits))
     )
+    residents = sketched.selectExpr("bucket", "slice", *_as_end("dst", traits))
     return (
         visitors.join(residents, ["bucket", "slice"])
-        .where("leader != dst_leader AND previous != dst_previous")
+        .where("src_leader != dst_leader AND src_previous != dst_previous")
         .where("largest IN (dst_leader, dst_previous) OR src < dst")
+        .where(_may_link(min_similarity))
     )
 
 
-def _spellings(lines: Snapshot) -> Snapshot:
-    """``id, spelling`` of the lines, with one character for each word.
+def _as_end(end: str, names: list[str]) -> list[str]:
+    return [f"id AS {end}", *(f"{name} AS {end}_{name}" for name in names if name != "id")]
+
+
+def _with_both_ends(pairs: DataFrame, lines: Snapshot) -> DataFrame:
+    """``pairs`` with the columns of ``lines``, prefixed by ``src_`` and by ``dst_``."""
+    for end in _ENDS:
+        pairs = pairs.join(lines.for_join().selectExpr(*_as_end(end, lines.frame.columns)), end)
+    return pairs
+
+
+def _sketches(lines: Snapshot) -> Snapshot:
+    """``id`` and the sketch of each line. Its bytes count in ``unit`` words, rounded up."""
+    bits = (
+        f"bit_or(if(word div 64 % {len(_BITS)} = {part}, shiftleft(1L, word % 64), 0)) AS {name}"
+        for part, name in enumerate(_BITS)
+    )
+    packed = {name: [] for name in _TALLIES}
+    for number, (name, shift) in enumerate(_BINS):
+        count = f"count_if(word div 256 % {len(_BINS)} = {number})"
+        packed[name].append(f"shiftleft(ceil({count} / unit), {shift})")
+    tallies = (f"{' | '.join(counts)} AS {name}" for name, counts in packed.items())
+    return snapshot(
+        lines.frame.selectExpr("id", "n_words", "explode(words) AS word")
+        .withColumn("unit", F.expr("1 + n_words div 255"))
+        .groupBy("id", "n_words", "unit")
+        .agg(*map(F.expr, [*bits, *tallies])),
+        as_parquet=True,
+    )
+
+
+def _may_link(min_similarity: float) -> str:
+    """SQL that holds for all linked pairs, given their sketches.
+
+    Each word of the longer line without a match takes an edit. A bit in only one sketch stands for
+    a word that the other line lacks (after Sandes, Teodoro and Melo, 2020). Lines that repeat a few
+    words set few bits, but a bin has no more matches than either line has words in it.
+    """
+
+    def by_bits(end: str, other: str) -> str:
+        lacking = (f"bit_count({end}_{name} & ~{other}_{name})" for name in _BITS)
+        return " - ".join([f"{end}_n_words", *lacking])
+
+    def in_bin(name: str, shift: int) -> str:
+        counts = (f"(shiftright({end}_{name}, {shift}) & 255) * {end}_unit" for end in _ENDS)
+        return f"least({', '.join(counts)})"
+
+    by_counts = " + ".join(in_bin(name, shift) for name, shift in _BINS)
+    matches = f"least({by_bits('src', 'dst')}, {by_bits('dst', 'src')}, {by_counts})"
+    longer = "greatest(src_n_words, dst_n_words)"
+    return f"{longer} - {matches} <= {_allowed_edits(longer, min_similarity)}"
+
+
+def _spelling(words: Column) -> Column:
+    """One character for each word.
 
     Spark's edit distance works on characters, so each word's hash picks one of the 2**20 code
     points beyond U+FFFF.
     """
-    code_points = F.transform("words", lambda word: F.lpad(F.hex(word + 0x10000), 8, "0"))
-    spelling = F.decode(F.unhex(F.concat_ws("", code_points)), "UTF-32").alias("spelling")
-    return snapshot(lines.frame.select("id", spelling), as_parquet=True)
+    code_points = F.transform(words, lambda word: F.lpad(F.hex(word + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.concat_ws("", code_points)), "UTF-32")
 
 
 def _verified(
-    pairs: DataFrame, spellings: Snapshot, min_similarity: float, pass_rows: int
+    pairs: DataFrame, lines: Snapshot, min_similarity: float, pass_rows: int
 ) -> DataFrame:
     """The pairs ``src, dst`` whose edit similarity is high enough.
 
-    The distance takes quadratic time, so long lines are first compared piece by piece. That gives
-    an upper bound, which usually settles the matter.
+    The distance takes quadratic time, so lines are first compared word by word, and long ones then
+    piece by piece. Both give an upper bound, which usually settles the matter.
     """
-    pairs = pairs.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-    saved = snapshot(pairs, as_parquet=True, words="coalesce(sum(src.n_words), 0)")
-    longer = "greatest(length(src_words), length(dst_words))"
-    allowed = _allowed_edits(longer, min_similarity)
-    pieces = f"substr(src_words, at, {_PIECE_WORDS}), substr(dst_words, at, {_PIECE_WORDS})"
-    bound = f"""aggregate(sequence(1, {longer}, {_PIECE_WORDS}), 0,
-                          (edits, at) -> edits + levenshtein({pieces}))"""
-    similar = f"""{longer} > {_PIECE_WORDS} AND {bound} <= {allowed}
-                  OR levenshtein(src_words, dst_words, {allowed}) >= 0"""
+    pairs = pairs.selectExpr(
+        "least(src, dst) AS src",
+        "greatest(src, dst) AS dst",
+        "greatest(src_n_words, dst_n_words) AS n_words",
+    )
+    saved = _with_word_count(pairs.distinct())
+    longer, allowed = F.col("n_words"), F.expr(_allowed_edits("n_words", min_similarity))
+    unequal = F.expr("size(array_remove(zip_with(src_words, dst_words, (a, b) -> a <=> b), true))")
+    spellings = F.struct(*(_spelling(F.col(f"{end}_words")).alias(end) for end in _ENDS))
+
+    def within_reach(spelled: Column) -> Column:
+        ends, piece = (spelled["src"], spelled["dst"]), F.lit(_PIECE_WORDS)
+        bound = F.aggregate(
+            F.sequence(F.lit(1), longer, piece),
+            F.lit(0),
+            lambda edits, at: edits + F.levenshtein(*(F.substr(end, at, piece) for end in ends)),
+        )
+        distance = F.call_function("levenshtein", *ends, allowed)
+        return (longer > piece) & (bound <= allowed) | (distance >= 0)
 
     def compare(in_pass: InPass) -> DataFrame:
-        spelled = saved.for_heavy_work().where(in_pass("src"))
-        for end in ("src", "dst"):
-            side = spellings.for_join().selectExpr(f"id AS {end}", f"spelling AS {end}_words")
-            spelled = spelled.join(side, end)
-        return spelled.where(similar).select("src", "dst")
+        return (
+            _with_both_ends(saved.for_heavy_work().where(in_pass("src")), lines)
+            .where((unequal <= allowed) | let(spellings, within_reach))
+            .select("src", "dst")
+        )
 
     # A shuffled shingle takes about the space of four words, or of a quarter of a pair.
     shingles = 4 * saved.rows + saved.metrics["words"] / 4
     return in_passes(pairs.sparkSession, compare, shingles / pass_rows)
+
+
+def _merged(groups: Snapshot, links: DataFrame) -> DataFrame:
+    """``id, leader`` after joining the groups that ``links`` connect."""
+    between = _with_both_ends(links, groups).selectExpr("src_leader AS src", "dst_leader AS dst")
+    moves = snapshot(connected_groups(between).selectExpr("id AS leader", "leader AS merged"))
+    return groups.frame.join(moves.for_join(), "leader", "left").selectExpr(
+        "id", "coalesce(merged, leader) AS leader"
+    )

@@ -143,6 +143,38 @@ def test_passes_lose_no_link_and_leave_only_the_removals(spark, monkeypatch):
     assert len(tables() - before) == 1
 
 
+def test_lines_that_quote_one_passage_are_not_compared_in_all_pairs(spark, monkeypatch):
+    verified, compared = line_dedup._verified, []
+
+    def counting(pairs, *args):
+        compared.append(pairs.count())
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    # The buckets alone must keep these lines apart, without help from the sketches.
+    monkeypatch.setattr(line_dedup, "_may_link", lambda _: "true", raising=False)
+    passage = prose(5, 24).split()
+    texts = [" ".join(passage + prose(seed, 10).split()) for seed in range(10, 310)]
+    texts.append(f"{texts[7]} more")
+    result = dedup_lines(documents(spark, enumerate(texts))).where("text = ''")
+    assert_rows(result.select("doc_id"), [(300,)])
+    assert sum(compared) < 5 * len(texts)
+
+
+def test_hot_shingles_and_split_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_PROBED_SHARE", 1.0)
+    rng, passage, others = random.Random(3), prose(6, 12).split(), prose(7, 25).split()
+    # Made-up lines around one passage, in so few other words that some of them link by chance.
+    texts = ["ho hum " * repeats + rng.choice(others) for repeats in range(1, 40)]
+    for _ in range(200):
+        own, cut = rng.choices(others + passage[:3], k=rng.randint(3, 8)), rng.randint(0, 8)
+        texts.append(" ".join(own[:cut] + passage[rng.randint(0, 1) :] + own[cut:]))
+    rows = list(enumerate(texts))
+    expected = list(expected_rows(rows))
+    assert 50 < sum(len(row[3]) for row in expected) < 200
+    assert_rows(dedup_lines(documents(spark, rows), slice_lines=8), expected)
+
+
 def test_query_on_the_sample(spark, small_sample_dir):
     rows = sorted((doc["doc_id"], doc["text"]) for doc in read_rows(small_sample_dir))
     result = deduplicated_lines(spark, small_sample_dir)
