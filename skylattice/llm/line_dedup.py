@@ -6,7 +6,8 @@ edit similarity, counted in words, is high. Of each connected group only the fir
 The search loses no link. An edit spoils only the few shingles, or runs of words, that touch it. So
 a line with too many shingles of its own links to none, and two lines that link share one of their
 rarest shingles (Chaudhuri, Ganti and Kaushik, 2006). The same holds for single words, which tell
-apart the lines that meet only because they quote the same passage.
+apart the lines that meet only because they quote the same passage. A shingle counts as a line's own
+unless a line of similar length has it too, which rules out most of those shared by chance.
 
 The text is normalised once, and each distinct line's words are stored as short hashes. A shuffled
 row per shingle takes several times the space of the text, so shingles are shuffled in passes, and
@@ -15,13 +16,15 @@ the files of one pass are gone before the next.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylattice.llm.columns import let
 from skylattice.llm.documents import document_key
 from skylattice.llm.hot_keys import GroupTable
-from skylattice.llm.simhash import least_in_groups
 from skylattice.operators.graph.components import connected_groups
 from skylattice.plans.folders import intermediate_folder
 from skylattice.plans.lineage import Snapshot, as_table, snapshot
@@ -30,20 +33,27 @@ from skylattice.plans.workspace import InPass, in_passes, saved_alone
 
 DEFAULT_SLICE_LINES = 64
 
-# Shingles are counted under hashes this much longer than their number. A clash only adds work.
-_SPARE_HASH_BITS = 8
+# Uses of shingles are sorted in cells of about this many, by a short hash. A clash only adds work.
+_CELL_USES, _SHORT_HASH_BITS = 10_000, 22
+_MIN_CELLS_PER_PARTITION = 16
+# A line's length is graded in this many bits, with so many grades to each doubling.
+_GRADE_BITS, _GRADES_PER_DOUBLING = 8, 12
+# A generated id has its row number in this many bits, below its partition number.
+_ROW_BITS = 33
 # Two different words get the same hash about once in a million comparisons.
 _WORD_MASK = 0xFFFFF
 _PIECE_WORDS = 1000
 # A pass shuffles this share of a corpus's shingles, unless they are few.
 _PASS_SHARE = 0.25
 _MIN_PASS_SHINGLES = 8_000_000
-# Any character but a letter, a digit or a combining mark.
-_SEPARATOR = r"[^\p{LD}\p{M}]"
+# Words consist of letters, digits and combining marks.
+_WORD_CLASSES = r"\p{LD}\p{M}"
 # These 128 bits stand for a normalised line.
 _LINE_KEY = ["digest", "tag", "n_words"]
 # A shingle could overload its task if this share of the lines already has it this often.
 _PROBED_SHARE, _HOT_USES = 0.001, 50
+# Beyond this rank a shingle has so small a share of all uses that it is counted like any other.
+_HOT_RANKS = 4096
 # In a line's sketch, every word sets one of 256 bits and is counted in one of 16 bytes.
 _BITS, _TALLIES = [f"bits{part}" for part in range(4)], ["tally0", "tally1"]
 _BINS = [(name, shift) for name in _TALLIES for shift in range(0, 64, 8)]
@@ -82,30 +92,44 @@ def dedup_lines(
 
 
 def _removals(rows: DataFrame, min_similarity: float, slice_lines: int) -> DataFrame:
-    """``document, removed`` for each document that loses a line."""
-    corpus = _as_compact_table(_lines_and_places(rows))
-    lines = corpus.where("place IS NULL")
+    """``document, removed`` for each document that loses a line.
+
+    A line goes unless it is the first of its copies, and the least of its group if it has one.
+    These facts meet as bits, in a row for every 64 lines of a document.
+    """
+    lines = _as_compact_table(_distinct_lines(rows))
     long_enough = lines.where(f"{_allowed_edits('n_words + 1', min_similarity)} > 0")
     words = long_enough.agg(F.sum("n_words")).first()[0] or 0
     pass_rows = max(_MIN_PASS_SHINGLES, 1 + int(words * _PASS_SHARE))
     groups = _similar_groups(long_enough, words, min_similarity, slice_lines, pass_rows)
-    firsts = snapshot(least_in_groups(lines.select("id", "value"), groups.for_join()))
-    repeated = (
-        lines.join(firsts.for_join(), "id", "left")
-        .where("uses > 1 OR least != value")
-        .selectExpr(*_LINE_KEY, "uses", "coalesce(least, value) AS first")
-    )
+    grouped = lines.select("id", "place").join(groups.for_join(), "id")
+    places = {
+        "worded": _placed_lines(rows).where(_has_word(F.col("line"))),
+        "first": lines,
+        "grouped": grouped,
+        "least": grouped.groupBy("leader").agg(F.min("place").alias("place")),
+    }
+    marks = (each.select("place.*", F.lit(name).alias("mark")) for name, each in places.items())
+    bits = (f"bit_or(if(mark = '{name}', shiftleft(1L, line_no), 0)) AS {name}" for name in places)
+    numbers = "filter(sequence(start, start + 63), number -> getbit(gone, number - start) = 1)"
     return (
-        GroupTable(repeated, _LINE_KEY, "uses")
-        .join(corpus.where("place IS NOT NULL").select(*_LINE_KEY, "place"), F.col("place"))
-        .where("place != first")
-        .groupBy("place.document")
-        .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
+        reduce(DataFrame.union, marks)
+        .groupBy("document", F.expr("line_no - line_no % 64 AS start"))
+        .agg(*map(F.expr, bits))
+        .withColumn("gone", F.expr("(worded & ~first) | (grouped & ~least)"))
+        .where("gone != 0")
+        .groupBy("document")
+        .agg(F.sort_array(F.flatten(F.collect_list(F.expr(numbers)))).alias("removed"))
     )
 
 
 def _normalised(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _SEPARATOR), "")
+    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CLASSES}]"), "")
+
+
+def _has_word(line: Column) -> Column:
+    """Most lines show it in their first characters, and need not be normalised."""
+    return F.substring(line, 1, 8).rlike("[0-9A-Za-z]") | F.lower(line).rlike(f"[{_WORD_CLASSES}]")
 
 
 def _join_except(lines: Column, removed: Column) -> Column:
@@ -113,29 +137,29 @@ def _join_except(lines: Column, removed: Column) -> Column:
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
 
-def _lines_and_places(rows: DataFrame) -> DataFrame:
-    """The line's key for each ``place`` of a line with a word, and once more with a null place.
+def _placed_lines(rows: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``place``, which is its ``document`` and ``line_no``."""
+    lines = rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select(F.struct("document", "line_no").alias("place"), "line")
 
-    That last row has the line's ``id``, hashed ``words``, ``uses`` and, as ``value``, first place.
-    """
-    place = F.struct("document", "line_no").alias("at")
-    both_rows = "stack(2, at, NULL, NULL, NULL, at, hashes) AS (place, value, words)"
+
+def _distinct_lines(rows: DataFrame) -> DataFrame:
+    """``id, n_words``, hashed ``words`` and first ``place`` of each distinct line with a word."""
     return (
-        rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        _placed_lines(rows)
         # A generator keeps the filter below from splitting the line a second time.
-        .select(place, F.explode(F.array(_normalised(F.col("line")))).alias("words"))
+        .select("place", F.explode(F.array(_normalised(F.col("line")))).alias("words"))
         .where("size(words) > 0")
         .selectExpr(
             "xxhash64(words) AS digest",
             "hash(words) AS tag",
             "size(words) AS n_words",
-            "at",
+            "place",
             f"transform(words, word -> int(xxhash64(word) & {_WORD_MASK})) AS hashes",
         )
-        .selectExpr(*_LINE_KEY, both_rows)
-        .groupBy(*_LINE_KEY, "place")
-        .agg(*map(F.expr, ["min(value) AS value", "count(*) AS uses", "first(words) AS words"]))
-        .withColumn("id", F.when(F.isnull("place"), F.monotonically_increasing_id()))
+        .groupBy(*_LINE_KEY)
+        .agg(F.min("place").alias("place"), F.first("hashes").alias("words"))
+        .select(F.monotonically_increasing_id().alias("id"), "n_words", "words", "place")
     )
 
 
@@ -165,10 +189,18 @@ def _spoilable(width: int, min_similarity: float) -> str:
 
 
 def _shingles(lines: DataFrame, width: int) -> DataFrame:
-    """``id`` and the hash ``shingle`` of each run of ``words``, also those cut off by an end."""
-    run = ", ".join(f"get(words, start + {offset})" for offset in range(width))
+    """A line's other columns for each run of its ``words``, also those cut off by an end.
+
+    ``shingle`` is the run's hash, and ``ends`` a cheaper one of just its first and last word.
+    """
+    run = [f"get(words, start + {offset})" for offset in range(width)]
     starts = f"explode(sequence({1 - width}, size(words) - 1)) AS start"
-    return lines.selectExpr("id", "words", starts).selectExpr("id", f"xxhash64({run}) AS shingle")
+    ends = f"coalesce({run[0]}, 0) ^ shiftleft(coalesce({run[-1]}, 0), 1) AS ends"
+    return (
+        lines.selectExpr("*", starts)
+        .selectExpr("*", f"xxhash64({', '.join(run)}) AS shingle", ends)
+        .drop("words", "start")
+    )
 
 
 def _with_word_count(lines: DataFrame) -> Snapshot:
@@ -205,8 +237,7 @@ def _similar_groups(
         return _with_both_ends(distinct, sketches).where(_may_link(min_similarity))
 
     groups = snapshot(wanted.frame.selectExpr("id", "id AS leader"), as_parquet=True)
-    to_hubs = members.selectExpr("id AS src", "explode(array(shortest, arbitrary)) AS dst")
-    groups = joined_by(promising(to_hubs), groups)
+    groups = joined_by(promising(_pairs_with_hubs(members, min_similarity)), groups)
     unsettled = _unsettled(members, groups, slice_lines)
     left, crowded = unsettled.where("NOT crowded"), unsettled.where("crowded")
     if not crowded.isEmpty():
@@ -227,40 +258,87 @@ def _bucket(count: Column, *identity: Column | str) -> Column:
     return (rarity + F.shiftrightunsigned(F.xxhash64(*identity), 16)).alias("bucket")
 
 
-def _shared_shingles(lines: DataFrame, words: int, width: int, pass_rows: int) -> DataFrame:
-    """``id, bucket`` for each use of a shingle that another line may have too.
+def _low_bits(number: str, bits: int) -> str:
+    return f"({number} & {(1 << bits) - 1}L)"
+
+
+def _id_packing(lines: DataFrame) -> tuple[int, str, str]:
+    """The bits that ``id`` needs, SQL to fit it into them, and SQL to get it back from ``use``."""
+    used = lines.agg(F.bit_or("id")).first()[0] or 0
+    partition_bits, row_bits = (part.bit_length() for part in divmod(used, 1 << _ROW_BITS))
+    bits = partition_bits + row_bits
+
+    def moved(number: str, old: int, new: int) -> str:
+        return f"shiftleft(shiftright({number}, {old}), {new}) | {_low_bits(number, old)}"
+
+    unpacked = moved(_low_bits("use", bits), row_bits, _ROW_BITS)
+    return bits, moved("id", _ROW_BITS, row_bits), unpacked
+
+
+def _hot_rank(lines: DataFrame, width: int) -> str:
+    """SQL for the rank of a hot ``shingle``, from 1 for the most frequent, and 0 for any other."""
+    probed = _shingles(lines.sample(_PROBED_SHARE, seed=0), width).groupBy("shingle").count()
+    hot = probed.where(f"count >= {_HOT_USES}").orderBy(F.desc("count"), "shingle")
+    listed = ", ".join(f"{row.shingle}L" for row in hot.take(_HOT_RANKS))
+    if not listed:
+        return "0"
+    return f"if(shingle IN ({listed}), array_position(array({listed}), shingle), 0)"
+
+
+def _shared_shingles(
+    lines: DataFrame, words: int, width: int, min_similarity: float, pass_rows: int
+) -> DataFrame:
+    """``id, bucket`` for each use of a shingle that another line of similar length may have too.
+
+    A use is one number: a short hash, the grade of the line's length and its id. In a sorted cell,
+    a use that is far from both neighbours is the line's own, so only the few others are counted.
 
     Shingles of the very same lines make one bucket, so near copies meet in a few buckets and not in
-    one per word. A hot shingle is a bucket of its own, and its uses are never brought together.
+    one per word. A hot shingle is a bucket of its own, and its uses are spread over negative cells.
     """
-    probed = _shingles(lines.sample(_PROBED_SHARE, seed=0), width).groupBy("shingle").count()
-    hot = snapshot(probed.where(f"count >= {_HOT_USES}"), as_parquet=True)
-    shingles, same = _shingles(lines, width), Window.partitionBy("shingle")
-    short_hash = F.shiftleft("shingle", 64 - words.bit_length() - _SPARE_HASH_BITS)
+    spark, rows = lines.sparkSession, min(words, pass_rows)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = max(rows // _CELL_USES, _MIN_CELLS_PER_PARTITION * partitions)
+    id_bits, packed_id, unpacked_id = _id_packing(lines)
+    line_bits = _GRADE_BITS + id_bits
+    hash_bits = min(_SHORT_HASH_BITS, 63 - line_bits)
+    grade = f"least(floor(log2(n_words) * {_GRADES_PER_DOUBLING}), {(1 << _GRADE_BITS) - 1})"
+    # The most that the grades of linked lines can differ, with room for rounding.
+    reach = math.ceil(0.01 - math.log2(min_similarity) * _GRADES_PER_DOUBLING)
+    near = (
+        f"abs(shiftright(get(uses, {other}), {id_bits}) - shiftright(use, {id_bits})) <= {reach}"
+        for other in ("at - 1", "at + 1")
+    )
+    may_be_shared = " OR ".join(["cell < 0", *near])
+    graded = lines.selectExpr(f"shiftleft({grade}, {id_bits}) | {packed_id} AS line", "words")
+    shingles, hot_rank = _shingles(graded, width), F.expr(_hot_rank(lines, width))
+    cell = f"if(hot > 0, ~pmod(hash(line), {cells // 4}), (shingle >>> {hash_bits}) % {cells})"
+    use = f"shiftleft({_low_bits('if(hot > 0, hot, shingle)', hash_bits)}, {line_bits}) | line"
+    same = Window.partitionBy("shingle", "cell")
     users = {
         "count": F.count("*").over(same),
         "lowest": F.min("id").over(same),
         "highest": F.max("id").over(same),
         "checksum": F.sum(F.hash("id")).over(same),
     }
+    counted = _bucket(F.col("count"), F.lit(width), "lowest", "highest", "checksum")
+    bucket = F.when(F.col("cell") < 0, (1 << 62) - F.col("shingle")).otherwise(counted)
 
     def find_shared(in_pass: InPass) -> DataFrame:
-        cold = shingles.where(in_pass("shingle"))
-        if hot.rows:
-            cold = cold.join(hot.for_join(), "shingle", "anti")
-        cold = cold.withColumn("shingle", short_hash)
+        uses = shingles.where(in_pass("ends")).withColumn("hot", hot_rank)
         return (
-            sized_partitions(cold, min(words, pass_rows), "shingle")
+            sized_partitions(uses.selectExpr(f"{use} AS use", f"{cell} AS cell"), rows, "cell")
+            .groupBy("cell")
+            .agg(F.sort_array(F.collect_list("use")).alias("uses"))
+            .selectExpr("cell", "uses", "posexplode(uses) AS (at, use)")
+            .where(may_be_shared)
+            .selectExpr("cell", f"shiftright(use, {line_bits}) AS shingle", f"{unpacked_id} AS id")
             .withColumns(users)
-            .where("lowest < highest")
-            .select("id", _bucket(F.col("count"), F.lit(width), "lowest", "highest", "checksum"))
+            .where("cell < 0 OR lowest < highest")
+            .select("id", bucket.alias("bucket"))
         )
 
-    shared = in_passes(lines.sparkSession, find_shared, words / pass_rows)
-    if not hot.rows:
-        return shared
-    own_bucket = _bucket(F.col("count") / _PROBED_SHARE, "shingle")
-    return shared.union(as_table(shingles.join(hot.for_join(), "shingle").select("id", own_bucket)))
+    return in_passes(spark, find_shared, words / pass_rows)
 
 
 def _bucket_members(
@@ -272,7 +350,7 @@ def _bucket_members(
     rarest one that they have in common. Its own shingles come first and need no bucket, and most
     lines have enough of those. ``previous`` is the bucket that the line took before.
     """
-    shared = _shared_shingles(lines, words, width, pass_rows)
+    shared = _shared_shingles(lines, words, width, min_similarity, pass_rows)
     uses = shared.unionByName(lines.select("id", "n_words"), allowMissingColumns=True)
     rows = uses.count()
     own = f"n_words + {width - 1} - size(buckets)"
@@ -299,12 +377,25 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     """
     hubs = members.groupBy("bucket").agg(
         F.expr("min_by(id, shiftleft(bigint(n_words), 32) + hash(id)) AS shortest"),
+        F.expr("min(n_words) AS shortest_words"),
         F.expr("min_by(id, xxhash64(id)) AS arbitrary"),
+        F.expr("min_by(n_words, xxhash64(id)) AS arbitrary_words"),
         F.count("*").alias("size"),
     )
     return GroupTable(hubs.where("size > 1"), ["bucket"], "size").join(members, F.col("id"))
 
 
+def _pairs_with_hubs(members: DataFrame, min_similarity: float) -> DataFrame:
+    """``src, dst`` from each line to the hubs of its buckets, if their lengths allow a link."""
+    hubs = "stack(2, shortest, shortest_words, arbitrary, arbitrary_words) AS (dst, hub_words)"
+    allowed = _allowed_edits("greatest(n_words, hub_words)", min_similarity)
+    return (
+        members.selectExpr("id AS src", "n_words", hubs)
+        .where(f"abs(n_words - hub_words) <= {allowed}")
+        .select("src", "dst")
+    )
+
+
 def _split_by_words(
     members: DataFrame, lines: Snapshot, min_similarity: float, pass_rows: int
 ) -> DataFrame:
@@ -481,6 +572,10 @@ def _verified(
         "greatest(src_n_words, dst_n_words) AS n_words",
     )
     saved = _with_word_count(pairs.distinct())
+    if not lines.is_small and saved.is_small and 4 * saved.rows < lines.rows:
+        # Most lines are in no pair, so their words need not be shuffled.
+        paired = saved.frame.selectExpr("explode(array(src, dst)) AS id")
+        lines = snapshot(lines.frame.join(F.broadcast(paired), "id", "semi"), as_parquet=True)
     longer, allowed = F.col("n_words"), F.expr(_allowed_edits("n_words", min_similarity))
     unequal = F.expr("size(array_remove(zip_with(src_words, dst_words, (a, b) -> a <=> b), true))")
     spellings = F.struct(*(_spelling(F.col(f"{end}_words")).alias(end) for end in _ENDS))

@@ -175,6 +175,40 @@ def test_hot_shingles_and_split_buckets_lose_no_link(spark, monkeypatch):
     assert_rows(dedup_lines(documents(spark, rows), slice_lines=8), expected)
 
 
+def test_shingles_count_as_shared_only_between_similar_lengths(spark, monkeypatch):
+    find, sharing = line_dedup._shared_shingles, []
+
+    def counting(*args):
+        shared = find(*args)
+        sharing.append(shared.groupBy("id").count().where("count > 10").count())
+        return shared
+
+    monkeypatch.setattr(line_dedup, "_shared_shingles", counting)
+    # Each line starts with the one before, but only the last two are close enough in length.
+    words = prose(8, 400).split()
+    texts = [" ".join(words[:length]) for length in (20, 30, 45, 70, 110, 180, 320, 400)]
+    result = dedup_lines(documents(spark, enumerate(texts))).where("text = ''")
+    assert_rows(result.select("doc_id"), [(7,)])
+    assert sharing == [2]
+
+
+def test_frequent_shingles_beyond_the_hot_ranks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_PROBED_SHARE", 1.0)
+    monkeypatch.setattr(line_dedup, "_HOT_RANKS", 3)
+    texts = [f"{prose(seed, 12)} end{copy}" for seed in (9, 10) for copy in range(60)]
+    result = dedup_lines(documents(spark, enumerate(texts))).where("text != ''")
+    assert_rows(result.select("doc_id"), [(0,), (60,)])
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_document_of_many_lines_with_few_near_copies(spark):
+    # Made-up lines: pairs that share a passage without linking, repeats, and lines without a word.
+    lines = [f"{prose(at // 2, 10)} {prose(100 + at, 10)}" for at in range(60)]
+    lines += ["---", "--------- late start", "ΟΔΟΣ"] * 50 + [f"{lines[5]} more"]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(reversed(lines)))]
+    assert_rows(dedup_lines(documents(spark, rows)), expected_rows(rows))
+
+
 def test_query_on_the_sample(spark, small_sample_dir):
     rows = sorted((doc["doc_id"], doc["text"]) for doc in read_rows(small_sample_dir))
     result = deduplicated_lines(spark, small_sample_dir)
