@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylattice.functions.dates import MINUTES_PER_DAY
+from skylattice.functions.dates import MINUTES_PER_DAY, flight_date
 from skylattice.operators.operations.schedule import (
     MAX_LAYOVER_MINUTES,
     MIN_LAYOVER_MINUTES,
     scheduled_legs,
 )
 from skylattice.plans.partitions import sized_partitions
+from skylattice.plans.skew import rows_per_slice
 
 
 def count_connections(
@@ -33,7 +36,7 @@ def count_connections(
 
     def onward(*same: str) -> Column:
         """The departures that an arrival makes, among those that agree with it on ``same``."""
-        timeline = Window.partitionBy("airport", "day", *same).orderBy("minute")
+        timeline = Window.partitionBy("airport", "lot", *same).orderBy("minute")
         in_time = timeline.rangeBetween(Window.unboundedPreceding, max_layover - min_layover)
         too_early = timeline.rangeBetween(Window.unboundedPreceding, -1)
         departures = F.sum("departures")
@@ -53,28 +56,60 @@ def count_connections(
 
 
 def _movements_per_minute(flights: DataFrame, min_layover: int, max_layover: int) -> DataFrame:
-    """``arrivals`` and ``departures`` per ``airport, day, minute, carrier, far_end``.
-
-    A departure is placed at the last minute at which an arrival still makes it, and is repeated in
-    each day whose arrivals can take it.
+    """``arrivals`` and ``departures`` per ``airport, lot, minute, carrier, far_end``.
 
-    The rows are shuffled once, by airport and day, for both this count and the windows over it. Few
-    flights agree in all five columns, so counting before the shuffle would only fill the memory.
+    Flights are shuffled once, by lot, for both this count and the windows over it, and only then
+    split into their two ends. Few flights agree in all five columns, so counting before the shuffle
+    would only fill the memory.
     """
-    both_ends = """stack(2, dest, origin, arrives, arrives, true,
-                            origin, dest, first_feeder, last_feeder, false)
-                   AS (airport, far_end, first_minute, minute, arriving)"""
-    days = (F.floor(F.col(name) / MINUTES_PER_DAY) for name in ("first_minute", "minute"))
+    days = flights.groupBy(flight_date().alias("date")).count().dropna()
+    dated, busiest = days.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    slices = max(1, math.ceil(busiest / rows_per_slice(flights.sparkSession)))
+    legs = _legs_in_lots(flights, min_layover, max_layover, slices)
+    both_ends = """stack(2, dest, origin, arrives, true, origin, dest, last_feeder, false)
+                   AS (airport, far_end, minute, arriving)"""
     arriving = F.col("arriving")
-    movements = (
+    return (
+        # Two movements a flight, and room for the tasks that get one lot more than the others.
+        sized_partitions(legs, 3 * dated, "lot", in_turn=True)
+        .selectExpr("lot", "carrier", both_ends)
+        .where("minute IS NOT NULL")
+        .groupBy("airport", "lot", "minute", "carrier", "far_end")
+        .agg(F.count_if(arriving).alias("arrivals"), F.count_if(~arriving).alias("departures"))
+    )
+
+
+def _legs_in_lots(flights: DataFrame, min_layover: int, max_layover: int, slices: int) -> DataFrame:
+    """Each flight once per lot that needs it: ``lot, last_feeder, arrives, origin, dest, carrier``.
+
+    A *lot* is one day at one of ``slices`` groups of airports. Unless days are so busy that they
+    need several slices, both ends of most flights lie in one lot and share a row. The time of an
+    end that lies elsewhere is null.
+
+    A departure is placed at the last minute at which an arrival still makes it, and belongs to each
+    day whose arrivals can take it.
+    """
+
+    def lot_of(airport: str, minute: str) -> Column:
+        """Each slice numbers its days consecutively, from a start of its own."""
+        start = F.shiftright(F.hash(F.pmod(F.hash(airport), F.lit(slices))), 1)
+        return (start + F.floor(F.col(minute) / MINUTES_PER_DAY)).cast("int")
+
+    lots = "explode(array_union(sequence(first_lot, last_lot), array(arrival_lot))) AS lot"
+    return (
         scheduled_legs(flights)
         .withColumn("first_feeder", F.col("departs") - max_layover)
         .withColumn("last_feeder", F.col("departs") - min_layover)
-        .selectExpr("uniquecarrier AS carrier", both_ends)
-        .withColumn("day", F.explode(F.sequence(*days)))
-    )
-    return (
-        sized_partitions(movements, 2 * flights.count(), "airport", "day")
-        .groupBy("airport", "day", "minute", "carrier", "far_end")
-        .agg(F.count_if(arriving).alias("arrivals"), F.count_if(~arriving).alias("departures"))
+        .withColumn("first_lot", lot_of("origin", "first_feeder"))
+        .withColumn("last_lot", lot_of("origin", "last_feeder"))
+        .withColumn("arrival_lot", lot_of("dest", "arrives"))
+        .selectExpr("*", lots)
+        .selectExpr(
+            "lot",
+            "if(lot BETWEEN first_lot AND last_lot, last_feeder, NULL) AS last_feeder",
+            "if(lot = arrival_lot, arrives, NULL) AS arrives",
+            "origin",
+            "dest",
+            "uniquecarrier AS carrier",
+        )
     )

@@ -10,13 +10,16 @@ TASK_SETTING = "spark.skylattice.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
 
-def sized_partitions(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
+def sized_partitions(frame: DataFrame, rows: int, *keys: str, in_turn: bool = False) -> DataFrame:
     """``frame``, of about ``rows`` rows, shuffled by ``keys`` into tasks of a fixed size.
 
     Adaptive execution merges partitions, but never splits those of an aggregation or a window. With
     the session's fixed number of partitions, a task's memory would grow with the table.
+
+    ``in_turn`` deals out the values of one integer key like cards. That keeps the tasks even where
+    each gets only a few large groups, several of which a hash would put together.
     """
     spark = frame.sparkSession
     task_rows = int(spark.conf.get(TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows))
-    return frame.repartition(tasks, *keys)
+    return frame.repartitionById(tasks, *keys) if in_turn else frame.repartition(tasks, *keys)

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 class Stage(NamedTuple):
     tasks: int
     execution_memory: int
+    rows_read: int
+    rows_shuffled: int
 
 
 def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
@@ -26,4 +28,12 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     attempts = [store.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
-    return [Stage(each.numCompleteTasks(), each.peakExecutionMemory()) for each in attempts]
+    return [
+        Stage(
+            each.numCompleteTasks(),
+            each.peakExecutionMemory(),
+            each.inputRecords(),
+            each.shuffleWriteRecords(),
+        )
+        for each in attempts
+    ]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skylattice.operators.operations import queries
-from skylattice.operators.operations.connections import count_connections
+from skylattice.operators.operations.connections import _movements_per_minute, count_connections
 from skylattice.operators.operations.itineraries import fastest_itineraries
 from skylattice.operators.operations.punctuality import (
     carrier_scorecard,
@@ -16,6 +16,7 @@ from skylattice.operators.operations.punctuality import (
 )
 from skylattice.operators.operations.status import latest_status
 from skylattice.plans.partitions import TASK_SETTING
+from skylattice.plans.skew import SLICE_SETTING
 from skylattice.sources.schemas import REPORTS
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -131,6 +132,38 @@ def test_more_flights_make_more_connection_tasks_and_not_larger_ones(spark, days
     assert max(stage.tasks for stage in stages) >= 4 * days / 8
 
 
+def test_a_daytime_flight_is_shuffled_once_for_both_its_ends(spark):
+    times = [("A", "HUB", 800, 900), ("HUB", "B", 1000, 1100)]
+    flights = frame(spark, [leg(*each, number) for each in times for number in range(200)])
+    result = count_connections(flights)
+    stages = stages_of(spark, lambda: assert_rows(result, [("HUB", 200, 200)]))
+    assert 400 <= sum(stage.rows_shuffled for stage in stages) < 500
+
+
+@pytest.mark.parametrize("slice_rows", ["1", "4", "100000"])
+def test_connections_of_odd_flights_do_not_depend_on_how_days_are_sliced(spark, slice_rows):
+    inbound = leg("A", "HUB", 2300, 10, -1)
+    onward = leg("HUB", "B", 100, 200)
+    unnamed = [each | {"uniquecarrier": None} for each in (inbound, onward)]
+    incomplete = [onward | {name: None} for name in ("origin", "dest", "month", "crsarrtime")]
+    unusable = [onward | {"dest": "HUB"}, onward | {"dest": "A"}, onward | {"dayofmonth": 32}]
+    remote = [inbound | {"year": year - 1} for year in (2, 9999)]
+    remote += [onward | {"year": year} for year in (2, 9999)]
+    flights = frame(spark, [inbound, inbound, onward, *unnamed, *incomplete, *unusable, *remote])
+    with settings_applied(spark, {SLICE_SETTING: slice_rows}):
+        assert_rows(count_connections(flights), [("HUB", 8, 4)])
+        assert_rows(count_connections(flights.limit(0)), [])
+
+
+def test_one_crowded_day_is_shared_among_connection_tasks(spark):
+    flights = frame(spark, [leg(f"A{n}", f"B{n}", 800, 900) for n in range(400)])
+    with settings_applied(spark, {SLICE_SETTING: "10"}):
+        movements = _movements_per_minute(flights, 45, 180)
+    rows = [count for _, count in movements.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 800
+    assert max(rows) < 3 * 800 / spark.sparkContext.defaultParallelism
+
+
 def test_the_quickest_journey_need_not_be_direct_or_first(spark):
     flights = [
         leg("HUB", "B", 500, 1100, minutes=360),
