@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylattice.jobs.sections import Section, combine, print_rejects, print_sections
 from skylattice.operators.traffic import monthly, routes
-from skylattice.operators.traffic.counting import weekly_rollup
-from skylattice.plans.lineage import as_table
+from skylattice.operators.traffic.counting import ROLLUP_COLUMNS, count_flights, weekly_rollup
 from skylattice.plans.ranking import nulls_last
 from skylattice.sources.flight_csv import scan_flight_csv, set_rejects_aside
-from skylattice.sources.schemas import NETWORK_COLUMNS
 
 COLUMNS = {"month": "int", "airport": "string", "dest": "string", "value": "bigint"}
 
@@ -21,12 +20,16 @@ def run(
     """Print the report for the flight CSV files at ``path``.
 
     Returns it as ``section, month, airport, dest, value``, with nulls where a section has no use
-    for a column. The files are parsed once, and a weekly roll-up serves all eight sections.
+    for a column. The files are parsed once, straight into a weekly roll-up for all eight sections.
     Damaged lines are counted and stored apart, in the new folder ``rejects`` if one is named.
     """
     scanned = scan_flight_csv(spark, path, multiline=multiline)
-    load = set_rejects_aside(scanned, NETWORK_COLUMNS, rejects)
-    sections = _sections(as_table(weekly_rollup(load.flights)))
+    # Each damaged line gets a number, so that equal ones pass the roll-up as rows of their own.
+    number = F.when(F.isnotnull("reject"), F.monotonically_increasing_id())
+    numbered = scanned.withColumn("reject_number", number)
+    rollup = weekly_rollup(numbered, by_year=False, apart=["reject", "reject_number"])
+    load = set_rejects_aside(rollup, ROLLUP_COLUMNS, rejects)
+    sections = _sections(load.flights)
     report = combine(sections, COLUMNS)
     print_sections(report, sections)
     print_rejects(load)
@@ -37,6 +40,8 @@ def _sections(rollup: DataFrame) -> list[Section]:
     weight = "flights"
     scored = {"month": "month", "airport": "airport", "value": "score"}
     weekly = {"airport": "origin", "dest": "dest", "value": "weeks"}
+    # Spark computes this once for the three sections that use it.
+    departures = rollup.groupBy("origin", "month").agg(count_flights(weight))
     progression = monthly.monthly_progression(rollup, weight=weight)
     first_airports = progression.orderBy(*nulls_last("airport")).limit(5)
     return [
@@ -50,13 +55,13 @@ def _sections(rollup: DataFrame) -> list[Section]:
         Section(
             "max_origin",
             "Each month's quietest origin (it has one departure in so many)",
-            monthly.extreme_airports(rollup, "origin", "max", weight=weight),
+            monthly.extreme_airports(departures, "origin", "max", weight=weight),
             scored,
         ),
         Section(
             "min_origin",
             "Each month's busiest origin (it has one departure in so many)",
-            monthly.extreme_airports(rollup, "origin", "min", weight=weight),
+            monthly.extreme_airports(departures, "origin", "min", weight=weight),
             scored,
         ),
         Section(
@@ -68,7 +73,7 @@ def _sections(rollup: DataFrame) -> list[Section]:
         Section(
             "by_month",
             "Flights per month",
-            monthly.flights_by_month(rollup, weight=weight),
+            monthly.flights_by_month(departures, weight=weight),
             {"month": "month", "value": "flights"},
         ),
         Section(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylattice.functions.dates import flight_date
 
+ROLLUP_COLUMNS = ("origin", "dest", "year", "month", "dayofmonth", "flights", "distance")
+
 
 def count_flights(weight: str | None = None) -> Column:
     """The aggregate ``flights``: the number of rows, or the sum of their ``weight``."""
@@ -18,19 +22,23 @@ def movements(flights: DataFrame) -> DataFrame:
     return flights.selectExpr("*", "explode(array(origin, dest)) AS airport")
 
 
-def weekly_rollup(flights: DataFrame) -> DataFrame:
+def weekly_rollup(
+    flights: DataFrame, *, by_year: bool = True, apart: Sequence[str] = ()
+) -> DataFrame:
     """One row per route, month and ISO week, with its ``flights`` and their total ``distance``.
 
     The first day of each group stands in for the others, so every route, month and week statistic
     gives the same answer on this small table (with ``weight="flights"``) as on the flights.
+
+    Without ``by_year`` it serves only the statistics that merge years, and does not grow with their
+    number. Rows that differ in the columns ``apart`` are not merged, and keep those columns.
     """
-    week = F.trunc(flight_date(), "week").alias("week")
+    period = ["year", "month"] if by_year else ["month"]
     return (
-        flights.groupBy("origin", "dest", "year", "month", week)
-        .agg(
-            F.min("dayofmonth").alias("dayofmonth"),
-            count_flights(),
-            F.sum("distance").alias("distance"),
-        )
-        .drop("week")
+        flights.withColumn("date", flight_date())
+        .groupBy("origin", "dest", *period, F.weekofyear("date"), *apart)
+        .agg(F.min("date").alias("date"), count_flights(), F.sum("distance").alias("distance"))
+        .withColumn("year", F.col("year") if by_year else F.year("date"))
+        .withColumn("dayofmonth", F.dayofmonth("date"))
+        .select(*ROLLUP_COLUMNS, *apart)
     )

@@ -71,6 +71,7 @@ def set_rejects_aside(
     """Run a ``scan_flight_csv`` once, saving ``columns`` of its flights and all its rejects.
 
     If there are rejects, they go to the new folder ``rejects_path``, by default in the shared one.
+    The flights may have been summed up since the scan, as long as each reject is still one row.
     """
     saved = snapshot(scanned.select(*columns, "reject"), as_parquet=True, rejected="count(reject)")
     flights = saved.frame.where("reject.reason IS NULL").drop("reject")

@@ -6,8 +6,10 @@ import pytest
 
 from skylattice.catalog import QUERIES
 from skylattice.cli import main
+from skylattice.jobs import flight_report
 from skylattice.jobs.sections import Section, combine, print_sections
 from tests.compare import assert_rows, rows_of
+from tests.stages import stages_of
 from tests.tables import THIRTEEN_FLIGHTS
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -92,6 +94,26 @@ def test_a_report_counts_and_stores_damaged_lines(spark, flight_files, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/rejects").first().line == "2007,1,1,AAA,B"
 
 
+def test_the_flight_report_reads_each_flight_once(spark, flight_files):
+    with open(f"{flight_files}/flights.csv", "a") as file:
+        file.write("2007,1,1,AAA,BBB,600\n" * 5000)
+    stages = stages_of(spark, lambda: flight_report.run(spark, flight_files))
+    assert 5000 < sum(stage.rows_read for stage in stages) < 5500
+
+
+def test_the_flight_report_keeps_equal_rejects_and_null_keys(spark, flight_files, tmp_path, capsys):
+    with open(f"{flight_files}/flights.csv", "a") as file:
+        # Damaged and blank records, made up for the test.
+        file.write("2007,1,1,AAA,B\n" * 3 + "NA,NA,NA,NA,NA,NA\n" * 2 + "x,NA,NA,NA,NA,NA\n")
+    flight_report.run(spark, flight_files, rejects=f"{tmp_path}/rejects")
+    tables = printed_tables(capsys)
+    assert (tables[4], tables[-1]) == (["1 11", "12 2", "null 2"], [f"4 {tmp_path}/rejects"])
+    assert tables[0][:3] == ["AAA BBB 4", "BBB CCC 2", "null null 2"]
+    stored = spark.read.parquet(f"{tmp_path}/rejects").drop("file")
+    cut_off = ("2007,1,1,AAA,B", "wrong_field_count", None)
+    assert_rows(stored, [*[cut_off] * 3, ("x,NA,NA,NA,NA,NA", "bad_integer", "year")])
+
+
 def test_query_stores_its_tables_and_its_result(spark, odd_dir, tmp_path):
     store, output = f"{tmp_path}/graph", f"{tmp_path}/result"
     main(["query", "graph_edges", odd_dir, "--store", store, "--output", output])
