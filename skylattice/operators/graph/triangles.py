temporal_triangles: unfold cycles of quiet routes where they are found

Symptom: Listing round trips shuffled over 30 times the size of the flight network.
Evidence: On 603,600 flights it wrote 189 MB and read 221 MB. Joining each leg's flights to every cycle and dealing all tiles out again wrote 116 MB of that, and joining every flight to its route's count another 24 MB.
Fix: A route of at most 32 flights takes them along into the cycle search, and a tile of at most 100 triples is unfolded in place. Only busy routes are cut into blocks and joined afterwards, and only heavier tiles are dealt out. Broadcasts still depend on measured size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 574 -> 535 s, shuffle 2.44 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 147 MB; at 6 GB of input CPU 1706 -> 1500 s, shuffle 14.50 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 632 -> 586 s, shuffle 2.79 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -20,6 +20,7 @@ from skylattice.operators.graph.cycles import route_cycles
 from skylattice.operators.graph.model import FlightGraph
 from skylattice.plans.lineage import Snapshot, checkpoint, snapshot
 from skylattice.plans.parallel import run_together
+from skylattice.plans.partitions import sized_partitions
 from skylattice.plans.ranking import first_per_group
 from skylattice.plans.skew import SaltedTable
 
@@ -29,28 +30,39 @@ _TRIANGLE = (*_CYCLE, *(f"{leg}_{value}" for value in ("date", "distance") for l
 
 _FLIGHTS_PER_BLOCK = 32
 _TRIPLES_PER_TASK = 100_000_000
+# A tile with no more triples of flights than this is not worth moving to another task.
+_LIGHT_TILE_TRIPLES = 100
 
 
 def temporal_triangles(graph: FlightGraph) -> DataFrame:
     """One row per triangle: ``a, b, c``, each leg's date and distance, and ``total_distance``.
 
     Each route's flights are cut into small blocks, and a *tile* is one block for each leg of a
-    cycle. Joins form only the tiles. These are dealt out to as many tasks as their triples of
-    flights call for and unfolded there, so a single busy cycle is shared among all cores.
+    cycle. A route of one block takes it along into the search for cycles, so a cycle of quiet
+    routes comes out as a light tile and is unfolded where it is. The other tiles are dealt out to
+    as many tasks as their triples of flights call for, so a busy cycle is shared among all cores.
     """
-    dated = checkpoint(graph.edges.where("date IS NOT NULL").drop("day_of_year"))
-    facts = "struct(min(date) AS first_date, max(date) AS last_date, count(*) AS flights) AS facts"
-    routes = snapshot(dated.groupBy("src", "dst").agg(F.expr(facts)))
-    blocks, cycles = run_together(
-        dated.sparkSession, lambda: _flight_blocks(dated, routes), lambda: route_cycles(routes)
+    spark = graph.edges.sparkSession
+    blocks = _flight_blocks(snapshot(graph.edges.where("date IS NOT NULL").drop("day_of_year")))
+    quiet = blocks.where("block IS NULL").drop("block")
+    busy = blocks.where("block IS NOT NULL").drop("block")
+    busy_blocks, cycles = run_together(
+        spark, lambda: SaltedTable(busy, ["src", "dst"]), lambda: _cycles_with_flights(quiet, busy)
     )
-    tiles = cycles.where("ab.first_date < bc.last_date AND bc.first_date < ca.last_date")
+    triples = "bigint(array_size(ab)) * array_size(bc) * array_size(ca)"
+    is_light = F.expr(f"coalesce({triples} <= {_LIGHT_TILE_TRIPLES}, false)")
+    tiles = cycles.where(~is_light)
     for leg in _LEGS:
-        tiles = blocks.join(tiles.drop(leg).selectExpr("*", f"{leg[0]} AS src", f"{leg[1]} AS dst"))
-        tiles = tiles.withColumnRenamed("flights", leg).drop("src", "dst")
-    saved = snapshot(tiles, triples="coalesce(sum(bigint(size(ab)) * size(bc) * size(ca)), 0)")
-    cores = dated.sparkSession.sparkContext.defaultParallelism
-    trips = saved.frame.repartition(max(cores, saved.metrics["triples"] // _TRIPLES_PER_TASK))
+        tiles = (
+            busy_blocks.join(tiles.selectExpr("*", f"{leg[0]} AS src", f"{leg[1]} AS dst"), "left")
+            .withColumn(leg, F.coalesce(leg, "flights"))
+            .where(F.isnotnull(leg))
+            .select(*cycles.columns)
+        )
+    heavy = snapshot(tiles, triples=f"coalesce(sum({triples}), 0)")
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, heavy.metrics["triples"] // _TRIPLES_PER_TASK)
+    trips = cycles.where(is_light).union(heavy.frame.repartition(tasks))
     for leg, fits in (("bc", "true"), ("ab", "ab_date < bc_date"), ("ca", "bc_date < ca_date")):
         unfolded = F.inline(leg).alias(f"{leg}_date", f"{leg}_distance")
         trips = trips.select("*", unfolded).drop(leg).where(fits)
@@ -211,16 +223,51 @@ def shortest_on_cycles(edges: DataFrame, cycles: DataFrame, count: int) -> DataF
     )
 
 
-def _flight_blocks(dated: DataFrame, routes: Snapshot) -> SaltedTable:
-    """``src, dst, flights``, with a row for about every 32 flights of a route."""
+def _flight_blocks(dated: Snapshot) -> DataFrame:
+    """``src, dst, block, flights``, with a row for about every 32 flights of a route.
+
+    ``block`` is null for a *quiet* route, one whose flights fit in a single row.
+    """
+    busy_routes = snapshot(
+        dated.frame.groupBy("src", "dst")
+        .agg(F.expr(f"ceil(count(*) / {_FLIGHTS_PER_BLOCK}) AS blocks"))
+        .where("blocks > 1")
+    )
     # Saved rows keep their position in every retry, and even equal rows differ in it.
-    numbered = dated.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
-    blocks = (
-        numbered.join(routes.for_join(), ["src", "dst"])
-        .groupBy("src", "dst", F.expr(f"pmod(lot, ceil(facts.flights / {_FLIGHTS_PER_BLOCK}))"))
+    numbered = dated.frame.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    flights = numbered.join(busy_routes.for_join(), ["src", "dst"], "left").selectExpr(
+        "src", "dst", "pmod(lot, blocks) AS block", "date", "distance"
+    )
+    # Lists made before the shuffle would be larger than the rows in them.
+    return checkpoint(
+        sized_partitions(flights, dated.rows, "src", "dst", "block")
+        .groupBy("src", "dst", "block")
         .agg(F.expr("collect_list(struct(date, distance)) AS flights"))
     )
-    return SaltedTable(blocks.select("src", "dst", "flights"), ["src", "dst"])
+
+
+def _cycles_with_flights(quiet: DataFrame, busy: DataFrame) -> DataFrame:
+    """``a, b, c`` and the flights ``ab, bc, ca`` of the cycles whose dates may allow a trip.
+
+    The arguments are the blocks of the quiet and of the busy routes. A busy leg's flights are null.
+    """
+    spans = busy.groupBy("src", "dst").agg(
+        F.expr("min(array_min(flights.date)) AS first_date"),
+        F.expr("max(array_max(flights.date)) AS last_date"),
+    )
+    routes = quiet.unionByName(spans, allowMissingColumns=True).selectExpr(
+        "src", "dst", "struct(first_date, last_date, flights) AS facts"
+    )
+
+    def may_precede(leg: str, later: str) -> Column:
+        start = F.coalesce(f"{leg}.first_date", F.array_min(f"{leg}.flights.date"))
+        return start < F.coalesce(f"{later}.last_date", F.array_max(f"{later}.flights.date"))
+
+    return checkpoint(
+        route_cycles(snapshot(routes))
+        .where(may_precede("ab", "bc") & may_precede("bc", "ca"))
+        .selectExpr(*_CYCLE, *(f"{leg}.flights AS {leg}" for leg in _LEGS))
+    )
 
 
 def _event(date: str, leg: str, details: str) -> str:

@@ -8,9 +8,12 @@ from skylattice.operators.graph import queries, triangles
 from skylattice.operators.graph.cycles import clustering
 from skylattice.operators.graph.model import FlightGraph
 from skylattice.operators.graph.triangle_estimate import estimate_triangles
+from skylattice.sources.schemas import TABLES
+from skylattice.sql_files import equivalent_sql
 from tests import brute_force
-from tests.compare import assert_rows, rows_of
-from tests.tables import THIRTEEN_FLIGHTS, graph_of, read_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.stages import stages_of
+from tests.tables import THIRTEEN_FLIGHTS, flight, graph_of, read_rows, write_tables
 
 
 def test_triangles_include_rotations_and_a_closing_self_loop(spark):
@@ -33,6 +36,31 @@ def test_one_daily_rotation_is_listed_evenly_by_all_cores(spark, request, plans)
     assert max(rows) < 2 * sum(rows) / spark.sparkContext.defaultParallelism
 
 
+def test_cycles_of_quiet_routes_are_unfolded_without_a_shuffle(spark):
+    legs = [("A", "B", 0), ("B", "C", 1), ("C", "A", 2)]
+    graph = graph_of(spark, [(f"{x}{n}", f"{y}{n}", day) for x, y, day in legs for n in range(50)])
+    found = triangles.temporal_triangles(graph).select("ab_distance")
+    stages = stages_of(spark, lambda: assert_rows(found, [(None,)] * 50))
+    assert not any(stage.rows_shuffled for stage in stages)
+
+
+@pytest.mark.parametrize("plans", ["spark", "large_data_plans"], ids=["broadcast", "shuffled"])
+def test_quiet_busy_and_odd_routes_mix_in_one_listing(spark, request, tmp_path, plans):
+    request.getfixturevalue(plans)
+    flown = {"AB": 200, "BC": 33, "CA": 2, "BD": 32, "DA": 1, "BA": 3, "AA": 2, "CD": 6, "DB": 5}
+    flown |= {"XY": 2, "YZ": 3, "ZX": 2, "YX": 1, "XX": 2}
+    flights = [
+        flight(*route, (7 * n + count) % 11, distance=None if n % 4 == 1 else n)
+        for route, count in flown.items()
+        for n in range(count)
+    ]
+    odd = [flight(None, "A"), flight("C", None), flight("C", "A", month=None), flights[-3]]
+    tables = {name: [] for name in TABLES} | {"flight_network": [*flights, *odd]}
+    data_dir = write_tables(tmp_path, tables)
+    query = queries.temporal_triangles
+    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_running_totals_count_exactly(spark, request, tables):
     flights = read_rows(request.getfixturevalue(tables), "flight_history")
